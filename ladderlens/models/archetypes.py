@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.codes import code_set, pack
 from ladderlens.functions.columns import named
-from ladderlens.models.features import vocabulary_of, with_indicators
+from ladderlens.models.features import vocabulary_of
 from ladderlens.operators.totals import roll_up, stage_totals, tally
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import DECK_SIZE
@@ -30,7 +31,8 @@ def cluster_decks(sides: DataFrame, archetypes: int = 16, seed: int = 0) -> Data
     decks = totals.withColumn("codes", code_set("deck_id"))
     if not played:
         return _describe(decks.withColumn("archetype", F.lit(0)))
-    vectors = with_indicators(decks, "codes", vocabulary_of(decks, F.col("codes")), "features")
+    vocabulary = vocabulary_of(decks, F.col("codes"))
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "codes", "features", binary=True).transform(decks)
     model = KMeans(k=archetypes, weightCol="count", predictionCol="archetype", maxIter=200, seed=seed).fit(vectors)
     return _describe(stage(model.transform(vectors).drop("features")))
 

@@ -1,11 +1,7 @@
-"""Turning lists of codes into feature vectors."""
+"""The vocabulary of codes that a model has a weight for."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,31 +10,9 @@ _MAX_VOCABULARY = 100_000
 
 
 def vocabulary_of(rows: DataFrame, tokens: Column) -> list[str]:
-    """The sorted distinct elements of an array column."""
-    found = rows.select(F.explode(tokens)).distinct().take(_MAX_VOCABULARY + 1)
+    """The distinct elements of an array column, commonest first."""
+    counted = rows.select(F.explode(tokens).alias("token")).groupBy("token").count()
+    found = counted.orderBy(F.desc("count"), "token").take(_MAX_VOCABULARY + 1)
     if len(found) > _MAX_VOCABULARY:
         raise ValueError(f"more than {_MAX_VOCABULARY} distinct codes")
-    return sorted(row[0] for row in found)
-
-
-def with_indicators(rows: DataFrame, tokens: str, vocabulary: Sequence[str], output: str) -> DataFrame:
-    """Add a sparse 0/1 vector over a non-empty vocabulary. Unknown tokens are ignored."""
-    encoder = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol=tokens, outputCol=output, binary=True)
-    return encoder.transform(rows)
-
-
-def with_contrast(rows: DataFrame, vocabulary: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """Add ``features``: per token 1 if only ``own`` has it, -1 if only ``opposing``; then ``numbers``.
-
-    If the numbers are differences too, swapping the sides negates the vector, so a linear model without
-    an intercept treats both sides alike.
-    """
-    for side in ("own", "opposing"):
-        rows = with_indicators(rows, side, vocabulary, f"{side}_vector")
-    difference = F.zip_with(
-        vector_to_array(F.col("own_vector")), vector_to_array(F.col("opposing_vector")), lambda own, other: own - other
-    )
-    assembler = VectorAssembler(inputCols=["contrast", *numbers], outputCol="features")
-    contrasted = rows.withColumn("contrast", array_to_vector(difference))
-    sized = VectorSizeHint(inputCol="contrast", size=len(vocabulary), handleInvalid="optimistic").transform(contrasted)
-    return assembler.transform(sized).drop("own_vector", "opposing_vector", "contrast")
+    return [row.token for row in found]

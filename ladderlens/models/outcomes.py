@@ -5,27 +5,25 @@ from __future__ import annotations
 from datetime import datetime
 from math import exp
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.codes import codes_of
 from ladderlens.functions.columns import named
-from ladderlens.models.features import vocabulary_of, with_contrast
+from ladderlens.models.logistic import fit_contrast
 from ladderlens.operators.eligibility import is_eligible
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import LAST_FORTNIGHT, SEASON, Settings
 from ladderlens.sources.tables import literal_table
-from ladderlens.storage.scratch import stage, stage_and_measure
+from ladderlens.storage.scratch import stage
 
-# Side 0's leads before the battle, in units that make a typical lead about as large as one card.
+# Side 0's leads before the battle. They are scaled to weigh about as much as a card under the penalty,
+# and those that eligibility does not limit are squashed, so that a corrupt value cannot sway the fit.
 _LEADS = {
     "strength_lead": "4 * (strength0 - strength1)",
-    "trophy_lead": "tanh((double(trophies0) - trophies1) / 2000) * 4",
-    "league_lead": "tanh((double(league0) - league1) / 8) * 4",
-    "best_league_lead": "tanh((double(bestleague0) - bestleague1) / 8) * 4",
+    "trophy_lead": "4 * tanh((double(trophies0) - trophies1) / 2000)",
+    "league_lead": "4 * tanh((double(league0) - league1) / 8)",
+    "best_league_lead": "4 * tanh((double(bestleague0) - bestleague1) / 8)",
 }
 _LEAST_PROBABILITY = 1e-6
 
@@ -41,22 +39,18 @@ def estimate_card_effects(battles: DataFrame, settings: Settings, penalty: float
     The weights minimize the summed logistic loss plus ``penalty`` times their summed squares.
     ``battles`` counts those in which the feature tells the sides apart.
     """
-    examples, measured = stage_and_measure(
+    examples = stage(
         battles.where(is_eligible(settings)).select(
             _label(settings),
             codes_of("deck0").alias("own"),
             codes_of("deck1").alias("opposing"),
             *named(advantage="strength0 - strength1"),
-        ),
-        battles="count(*)",
+        )
     )
     effects = []
-    if measured["battles"]:
-        codes = vocabulary_of(examples, F.concat("own", "opposing"))
-        vectors = stage(with_contrast(examples, codes, ["advantage"]).select("label", "features"))
-        model = _ridge_regression(penalty, measured["battles"], tolerance=0.0).fit(vectors)
-        uses = vectors.select(Summarizer.numNonZeros(F.col("features"))).first()[0]
-        effects = zip([*codes, "advantage"], map(int, uses), map(exp, model.coefficients.toArray()), strict=True)
+    if not examples.isEmpty():
+        model = fit_contrast(examples, ["advantage"], penalty)
+        effects = zip([*model.numbers, *model.tokens], model.uses, map(exp, model.weights), strict=True)
     return literal_table(battles.sparkSession, effects, "feature string, battles bigint, odds_ratio double")
 
 
@@ -71,7 +65,7 @@ def predict_winners(battles: DataFrame, settings: Settings, train_until: datetim
     The model sees both sides' cards, evolutions and tower and the leads in strength, trophies and
     league. ``label``, the true outcome, is only passed through for judging it.
     """
-    examples, measured = stage_and_measure(
+    examples = stage(
         battles.where(is_eligible(settings)).select(
             "rec_id",
             _label(settings),
@@ -79,18 +73,12 @@ def predict_winners(battles: DataFrame, settings: Settings, train_until: datetim
             _loadout(0).alias("own"),
             _loadout(1).alias("opposing"),
             *named(**_LEADS),
-        ),
-        training="count_if(is_training)",
+        )
     )
-    training, later = examples.where("is_training"), examples.where("NOT is_training")
-    if not measured["training"]:
-        return later.selectExpr("rec_id", "label", "0.5D AS probability")
-    vectors = with_contrast(examples, vocabulary_of(training, F.concat("own", "opposing")), list(_LEADS))
-    model = _ridge_regression(penalty, measured["training"], tolerance=1e-5).fit(
-        stage(vectors.where("is_training").select("label", "features"))
-    )
-    chance = vector_to_array(F.col("probability"))[1] * (1 - 2 * _LEAST_PROBABILITY) + _LEAST_PROBABILITY
-    return model.transform(vectors.where("NOT is_training")).select("rec_id", "label", chance.alias("probability"))
+    training = examples.where("is_training")
+    log_odds = F.lit(0.0) if training.isEmpty() else fit_contrast(training, list(_LEADS), penalty).log_odds()
+    probability = 0.5 + (0.5 - _LEAST_PROBABILITY) * F.tanh(log_odds / 2)
+    return examples.where("NOT is_training").select("rec_id", "label", probability.alias("probability"))
 
 
 def _label(settings: Settings) -> Column:
@@ -104,15 +92,3 @@ def _loadout(side: int) -> Column:
         return F.transform(codes_of(f"{part}{side}"), lambda code: F.concat(F.lit(f"{part} "), code))
 
     return F.concat(codes_of(f"deck{side}"), tokens("evo"), tokens("tower"))
-
-
-def _ridge_regression(penalty: float, examples: int, tolerance: float) -> LogisticRegression:
-    """Spark averages the loss and halves the squares, so the penalty is converted to match."""
-    return LogisticRegression(
-        family="binomial",
-        regParam=2 * penalty / examples,
-        fitIntercept=False,
-        standardization=False,
-        tol=tolerance,
-        maxIter=1000,
-    )
