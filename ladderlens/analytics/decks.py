@@ -68,11 +68,11 @@ def worst_opposing_cards(sides: DataFrame, settings: Settings, top_n: int = 3) -
     core_settings = replace(settings, sizes=(_CORE_SIZE,), player_cap=None)
     cores = supported_subsets(stage(tally(sides, ["deck_id", "utag"])), core_settings, expand=held_subsets)
     faced = tally(sides.withColumn("against", F.explode(code_set("opposing_deck_id"))), ["deck_id", "against"])
-    per_core = join_lookup(
-        held_subsets(faced, "deck_id", core_settings.sizes),
-        cores.selectExpr("id", "win / count AS overall_ratio"),
-        ["id"],
-    )
+    # One entry per card of the game, so that a deck is taken apart once and not once per card that it met.
+    records = faced.groupBy("deck_id").agg(*named(record="collect_list(struct(against, count, win))"))
+    overall = cores.selectExpr("id", "win / count AS overall_ratio")
+    deck_cores = join_lookup(held_subsets(records, "deck_id", core_settings.sizes), overall, ["id"])
+    per_core = deck_cores.selectExpr("id", "overall_ratio", "inline(record)")
     results = roll_up(per_core, ["id", "against"], *named(overall_ratio="max(overall_ratio)"))
     worst_first = [*exact_ratio(), F.desc("count"), "against"]
     worst = top_per_group(results.where(f"count >= {settings.min_count}"), ["id"], worst_first, top_n)

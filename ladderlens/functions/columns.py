@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def json_literal(value: list | dict, kind: str) -> Column:
+    """A large constant. It reaches the JVM in one call, where ``lit`` makes several per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def evaluated_once(column: Column) -> Column:
     """The same value, behind a one-row generator.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,15 @@ from ladderlens.operators.joins import join_lookup
 from ladderlens.session import overridden, shuffle_width
 from ladderlens.storage.scratch import stage, stage_and_measure
 
+Step = Callable[[DataFrame], DataFrame]
+
 EDGES_PER_SHARD_KEY = "spark.ladderlens.edgesPerShard"
 _DEFAULT_EDGES_PER_SHARD = 250_000
 _EDGES_PER_TASK = 25_000
+# Steps that run as one job before their result is staged and the lineage is cut.
+_STEPS_PER_JOB = 6
+_BLENDED_JOBS = 4
+_MAX_JOBS = 200
 
 
 class Graph:
@@ -61,10 +69,57 @@ class Graph:
             .withColumn("value", F.expr(value))
         )
 
-    def chained_steps(self) -> AbstractContextManager[None]:
-        """Settings under which to stage a chain of steps.
+    def repeat(self, start: str, step: Step, times: int) -> DataFrame:
+        """The nodes after so many steps, from the ``value`` that the SQL ``start`` gives them."""
+        values = self.nodes.withColumn("value", F.expr(start))
+        with self._fixed_plans():
+            for done in range(0, times, _STEPS_PER_JOB):
+                values = stage(_chained(values, step, min(_STEPS_PER_JOB, times - done)))
+        return values
+
+    def converge(self, start: str, step: Step, tolerance: float) -> DataFrame:
+        """Repeat a contracting linear step until a job moves no value by ``tolerance`` of itself.
 
-        Skew is dealt with and every step has the same size, so planning anew after each only costs.
+        Each job starts from the blend of the last few jobs' results whose movements cancel best
+        (Anderson, 1965). That removes the slow parts of the error, and half the steps with them.
         """
+        values = self.nodes.selectExpr("*", f"{start} AS value", "array() AS results", "array() AS moves")
+        with self._fixed_plans():
+            for job in range(1, _MAX_JOBS + 1):
+                kept = min(job, _BLENDED_JOBS)
+                before = values.selectExpr("node", "value AS start", "results", "moves")
+                after = _chained(values, step, _STEPS_PER_JOB).join(before, "node")
+                values, measured = stage_and_measure(
+                    after.selectExpr(
+                        *self.nodes.columns,
+                        "value",
+                        f"slice(concat(array(value), results), 1, {kept}) AS results",
+                        f"slice(concat(array(value - start), moves), 1, {kept}) AS moves",
+                    ),
+                    change="coalesce(max(abs(moves[0] / value)), 0)",
+                    **{f"m{i}{j}": f"sum(moves[{i}] * moves[{j}] / pow(value, 2))" for i, j in np.ndindex(kept, kept)},
+                )
+                if measured.pop("change") <= tolerance:
+                    return values.drop("results", "moves")
+                weights = _blend(np.reshape(list(measured.values()), (kept, kept)))
+                values = values.withColumn("value", F.expr(" + ".join(f"{w}D * results[{i}]" for i, w in enumerate(weights))))
+        raise ArithmeticError(f"no convergence in {_MAX_JOBS * _STEPS_PER_JOB} steps")
+
+    def _fixed_plans(self) -> AbstractContextManager[None]:
+        """Skew is dealt with and every step has the same size, so planning anew after each only costs."""
         config = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(self._tasks)}
         return overridden(self._spark, config)
+
+
+def _chained(values: DataFrame, step: Step, times: int) -> DataFrame:
+    for _ in range(times):
+        values = step(values)
+    return values
+
+
+def _blend(products: np.ndarray) -> np.ndarray:
+    """The weights, summing to 1, that give the shortest blend of vectors with these inner products."""
+    lengths = np.sqrt(products.diagonal())
+    cosines = products / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-10 * np.eye(len(lengths)), 1 / lengths) / lengths
+    return weights / weights.sum()

@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
 from ladderlens.graphs.propagation import Graph
 from ladderlens.plans.dataset import Dataset
-from ladderlens.storage.scratch import stage, stage_and_measure
-
-# Steps that run as one job before their result is staged and the lineage is cut.
-_RATING_STEPS = 5
-_WALK_STEPS = 8
+from ladderlens.storage.scratch import stage
 
 
 def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +31,10 @@ def rate_players(sides: DataFrame, updates: int = 20) -> DataFrame:
     virtual = players.selectExpr("node", "node AS neighbour", "1L AS weight")
     graph = Graph(meetings.drop("won").unionByName(virtual), players)
 
-    ratings = graph.nodes.selectExpr("*", "1D AS value")
-    with graph.chained_steps():
-        for steps in batched(range(updates), _RATING_STEPS):
-            for _ in steps:
-                ratings = graph.receive(_expected_games(graph.send(ratings)), "(wins + 1) / received")
-            ratings = stage(ratings)
+    def update(ratings: DataFrame) -> DataFrame:
+        return graph.receive(_expected_games(graph.send(ratings)), "(wins + 1) / received")
+
+    ratings = graph.repeat("1D", update, updates)
     return ratings.selectExpr("node AS utag", "games", "wins", "value AS rating")
 
 
@@ -64,9 +56,7 @@ def rank_by_defeats(sides: DataFrame, damping: float = 0.85, tolerance: float =
     """PageRank over links from each loser's deck to the winner's. Scores sum to 1.
 
     An unbeaten deck jumps uniformly, just as the damping does, so the scores are proportional to the
-    solution of ``x = 1 + damping * inflow(x)``, whose steps need no global sum. Between jobs ``x`` is
-    rescaled to the total that the solution must have, which removes the slowest part of the error. It
-    stops when no score moves by more than ``tolerance`` of itself.
+    solution of ``x = 1 + damping * inflow(x)``, whose steps need no global sum.
     """
     defeats = stage(
         sides.where("win > 0 AND deck_id <> opposing_deck_id")
@@ -79,19 +69,12 @@ def rank_by_defeats(sides: DataFrame, damping: float = 0.85, tolerance: float =
         .agg(*named(degree="count_if(lost > 0)", wins="sum(won)", losses="sum(lost)"))
     )
     graph = Graph(defeats, decks)
-    totals = {
-        "total": "sum(value)",
-        "rescale": f"count(*) / sum(if(losses > 0, {1 - damping}D, 1D) * value)",
-        "change": "coalesce(max(abs(value / start - 1)), 0)",
-    }
-    scores, measured = stage_and_measure(graph.nodes.selectExpr("*", "wins + 1D AS value", "0.5D AS start"), **totals)
-    with graph.chained_steps():
-        while measured["change"] > tolerance:
-            walked = start = scores.withColumn("value", F.col("value") * measured["rescale"])
-            for _ in range(_WALK_STEPS):
-                shares = walked.selectExpr("node", "degree", "try_divide(value, losses) AS value")
-                inflow = graph.send(shares).selectExpr("neighbour AS node", "value * weight AS message")
-                walked = graph.receive(inflow, f"1 + {damping}D * received")
-            compared = walked.join(start.selectExpr("node", "value AS start"), "node")
-            scores, measured = stage_and_measure(compared, **totals)
-    return scores.selectExpr("node AS deck_id", "wins", "losses", f"value / {measured['total'] or 1}D AS score")
+
+    def walk(scores: DataFrame) -> DataFrame:
+        shares = scores.selectExpr("node", "degree", "try_divide(value, losses) AS value")
+        inflow = graph.send(shares).selectExpr("neighbour AS node", "value * weight AS message")
+        return graph.receive(inflow, f"1 + {damping}D * received")
+
+    scores = graph.converge("wins + 1D", walk, tolerance)
+    total = scores.agg(F.sum("value")).scalar()
+    return scores.select(F.col("node").alias("deck_id"), "wins", "losses", (F.col("value") / total).alias("score"))

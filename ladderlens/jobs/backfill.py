@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ladderlens.operators.dedup import in_spans
+from ladderlens.operators.eligibility import with_eligibility
 from ladderlens.operators.ranking import first_per_group, leaderboard_order, top_per_group
 from ladderlens.operators.sides import to_eligible_sides
 from ladderlens.operators.sightings import FINGERPRINT, MATCH_KEY, valid_sightings
@@ -56,7 +57,7 @@ def leaderboard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _leaderboards(battles: DataFrame, days: Sequence[date], settings: Settings) -> DataFrame:
     runs = [replace(settings, as_of=datetime.combine(day, time(), UTC)) for day in days]
-    clean = _clean_in_every_run(battles, runs, settings.near_gap_seconds)
+    clean = _clean_in_every_run(with_eligibility(valid_sightings(battles), settings), runs, settings.near_gap_seconds)
     plays = (
         tally(to_eligible_sides(clean, settings), ["deck_id", "utag", "runs"])
         .select("*", F.posexplode(F.lit(list(days))).alias("bit", "as_of"))
@@ -67,25 +68,25 @@ def _leaderboards(battles: DataFrame, days: Sequence[date], settings: Settings)
     return best.select("as_of", "rank", "deck_id", "count", "win")
 
 
-def _clean_in_every_run(battles: DataFrame, runs: Sequence[Settings], gap: int) -> DataFrame:
+def _clean_in_every_run(sightings: DataFrame, runs: Sequence[Settings], gap: int) -> DataFrame:
     """The sightings that are a clean battle in any run, with the mask of those ``runs``."""
     visible = sum(
         F.when((F.col("collected_at") < run.as_of) & (F.col("ts") > run.cutoff), F.expr(f"{1 << bit}L")).otherwise(0)
         for bit, run in enumerate(runs)
     )
-    seen = valid_sightings(battles).withColumn("runs", visible).where("runs <> 0")
+    seen = sightings.withColumn("runs", visible).where("runs <> 0")
     # Of the copies that the same runs see, only the first can survive. That leaves few per match.
-    contenders = first_per_group(seen, [*MATCH_KEY, "runs"], ["rec_id"])
+    contenders = first_per_group(seen, ["ts", *MATCH_KEY, "runs"], ["rec_id"])
 
-    second = F.unix_seconds("ts")
     earlier = (Window.unboundedPreceding, -1)
-    lower_copies = Window.partitionBy(*MATCH_KEY, "span").orderBy("rec_id").rowsBetween(*earlier)
-    predecessors = [Window.partitionBy(*FINGERPRINT, "span", second).orderBy("ts", "rec_id").rowsBetween(*earlier)]
+    lower_copies = Window.partitionBy("span", *MATCH_KEY).orderBy("rec_id").rowsBetween(*earlier)
+    predecessors = [Window.partitionBy("span", *FINGERPRINT, "second").orderBy("ts", "rec_id").rowsBetween(*earlier)]
     if gap:
-        predecessors.append(Window.partitionBy(*FINGERPRINT, "span").orderBy(second).rangeBetween(-gap, -1))
+        predecessors.append(Window.partitionBy("span", *FINGERPRINT).orderBy("second").rangeBetween(-gap, -1))
     return (
         in_spans(contenders, gap)
-        .repartition("round", "tag_low", "tag_high", "span")
+        .repartition("span", "round", "tag_low", "tag_high")
+        .withColumn("second", F.unix_seconds("ts"))
         .withColumn("runs", _runs_not_taken([lower_copies]))
         .withColumn("runs", _runs_not_taken(predecessors))
         .where("NOT echo AND runs <> 0")

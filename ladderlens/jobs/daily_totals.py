@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.times import utc_day
 from ladderlens.jobs.battle_store import BattleStore
+from ladderlens.operators.eligibility import with_eligibility
 from ladderlens.operators.sides import to_eligible_sides
 from ladderlens.operators.totals import plays_per_deck, tally
 from ladderlens.plans.dataset import Dataset
@@ -36,7 +37,8 @@ class DailyDeckTotals:
         days = {day for day, _ in seen.items() ^ current.folders.items()}
         if refreshed and not days:
             return
-        sides = to_eligible_sides(store.battles(days, current), settings).withColumn("day", utc_day("ts"))
+        battles = with_eligibility(store.battles(days, current), settings)
+        sides = to_eligible_sides(battles, settings).withColumn("day", utc_day("ts"))
         plays = tally(sides, ["day", "deck_id", "utag"], ["count", "win", "advantage_sum", "league", "ctrophy"])
         totals = plays_per_deck(plays, ["day"]).select(
             "day", "deck_id", "count", "win", "advantage_sum", "players", "league", "ctrophy"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.codes import code_set, pack
 from ladderlens.functions.columns import named
-from ladderlens.models.features import vocabulary_of
 from ladderlens.operators.totals import roll_up, stage_totals, tally
+from ladderlens.operators.vocabulary import vocabulary_of
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import DECK_SIZE
 from ladderlens.storage.scratch import stage

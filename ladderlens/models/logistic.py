@@ -7,7 +7,6 @@ every task sums the gradient and curvature of its battles, and Spark adds up the
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.models.features import vocabulary_of
+from ladderlens.functions.columns import json_literal
+from ladderlens.operators.vocabulary import vocabulary_of
 from ladderlens.session import shuffle_width
 
 _TOLERANCE = 1e-9
@@ -41,7 +41,7 @@ class ContrastModel:
     def log_odds(self) -> Column:
         """The model's log odds of label 1. Tokens that it has not seen count for nothing."""
         by_token = dict(zip(self.tokens, self.weights[len(self.numbers) :], strict=True))
-        weight_of, zero = F.from_json(F.lit(json.dumps(by_token)), "map<string, double>"), F.lit(0.0)
+        weight_of, zero = json_literal(by_token, "map<string, double>"), F.lit(0.0)
 
         def total(side: str) -> Column:
             return F.aggregate(F.array_distinct(side), zero, lambda rest, token: rest + F.nvl(weight_of[token], zero))

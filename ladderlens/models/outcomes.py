@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ladderlens.functions.codes import codes_of
 from ladderlens.functions.columns import named
 from ladderlens.models.logistic import fit_contrast
-from ladderlens.operators.eligibility import is_eligible
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import LAST_FORTNIGHT, SEASON, Settings
 from ladderlens.sources.tables import literal_table
@@ -40,7 +39,7 @@ def estimate_card_effects(battles: DataFrame, settings: Settings, penalty: float
     ``battles`` counts those in which the feature tells the sides apart.
     """
     examples = stage(
-        battles.where(is_eligible(settings)).select(
+        battles.where("eligible").select(
             _label(settings),
             codes_of("deck0").alias("own"),
             codes_of("deck1").alias("opposing"),
@@ -66,7 +65,7 @@ def predict_winners(battles: DataFrame, settings: Settings, train_until: datetim
     league. ``label``, the true outcome, is only passed through for judging it.
     """
     examples = stage(
-        battles.where(is_eligible(settings)).select(
+        battles.where("eligible").select(
             "rec_id",
             _label(settings),
             (F.col("ts") < F.lit(train_until)).alias("is_training"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderlens.operators.eligibility import with_eligibility
 from ladderlens.operators.ranking import first_per_group
 from ladderlens.operators.sightings import FINGERPRINT, MATCH_KEY, played_after, valid_sightings
 from ladderlens.settings import Settings
@@ -16,25 +17,28 @@ _GAPS_PER_SPAN = 50
 
 
 def clean_sightings(battles: DataFrame, settings: Settings) -> DataFrame:
-    """The recent battles, each once, as whole records plus the columns of `flatten_sightings`.
-
-    Exact copies share their date, so the time filter can run ahead of the first shuffle. Eligibility
-    cannot: a sighting that fails it must still suppress its duplicates.
-    """
+    """The recent battles, each once: whole records, the columns of `flatten_sightings`, and ``eligible``."""
     return drop_near_duplicates(recent_matches(battles, settings), settings.near_gap_seconds)
 
 
 def recent_matches(battles: DataFrame, settings: Settings) -> DataFrame:
-    """The valid sightings within the horizon, without exact copies."""
-    return drop_exact_duplicates(played_after(valid_sightings(battles), settings.cutoff))
+    """The valid sightings within the horizon, without exact copies.
+
+    Exact copies share their date, so old ones can be dropped ahead of the first shuffle. Ineligible
+    ones cannot, since they must still suppress their duplicates. But they are judged here, so that the
+    shuffles carry one flag instead of the six fields behind it.
+    """
+    sightings = played_after(valid_sightings(battles), settings.cutoff)
+    return drop_exact_duplicates(with_eligibility(sightings, settings))
 
 
 def drop_exact_duplicates(sightings: DataFrame) -> DataFrame:
     """Keep the lowest ``rec_id`` per date text, round and unordered pair of players.
 
     Copies are dropped before the shuffle too, so a match seen a billion times sends one row per task.
+    ``ts`` follows from the date; it leads the key because Spark sorts by the first eight bytes.
     """
-    return first_per_group(sightings, MATCH_KEY, ["rec_id"])
+    return first_per_group(sightings, ["ts", *MATCH_KEY], ["rec_id"])
 
 
 def drop_near_duplicates(sightings: DataFrame, gap_seconds: int) -> DataFrame:
@@ -43,19 +47,22 @@ def drop_near_duplicates(sightings: DataFrame, gap_seconds: int) -> DataFrame:
     The earlier sighting need not be kept itself, so of a chain at 0, 8, 16 and 24 seconds only the
     first survives a gap of 10. Gaps are measured between whole epoch seconds.
     """
-    return mark_near_duplicates(sightings, gap_seconds).where("NOT near_duplicate").drop("near_duplicate")
+    marked = mark_near_duplicates(sightings, gap_seconds)
+    return marked.where("NOT near_duplicate").drop("near_duplicate", "previous_id", "previous_second")
 
 
 def mark_near_duplicates(sightings: DataFrame, gap_seconds: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``near_duplicate``; see `drop_near_duplicates`. Rows that differ in ``by`` never chain."""
-    neighbours = Window.partitionBy(*FINGERPRINT, *by, "span").orderBy("ts", "rec_id")
-    second = F.unix_seconds("ts")
-    follows_closely = second - F.lag(second).over(neighbours) <= gap_seconds
+    """Add ``near_duplicate``; see `drop_near_duplicates`. Rows that differ in ``by`` never chain.
+
+    For a near duplicate, ``previous_id`` and ``previous_second`` describe the sighting that it follows.
+    """
+    neighbours = Window.partitionBy("span", *FINGERPRINT, *by).orderBy("ts", "rec_id")
+    previous = {"previous_id": F.col("rec_id"), "previous_second": F.unix_seconds("ts")}
     return (
         in_spans(sightings, gap_seconds)
-        .withColumn("near_duplicate", follows_closely.eqNullSafe(True))
+        .withColumns({name: F.lag(value).over(neighbours) for name, value in previous.items()})
         .where("NOT echo")
-        .drop("span", "echo")
+        .selectExpr("* EXCEPT (span, echo)", f"(unix_seconds(ts) - previous_second <= {gap_seconds}) IS TRUE AS near_duplicate")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.functions.codes import DECK_LENGTH
@@ -34,11 +34,7 @@ def both_reached(league: int | Column) -> Column:
     return F.expr("least(bestleague0, bestleague1)") >= league
 
 
-def is_eligible(settings: Settings) -> Column:
-    """The battle passes all four tests. Never null."""
-    return (
-        has_complete_decks()
-        & is_balanced(settings.max_strength_gap)
-        & both_active()
-        & both_reached(settings.min_best_league)
-    )
+def with_eligibility(battles: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``eligible``: whether a flattened battle passes all four tests. It is never null."""
+    comparable = is_balanced(settings.max_strength_gap) & both_reached(settings.min_best_league)
+    return battles.withColumn("eligible", has_complete_decks() & both_active() & comparable)

@@ -6,15 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ladderlens.session import shuffle_width
-from ladderlens.storage.scratch import stage_and_measure
+from ladderlens.storage.scratch import stage_and_weigh
 
 BROADCAST_LIMIT_KEY = "spark.ladderlens.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
-_FIELD_BYTES = 8
+# Bytes of values. As a hash table they take a few times as much.
+_DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 # A key with this share of the rows is always treated as hot; there can be no more than its inverse.
 _HOT_SHARE = 0.001
 
@@ -28,9 +26,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
-    lookup, measured = stage_and_measure(lookup, size=f"coalesce(sum({_row_bytes(lookup)}), 0)")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(_DEFAULT_BROADCAST_BYTES)))
-    if measured["size"] <= limit:
+    lookup, size = stage_and_weigh(lookup)
+    if size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(_DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 
@@ -44,13 +41,3 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _row_bytes(rows: DataFrame) -> str:
-    """SQL for the approximate memory that one row takes in a hash table."""
-    varying = [
-        f"octet_length(coalesce(string(`{field.name}`), ''))"
-        for field in rows.schema
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
-    ]
-    return " + ".join([f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)}L", *varying])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ladderlens.functions.codes import deck_id_of
-from ladderlens.operators.eligibility import is_eligible
 from ladderlens.settings import Settings
 from ladderlens.sources.schemas import PLAYER_FIELDS
 
@@ -18,27 +17,27 @@ def to_sides(battles: DataFrame, settings: Settings) -> DataFrame:
     * ``opponent``: the other player's tag;
     * ``deck_id`` and ``opposing_deck_id``: the sorted decks, null if incomplete;
     * ``win``: the winner flag as it applies to this side, unchecked;
-    * ``advantage``: own minus opposing strength;
-    * ``eligible``: whether the battle is fair evidence.
+    * ``advantage``: own minus opposing strength.
     """
-    fields = [name for name in PLAYER_FIELDS if f"{name}0" in battles.columns]
+    fields = [name for name in PLAYER_FIELDS if name != "utag" and f"{name}0" in battles.columns]
     credited_side = 1 if settings.winner_is_index else 0
     return (
-        battles.withColumn("eligible", is_eligible(settings))
-        .selectExpr("*", "explode(array(0, 1)) AS side")
+        battles.selectExpr("*", "explode(array(0, 1)) AS side")
         .selectExpr(
             "*",
             *(f"if(side = 0, {name}0, {name}1) AS {name}" for name in fields),
-            "if(side = 0, utag1, utag0) AS opponent",
+            # Tags come from the duplicate key, so that cleaning need not shuffle them twice over.
+            "if(side = low_side, tag_low, tag_high) AS utag",
+            "if(side = low_side, tag_high, tag_low) AS opponent",
             "if(side = 0, deck1, deck0) AS opposing_deck",
             f"if(side = {credited_side}, winner, 1 - winner) AS win",
             "if(side = 0, strength0 - strength1, strength1 - strength0) AS advantage",
         )
         .withColumns({"deck_id": deck_id_of("deck"), "opposing_deck_id": deck_id_of("opposing_deck")})
-        .drop(*(f"{name}{side}" for name in fields for side in (0, 1)))
+        .drop(*(f"{name}{side}" for name in PLAYER_FIELDS for side in (0, 1)))
     )
 
 
 def to_eligible_sides(battles: DataFrame, settings: Settings) -> DataFrame:
-    """The sides of the battles that are fair evidence."""
-    return to_sides(battles, settings).where("eligible")
+    """The sides of the battles marked ``eligible``."""
+    return to_sides(battles.where("eligible"), settings)

@@ -39,6 +39,7 @@ def flatten_sightings(battles: DataFrame) -> DataFrame:
             "*",
             "least(utag0, utag1) AS tag_low",
             "greatest(utag0, utag1) AS tag_high",
+            "if(utag0 < utag1, 0, 1) AS low_side",
             "if(utag0 < utag1, elixir0, elixir1) AS elixir_low",
             "if(utag0 < utag1, elixir1, elixir0) AS elixir_high",
         )

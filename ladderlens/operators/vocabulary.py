@@ -1,4 +1,4 @@
-"""The vocabulary of codes that a model has a weight for."""
+"""Listing the codes in use, so that they can be numbered."""
 
 from __future__ import annotations
 

@@ -55,20 +55,26 @@ def trace_chains(matches: DataFrame, gap_seconds: int) -> DataFrame:
 
     ``position`` is its place in the chain, and ``gap_seconds`` and ``offset_seconds`` are its
     distances from the row before and from the first row.
+
+    Only the duplicates are put in order: one that follows no other duplicate follows its chain's head.
     """
-    timed = matches.selectExpr(*FINGERPRINT, "ts", "rec_id", "unix_seconds(ts) AS second")
-    follows = f"second - second_before <= {gap_seconds}"
+    duplicates = (
+        mark_near_duplicates(matches, gap_seconds)
+        .where("near_duplicate")
+        .select(*FINGERPRINT, "ts", "rec_id", "previous_id", "previous_second")
+    )
+    head = F.expr("if(previous_id = duplicate_before, NULL, struct(previous_id, previous_second, place))")
     chained = (
-        in_order(timed, FINGERPRINT, ["ts", "rec_id"])
-        .scan(place=position(), second_before=previous("second"))
-        .scan(head=last_known(F.expr(f"if({follows}, NULL, struct(rec_id, second, place))")))
+        in_order(duplicates, FINGERPRINT, ["ts", "rec_id"])
+        .scan(place=position(), duplicate_before=previous("rec_id"))
+        .scan(head=last_known(head))
     )
-    return chained.rows.where(follows).selectExpr(
+    return chained.rows.selectExpr(
         "rec_id",
-        "head.rec_id AS kept_rec_id",
-        "int(place - head.place + 1) AS position",
-        "second - second_before AS gap_seconds",
-        "second - head.second AS offset_seconds",
+        "head.previous_id AS kept_rec_id",
+        "int(place - head.place + 2) AS position",
+        "unix_seconds(ts) - previous_second AS gap_seconds",
+        "unix_seconds(ts) - head.previous_second AS offset_seconds",
     )
 
 
@@ -82,7 +88,7 @@ def count_survivors(battles: DataFrame, settings: Settings) -> DataFrame:
 
     Old and near-duplicate rows are marked instead of dropped, so one cleaning run counts every stage.
     """
-    rows = flatten_sightings(battles).withColumn("day", utc_day("collected_at"))
+    rows = eligibility.with_eligibility(flatten_sightings(battles), settings).withColumn("day", utc_day("collected_at"))
     arrived = rows.groupBy("day").agg(*named(sightings="count(*)", valid=f"count_if({IS_VALID})"))
     matches = drop_exact_duplicates(rows.where(IS_VALID)).withColumn("recent", F.col("ts") > F.lit(settings.cutoff))
     clean = F.expr("recent AND NOT near_duplicate")
@@ -94,7 +100,7 @@ def count_survivors(battles: DataFrame, settings: Settings) -> DataFrame:
         "fail_strength": clean & ~eligibility.is_balanced(settings.max_strength_gap),
         "fail_touch": clean & ~eligibility.both_active(),
         "fail_league": clean & ~eligibility.both_reached(settings.min_best_league),
-        "eligible": clean & eligibility.is_eligible(settings),
+        "eligible": clean & F.col("eligible"),
     }
     survived = (
         mark_near_duplicates(matches, settings.near_gap_seconds, by=["recent"])

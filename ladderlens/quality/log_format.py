@@ -11,10 +11,10 @@ from ladderlens.sources.log import decode_lines
 from ladderlens.sources.schemas import BATTLE_FIELDS, PLAYER_FIELDS, WARCLAN_FIELDS, struct_of
 
 _KNOWN_FIELDS = {"battle": BATTLE_FIELDS, "player": PLAYER_FIELDS, "warclan": WARCLAN_FIELDS}
+# The JSON kind of a variant, by how its type's name begins. All other types are numbers.
 _JSON_KIND = """
-    CASE substring_index(schema_of_variant(entry.value), '<', 1)
-        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'STRING' THEN 'string'
-        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END
+    CASE entry.type WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array' WHEN 'STR' THEN 'string'
+                    WHEN 'BOO' THEN 'boolean' WHEN 'VOI' THEN 'null' ELSE 'number' END
 """
 
 
@@ -60,18 +60,18 @@ def list_fields(lines: DataFrame) -> DataFrame:
     """
     players = "coalesce(try_variant_get(document, '$.players', 'array<variant>'), array())"
     shape = f"""
-        array_distinct(concat(
-            {_fields_sql("battle", "document", "$")},
-            flatten(transform({players}, player -> {_fields_sql("player", "player", "$")})),
-            {_fields_sql("warclan", "document", "$.warclan")}))
+        concat({_fields_sql("battle", "document", "$")},
+               flatten(transform({players}, player -> {_fields_sql("player", "player", "$")})),
+               {_fields_sql("warclan", "document", "$.warclan")})
     """
+    described = f"transform(shape, entry -> struct(entry.scope, entry.field, {_JSON_KIND} AS kind))"
     known = [f"{scope}.{field}" for scope, fields in _KNOWN_FIELDS.items() for field in fields]
     return (
         lines.withColumn("document", evaluated_once(F.try_parse_json("line")))
-        .selectExpr("file_name", f"{shape} AS shape")
+        .withColumn("shape", evaluated_once(F.expr(shape)))
         .groupBy("file_name", "shape")
         .count()
-        .selectExpr("file_name", "count", "inline(shape)")
+        .selectExpr("file_name", "count", f"inline(array_distinct({described}))")
         .groupBy("scope", "field", "kind")
         .agg(*named(lines="sum(count)", first_file="min(file_name)", last_file="max(file_name)"))
         .withColumn("known", F.concat_ws(".", "scope", "field").isin(known))
@@ -79,7 +79,7 @@ def list_fields(lines: DataFrame) -> DataFrame:
 
 
 def _fields_sql(scope: str, variant: str, path: str) -> str:
-    """SQL for the (scope, field, kind) of each key of the object at ``path``; none if it is no object."""
+    """SQL for the (scope, field, type) of each key of the object at ``path``; none if it is no object."""
     entries = f"map_entries(try_variant_get({variant}, '{path}', 'map<string, variant>'))"
-    described = f"named_struct('scope', '{scope}', 'field', entry.key, 'kind', {_JSON_KIND})"
-    return f"coalesce(transform({entries}, entry -> {described}), array())"
+    typed = f"struct('{scope}' AS scope, entry.key AS field, left(schema_of_variant(entry.value), 3) AS type)"
+    return f"coalesce(transform({entries}, entry -> {typed}), array())"

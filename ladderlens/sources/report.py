@@ -72,9 +72,10 @@ def load_report(spark: SparkSession, path: str, sizes: Sequence[int]) -> DataFra
     """One row per entry of a written report, with its ``k`` and ``rank`` and breakdowns as JSON text."""
     section = struct_of({"decks": f"array<{struct_of(ENTRY_FIELDS)}>"})
     schema = schema_of({str(size): section for size in sizes})
-    sections = ", ".join(f"{size}, `{size}`.decks" for size in sizes)
+    sections = ", ".join(f"{size}, report.`{size}`.decks" for size in sizes)
     return (
-        spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+        spark.read.text(path, wholetext=True)
+        .select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("report"))
         .selectExpr(f"stack({len(sizes)}, {sections}) AS (k, decks)")
         .selectExpr("k", "posexplode(decks) AS (place, entry)")
         .selectExpr("k", "place + 1 AS rank", "entry.*")

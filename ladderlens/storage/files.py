@@ -30,6 +30,10 @@ class Location:
         """Whether anything is at this path."""
         return self._system.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._system.mkdirs(self._handle)

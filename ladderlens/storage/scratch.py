@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlens.functions.columns import named
-from ladderlens.storage.files import OwnFolder
+from ladderlens.storage.files import Location, OwnFolder
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 _application_folders: dict[str, str] = {}
@@ -51,10 +51,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now, and return them as read from shared storage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "stage"), {})
+
+
+def stage_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`stage` the rows without compression, so that the size of the files is that of their values."""
+    path = scratch_path(rows.sparkSession, "stage")
+    staged = _written(rows, path, {"compression": "none", "parquet.enable.dictionary": "false"})
+    return staged, Location(rows.sparkSession, path).size()
 
 
 def stage_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -68,6 +72,11 @@ def stage_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame,
     return staged, measured.asDict()
 
 
+def _written(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     if root not in _application_folders:
