@@ -128,6 +128,7 @@ def adjust_for_skill(plays: DataFrame, settings: Settings) -> DataFrame:
     )
     return (
         decks.where(is_supported(settings))
-        .selectExpr("*", "try_divide(win, expected_wins) AS performance", "top_player_sides / count AS top_player_share")
+        .selectExpr("*", "try_divide(win, expected_wins) AS performance")
+        .selectExpr("*", "top_player_sides / count AS top_player_share")
         .drop("top_player_sides")
     )

@@ -23,7 +23,8 @@ def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_players(sides: DataFrame) -> DataFrame:
     """One row per player. First and last sides are found by aggregation, so nothing is sorted."""
-    sides = stage(sides.selectExpr("utag", "opponent", "deck_id", "win", "struct(ts, rec_id, side, trophies) AS moment"))
+    moment = "struct(ts, rec_id, side, trophies) AS moment"
+    sides = stage(sides.selectExpr("utag", "opponent", "deck_id", "win", moment))
     records = (
         sides.groupBy("utag", "deck_id")
         .agg(*named(count="count(*)", deck_win="sum(win)", first="min(moment)", last="max(moment)"))

@@ -1,6 +1,6 @@
 -- needs: eligible_sides
 SELECT dimension, segment,
-       (row_number() OVER (PARTITION BY dimension, segment ORDER BY win / count DESC, count DESC, deck_id))::INT AS rank,
+       row_number() OVER (PARTITION BY dimension, segment ORDER BY win / count DESC, count DESC, deck_id)::INT AS rank,
        deck_id, count, win, players
 FROM (
     SELECT dimension, segment, deck_id, count(*) AS count, sum(win)::BIGINT AS win, count(DISTINCT utag) AS players

@@ -7,7 +7,7 @@ WITH supported AS (
     HAVING count(*) >= 80 AND count(DISTINCT utag) >= 10
 ), companions AS (
     SELECT id, code, count(*) AS decks
-    FROM (SELECT id, unnest(held) AS code FROM (SELECT DISTINCT id, deck_id, held FROM held_sets JOIN supported USING (id)))
+    FROM (SELECT DISTINCT id, deck_id, held FROM held_sets JOIN supported USING (id)), unnest(held) codes(code)
     GROUP BY ALL
 )
 SELECT k, id, count, win, decks FROM supported JOIN companions USING (id, decks) GROUP BY ALL HAVING count(*) = k

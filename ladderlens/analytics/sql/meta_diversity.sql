@@ -7,7 +7,9 @@ FROM (
            sum(count) OVER (PARTITION BY week, league ORDER BY count DESC, deck_id) AS through
     FROM (
         SELECT coalesce(monday, 'all') AS week, coalesce(tier, 'all') AS league, deck_id, count(*) AS count
-        FROM (SELECT date_trunc('week', ts)::DATE::VARCHAR AS monday, league::VARCHAR AS tier, deck_id FROM eligible_sides)
+        FROM (
+            SELECT date_trunc('week', ts)::DATE::VARCHAR AS monday, league::VARCHAR AS tier, deck_id FROM eligible_sides
+        )
         GROUP BY deck_id, CUBE (monday, tier)
     )
 )

@@ -4,7 +4,7 @@ SELECT deck_id, count(*) AS count, sum(win)::BIGINT AS win, count(DISTINCT utag)
        max(own_sides) / count(*) AS top_player_share
 FROM (
     SELECT deck_id, utag, win, count(*) OVER own AS own_sides,
-           (sum(win) OVER career - sum(win) OVER own + 1) / (count(*) OVER career - count(*) OVER own + 2) AS expectation
+           (sum(win) OVER career - sum(win) OVER own + 1) / (count(*) OVER career - own_sides + 2) AS expectation
     FROM eligible_sides
     WINDOW career AS (PARTITION BY utag), own AS (PARTITION BY utag, deck_id)
 )

@@ -6,7 +6,8 @@ SELECT utag, sum(length)::BIGINT AS sides, coalesce(max(length) FILTER (won), 0)
 FROM (
     SELECT utag, won, count(*) AS length, min(ts) AS start, min(place) AS place
     FROM (
-        SELECT utag, ts, win > 0 AS won, row_number() OVER (PARTITION BY utag ORDER BY ts, round, rec_id, side) AS place,
+        SELECT utag, ts, win > 0 AS won,
+               row_number() OVER (PARTITION BY utag ORDER BY ts, round, rec_id, side) AS place,
                place - row_number() OVER (PARTITION BY utag, win > 0 ORDER BY ts, round, rec_id, side) AS streak
         FROM all_sides
     )

@@ -50,8 +50,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:28}{_summary(query)}")
         return
+    given = {each.name: getattr(args, each.name) for each in fields(Settings) if each.name in args}
     try:
-        args.settings = Settings(**{each.name: getattr(args, each.name) for each in fields(Settings) if each.name in args})
+        args.settings = Settings(**given)
     except ValueError as error:
         parser.error(str(error))
     spark = SparkSession.getActiveSession() or build_session()
@@ -85,7 +86,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the full-deck leaderboards of past days, each from what was known then."""
-    LeaderboardHistory(spark, args.history).backfill(read_table(spark, "battles", args.battles), args.days, args.settings)
+    battles = read_table(spark, "battles", args.battles)
+    LeaderboardHistory(spark, args.history).backfill(battles, args.days, args.settings)
 
 
 def _profiles(spark: SparkSession, args: Namespace) -> None:

@@ -14,7 +14,7 @@ from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.subsets import subsets_by_position
 from ladderlens.operators.totals import roll_up, tally
 from ladderlens.plans.dataset import Dataset
-from ladderlens.session import shuffle_width
+from ladderlens.session import task_count
 from ladderlens.settings import SEASON, Settings
 from ladderlens.sources.tables import replace_table
 from ladderlens.storage.scratch import scratch_path, stage
@@ -59,5 +59,5 @@ def estimate_rolling_players(card_days: DataFrame, spans: Sequence[int] = (1, 7,
         f"(PARTITION BY code ORDER BY unix_date(day) RANGE {days - 1} PRECEDING))"
         for days in spans
     }
-    by_card = card_days.repartition(shuffle_width(card_days.sparkSession), "code")
+    by_card = card_days.repartition(task_count(card_days.sparkSession), "code")
     return by_card.select("code", "day", "count", *named(**estimates))

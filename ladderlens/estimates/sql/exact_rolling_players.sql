@@ -1,6 +1,8 @@
 -- What rolling_card_players estimates.
 -- needs: eligible_sides
-WITH holdings AS (SELECT code, ts::DATE AS day, utag, count(*) AS sides FROM eligible_sides, unnest(held) codes(code) GROUP BY ALL)
+WITH holdings AS (
+    SELECT code, ts::DATE AS day, utag, count(*) AS sides FROM eligible_sides, unnest(held) codes(code) GROUP BY ALL
+)
 SELECT code, last_day AS day, (sum(sides) FILTER (day = last_day))::BIGINT AS count,
        count(DISTINCT utag) FILTER (day = last_day) AS players_1d,
        count(DISTINCT utag) FILTER (day > last_day - 7) AS players_7d,

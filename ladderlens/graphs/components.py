@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         f"greatest({one_end}, {other_end}) AS child", f"least({one_end}, {other_end}) AS parent"
     ).where("child <> parent")
     while True:
-        edges = stage(_contract_partitions(edges.hint("rebalance", "child")))
+        # Contracting ahead of the shuffle too leaves each node, however busy, one edge per task.
+        edges = stage(_contract_partitions(_contract_partitions(edges).repartition("child")))
         nodes, measured = stage_and_measure(
             edges.selectExpr("stack(2, child, parent, parent, NULL) AS (node, parent)")
             .groupBy("node")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
 from ladderlens.operators.joins import join_lookup
-from ladderlens.session import overridden, shuffle_width
+from ladderlens.session import overridden, task_count
 from ladderlens.storage.scratch import stage, stage_and_measure
 
 Step = Callable[[DataFrame], DataFrame]
@@ -29,6 +29,7 @@ class Graph:
     """Weighted edges, laid out so that no task gets all those of a hub.
 
     A node's edges are divided into shards of bounded size, and its value is copied to each shard.
+    Nodes are numbered once, so that the steps shuffle and compare integers; `named_nodes` undoes that.
 
     Args:
         edges: Staged rows of ``node``, ``neighbour`` and ``weight``.
@@ -38,15 +39,25 @@ class Graph:
     def __init__(self, edges: DataFrame, nodes: DataFrame) -> None:
         self._spark = edges.sparkSession
         self._shard_size = int(self._spark.conf.get(EDGES_PER_SHARD_KEY, str(_DEFAULT_EDGES_PER_SHARD)))
-        is_hub = f"degree >= {self._shard_size}"
-        self.nodes, measured = stage_and_measure(nodes, edges="coalesce(sum(degree), 0)", hubs=f"count_if({is_hub})")
-        self._tasks = min(shuffle_width(self._spark), measured["edges"] // _EDGES_PER_TASK + 2)
+        numbered, measured = stage_and_measure(
+            nodes.withColumnRenamed("node", "name").withColumn("node", F.monotonically_increasing_id()),
+            edges="coalesce(sum(degree), 0)",
+            hubs=f"count_if(degree >= {self._shard_size})",
+        )
+        self._names = numbered.select("node", "name")
+        self._nodes = numbered.drop("name")
+        self._tasks = min(task_count(self._spark), measured["edges"] // _EDGES_PER_TASK + 2)
         self._sharded = measured["hubs"] > 0
-        self._edges = edges
-        if self._sharded:
-            with_degree = join_lookup(edges, self.nodes.where(is_hub).select("node", "degree"), ["node"], "left")
-            shard = f"coalesce(pmod(xxhash64(neighbour), degree div {self._shard_size} + 1), 0) AS shard"
-            self._edges = stage(with_degree.selectExpr(*edges.columns, shard))
+
+        edges = edges.selectExpr("node AS source", "neighbour AS target", "weight")
+        edges = join_lookup(edges, numbered.selectExpr("name AS source", "node", "degree"), ["source"])
+        edges = join_lookup(edges, numbered.selectExpr("name AS target", "node AS neighbour"), ["target"])
+        shard = f"pmod(xxhash64(neighbour), degree div {self._shard_size} + 1) AS shard"
+        self._edges = stage(edges.selectExpr("node", "neighbour", "weight", shard))
+
+    def named_nodes(self, values: DataFrame) -> DataFrame:
+        """The values with each node's original ``name``."""
+        return values.join(self._names, "node")
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each edge with the ``value`` of its ``node``."""
@@ -61,9 +72,9 @@ class Graph:
         ``received`` is the sum of its rows' ``message`` in ``messages``, or 0. The earlier values are
         not read again, so the plan grows only linearly when steps are chained.
         """
-        attributes = {name: f"max({name})" for name in self.nodes.columns if name != "node"}
+        attributes = {name: f"max({name})" for name in self._nodes.columns if name != "node"}
         return (
-            messages.unionByName(self.nodes, allowMissingColumns=True)
+            messages.unionByName(self._nodes, allowMissingColumns=True)
             .groupBy("node")
             .agg(*named(received="coalesce(sum(message), 0)", **attributes))
             .withColumn("value", F.expr(value))
@@ -71,7 +82,7 @@ class Graph:
 
     def repeat(self, start: str, step: Step, times: int) -> DataFrame:
         """The nodes after so many steps, from the ``value`` that the SQL ``start`` gives them."""
-        values = self.nodes.withColumn("value", F.expr(start))
+        values = self._nodes.withColumn("value", F.expr(start))
         with self._fixed_plans():
             for done in range(0, times, _STEPS_PER_JOB):
                 values = stage(_chained(values, step, min(_STEPS_PER_JOB, times - done)))
@@ -83,7 +94,7 @@ class Graph:
         Each job starts from the blend of the last few jobs' results whose movements cancel best
         (Anderson, 1965). That removes the slow parts of the error, and half the steps with them.
         """
-        values = self.nodes.selectExpr("*", f"{start} AS value", "array() AS results", "array() AS moves")
+        values = self._nodes.selectExpr("*", f"{start} AS value", "array() AS results", "array() AS moves")
         with self._fixed_plans():
             for job in range(1, _MAX_JOBS + 1):
                 kept = min(job, _BLENDED_JOBS)
@@ -91,7 +102,7 @@ class Graph:
                 after = _chained(values, step, _STEPS_PER_JOB).join(before, "node")
                 values, measured = stage_and_measure(
                     after.selectExpr(
-                        *self.nodes.columns,
+                        *self._nodes.columns,
                         "value",
                         f"slice(concat(array(value), results), 1, {kept}) AS results",
                         f"slice(concat(array(value - start), moves), 1, {kept}) AS moves",
@@ -102,7 +113,8 @@ class Graph:
                 if measured.pop("change") <= tolerance:
                     return values.drop("results", "moves")
                 weights = _blend(np.reshape(list(measured.values()), (kept, kept)))
-                values = values.withColumn("value", F.expr(" + ".join(f"{w}D * results[{i}]" for i, w in enumerate(weights))))
+                blended = " + ".join(f"{weight}D * results[{age}]" for age, weight in enumerate(weights))
+                values = values.withColumn("value", F.expr(blended))
         raise ArithmeticError(f"no convergence in {_MAX_JOBS * _STEPS_PER_JOB} steps")
 
     def _fixed_plans(self) -> AbstractContextManager[None]:

@@ -18,7 +18,7 @@ from ladderlens.functions.columns import named
 from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.ranking import first_per_group, top_per_group
 from ladderlens.plans.dataset import Dataset
-from ladderlens.session import shuffle_width
+from ladderlens.session import task_count
 from ladderlens.storage.scratch import stage
 
 _SKETCH_SIZE = 8
@@ -61,7 +61,7 @@ def _listed_subsets(repertoires: DataFrame) -> DataFrame:
         top_per_group(hashed, ["utag", "size", "sketch"], ["draw"], _SKETCH_SIZE)
         .groupBy("utag", "size", "sketch")
         .agg(*named(decks="sort_array(collect_list(deck))"))
-        .repartition(shuffle_width(repertoires.sparkSession))
+        .repartition(task_count(repertoires.sparkSession))
     )
     # Large repertoires only meet those of a like size, or small ones would claim their subsets. The
     # borders between sizes differ from sketch to sketch.
@@ -80,5 +80,6 @@ def _proposals(listed: DataFrame) -> DataFrame:
     contested = listed.groupBy("subset").agg(*named(is_shared="min(xxhash64(utag)) < max(xxhash64(utag))"))
     listed = stage(join_lookup(listed, contested.where("is_shared").select("subset"), ["subset"], "semi").distinct())
     smallest = top_per_group(listed, ["subset"], ["size", "utag"], 2)
-    pairs = join_lookup(listed, smallest.selectExpr("subset", "utag AS neighbour", "size AS neighbour_size"), ["subset"])
+    proposed = smallest.selectExpr("subset", "utag AS neighbour", "size AS neighbour_size")
+    pairs = join_lookup(listed, proposed, ["subset"])
     return pairs.where("utag <> neighbour").drop("subset").distinct()

@@ -34,8 +34,8 @@ def rate_players(sides: DataFrame, updates: int = 20) -> DataFrame:
     def update(ratings: DataFrame) -> DataFrame:
         return graph.receive(_expected_games(graph.send(ratings)), "(wins + 1) / received")
 
-    ratings = graph.repeat("1D", update, updates)
-    return ratings.selectExpr("node AS utag", "games", "wins", "value AS rating")
+    ratings = graph.named_nodes(graph.repeat("1D", update, updates))
+    return ratings.selectExpr("name AS utag", "games", "wins", "value AS rating")
 
 
 def _expected_games(rated_edges: DataFrame) -> DataFrame:
@@ -76,5 +76,6 @@ def rank_by_defeats(sides: DataFrame, damping: float = 0.85, tolerance: float =
         return graph.receive(inflow, f"1 + {damping}D * received")
 
     scores = graph.converge("wins + 1D", walk, tolerance)
-    total = scores.agg(F.sum("value")).scalar()
-    return scores.select(F.col("node").alias("deck_id"), "wins", "losses", (F.col("value") / total).alias("score"))
+    (total,) = scores.agg(F.sum("value")).first()
+    shares = scores.withColumn("score", F.col("value") / total)
+    return graph.named_nodes(shares).selectExpr("name AS deck_id", "wins", "losses", "score")

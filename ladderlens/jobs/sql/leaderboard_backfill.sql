@@ -6,7 +6,7 @@ WITH sides AS (
     WHERE complete AND gap <= 0.75 AND active AND lower_league >= 6
 ), boards AS (
     SELECT run AS as_of,
-           (row_number() OVER (PARTITION BY run ORDER BY sum(win) / count(*) DESC, count(*) DESC, deck_id))::INT AS rank,
+           row_number() OVER (PARTITION BY run ORDER BY sum(win) / count(*) DESC, count(*) DESC, deck_id)::INT AS rank,
            deck_id, count(*) AS count, sum(win)::BIGINT AS win
     FROM sides
     GROUP BY run, deck_id

@@ -51,4 +51,5 @@ def _describe(decks: DataFrame) -> DataFrame:
         *named(centre="map_from_entries(collect_list(struct(code, share)))", norm="sum(share * share)"),
     )
     distance = "greatest(aggregate(codes, norm, (total, code) -> total + 1 - 2 * centre[code]), 0D) AS distance"
-    return decks.join(F.broadcast(centres), "archetype").selectExpr("deck_id", "count", "archetype", "signature", distance)
+    centred = decks.join(F.broadcast(centres), "archetype")
+    return centred.selectExpr("deck_id", "count", "archetype", "signature", distance)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import json_literal
 from ladderlens.operators.vocabulary import vocabulary_of
-from ladderlens.session import shuffle_width
+from ladderlens.session import task_count
 
 _TOLERANCE = 1e-9
 _MAX_STEPS = 500
@@ -61,7 +61,7 @@ def fit_contrast(examples: DataFrame, numbers: Sequence[str], penalty: float, ma
             diagonal bound. That keeps memory fixed and leads to the same minimum in more steps.
     """
     tokens = vocabulary_of(examples, F.concat("own", "opposing"))
-    examples = examples.select("label", "own", "opposing", *numbers).coalesce(shuffle_width(examples.sparkSession))
+    examples = examples.select("label", "own", "opposing", *numbers).coalesce(task_count(examples.sparkSession))
     weights = np.zeros(len(numbers) + len(tokens))
     coupled = min(len(weights), max_coupled)
     step, lowest_loss = weights, np.inf

@@ -57,7 +57,8 @@ def _by_taste(tried: DataFrame) -> DataFrame:
             "utag", "deck_id AS favourite"
         )
     )
-    together = join_lookup(tried.select("utag", "deck_id"), favourites, ["utag"]).groupBy("favourite", "deck_id").count()
+    played_by_fans = join_lookup(tried.select("utag", "deck_id"), favourites, ["utag"])
+    together = played_by_fans.groupBy("favourite", "deck_id").count()
     # All fans of a deck play it, so the highest count is their number.
     related = top_per_group(together, ["favourite"], [F.desc("count"), "deck_id"], _RELATED_DECKS).selectExpr(
         "favourite", "deck_id", f"count / (max(count) OVER (PARTITION BY favourite) + {_SHRINKAGE}) AS affinity"

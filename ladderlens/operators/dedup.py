@@ -62,7 +62,8 @@ def mark_near_duplicates(sightings: DataFrame, gap_seconds: int, by: Sequence[st
         in_spans(sightings, gap_seconds)
         .withColumns({name: F.lag(value).over(neighbours) for name, value in previous.items()})
         .where("NOT echo")
-        .selectExpr("* EXCEPT (span, echo)", f"(unix_seconds(ts) - previous_second <= {gap_seconds}) IS TRUE AS near_duplicate")
+        .drop("span", "echo")
+        .selectExpr("*", f"(unix_seconds(ts) - previous_second <= {gap_seconds}) IS TRUE AS near_duplicate")
     )
 
 

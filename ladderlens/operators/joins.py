@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.session import shuffle_width
+from ladderlens.session import task_count
 from ladderlens.storage.scratch import stage_and_weigh
 
 BROADCAST_LIMIT_KEY = "spark.ladderlens.broadcastBytes"
@@ -37,7 +37,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
     frequent = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
-    salts = shuffle_width(rows.sparkSession)
+    salts = task_count(rows.sparkSession)
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import ColumnOrName
 from ladderlens.functions.rates import exact_ratio
-from ladderlens.session import shuffle_width
+from ladderlens.session import task_count
 
 _HEATS_PER_MERGE = 32
 
@@ -33,7 +33,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     """
     spark = rows.sparkSession
     if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        heats = shuffle_width(spark)
+        heats = task_count(spark)
         rows = rows.withColumn("_heat", F.expr(f"pmod(xxhash64(*), {heats})"))
         while heats > 1:
             winners = _first(rows, [*keys, "_heat"], order, n).drop("_place")

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from ladderlens.functions.codes import CODE_WIDTH, set_id, slots_sql
-from ladderlens.session import shuffle_width
+from ladderlens.session import task_count
 from ladderlens.settings import DECK_SIZE
 
 
@@ -28,7 +28,7 @@ def subsets_by_position(rows: DataFrame, packed: str, sizes: Iterable[int]) -> D
     chosen = ", ".join(f"if((_mask & {1 << slot}) > 0, _slot{slot}, '')" for slot in range(DECK_SIZE))
     return (
         rows.selectExpr("*", *slots, f"shiftleft(1, int(length({packed}) div {CODE_WIDTH})) AS _masks")
-        .repartition(shuffle_width(rows.sparkSession))
+        .repartition(task_count(rows.sparkSession))
         .selectExpr("*", f"explode(array({masks})) AS _mask")
         .where("_mask < _masks")
         .selectExpr(*rows.columns, "bit_count(_mask) AS k", f"concat({chosen}) AS id")

@@ -80,7 +80,8 @@ def count_players(
     deck_key, subset_key = [*by, "deck_id"], [*by, "id"]
     if decks is None:
         decks = plays.select(*deck_key).distinct()
-    holdings = join_lookup(subsets_by_position(decks, "deck_id", sizes), subsets.select(*subset_key), subset_key, "semi")
+    expanded = subsets_by_position(decks, "deck_id", sizes)
+    holdings = join_lookup(expanded, subsets.select(*subset_key), subset_key, "semi")
     # A deck has at most 255 subsets, which bounds these sets.
     ids_per_deck = holdings.groupBy(*deck_key).agg(F.collect_set("id").alias("ids"))
     return (

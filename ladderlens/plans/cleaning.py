@@ -21,7 +21,7 @@ def drop_empty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every log line that cannot be read as a battle, with the reason."""
-    decoded = decode_lines(Dataset(spark, data_dir).table("battle_lines"))
+    decoded = decode_lines(Dataset(spark, data_dir).lines())
     return quarantine(decoded, scratch_path(spark, "quarantine"))
 
 

@@ -11,10 +11,14 @@ from ladderlens.operators.dedup import clean_sightings
 from ladderlens.operators.sides import to_eligible_sides, to_sides
 from ladderlens.operators.sightings import valid_sightings
 from ladderlens.operators.totals import tally
+from ladderlens.session import task_count
 from ladderlens.settings import SEASON, Settings
 from ladderlens.sources.tables import read_table
+from ladderlens.storage.files import Location
 from ladderlens.storage.scratch import stage
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -32,6 +36,15 @@ class Dataset:
         """The table as stored."""
         return read_table(self.spark, name, self.path(name))
 
+    def lines(self) -> DataFrame:
+        """The raw log lines, ready for parsing.
+
+        A small Parquet file may be a single row group, which one task would have to parse alone.
+        """
+        lines = self.table("battle_lines")
+        is_small = Location(self.spark, self.path("battle_lines")).size() < _ROW_GROUP_BYTES
+        return lines.repartition(task_count(self.spark), "line_id") if is_small else lines
+
     def sightings(self) -> DataFrame:
         """Valid sightings of any age, duplicates included."""
         return valid_sightings(self.table("battles"))

@@ -66,7 +66,7 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the leaderboard of the battles table as one JSON report, and list the report's entries."""
     path = f"{scratch_path(spark, 'report')}.json"
     save_report(build_leaderboard(Dataset(spark, data_dir).table("battles"), SEASON), path, SEASON.sizes)
-    return load_report(spark, path, SEASON.sizes)
+    return breakdowns_as_text(load_report(spark, path, SEASON.sizes))
 
 
 def best_small_subsets(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (1, 2, 3, 5)) -> DataFrame:

@@ -20,7 +20,7 @@ _JSON_KIND = """
 
 def winner_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check what the winner flag means against the crown counts that only the raw log holds."""
-    return compare_flag_with_crowns(Dataset(spark, data_dir).table("battle_lines"))
+    return compare_flag_with_crowns(Dataset(spark, data_dir).lines())
 
 
 def compare_flag_with_crowns(lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def compare_flag_with_crowns(lines: DataFrame) -> DataFrame:
 
 def log_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and kind of value in the raw log, to reveal new, dropped and mistyped fields."""
-    return list_fields(Dataset(spark, data_dir).table("battle_lines"))
+    return list_fields(Dataset(spark, data_dir).lines())
 
 
 def list_fields(lines: DataFrame) -> DataFrame:

@@ -140,11 +140,12 @@ def _numbered(scanned: DataFrame) -> DataFrame:
     """
     scanned = stage(scanned)
     block = ["_file", "_block"]
+    block_id = "xxhash64(_file, _block) AS _block_id"
     sizes = scanned.groupBy(*block).agg(*named(lines="count(*)", first_serial="min(_serial)"))
     shifts = (
         in_order(sizes, [], block)
         .scan(through=running_sum("lines"))
-        .rows.selectExpr(*block, "through - lines + 1 - first_serial AS _shift")
+        .rows.selectExpr(block_id, "through - lines + 1 - first_serial AS _shift")
     )
-    numbered = join_lookup(scanned, shifts, block).selectExpr("_serial + _shift AS line_id", "*")
-    return numbered.drop(*block, "_serial", "_shift")
+    shifted = join_lookup(scanned.selectExpr("*", block_id).drop(*block), shifts, ["_block_id"])
+    return shifted.selectExpr("_serial + _shift AS line_id", "* EXCEPT (_block_id, _serial, _shift)")

@@ -23,8 +23,8 @@ from ladderlens.storage.files import Location, OwnFolder
 # The keys of a report entry, in written order, with the types they are read back as.
 ENTRY_FIELDS = {
     "id": "string",
-    "evos": "string",
-    "towers": "string",
+    "evos": "array<array<string>>",
+    "towers": "array<array<string>>",
     "count": "bigint",
     "winrate": "double",
     "nbplayers": "bigint",
@@ -69,16 +69,18 @@ def save_report(leaderboard: DataFrame, path: str, sizes: Sequence[int]) -> None
 
 
 def load_report(spark: SparkSession, path: str, sizes: Sequence[int]) -> DataFrame:
-    """One row per entry of a written report, with its ``k`` and ``rank`` and breakdowns as JSON text."""
+    """The leaderboard that `save_report` wrote."""
     section = struct_of({"decks": f"array<{struct_of(ENTRY_FIELDS)}>"})
     schema = schema_of({str(size): section for size in sizes})
     sections = ", ".join(f"{size}, report.`{size}`.decks" for size in sizes)
+    typed = "struct(e[0] AS code, bigint(e[1]) AS count, double(e[2]) AS winrate)"
     return (
         spark.read.text(path, wholetext=True)
         .select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("report"))
         .selectExpr(f"stack({len(sizes)}, {sections}) AS (k, decks)")
         .selectExpr("k", "posexplode(decks) AS (place, entry)")
         .selectExpr("k", "place + 1 AS rank", "entry.*")
+        .withColumns({name: F.expr(f"transform({name}, e -> {typed})") for name in _BREAKDOWNS})
     )
 
 

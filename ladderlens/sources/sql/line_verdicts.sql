@@ -21,7 +21,7 @@ FROM (
            }') AS record,
            NOT EXISTS (
                SELECT 1
-               FROM (SELECT regexp_replace(fullkey, '\[\d+\]', '[]', 'g') AS field, type, value FROM json_tree(document))
+               FROM (SELECT *, regexp_replace(fullkey, '\[\d+\]', '[]', 'g') AS field FROM json_tree(document))
                WHERE type <> 'NULL' AND CASE
                    WHEN field IN ('$.players', '$.warclan.training') THEN type <> 'ARRAY'
                    WHEN field IN ('$.players[]', '$.warclan') THEN type <> 'OBJECT'

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ladderlens.sources.schemas import TABLE_SCHEMAS
+from ladderlens.storage.files import Location
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -20,8 +21,13 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows in place of the table at ``path``, and return them as read back.
 
+    A path that holds anything but such a table is refused, so that a slip cannot wipe other data.
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
+    target = Location(rows.sparkSession, path)
+    table_entries = ("_SUCCESS", "._SUCCESS", "_temporary", "part-", ".part-", f"{partition_by}=")
+    if target.is_file() or not all(name.startswith(table_entries) for name in target.names("*")):
+        raise FileExistsError(f"{path} holds something other than a table to replace")
     writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

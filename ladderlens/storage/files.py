@@ -30,6 +30,10 @@ class Location:
         """Whether anything is at this path."""
         return self._system.exists(self._handle)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, not a folder, at this path."""
+        return self._system.isFile(self._handle)
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._handle).getLength()

@@ -6,7 +6,6 @@ lost executors, cuts the lineage, and lets each branch read only the columns tha
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlens.functions.columns import named
+from ladderlens.session import is_local
 from ladderlens.storage.files import Location, OwnFolder
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -28,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -47,7 +47,11 @@ def emit_player_sessions(feed: Feed, folder: str, settings: Settings, pause_minu
         .groupBy(F.session_window("ts", f"{pause_minutes} minutes"), "utag")
         .agg(
             *named(
-                started_at="min(ts)", ended_at="max(ts)", sides="count(*)", win="sum(win)", peak_trophies="max(trophies)"
+                started_at="min(ts)",
+                ended_at="max(ts)",
+                sides="count(*)",
+                win="sum(win)",
+                peak_trophies="max(trophies)",
             )
         )
         .drop("session_window")

@@ -30,13 +30,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             agree = np.isclose(actual[name].to_numpy(), expected[name].to_numpy(), tolerance, 1e-12, equal_nan=True)
             agree &= actual[name].is_null().to_numpy() == expected[name].is_null().to_numpy()
         else:
-            agree = np.array([a == b for a, b in zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)])
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+            agree = np.array([one == other for one, other in pairs])
         row = int(np.argmin(agree))
         assert agree.all(), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
 
 
 def _canonical(table: pa.Table) -> pa.Table:
     """Instants without their zone, and rows sorted by the exact columns before the inexact ones."""
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    columns = [each.cast(pa.timestamp("us")) if pa.types.is_timestamp(each.type) else each for each in table.columns]
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return pa.table(columns, names=table.column_names).sort_by([(field.name, "ascending") for field in order])

@@ -9,6 +9,7 @@ import pytest
 from ladderlens import build_session
 from tests.builders import write_dataset
 from tests.messy_data import messy_tables
+from tests.query_runs import QueryRuns, case_of
 from tests.sessions import as_if_large
 
 
@@ -50,3 +51,24 @@ def folders(spark, tmp_path_factory):
         "messy": write_dataset(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7)),
         "empty": write_dataset(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, spark, folders):
+    """Starts the queries of all selected tests at once."""
+    started = QueryRuns(spark, folders)
+    for case in filter(None, map(case_of, request.session.items)):
+        started.start(*case)
+    yield started
+    started.stop()
+
+
+@pytest.fixture
+def result(query_runs, query, tables):
+    """The rows of the test's query, as an Arrow table."""
+    return query_runs.start(query, tables).result()
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a query go last, so that the others run meanwhile."""
+    items.sort(key=lambda test: case_of(test) is not None)

@@ -123,9 +123,10 @@ def _lines(random: Random, sightings: list[dict]) -> list[dict]:
             member["crown"] = _sometimes(random, random.randrange(3), None, "2", 1.5, [1], chance=0.2)
         extra = [{"round": "final"}, {"winner": 2**31}, {"warclan": []}, {"Date": 1}, {"né\n": {"deep": True}}]
         record |= _sometimes(random, {}, *extra, chance=0.08)
-        keys = [key for key in random.sample(list(record), len(record)) if record[key] is not None or random.random() < 0.5]
+        entries = [(key, value) for key, value in record.items() if value is not None or random.random() < 0.5]
+        random.shuffle(entries)
         layout = random.choice([{}, {"ensure_ascii": False}, {"indent": 1}, {"separators": (",", ":")}])
-        lines.append(_sometimes(random, json.dumps({key: record[key] for key in keys}, **layout), *_BAD_LINES, chance=0.08))
+        lines.append(_sometimes(random, json.dumps(dict(entries), **layout), *_BAD_LINES, chance=0.08))
     ids = random.sample(range(10**12), len(lines))
     names = ["a.ndjson", "a.ndjson", "B.ndjson", "é /=%.ndjson", ""]
     return [{"line_id": i, "file_name": random.choice(names), "line": line} for i, line in zip(ids, lines, strict=True)]

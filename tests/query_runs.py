@@ -1,10 +1,9 @@
-"""Running many named queries side by side, since each spends most of its time waiting on tiny jobs."""
+"""Running the named queries in the background, since each spends most of its time waiting on tiny jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pytest
@@ -14,28 +13,39 @@ from ladderlens.registry import Query
 from ladderlens.storage.scratch import scratch_scope
 from tests.sessions import as_if_large
 
-Case = tuple[str, str]
 
+def runs(queries: Iterable[Query], *tables: str) -> pytest.MarkDecorator:
+    """Repeat a test for each query and folder of tables. The fixture ``result`` gives the query's rows."""
+    cases = [pytest.param(query, name, id=f"{query.__name__}-{name}") for query in queries for name in tables]
+    return pytest.mark.parametrize(("query", "tables"), cases)
 
-def selected_cases(request: pytest.FixtureRequest) -> list[Case]:
-    """The (name, tables) parameters of the module's tests that are going to run."""
-    specs = [item.callspec.params for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
-    return [(params["name"], params["tables"]) for params in specs if "tables" in params]
 
+def case_of(test: pytest.Item) -> tuple[Query, str] | None:
+    """The query and tables of a test marked with `runs`."""
+    params = test.callspec.params if hasattr(test, "callspec") else {}
+    return (params["query"], params["tables"]) if "result" in test.fixturenames else None
 
-@contextmanager
-def running(
-    spark: SparkSession, queries: Mapping[str, Query], folders: Mapping[str, str], cases: Iterable[Case]
-) -> Iterator[dict[Case, Future]]:
-    """Start all cases and give their future results. The messy tables take the paths for large data."""
 
-    def run(name: str, tables: str) -> pa.Table:
-        session = as_if_large(spark) if tables == "messy" else spark.newSession()
-        with scratch_scope(session):
-            return queries[name](session, folders[tables]).toArrow()
+class QueryRuns:
+    """Runs each case once, in a session of its own. The messy tables take the paths for large data."""
+
+    def __init__(self, spark: SparkSession, folders: Mapping[str, str]) -> None:
+        self._spark = spark
+        self._folders = folders
+        self._pool = ThreadPoolExecutor(max_workers=4)
+        self._started: dict[tuple[Query, str], Future] = {}
+
+    def start(self, query: Query, tables: str) -> Future:
+        """The case's future result."""
+        if (query, tables) not in self._started:
+            self._started[query, tables] = self._pool.submit(self._run, query, tables)
+        return self._started[query, tables]
 
-    pool = ThreadPoolExecutor(max_workers=6)
-    try:
-        yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
-    finally:
-        pool.shutdown(cancel_futures=True)
+    def stop(self) -> None:
+        """Drop the cases that have not begun."""
+        self._pool.shutdown(cancel_futures=True)
+
+    def _run(self, query: Query, tables: str) -> pa.Table:
+        session = as_if_large(self._spark) if tables == "messy" else self._spark.newSession()
+        with scratch_scope(session):
+            return query(session, self._folders[tables]).toArrow()

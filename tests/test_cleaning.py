@@ -19,7 +19,8 @@ def kept(spark, sightings, settings=SEASON):
 
 
 def test_the_lowest_id_survives_whoever_reported_the_match(spark):
-    assert kept(spark, [battle(rec_id=9), mirrored(battle(rec_id=4, mode="other")), battle(rec_id=7, round=None)]) == [4]
+    copies = [battle(rec_id=9), mirrored(battle(rec_id=4, mode="other")), battle(rec_id=7, round=None)]
+    assert kept(spark, copies) == [4]
 
 
 def test_another_round_is_another_battle(spark):
@@ -66,12 +67,14 @@ def test_a_sighting_before_the_cutoff_suppresses_nothing(spark):
 
 
 def test_an_ineligible_sighting_still_suppresses_its_copy(spark):
-    assert rows_of(sides_of(spark, [battle(0, player("#A", touch=0)), battle(5)]), "rec_id", "eligible") == [(1, False)] * 2
+    sides = sides_of(spark, [battle(0, player("#A", touch=0)), battle(5)])
+    assert rows_of(sides, "rec_id", "eligible") == [(1, False)] * 2
 
 
 def test_invalid_rows_are_ignored(spark):
     broken = [{"date": None}, {"players": None}, {"players": [player("#A")]}, {"players": [None, player("#B")]}]
-    assert kept(spark, [*(battle(**fields) for fields in broken), battle(0, player(None)), battle(0, player(""))]) == [6]
+    untagged, empty_tag = battle(0, player(None)), battle(0, player(""))
+    assert kept(spark, [*(battle(**fields) for fields in broken), untagged, empty_tag]) == [6]
 
 
 def test_cleaning_twice_changes_nothing(spark, folders):
@@ -93,10 +96,13 @@ def test_each_eligibility_boundary(spark):
         ({"deck": None}, False),
     ]
     sides = sides_of(spark, [battle(60 * number, player("#A", **fields)) for number, (fields, _) in enumerate(cases)])
-    assert [eligible for _, eligible in rows_of(sides.where("side = 1"), "rec_id", "eligible")] == [ok for _, ok in cases]
+    expected = [(rec_id, eligible) for rec_id, (_, eligible) in enumerate(cases, start=1)]
+    assert rows_of(sides.where("side = 1"), "rec_id", "eligible") == expected
 
 
-@pytest.mark.parametrize(("winner", "as_index", "first_wins"), [(1, False, 1), (None, False, 0), (1, True, 0), (None, True, 1)])
+@pytest.mark.parametrize(
+    ("winner", "as_index", "first_wins"), [(1, False, 1), (None, False, 0), (1, True, 0), (None, True, 1)]
+)
 def test_sides_take_opposite_outcomes(spark, winner, as_index, first_wins):
     settings = replace(SEASON, winner_is_index=as_index)
     sightings = battles_of(spark, [battle(0, player("#A", "0807060504030201", strength=14.5), winner=winner)])
@@ -115,7 +121,14 @@ def test_the_cutoff_is_the_later_of_horizon_and_collection_start():
 
 @pytest.mark.parametrize(
     "fields",
-    [{"as_of": datetime(2024, 12, 2)}, {"sizes": ()}, {"sizes": (3, 3)}, {"sizes": (9,)}, {"player_cap": 9}, {"top_n": 0}],
+    [
+        {"as_of": datetime(2024, 12, 2)},
+        {"sizes": ()},
+        {"sizes": (3, 3)},
+        {"sizes": (9,)},
+        {"player_cap": 9},
+        {"top_n": 0},
+    ],
 )
 def test_senseless_settings_are_refused(fields):
     with pytest.raises(ValueError):

@@ -53,7 +53,8 @@ def test_table_commands(spark, data):
     run("merge", data / "store", battles, "--daily-totals", data / "totals", *LENIENT)
     run("backfill", battles, data / "history", "2024-10-01", "2024-10-02", *LENIENT)
     run("profiles", data / "player_profiles.parquet", data / "profiles")
-    assert [SnapshotTable(spark, str(data / name)).read().count() for name in ("totals", "history", "profiles")] == [2, 2, 1]
+    stored = [SnapshotTable(spark, str(data / name)).read() for name in ("totals", "history", "profiles")]
+    assert [table.count() for table in stored] == [2, 2, 1]
 
 
 def test_stream_commands(spark, data):
@@ -62,7 +63,8 @@ def test_stream_commands(spark, data):
 
     battles_of(spark, [battle()]).write.parquet(str(data / "feed" / "rows"))
     run("stream", data / "feed", data / "live", "--job", "leaderboard", "--close", *LENIENT, "--sizes", "8")
-    assert rows_of(SnapshotTable(spark, str(data / "live" / "leaderboard")).read(), "rank", "id") == [(1, DECK_A), (2, DECK_B)]
+    leaderboard = SnapshotTable(spark, str(data / "live" / "leaderboard")).read()
+    assert rows_of(leaderboard, "rank", "id") == [(1, DECK_A), (2, DECK_B)]
 
     lookup = {"request_id": 1, "requested_at": at(-5), "utag": "#A", "picks": DECK_A}
     table_of(spark, "deck_requests", [lookup]).write.parquet(str(data / "lookups" / "rows"))

@@ -2,31 +2,19 @@
 
 from __future__ import annotations
 
-import pytest
-
 from ladderlens.definitions import has_sql, load_sql
 from ladderlens.registry import named_queries
 from tests.comparison import assert_same_rows, run_sql
-from tests.query_runs import running, selected_cases
-
-QUERIES = named_queries()
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    with running(spark, QUERIES, folders, selected_cases(request)) as futures:
-        yield futures
+from tests.query_runs import runs
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-@pytest.mark.parametrize("tables", ["sf0.01", "messy", "empty"])
-def test_query_matches_its_definition(results, folders, tables, name):
-    expected = run_sql(load_sql(name), folders[tables])
+@runs([query for name, query in named_queries().items() if has_sql(name)], "sf0.01", "messy", "empty")
+def test_query_matches_its_definition(result, folders, query, tables):
+    expected = run_sql(load_sql(query.__name__), folders[tables])
     assert expected.num_rows or tables == "empty"
-    assert_same_rows(results[name, tables].result(), expected)
+    assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
-@pytest.mark.parametrize("tables", ["messy", "empty"])
-def test_query_without_a_definition_copes_with_odd_input(results, tables, name):
-    assert (results[name, tables].result().num_rows == 0) == (tables == "empty")
+@runs([query for name, query in named_queries().items() if not has_sql(name)], "messy", "empty")
+def test_query_without_a_definition_copes_with_odd_input(result, tables):
+    assert (result.num_rows == 0) == (tables == "empty")

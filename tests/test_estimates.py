@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from ladderlens.definitions import load_sql
 from ladderlens.estimates.distinct_players import approx_subset_players, rolling_card_players
 from ladderlens.estimates.quantiles import league_quantiles
-from tests.builders import rows_of
 from tests.comparison import assert_same_rows, run_sql
+from tests.query_runs import runs
 
-pytestmark = pytest.mark.parametrize("tables", ["sf0.1", "messy"])
+TABLES = ("sf0.1", "messy")
 
 
 def assert_close_counts(actual, expected, keys, estimates):
@@ -24,21 +23,24 @@ def assert_close_counts(actual, expected, keys, estimates):
         assert (error <= np.maximum(0.15 * true, 5)).all()
 
 
-def test_subset_players(spark, folders, tables):
+@runs([approx_subset_players], *TABLES)
+def test_subset_players(result, folders, tables):
     exact = run_sql(load_sql("exact_subset_players"), folders[tables])
-    assert_close_counts(approx_subset_players(spark, folders[tables]).toArrow(), exact, ["id"], ["approx_players"])
+    assert_close_counts(result, exact, ["id"], ["approx_players"])
 
 
-def test_rolling_card_players(spark, folders, tables):
+@runs([rolling_card_players], *TABLES)
+def test_rolling_card_players(result, folders, tables):
     exact = run_sql(load_sql("exact_rolling_players"), folders[tables])
     estimates = ["players_1d", "players_7d", "players_28d"]
-    assert_close_counts(rolling_card_players(spark, folders[tables]).toArrow(), exact, ["code", "day"], estimates)
+    assert_close_counts(result, exact, ["code", "day"], estimates)
 
 
-def test_league_quantiles(spark, folders, tables):
+@runs([league_quantiles], *TABLES)
+def test_league_quantiles(result, folders, tables):
     exact = run_sql(load_sql("sorted_league_values"), folders[tables])
     groups = {(row["league"], row["metric"]): row["ascending"] for row in exact.to_pylist()}
-    estimated = rows_of(league_quantiles(spark, folders[tables]))
+    estimated = sorted(tuple(row.values()) for row in result.to_pylist())
     assert [row[:3] for row in estimated] == sorted((*group, len(values)) for group, values in groups.items())
     for league, metric, n, *estimates in estimated:
         assert estimates == sorted(estimates)

@@ -66,7 +66,9 @@ def test_the_two_percentages(spark, win, count, truncated, rounded):
     assert evaluate(spark, "win int, count int", [win, count], *columns) == (truncated, rounded)
 
 
-@pytest.mark.parametrize(("win", "count", "ends"), [(81, 263, (0.2553, 0.3662)), (0, 20, (0, 0.1611)), (29, 29, (0.883, 1))])
+@pytest.mark.parametrize(
+    ("win", "count", "ends"), [(81, 263, (0.2553, 0.3662)), (0, 20, (0, 0.1611)), (29, 29, (0.883, 1))]
+)
 def test_wilson_interval(spark, win, count, ends):
     result = evaluate(spark, "win bigint, count bigint", [win, count], *wilson_interval("win", "count"))
     assert result == pytest.approx(ends, abs=1e-4)

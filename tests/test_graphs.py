@@ -14,6 +14,7 @@ from ladderlens.graphs.strength import rank_by_defeats
 from ladderlens.sources.tables import literal_table
 from tests.builders import rows_of
 from tests.comparison import run_sql
+from tests.query_runs import runs
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(either):
@@ -58,10 +59,10 @@ def assert_close_to_best_neighbours(found, played):
     assert (reached >= 0.8 * best)[best >= 0.3].mean() >= 0.9
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "messy"])
-def test_neighbours_are_exactly_measured_and_nearly_the_best(spark, folders, tables):
+@runs([similar_players], "sf0.01", "sf0.1", "messy")
+def test_neighbours_are_exactly_measured_and_nearly_the_best(result, folders, tables):
     played = run_sql(with_needs("-- needs: eligible_sides\nSELECT utag, deck_id FROM eligible_sides"), folders[tables])
-    assert_close_to_best_neighbours(rows_of(similar_players(spark, folders[tables])), zip(*played.to_pydict().values()))
+    assert_close_to_best_neighbours(*((row.values() for row in table.to_pylist()) for table in (result, played)))
 
 
 def test_large_repertoires_find_each_other_among_many_identical_small_ones(large):

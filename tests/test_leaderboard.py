@@ -52,12 +52,14 @@ def test_the_records_of_one_battle(spark):
 def test_player_counts_are_exact_up_to_the_cap(either, cap):
     """Each group's players spread over two decks that share one card, so sums overcount them."""
     groups = {"a": (9, 80), "b": (10, 80), "c": (11, 80), "d": (70, 150), "e": (10, 79), "f": (120, 240)}
+    decks = {name: ["".join(name + slot for slot in slots) for slots in ("01234567", "0abcdefg")] for name in groups}
     sides = Counter(
-        (f"{name}0" + "".join(f"{name}{slot}" for slot in ("1234567", "abcdefg")[side // players % 2]), f"#{side % players}")
+        (decks[name][side // players % 2], f"#{side % players}")
         for name, (players, count) in groups.items()
         for side in range(count)
     )
-    plays = literal_table(either, [(*key, count) for key, count in sides.items()], "deck_id string, utag string, count long")
+    totals = [(deck_id, utag, count) for (deck_id, utag), count in sides.items()]
+    plays = literal_table(either, totals, "deck_id string, utag string, count long")
     supported = supported_subsets(plays, replace(SEASON, sizes=(1,), player_cap=cap)).where("id LIKE '_0'")
     assert rows_of(supported, "id", "nbplayers") == [("b0", 10), ("c0", 11), ("d0", min(cap, 70)), ("f0", cap)]
 

@@ -62,7 +62,8 @@ def test_every_line_gets_its_verdict(spark, log):
         (as_line(battle(players=[player("#A"), None])), "no_tag"),
     ]
     write_lines(log / "a.ndjson", [line for line, _ in verdicts])
-    assert rows_of(read_log(spark, str(log)), "line_id", "verdict") == list(enumerate((v for _, v in verdicts), start=1))
+    expected = [(line_id, verdict) for line_id, (_, verdict) in enumerate(verdicts, start=1)]
+    assert rows_of(read_log(spark, str(log)), "line_id", "verdict") == expected
 
 
 def test_absent_numbers_become_zero_and_absent_records_stay_null(spark, log):
@@ -103,7 +104,8 @@ def test_the_report_is_one_json_document(spark, log, tmp_path):
     assert list(report) == ["4", "6", "7", "8"]
     for size, section in report.items():
         assert section["cards"] == [list(positions) for positions in combinations(range(8), int(size))]
-        assert section["decks"] == sorted(section["decks"], key=lambda e: (-e["win"] / e["count"], -e["count"], e["id"]))
+        standings = [(-entry["win"] / entry["count"], -entry["count"], entry["id"]) for entry in section["decks"]]
+        assert standings == sorted(standings)
     assert list(report["8"]["decks"][0].items()) == [
         ("id", DECK_A),
         ("evos", [['é"', 3, 66.7]]),
@@ -124,7 +126,8 @@ def test_a_rerun_replaces_the_report_and_keeps_empty_sections(spark, log, tmp_pa
     path = tmp_path / "report.json"
     path.write_text("an earlier report")
     publish_report(spark, str(log), str(path), replace(SEASON, sizes=(8, 2)))
-    assert [(size, section["decks"]) for size, section in json.loads(path.read_text()).items()] == [("8", []), ("2", [])]
+    report = json.loads(path.read_text())
+    assert [(size, section["decks"]) for size, section in report.items()] == [("8", []), ("2", [])]
     assert not list(tmp_path.glob("*draft*"))
 
 
@@ -155,7 +158,7 @@ def test_appending_the_log_to_itself_leaves_the_same_table(spark, log, tmp_path)
 
 
 def test_rendered_records_parse_back_to_the_statistics(spark, folders):
-    entries = {entry["id"]: entry for (text,) in rows_of(stats_to_json(spark, folders["messy"]), "entry") if (entry := json.loads(text))}
+    entries = {key: json.loads(text) for key, text in rows_of(stats_to_json(spark, folders["messy"]), "id", "entry")}
     expected = run_sql(load_sql("subset_stats"), folders["messy"]).drop_columns("k").to_pylist()
     assert len(entries) == len(expected)
     for record in expected:

@@ -27,6 +27,7 @@ from ladderlens.settings import LAST_FORTNIGHT
 from ladderlens.sources.tables import literal_table
 from tests.builders import DAY, battle, battles_of, player, rows_of, sides_of, table_of
 from tests.comparison import assert_same_rows, run_sql
+from tests.query_runs import runs
 
 SPLIT = pd.Timestamp(LAST_FORTNIGHT.replace(tzinfo=None))
 
@@ -48,8 +49,8 @@ def area_under_curve(scores, labels):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "sf0.1", "messy"])
-def test_card_effects_are_the_exact_minimum(spark, folders, tables):
+@runs([card_effects], "sf0.001", "sf0.1", "messy")
+def test_card_effects_are_the_exact_minimum(result, folders, tables):
     sides = true_sides(folders[tables]).query("eligible")
     codes, held = indicators(sides.deck_id)
     features = np.column_stack([held[::2] - held[1::2], sides.advantage[::2]])
@@ -60,7 +61,7 @@ def test_card_effects_are_the_exact_minimum(spark, folders, tables):
         curvature = (features.T * chance * (1 - chance)) @ features + 10 * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, features.T @ (chance - labels) + 10 * weights)
 
-    effects = card_effects(spark, folders[tables]).toArrow().to_pandas().set_index("feature")
+    effects = result.to_pandas().set_index("feature")
     assert sorted(effects.index) == sorted([*codes, "advantage"])
     effects = effects.loc[[*codes, "advantage"]]
     assert effects.battles.tolist() == np.count_nonzero(features, axis=0).tolist()
@@ -78,19 +79,19 @@ def test_card_effects_of_a_single_battle(spark, winner):
 def test_a_vocabulary_too_large_for_full_curvature_gives_the_same_fit(spark):
     random = Random(5)
     tokens = [*"abcd" * 20, *"efghijklmnop"]
-    rows = [(random.randrange(2), random.sample(tokens, 3), random.sample(tokens, 3), random.random()) for _ in range(80)]
+    rows = [(n % 2, random.sample(tokens, 3), random.sample(tokens, 3), random.random()) for n in range(80)]
     examples = literal_table(spark, rows, "label int, own array<string>, opposing array<string>, lead double")
     full, partial = (fit_contrast(examples, ["lead"], 5.0, max_coupled) for max_coupled in (100, 5))
     assert partial.weights == pytest.approx(full.weights, abs=1e-8)
 
 
-@pytest.mark.parametrize(("tables", "largest_loss"), [("sf0.01", 0.693), ("sf0.1", 0.68)])
-def test_win_prediction_on_held_out_battles(spark, folders, tables, largest_loss):
-    scored = win_prediction(spark, folders[tables]).toArrow().to_pandas().sort_values("rec_id")
+@runs([win_prediction], "sf0.01", "sf0.1")
+def test_win_prediction_on_held_out_battles(result, folders, tables):
+    scored = result.to_pandas().sort_values("rec_id")
     later = true_sides(folders[tables]).query("eligible and side == 0 and ts >= @SPLIT")
     assert (scored.rec_id.tolist(), scored.label.tolist()) == (later.rec_id.tolist(), (later.win > 0).tolist())
     assert area_under_curve(scored.probability, scored.label == 1) >= 0.56
-    assert -np.log(scored.probability.where(scored.label == 1, 1 - scored.probability)).mean() <= largest_loss
+    assert -np.log(scored.probability.where(scored.label == 1, 1 - scored.probability)).mean() <= 0.68
 
 
 def test_win_prediction_does_not_see_later_outcomes(spark, folders):
@@ -102,9 +103,9 @@ def test_win_prediction_does_not_see_later_outcomes(spark, folders):
     assert_same_rows(*scored)
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
-def test_churn_on_the_held_out_fortnight(spark, folders, tables):
-    scored = player_churn(spark, folders[tables]).toArrow().to_pandas().set_index("utag")
+@runs([player_churn], "sf0.01", "sf0.1")
+def test_churn_on_the_held_out_fortnight(result, folders, tables):
+    scored = result.to_pandas().set_index("utag")
     sides = true_sides(folders[tables])
     stayed = sides[sides.ts.between(SPLIT, SPLIT + pd.Timedelta(days=14), inclusive="left")].utag
     assert scored.sides.to_dict() == Counter(sides[sides.ts < SPLIT].utag)
@@ -118,10 +119,11 @@ def test_churn_does_not_see_later_sides(spark, folders):
     assert_same_rows(*(predict_churn(each, LAST_FORTNIGHT).drop("churned").toArrow() for each in (earlier, sides)))
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "sf0.1", "messy"])
-def test_archetypes_are_tight_and_described_exactly(spark, folders, tables):
-    decks = deck_archetypes(spark, folders[tables]).toArrow().to_pandas()
-    assert dict(zip(decks.deck_id, decks["count"], strict=True)) == Counter(true_sides(folders[tables]).query("eligible").deck_id)
+@runs([deck_archetypes], "sf0.001", "sf0.1", "messy")
+def test_archetypes_are_tight_and_described_exactly(result, folders, tables):
+    decks = result.to_pandas()
+    played = Counter(true_sides(folders[tables]).query("eligible").deck_id)
+    assert sorted(zip(decks.deck_id, decks["count"], strict=True)) == sorted(played.items())
     assert decks.archetype.between(0, 15).all()
     codes, held = indicators(decks.deck_id)
     weights = decks["count"].to_numpy()
@@ -133,12 +135,13 @@ def test_archetypes_are_tight_and_described_exactly(spark, folders, tables):
         typical = sorted((-share, code) for share, code in zip(centre, codes, strict=True) if share)[:8]
         assert set(decks.signature[members]) == {"".join(sorted(code for _, code in typical))}
         assert decks.distance[members].to_numpy() == pytest.approx(distances[members], abs=1e-9)
-    assert weights @ decks.distance <= 0.7 * weights @ ((held - np.average(held, axis=0, weights=weights)) ** 2).sum(axis=1)
+    from_single_centre = ((held - np.average(held, axis=0, weights=weights)) ** 2).sum(axis=1)
+    assert weights @ decks.distance <= 0.7 * weights @ from_single_centre
     assert weights[decks.distance <= nearest + 1e-9].sum() >= 0.95 * weights.sum()
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "sf0.1", "messy"])
-def test_recommendations_are_complete_and_beat_popularity(spark, folders, tables):
+@runs([deck_recommendations], "sf0.001", "sf0.1", "messy")
+def test_recommendations_are_complete_and_beat_popularity(result, folders, tables):
     sides = true_sides(folders[tables]).query("eligible")
     training = sides[sides.ts < SPLIT]
     tried = training.groupby("utag").deck_id.agg(set).to_dict()
@@ -146,7 +149,7 @@ def test_recommendations_are_complete_and_beat_popularity(spark, folders, tables
     popular = decks.sort_values("size", ascending=False, kind="stable").index.tolist()
 
     offered = defaultdict(list)
-    for utag, rank, deck_id, score in rows_of(deck_recommendations(spark, folders[tables])):
+    for utag, rank, deck_id, score in sorted(tuple(row.values()) for row in result.to_pylist()):
         assert rank == len(offered[utag]) + 1
         assert rank == 1 or score <= offered[utag][-1][1]
         offered[utag].append((deck_id, score))
@@ -170,7 +173,7 @@ def test_embeddings_find_cards_that_take_turns(spark):
     random = Random(3)
     twins = {style: [(f"{style}{slot}", f"{style.upper()}{slot}") for slot in range(8)] for style in "abc"}
     decks = ["".join(sorted(random.choice(pair) for pair in twins[style])) for style in "abc" * 200]
-    sides = literal_table(spark, [(deck, str(number)) for number, deck in enumerate(decks)], "deck_id string, utag string")
+    sides = literal_table(spark, [(deck, f"#{n}") for n, deck in enumerate(decks)], "deck_id string, utag string")
     codes = [code for pairs in twins.values() for pair in pairs for code in pair]
     cards = table_of(spark, "cards", [{"code": code, "name": code, "kind": "troop"} for code in [*codes, "zz"]])
     best = find_substitutes(sides, cards).where("rank = 1")

@@ -36,7 +36,8 @@ def test_cleaning_shuffles_twice_and_drops_copies_before_the_first(spark, folder
 
 def test_cleaning_reads_only_the_player_fields_it_needs(spark, folders, plan_of):
     (read,) = re.findall("ReadSchema: (.*)", plan_of(clean_battles(spark, folders["sf0.001"])))
-    assert read == "struct<rec_id:bigint,date:string,round:int,winner:int,players:array<struct<utag:string,elixir:double>>>"
+    players = "players:array<struct<utag:string,elixir:double>>"
+    assert read == f"struct<rec_id:bigint,date:string,round:int,winner:int,{players}>"
 
 
 def test_lines_and_dates_are_parsed_once(spark, folders, plan_of):

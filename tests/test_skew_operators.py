@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.ordered import in_order, last_known, position, previous, running_sum
 from ladderlens.operators.ranking import leaderboard_key, leaderboard_order, top_per_group
-from ladderlens.session import overridden
 from ladderlens.sources.tables import literal_table
 from tests.builders import rows_of
 
@@ -50,8 +49,9 @@ def test_a_hot_group_is_cut_into_even_slices(large):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookups_equal_joins(either, how):
-    lookup = literal_table(either, [("hot", 1), ("hot", 2), ("5", 3), ("unused", 4), (None, 5)], "key string, found int")
-    assert rows_of(join_lookup(skewed(either), lookup, ["key"], how)) == rows_of(skewed(either).join(lookup, "key", how))
+    entries = [("hot", 1), ("hot", 2), ("5", 3), ("unused", 4), (None, 5)]
+    rows, lookup = skewed(either), literal_table(either, entries, "key string, found int")
+    assert rows_of(join_lookup(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(large):
@@ -59,11 +59,11 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(large):
     assert largest_task(join_lookup(skewed(large), lookup, ["key"], "left")) < ROWS / 3
 
 
-@pytest.mark.parametrize(("n", "tasks"), [(3, 5), (1200, 5), (1200, 40)])
-def test_top_rows_equal_a_full_ranking(large, n, tasks):
+@pytest.mark.parametrize("n", [3, 1200])
+def test_top_rows_equal_a_full_ranking(large, monkeypatch, n):
+    monkeypatch.setattr("ladderlens.operators.ranking._HEATS_PER_MERGE", 2)
     ranked = skewed(large).selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value, id) AS rank")
-    with overridden(large, {"spark.sql.shuffle.partitions": str(tasks)}):
-        assert rows_of(top_per_group(skewed(large), ["key"], ["value", "id"], n)) == rows_of(ranked.where(f"rank <= {n}"))
+    assert rows_of(top_per_group(skewed(large), ["key"], ["value", "id"], n)) == rows_of(ranked.where(f"rank <= {n}"))
 
 
 def test_leaderboard_order_is_exact(spark):

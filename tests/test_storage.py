@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ladderlens.sources.tables import literal_table
+from ladderlens.sources.tables import literal_table, replace_table
 from ladderlens.storage.scratch import scratch_scope, shared_root, stage
 from ladderlens.storage.snapshots import SnapshotTable
 from tests.builders import rows_of
@@ -33,6 +33,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_only_a_table_is_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "table"), partition=F.col("bucket"))

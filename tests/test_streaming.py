@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ladderlens import SEASON
 from ladderlens.sources.schemas import TABLE_SCHEMAS
 from ladderlens.storage.snapshots import SnapshotTable
+from ladderlens.streaming import sinks
 from ladderlens.streaming.adoption import follow_adoption
 from ladderlens.streaming.breakthroughs import announce_breakthroughs
 from ladderlens.streaming.dedup import battles_in_time_order, emit_clean_battles, emit_distinct_matches
@@ -71,7 +72,8 @@ def test_a_sighting_a_whole_day_late_links_two_chains(session, feed, folder):
 
     feed.close()
     assert rows_of(emit_clean_battles(feed, folder, SEASON), "rec_id") == [(1,), (3,), (7,)]
-    assert rows_of(session.read.parquet(f"{folder}/set_aside"), "rec_id", "reason") == [(4, "untimely"), (6, "untimely")]
+    set_aside = session.read.parquet(f"{folder}/set_aside")
+    assert rows_of(set_aside, "rec_id", "reason") == [(4, "untimely"), (6, "untimely")]
 
 
 @pytest.mark.parametrize("gap", [0, 7, 10])
@@ -84,7 +86,7 @@ def test_battles_in_time_order_respect_any_gap(feed, folder, gap):
 
 
 def test_a_late_battle_links_two_sessions_at_exactly_the_pause(feed, folder):
-    deliver(feed, battle(0, rec_id=1), battle(HOUR, rec_id=2), battle(1.5 * HOUR + 0.001, rec_id=3), elsewhere(9 * HOUR, 4))
+    deliver(feed, battle(0), battle(HOUR), battle(1.5 * HOUR + 0.001), elsewhere(9 * HOUR, 4))
     assert not rows_of(emit_player_sessions(feed, folder, SEASON))
     deliver(feed, battle(HOUR / 2, rec_id=5, collected_at=at(DAY)))
     feed.close()
@@ -96,7 +98,8 @@ def test_a_breakthrough_goes_by_battle_time_and_is_announced_once(feed, folder):
     settings = replace(SEASON, min_count=3, min_players=2)
     deliver(feed, battle(0, rec_id=1), battle(2 * DAY + 100, player("#C"), rec_id=2))
     assert not rows_of(announce_breakthroughs(feed, folder, settings))
-    deliver(feed, battle(2 * DAY, rec_id=3, collected_at=at(3 * DAY), winner=0), battle(5 * DAY, player("#D"), rec_id=4))
+    played_earlier = battle(2 * DAY, rec_id=3, collected_at=at(3 * DAY), winner=0)
+    deliver(feed, played_earlier, battle(5 * DAY, player("#D"), rec_id=4))
     announced = rows_of(announce_breakthroughs(feed, folder, settings))
     assert announced == [(DECK_A, at(2 * DAY + 100), 2, at(0), 3, 2)]
     feed.close()
@@ -123,15 +126,18 @@ def test_a_batch_that_fails_around_its_commit_is_folded_in_once(feed, folder, mo
     def step(batch, number, so_far):
         return batch if so_far is None else batch.union(so_far)
 
-    def crash(table, *arguments):
-        if committed:
-            commit(table, *arguments)
-        raise RuntimeError("stopped for the test")
+    class CrashingTable(SnapshotTable):
+        def commit(self, *arguments):
+            if committed:
+                super().commit(*arguments)
+            raise RuntimeError("stopped for the test")
+
+    def open_table(spark, path):
+        return CrashingTable(spark, path) if path == folder else SnapshotTable(spark, path)
 
-    commit = SnapshotTable.commit
     deliver(feed, battle(rec_id=1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(SnapshotTable, "commit", crash)
+        patch.setattr(sinks, "SnapshotTable", open_table)
         fold(feed.rows().select("rec_id"), folder, step)
     deliver(feed, battle(rec_id=2))
     fold(feed.rows().select("rec_id"), folder, step)
