@@ -14,7 +14,7 @@ from ladderlens.functions.rates import finite_or_null
 from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.leaderboard import rank_subsets
 from ladderlens.operators.ordered import in_order, previous
-from ladderlens.operators.totals import ALL_MEASURES, tally
+from ladderlens.operators.totals import SUBSET_MEASURES, tally
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import SEASON
 from ladderlens.storage.scratch import stage, stage_and_measure
@@ -42,7 +42,7 @@ def best_decks_fair_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard without the battles in which a flagged account took part."""
     data = Dataset(spark, data_dir)
     sides = without_accounts(data.eligible_sides(), score_accounts(data.sides()).where("flagged"))
-    return rank_subsets(stage(tally(sides, ["deck_id", "utag"], ALL_MEASURES)), SEASON)
+    return rank_subsets(stage(tally(sides, ["deck_id", "utag"], SUBSET_MEASURES)), SEASON)
 
 
 def without_accounts(sides: DataFrame, accounts: DataFrame) -> DataFrame:

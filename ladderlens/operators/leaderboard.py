@@ -11,7 +11,7 @@ from ladderlens.operators.dedup import clean_sightings
 from ladderlens.operators.ranking import leaderboard_order, top_per_group
 from ladderlens.operators.sides import to_eligible_sides
 from ladderlens.operators.support import count_players, supported_subsets
-from ladderlens.operators.totals import ALL_MEASURES, tally
+from ladderlens.operators.totals import SUBSET_MEASURES, tally
 from ladderlens.settings import Settings
 from ladderlens.storage.scratch import stage
 
@@ -24,7 +24,7 @@ def build_leaderboard(battles: DataFrame, settings: Settings) -> DataFrame:
     Returns the columns of `subset_statistics` with a ``rank`` from 1 to ``top_n`` per size ``k``.
     """
     plays = _staged_plays(to_eligible_sides(clean_sightings(battles, settings), settings))
-    ranked = with_breakdowns(rank_subsets(plays, settings), plays)
+    ranked = with_breakdowns(rank_subsets(plays.drop("won"), settings), plays)
     return ranked.select("k", "rank", "id", "evos", "towers", *FIGURES)
 
 
@@ -37,26 +37,35 @@ def subset_statistics(sides: DataFrame, settings: Settings) -> DataFrame:
     the breakdowns of a full deck.
     """
     plays = _staged_plays(sides)
-    stats = _with_figures(supported_subsets(plays, settings), plays, settings)
+    stats = with_rates(_with_true_players(supported_subsets(plays.drop("won"), settings), plays, settings))
     return with_breakdowns(stats, plays).select("k", "id", "evos", "towers", *FIGURES)
 
 
 def rank_subsets(plays: DataFrame, settings: Settings) -> DataFrame:
     """The leaderboard without breakdowns, from staged totals per deck and player."""
-    best = top_per_group(supported_subsets(plays, settings), ["k"], leaderboard_order("id"), settings.top_n)
-    return _with_figures(best, plays, settings).select("k", "rank", "id", *FIGURES)
+    best = best_per_size(supported_subsets(plays, settings), settings)
+    return with_rates(_with_true_players(best, plays, settings)).select("k", "rank", "id", *FIGURES)
 
 
-def _staged_plays(sides: DataFrame) -> DataFrame:
-    return stage(tally(sides, ["deck_id", "utag", "evo", "tower"], ALL_MEASURES))
+def best_per_size(subsets: DataFrame, settings: Settings) -> DataFrame:
+    """The first ``top_n`` subsets of each size in leaderboard order, with their ``rank``."""
+    return top_per_group(subsets, ["k"], leaderboard_order("id"), settings.top_n)
 
 
-def _with_figures(subsets: DataFrame, plays: DataFrame, settings: Settings) -> DataFrame:
-    """Derive the reported figures. True player counts are costly, so only reported subsets get them."""
-    if settings.player_cap is None:
-        subsets = stage(subsets.drop("nbplayers"))
-        players = count_players(plays, subsets, settings.sizes).withColumnRenamed("players", "nbplayers")
-        subsets = subsets.join(players, "id")
+def with_rates(subsets: DataFrame) -> DataFrame:
+    """Derive the reported ``winrate`` and ``strength`` from subset totals."""
     return subsets.withColumns(
         {"winrate": truncated_percent("win", "count"), "strength": F.expr("advantage_sum / count")}
     )
+
+
+def _staged_plays(sides: DataFrame) -> DataFrame:
+    return stage(tally(sides, ["deck_id", "utag", "evo", "tower"], [*SUBSET_MEASURES, "won"]))
+
+
+def _with_true_players(subsets: DataFrame, plays: DataFrame, settings: Settings) -> DataFrame:
+    """Without a cap, count players in full. That is costly, so only the reported subsets get it."""
+    if settings.player_cap is not None:
+        return subsets
+    subsets = stage(subsets.drop("nbplayers"))
+    return subsets.join(count_players(plays, subsets, settings.sizes).withColumnRenamed("players", "nbplayers"), "id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +11,7 @@ from ladderlens.session import task_count
 from ladderlens.settings import DECK_SIZE
 
 
-def subsets_by_position(rows: DataFrame, packed: str, sizes: Iterable[int]) -> DataFrame:
+def subsets_by_position(rows: DataFrame, packed: str, sizes: Iterable[int], together: Sequence[str] = ()) -> DataFrame:
     """Repeat each row once per choice of ``k`` positions of ``packed``, adding ``k`` and the ``id``.
 
     ``packed`` holds up to eight sorted codes, so every id comes out sorted. A repeated card gives the
@@ -19,8 +19,9 @@ def subsets_by_position(rows: DataFrame, packed: str, sizes: Iterable[int]) -> D
     generated code.
 
     The output is about a hundred times the input, so aggregate to decks first. The input is spread
-    over a fixed number of tasks, because sizing them by its bytes would leave too few. Decks are cut
-    into codes ahead of that shuffle; behind it, generated code would cut them again for every mask.
+    over a fixed number of tasks, because sizing them by its bytes would leave too few; rows that agree
+    in ``together`` go to the same one. Decks are cut into codes ahead of that shuffle, or generated
+    code would cut them again for every mask.
     """
     sizes = set(sizes)
     masks = ", ".join(str(mask) for mask in range(1, 1 << DECK_SIZE) if mask.bit_count() in sizes)
@@ -28,7 +29,7 @@ def subsets_by_position(rows: DataFrame, packed: str, sizes: Iterable[int]) -> D
     chosen = ", ".join(f"if((_mask & {1 << slot}) > 0, _slot{slot}, '')" for slot in range(DECK_SIZE))
     return (
         rows.selectExpr("*", *slots, f"shiftleft(1, int(length({packed}) div {CODE_WIDTH})) AS _masks")
-        .repartition(task_count(rows.sparkSession))
+        .repartition(task_count(rows.sparkSession), *together)
         .selectExpr("*", f"explode(array({masks})) AS _mask")
         .where("_mask < _masks")
         .selectExpr(*rows.columns, "bit_count(_mask) AS k", f"concat({chosen}) AS id")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
 from ladderlens.operators.joins import join_lookup
-from ladderlens.operators.ranking import top_per_group
 from ladderlens.operators.subsets import subsets_by_position
 from ladderlens.operators.totals import is_supported, roll_up
 from ladderlens.settings import Settings
@@ -26,7 +25,7 @@ from ladderlens.storage.scratch import stage_and_measure
 
 Expansion = Callable[[DataFrame, str, Iterable[int]], DataFrame]
 
-_PLAYER_BIT = "if(utag IS NULL, 0L, shiftleft(1L, pmod(hash(utag), 64)))"
+_PLAYER_BIT = "shiftleft(1L, pmod(hash(utag), 64))"
 
 
 def supported_subsets(
@@ -45,7 +44,7 @@ def supported_subsets(
         ``nbplayers``, which stops at the player cap, or at ``min_players`` if there is no cap.
     """
     cap = settings.player_cap or settings.min_players
-    decks = roll_up(plays, [*by, "deck_id"], *named(most_players="count(utag)", player_bits=f"bit_or({_PLAYER_BIT})"))
+    decks = roll_up(plays, [*by, "deck_id"], *named(most_players="count(*)", player_bits=f"bit_or({_PLAYER_BIT})"))
     totals = roll_up(
         expand(decks, "deck_id", settings.sizes),
         [*by, "k", "id"],
@@ -92,12 +91,17 @@ def count_players(
     )
 
 
-def compact_plays(plays: DataFrame, player_cap: int) -> DataFrame:
-    """Shrink plays to a few rows per deck, without changing what `supported_subsets` makes of them.
+def all_subset_totals(plays: DataFrame, sizes: Iterable[int], busy_decks: int = 1000) -> DataFrame:
+    """The totals and exact ``players`` of every subset, from staged totals per deck and player.
 
-    One row without a player holds the deck's totals, and rows without totals name its first players.
-    Twice the cap of them almost always set enough bits to spare the exact count.
+    A player's decks are expanded in one task, so the rows per subset and player are counted where they
+    are made and never shuffled. Only players with more than ``busy_decks`` are spread out instead.
     """
-    named_players = plays.where("utag IS NOT NULL").select("deck_id", "utag").distinct()
-    witnesses = top_per_group(named_players, ["deck_id"], ["utag"], 2 * player_cap).drop("rank")
-    return roll_up(plays, ["deck_id"]).unionByName(witnesses, allowMissingColumns=True)
+    busy = plays.groupBy("utag").count().where(f"count > {busy_decks}").selectExpr("utag", "true AS busy")
+    marked = join_lookup(plays, busy, ["utag"], "left")
+    expansions = (
+        subsets_by_position(marked.where("busy IS NULL"), "deck_id", sizes, together=["utag"]),
+        subsets_by_position(marked.where("busy"), "deck_id", sizes),
+    )
+    ordinary, spread = (roll_up(subsets, ["k", "id", "utag"]) for subsets in expansions)
+    return roll_up(ordinary.union(spread), ["k", "id"], *named(players="count(*)"))

@@ -19,7 +19,7 @@ _MEASURES = {
     "league": ("max(league)", "max"),
     "ctrophy": ("max(ctrophies)", "max"),
 }
-ALL_MEASURES = tuple(_MEASURES)
+SUBSET_MEASURES = ("count", "win", "advantage_sum", "league", "ctrophy")
 
 
 def tally(sides: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("count", "win")) -> DataFrame:

@@ -11,7 +11,7 @@ from ladderlens.jobs.publish import publish_leaderboard
 from ladderlens.operators.leaderboard import build_leaderboard, rank_subsets, subset_statistics
 from ladderlens.operators.ordered import in_order, position
 from ladderlens.operators.ranking import leaderboard_order, top_per_group
-from ladderlens.operators.totals import ALL_MEASURES
+from ladderlens.operators.totals import SUBSET_MEASURES
 from ladderlens.plans.dataset import Dataset
 from ladderlens.plans.subsets import min_support
 from ladderlens.settings import SEASON, Settings
@@ -71,7 +71,7 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_small_subsets(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (1, 2, 3, 5)) -> DataFrame:
     """The leaderboard for the sizes that the default run leaves out: cards, pairs, triples and fives."""
-    return rank_subsets(Dataset(spark, data_dir).plays(ALL_MEASURES), replace(SEASON, sizes=sizes))
+    return rank_subsets(Dataset(spark, data_dir).plays(SUBSET_MEASURES), replace(SEASON, sizes=sizes))
 
 
 def best_decks_tuned(spark: SparkSession, data_dir: str, settings: Settings = EARLY_SEASON) -> DataFrame:

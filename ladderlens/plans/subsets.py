@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlens.functions.codes import codes_of, pack
+from ladderlens.functions.codes import codes_of, pack, set_id
 from ladderlens.functions.columns import named
 from ladderlens.functions.rates import truncated_percent
 from ladderlens.operators.breakdowns import loadout_code_totals, with_breakdowns
 from ladderlens.operators.subsets import subsets_by_position
-from ladderlens.operators.support import supported_subsets
+from ladderlens.operators.support import all_subset_totals, supported_subsets
 from ladderlens.operators.totals import roll_up, tally
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import DECK_SIZE, SEASON
@@ -42,10 +42,17 @@ def expand_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def deck_subset_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which decks hold each subset, so that a leaderboard entry can be traced back to them.
 
-    ``ways`` is above 1 only where a deck repeats a card.
+    ``ways`` is above 1 only where a deck repeats a card, so only such decks' subsets need merging.
     """
-    choices = expand_subsets(spark, data_dir)
-    return choices.groupBy("deck_id", "k", "id").agg(*named(ways="int(count(*))", appearances="sum(count)"))
+    decks = stage(tally(Dataset(spark, data_dir).eligible_sides(), ["deck_id"], ["count"]))
+    repeats = set_id("deck_id") != F.col("deck_id")
+    plain = subsets_by_position(decks.where(~repeats), "deck_id", SEASON.sizes)
+    merged = (
+        subsets_by_position(decks.where(repeats), "deck_id", SEASON.sizes, together=["deck_id"])
+        .groupBy("deck_id", "k", "id")
+        .agg(*named(ways="int(count(*))", appearances="sum(count)"))
+    )
+    return merged.unionByName(plain.selectExpr("deck_id", "k", "id", "1 AS ways", "count AS appearances"))
 
 
 def full_deck_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +87,11 @@ def winrate_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subset_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subset, however rare, with its exact number of players and the threshold that it misses."""
-    plays = tally(Dataset(spark, data_dir).eligible_sides(), ["deck_id", "utag"], ["count", "win", "advantage_sum"])
-    per_player = roll_up(subsets_by_position(plays, "deck_id", SEASON.sizes), ["k", "id", "utag"])
+    totals = all_subset_totals(Dataset(spark, data_dir).plays(["count", "win", "advantage_sum"]), SEASON.sizes)
     support = f"""
         CASE WHEN count >= {SEASON.min_count} THEN if(players >= {SEASON.min_players}, 'ok', 'few_players')
              ELSE if(players >= {SEASON.min_players}, 'few_appearances', 'few_both') END AS support
     """
-    totals = roll_up(per_player, ["k", "id"], *named(players="count(*)"))
     return totals.selectExpr("k", "id", "count", "win", "players", "advantage_sum", support)
 
 

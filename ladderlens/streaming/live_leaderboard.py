@@ -1,4 +1,9 @@
-"""A leaderboard that follows the stream of clean battles."""
+"""A leaderboard that follows the stream of clean battles.
+
+Two queries share the work, because a stream cannot both settle duplicates and keep updating totals.
+The first sums each batch of clean battles per deck. The second expands those sums to subsets and adds
+them to keyed state, so a batch costs in proportion to its own decks, however long the history is.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +11,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlens.operators.leaderboard import rank_subsets
+from ladderlens.functions.columns import named
+from ladderlens.operators.leaderboard import FIGURES, best_per_size, with_rates
 from ladderlens.operators.sides import to_eligible_sides
-from ladderlens.operators.support import compact_plays
-from ladderlens.operators.totals import ALL_MEASURES, roll_up, tally
+from ladderlens.operators.subsets import subsets_by_position
+from ladderlens.operators.totals import SUBSET_MEASURES, is_supported, roll_up, tally
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import SEASON, Settings
 from ladderlens.sources.tables import literal_table
-from ladderlens.storage.scratch import stage
 from ladderlens.storage.snapshots import SnapshotTable
 from ladderlens.streaming.dedup import battles_in_time_order
 from ladderlens.streaming.feed import Feed
 from ladderlens.streaming.replay import replay
-from ladderlens.streaming.sinks import fold
+from ladderlens.streaming.sinks import fold, relay
 
 _LEADERBOARD_SCHEMA = (
     "k int, rank int, id string, count bigint, winrate double, nbplayers bigint, win bigint, "
@@ -27,23 +32,29 @@ _LEADERBOARD_SCHEMA = (
 
 
 def follow_leaderboard(feed: Feed, folder: str, settings: Settings) -> DataFrame:
-    """Upsert each batch into ``<folder>/totals``, and publish ``<folder>/leaderboard`` from them.
+    """Upsert the supported subsets into ``<folder>/statistics``, and publish ``<folder>/leaderboard``.
 
-    The running totals are kept per deck, with a few of its players, rather than per subset. That is a
-    hundredth of the rows, and subsets that reach support late still get all their appearances.
+    Subsets without support stay in the state, so one that reaches it late has all its appearances.
+    Players are held in the smallest theta sketch that counts exactly up to the player cap.
     """
+    if settings.player_cap is None:
+        raise ValueError("a live leaderboard needs a player cap, or its state would grow without bound")
+    sketch_bits = max(4, settings.player_cap.bit_length())
+
+    def per_deck(sides: DataFrame) -> DataFrame:
+        plays = tally(sides, ["deck_id", "utag"], SUBSET_MEASURES)
+        return roll_up(plays, ["deck_id"], *named(players=f"theta_sketch_agg(xxhash64(utag), {sketch_bits})"))
+
+    def upsert(changed: DataFrame, number: int, stored: DataFrame | None) -> DataFrame:
+        statistics = changed if stored is None else changed.unionByName(stored.join(changed, "id", "anti"))
+        best = with_rates(best_per_size(statistics, settings)).select("k", "rank", "id", *FIGURES)
+        SnapshotTable(changed.sparkSession, f"{folder}/leaderboard").commit(str(number), best)
+        return statistics
 
-    def step(sides: DataFrame, number: int, totals: DataFrame | None) -> DataFrame:
-        plays = tally(sides, ["deck_id", "utag"], ALL_MEASURES)
-        if totals is not None:
-            plays = plays.unionByName(totals)
-        cap = settings.player_cap
-        plays = stage(compact_plays(plays, cap) if cap else roll_up(plays, ["deck_id", "utag"]))
-        SnapshotTable(sides.sparkSession, f"{folder}/leaderboard").commit(str(number), rank_subsets(plays, settings))
-        return plays
-
-    sides = to_eligible_sides(battles_in_time_order(feed, settings), settings)
-    fold(sides.select("deck_id", "utag", "win", "advantage", "league", "ctrophies"), f"{folder}/totals", step)
+    decks = relay(to_eligible_sides(battles_in_time_order(feed, settings), settings), per_deck, f"{folder}/decks")
+    players = f"least(theta_sketch_estimate(theta_union_agg(players, {sketch_bits})), {settings.player_cap})"
+    running = roll_up(subsets_by_position(decks, "deck_id", settings.sizes), ["k", "id"], *named(nbplayers=players))
+    fold(running.where(is_supported(settings, "nbplayers")), f"{folder}/statistics", upsert, output_mode="update")
     leaderboard = SnapshotTable(feed.spark, f"{folder}/leaderboard")
     return leaderboard.read() if leaderboard.latest() else literal_table(feed.spark, [], _LEADERBOARD_SCHEMA)
 

@@ -43,7 +43,19 @@ def append(stream: DataFrame, path: str, *beside: DataStreamWriter) -> DataFrame
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def fold(stream: DataFrame, path: str, step: Step) -> None:
+def relay(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Catch up on writing a summary of each batch to ``path``, and return those summaries as a stream.
+
+    The caller gets that stream only once all batches are committed, so it never sees one that is replayed.
+    """
+    spark = stream.sparkSession
+    Location(spark, path).make_folder()
+    writer = stream.writeStream.foreachBatch(lambda batch, number: write_batch(summarize(batch), path, number))
+    catch_up(spark, writer.option("checkpointLocation", f"{path}.checkpoint"))
+    return spark.readStream.schema(summarize(stream).schema).parquet(path, recursiveFileLookup=True)
+
+
+def fold(stream: DataFrame, path: str, step: Step, output_mode: str = "append") -> None:
     """Catch up on folding the stream's batches into a stored table, for state that has no time window.
 
     ``step`` takes a non-empty batch, its number and the table so far (``None`` at first), and returns
@@ -64,8 +76,8 @@ def fold(stream: DataFrame, path: str, step: Step) -> None:
             with overridden(spark, {"spark.sql.adaptive.enabled": "true"}):
                 table.commit(str(number), step(rows, number, table.read() if latest else None))
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{path}.checkpoint")
-    catch_up(stream.sparkSession, writer)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
+    catch_up(stream.sparkSession, writer.option("checkpointLocation", f"{path}.checkpoint"))
 
 
 def write_batch(rows: DataFrame, path: str, number: int) -> None:

@@ -11,15 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderlens import SEASON, Dataset, build_leaderboard
-from ladderlens.operators.leaderboard import rank_subsets, subset_statistics
+from ladderlens.definitions import load_sql
+from ladderlens.operators.leaderboard import subset_statistics
 from ladderlens.operators.subsets import held_subsets, leave_one_out, subsets_by_position
-from ladderlens.operators.support import compact_plays, supported_subsets
-from ladderlens.operators.totals import ALL_MEASURES
+from ladderlens.operators.support import all_subset_totals, supported_subsets
 from ladderlens.plans.subsets import subset_counts_all
 from ladderlens.sources.report import breakdowns_as_text
 from ladderlens.sources.tables import literal_table
 from tests.builders import DECK_A, DECK_B, battle, player, rows_of, sides_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 NO_THRESHOLDS = replace(SEASON, min_count=1, min_players=1)
 
@@ -80,8 +80,8 @@ def test_mirroring_repeating_and_shuffling_the_log_change_nothing(spark, folders
     assert_same_rows(*boards)
 
 
-def test_compacted_plays_rank_like_the_full_ones(spark, folders):
-    plays = Dataset(spark, folders["sf0.01"]).plays(ALL_MEASURES)
-    compacted = compact_plays(plays, SEASON.player_cap)
-    assert max(rows_of(compacted.groupBy("deck_id").count(), "count")) == (2 * SEASON.player_cap + 1,)
-    assert_same_rows(rank_subsets(compacted, SEASON).toArrow(), rank_subsets(plays, SEASON).toArrow())
+def test_busy_players_are_counted_like_all_others(either, folders):
+    plays = Dataset(either, folders["messy"]).plays(["count", "win", "advantage_sum", "league", "ctrophy"])
+    expected = run_sql(load_sql("subset_totals"), folders["messy"])
+    totals = all_subset_totals(plays, SEASON.sizes, busy_decks=25)
+    assert_same_rows(totals.select(expected.column_names).toArrow(), expected)

@@ -16,6 +16,7 @@ from ladderlens.streaming.breakthroughs import announce_breakthroughs
 from ladderlens.streaming.dedup import battles_in_time_order, emit_clean_battles, emit_distinct_matches
 from ladderlens.streaming.feed import Feed
 from ladderlens.streaming.ingest import ingest_log
+from ladderlens.streaming.live_leaderboard import follow_leaderboard
 from ladderlens.streaming.sinks import append, fold
 from ladderlens.streaming.windows import emit_player_sessions
 from tests.builders import DAY, DECK_A, HOUR, as_line, at, battle, battles_of, mirrored, player, rows_of, table_of
@@ -94,6 +95,17 @@ def test_a_late_battle_links_two_sessions_at_exactly_the_pause(feed, folder):
     assert rows_of(sessions, "started_at", "sides") == [(at(0), 3), (at(1.5 * HOUR + 0.001), 1)]
 
 
+def test_the_live_leaderboard_counts_appearances_from_before_support(feed, folder):
+    settings = replace(SEASON, sizes=(8,), min_count=2, min_players=2, player_cap=3)
+    deliver(feed, battle(0, rec_id=1), elsewhere(2 * DAY, 2))
+    assert not rows_of(follow_leaderboard(feed, folder, settings))
+    deliver(feed, *(battle(3 * DAY, player(utag), rec_id=rec_id, winner=0) for rec_id, utag in enumerate("xyz", 3)))
+    feed.close()
+    for _ in range(2):
+        leaderboard = follow_leaderboard(feed, folder, settings)
+        assert rows_of(leaderboard, "id", "count", "win", "nbplayers") == [(DECK_A, 4, 1, 3)]
+
+
 def test_a_breakthrough_goes_by_battle_time_and_is_announced_once(feed, folder):
     settings = replace(SEASON, min_count=3, min_players=2)
     deliver(feed, battle(0, rec_id=1), battle(2 * DAY + 100, player("#C"), rec_id=2))
