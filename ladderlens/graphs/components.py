@@ -1,7 +1,7 @@
 """Connected components in a logarithmic number of passes, however long the chains.
 
 This follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Edges always point
-from a ``child`` to a lower ``parent``. Each pass contracts what every partition can see by itself,
+from a ``child`` to a lower ``parent``. Each pass collapses what every partition can see by itself,
 and then hands each node's children to its lowest parent, until only stars are left.
 """
 
@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         f"greatest({one_end}, {other_end}) AS child", f"least({one_end}, {other_end}) AS parent"
     ).where("child <> parent")
     while True:
-        # Contracting ahead of the shuffle too leaves each node, however busy, one edge per task.
-        edges = stage(_contract_partitions(_contract_partitions(edges).repartition("child")))
+        # Collapsing ahead of the shuffle too leaves each node, however busy, one edge per task.
+        edges = stage(_collapse_partitions(_collapse_partitions(edges).repartition("child")))
         nodes, measured = stage_and_measure(
             edges.selectExpr("stack(2, child, parent, parent, NULL) AS (node, parent)")
             .groupBy("node")
@@ -39,11 +39,11 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         )
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _collapse_partitions(edges: DataFrame) -> DataFrame:
     """Replace each partition's edges by stars around the lowest node of what they connect."""
 
     # A nested function travels to the executors whole, so they need not have this package.
-    def contract(batches):
+    def collapse(batches):
         batches = list(batches)
         if not batches:
             return
@@ -58,4 +58,4 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         members = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"child": nodes.take(members), "parent": nodes.take(root[members])})
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(collapse, edges.schema)

@@ -89,7 +89,7 @@ class Graph:
         return values
 
     def converge(self, start: str, step: Step, tolerance: float) -> DataFrame:
-        """Repeat a contracting linear step until a job moves no value by ``tolerance`` of itself.
+        """Repeat a convergent linear step until a job moves no value by ``tolerance`` of itself.
 
         Each job starts from the blend of the last few jobs' results whose movements cancel best
         (Anderson, 1965). That removes the slow parts of the error, and half the steps with them.

@@ -37,7 +37,7 @@ def predict_churn(sides: DataFrame, cutoff: datetime, horizon_days: int = 14) ->
     """For each player seen before ``cutoff``, the ``probability`` of no battle in the horizon after it.
 
     The model learns from the same question asked one horizon earlier, whose answer is known by the
-    cutoff. ``churned``, the true outcome, is only passed through for judging it.
+    cutoff. ``churned``, the true outcome, is only passed through for evaluation.
     """
     day = F.floor(micros_between(F.lit(cutoff), "ts") / (SECONDS_PER_DAY * MICROS_PER_SECOND))
     activity = stage(tally(sides.withColumn("day", day), ["utag", "day"], ["count"]))

@@ -62,7 +62,7 @@ def predict_winners(battles: DataFrame, settings: Settings, train_until: datetim
     """For each eligible battle from ``train_until`` on, the ``probability`` that side 0 wins.
 
     The model sees both sides' cards, evolutions and tower and the leads in strength, trophies and
-    league. ``label``, the true outcome, is only passed through for judging it.
+    league. ``label``, the true outcome, is only passed through for evaluation.
     """
     examples = stage(
         battles.where("eligible").select(

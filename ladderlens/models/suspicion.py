@@ -1,6 +1,6 @@
 """Spotting bots and thrown games, so that they can be kept off the leaderboard.
 
-There are no labels, so an account is judged by how far it stands out from the others on five signals.
+There are no labels, so an account is scored by how far it stands out from the others on five signals.
 Each is turned into a robust z-score, and only standing out in the suspicious direction counts.
 """
 

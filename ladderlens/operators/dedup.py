@@ -25,7 +25,7 @@ def recent_matches(battles: DataFrame, settings: Settings) -> DataFrame:
     """The valid sightings within the horizon, without exact copies.
 
     Exact copies share their date, so old ones can be dropped ahead of the first shuffle. Ineligible
-    ones cannot, since they must still suppress their duplicates. But they are judged here, so that the
+    ones cannot, since they must still suppress their duplicates. But they are marked here, so that the
     shuffles carry one flag instead of the six fields behind it.
     """
     sightings = played_after(valid_sightings(battles), settings.cutoff)

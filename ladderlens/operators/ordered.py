@@ -21,6 +21,7 @@ from ladderlens.storage.scratch import stage
 
 _SLICE = "_slice"
 _STEP = "_step"
+_WHOLE_TABLE = "_whole_table"
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with all that the scans have added."""
-        return self.sliced.drop(_SLICE, _STEP)
+        return self.sliced.drop(_SLICE, _STEP, _WHOLE_TABLE)
 
     def scan(self, **values: Running) -> OrderedGroups:
         """Add a column for each running value. A later scan can use them."""
@@ -115,8 +116,11 @@ class OrderedGroups:
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
     """Sort and slice the rows for scanning. Pass only the columns that are needed: they are staged.
 
-    ``order`` should leave few ties, since equal rows cannot be split across slices.
+    Without ``keys`` the table is one group. ``order`` should leave few ties, since equal rows cannot be
+    split across slices.
     """
+    if not keys:
+        rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
     sliced = (
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)

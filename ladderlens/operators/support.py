@@ -36,7 +36,7 @@ def supported_subsets(
     Args:
         plays: Staged totals (see `tally`) keyed by at least ``by``, ``deck_id`` and ``utag``.
         settings: The sizes, the thresholds and the player cap.
-        by: Non-null columns that divide the plays into separately judged groups.
+        by: Non-null columns that divide the plays into groups that are counted separately.
         expand: How decks become subsets.
 
     Returns:

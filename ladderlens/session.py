@@ -38,7 +38,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over where Spark cannot judge it by its bytes.
+    """How many tasks to spread work over where its bytes say little about its cost.
 
     That is the session's number of shuffle partitions, but one machine has no use for many per core.
     """

@@ -17,7 +17,6 @@ from ladderlens.operators.ordered import in_order, last_known
 from ladderlens.operators.sides import to_sides
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import SEASON
-from ladderlens.storage.scratch import stage_and_measure
 from ladderlens.streaming.dedup import TIMELY_SECONDS, timely_sightings
 from ladderlens.streaming.feed import Feed
 from ladderlens.streaming.replay import replay
@@ -36,15 +35,13 @@ def follow_adoption(battles: Feed, requests: Feed, folder: str, within_seconds:
     """
     outcomes = f"{folder}/outcomes"
 
-    def step(events: DataFrame, number: int, pending: DataFrame | None) -> DataFrame:
-        events, clocks = stage_and_measure(
-            events if pending is None else events.unionByName(pending),
-            requests="max(if(is_request, unix_micros(arrived), NULL))",
-            battles="max(if(is_request, NULL, unix_micros(arrived)))",
-        )
-        if None in clocks.values():
+    def step(batch: DataFrame, number: int, pending: DataFrame | None) -> DataFrame:
+        events = batch if pending is None else batch.unionByName(pending)
+        clocks = dict(events.groupBy("is_request").agg(F.max(F.unix_micros("arrived"))).collect())
+        if len(clocks) < 2:
             return events
-        horizon = min(clocks["requests"], clocks["battles"] - (within_seconds + TIMELY_SECONDS) * MICROS_PER_SECOND)
+        request_clock, battle_clock = clocks[True], clocks[False]
+        horizon = min(request_clock, battle_clock - (within_seconds + TIMELY_SECONDS) * MICROS_PER_SECOND)
         final = events.where(f"is_request AND unix_micros(at) < {horizon}")
         write_batch(_next_plays(final, events.where("NOT is_request"), within_seconds), outcomes, number)
         # The latest arrival of each feed is never before the horizon, so the clocks carry over.

@@ -17,7 +17,13 @@ TAGS = [f"#P{number}" for number in range(30)] + ["#p1", " #P1", "", "#\U0001f3c
 # Battles cluster around cutoffs, midnights, the ends of weeks and months, and a change of daylight saving.
 _BUSY_DAYS = [(9, 26), (9, 30), (10, 1), (10, 7), (10, 21), (11, 1), (11, 3), (11, 4), (11, 18), (12, 1), (12, 2)]
 _BAD_DATES = [None, "", "2024-10-05", "2024-11-31T00:00:00Z", "2024-10-05T24:00:00Z", "2024-10-05T10:00:00Z\n"]
-_ODD_DATES = ["1969-12-31T23:59:59.5Z", "2025-01-01T00:00:00.123456789Z", "2999-01-01T00:00:00Z"]
+_ODD_DATES = [
+    "0001-01-01T00:00:00Z",
+    "1969-12-31T23:59:59.5Z",
+    "2025-01-01T00:00:00.123456789Z",
+    "2999-01-01T00:00:00Z",
+    "9999-12-31T23:59:59Z",
+]
 _BAD_LINES = ["", " \t", "\r", "null", "[]", "429", "{}", "throttled", '{"date": "2024', '{"players": "withheld"}']
 
 
