@@ -1,111 +1,161 @@
-"""A table of clean battles that stays right as loads of sightings arrive, however late."""
+"""A table of clean battles that stays right as loads of sightings arrive, however late.
+
+A few percent of every load is late and scattered over all earlier days, so rewriting the days that a
+load touches would rewrite the whole table each time. Instead a sighting is written once, with its
+``state``. If a later load changes that, it appends a short revision, and readers apply the latest one.
+
+* ``kept``: a clean battle.
+* ``suppressed``: a near duplicate. It stays on record, since later sightings may chain onto it, or
+  displace the one that suppressed it.
+* ``deleted``: displaced by an exact copy with a lower id, or past the horizon.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlens.functions.columns import named
+from ladderlens.functions.columns import json_literal, named
 from ladderlens.functions.times import SECONDS_PER_DAY, day_start, utc_day, utc_month
 from ladderlens.operators.dedup import drop_exact_duplicates, mark_near_duplicates
-from ladderlens.operators.sightings import flatten_sightings, played_after, valid_sightings
+from ladderlens.operators.joins import join_lookup
+from ladderlens.operators.sightings import FINGERPRINT, flatten_sightings, played_after, valid_sightings
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import SEASON, Settings
 from ladderlens.sources.schemas import BATTLE_FIELDS
 from ladderlens.sources.tables import literal_table
-from ladderlens.storage.scratch import scratch_path
+from ladderlens.storage.scratch import scratch_path, stage
 from ladderlens.storage.snapshots import Snapshot, SnapshotTable
 
 _RECORD = ("rec_id", *BATTLE_FIELDS)
+_CELL = ("round", "tag_low", "tag_high", "cell")
 
 
 class BattleStore:
-    """Clean battles by UTC day. After each load they equal a fresh cleaning of all loads so far.
-
-    Near duplicates are stored too, flagged and hidden from `battles`: a later sighting may chain
-    onto one, or displace the row that suppressed it.
-    """
+    """Clean battles by UTC day. After each load they equal a fresh cleaning of all loads so far."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = SnapshotTable(spark, path, partition=utc_day("ts"))
 
     def battles(self, days: Iterable[str] | None = None, snapshot: Snapshot | None = None) -> DataFrame:
         """The flattened clean battles of some or all days, now or after an earlier load."""
-        return flatten_sightings(self.table.read(days, snapshot).where("NOT near_duplicate").select(*_RECORD))
+        return self._sightings(days, snapshot).where("state = 'kept'").drop("state")
 
     def merge(self, name: str, load: DataFrame, settings: Settings) -> None:
         """Insert a load's new battles, retract those it displaces, and expire those past the horizon.
 
-        Only the days that the load or the cutoff touch are read and rewritten. A load whose ``name``
-        was merged before is skipped, so after a stop all loads can simply be offered again. The
-        cutoff may move forward from load to load, but not back.
+        A load whose ``name`` was merged before is skipped, so after a stop all loads can simply be
+        offered again. From load to load the gap must stay the same, and the cutoff must not move back.
         """
-        gap = settings.near_gap_seconds
-        if gap >= SECONDS_PER_DAY:
-            raise ValueError("the store needs a near-duplicate gap of less than a day")
+        if _reach(settings) > SECONDS_PER_DAY:
+            raise ValueError("the store needs a near-duplicate gap of less than half a day")
         history = self.table.history()
         if any(snapshot.label == name for snapshot in history):
             return
 
-        sightings = played_after(valid_sightings(load.select(*_RECORD)), settings.cutoff)
-        if not history:
-            self.table.commit(name, _cleaned(sightings, gap))
-            return
-
-        days, days_before = _affected_days(sightings, settings)
-        stored = flatten_sightings(self.table.read(days | days_before).select(*_RECORD))
-        # Of a day that is not rewritten, only the last seconds matter: chains run across midnight.
-        relevant = played_after(stored, settings.cutoff).where(_day(0).isin(*days) | _day(gap).isin(*days))
-        merged = _cleaned(relevant.unionByName(sightings), gap).where(_day(0).isin(*days))
-        expired = {day for day in history[-1].folders if day < settings.cutoff.date().isoformat()}
-        self.table.commit(name, merged, replace=days | expired)
-
-
-def _cleaned(sightings: DataFrame, gap: int) -> DataFrame:
-    return mark_near_duplicates(drop_exact_duplicates(sightings), gap).select(*_RECORD, "ts", "near_duplicate")
-
-
-def _affected_days(sightings: DataFrame, settings: Settings) -> tuple[set[str], set[str]]:
-    """The days in which a chain can change through these sightings or the cutoff, and their eves."""
-    gap = settings.near_gap_seconds
-    reached = sightings.select(F.explode(F.array(_day(0), _day(gap))).alias("day")).distinct()
-    eves = dict(reached.selectExpr("day", "string(date_sub(day, 1))").collect())
-    for instant in (settings.cutoff, settings.cutoff + timedelta(seconds=gap)):
-        eves[instant.date().isoformat()] = (instant.date() - timedelta(days=1)).isoformat()
-    return set(eves), set(eves.values())
-
-
-def _day(seconds_later: int) -> Column:
-    return utc_day(F.expr(f"timestamp_seconds(unix_seconds(ts) + {seconds_later})")).cast("string")
+        stored_days = set(history[-1].folders) if history else set()
+        arrived = played_after(valid_sightings(load.select(*_RECORD)), settings.cutoff)
+        arrived = arrived.selectExpr("*", "string(NULL) AS old_state")
+        rows = self._changes(arrived, stored_days, settings) if stored_days else _additions(arrived, settings)
+        expired = {day for day in stored_days if day < settings.cutoff.date().isoformat()}
+        self.table.commit(name, rows.withColumn("version", F.lit(len(history))), replace=expired)
+
+    def lifetimes(self) -> DataFrame:
+        """Each battle that was ever kept, with the first and last load after which it was, by name."""
+        loads = [snapshot.label for snapshot in self.table.history()]
+        until = f"lead(version, 1, {len(loads)}) OVER (PARTITION BY rec_id, ts ORDER BY version) - 1 AS until"
+        spells = self.table.read().selectExpr("rec_id", "ts", "state", "version", until).where("state = 'kept'")
+        return spells.groupBy("rec_id", "ts").agg(
+            F.lit(loads)[F.min("version")].alias("first_load"),
+            F.lit(loads)[F.max("until")].alias("last_load"),
+            (F.max("until") == len(loads) - 1).alias("live"),
+        )
+
+    def _sightings(self, days: Iterable[str] | None, snapshot: Snapshot | None = None) -> DataFrame:
+        """The stored sightings, flattened, in their latest state."""
+        rows = self.table.read(days, snapshot)
+        latest = rows.where("is_revision").groupBy("rec_id").agg(*named(revised="max_by(state, version)"))
+        revised = join_lookup(rows.where("NOT is_revision"), latest, ["rec_id"], "left")
+        return flatten_sightings(revised.selectExpr(*_RECORD, "coalesce(revised, state) AS state"))
+
+    def _changes(self, arrived: DataFrame, stored_days: set[str], settings: Settings) -> DataFrame:
+        """The load's additions, and revisions for the stored sightings whose state it changes."""
+        known_days = json_literal(sorted(stored_days), "array<date>")
+        late = arrived.where(F.arrays_overlap(_days_in_reach(settings), known_days))
+        neighbours = stage(self._neighbours(late, settings))
+        survivors = _with_state(late, settings, neighbours)
+        revisions = (
+            neighbours.where("revisable")
+            .join(survivors.select("rec_id", "state"), "rec_id", "left")
+            .fillna("deleted", ["state"])
+            .where("state <> old_state")
+            .selectExpr("rec_id", "ts", "state", "true AS is_revision")
+        )
+        return _additions(arrived, settings, neighbours).unionByName(revisions, allowMissingColumns=True)
+
+    def _neighbours(self, late: DataFrame, settings: Settings) -> DataFrame:
+        """The keys of the stored sightings that are close to a late one, or to the cutoff.
+
+        Time is cut into cells just longer than the gap. An arrival can change the ``revisable`` rows of
+        its pairing in its own cell and the next. Those of the cell before are only their predecessors.
+        """
+        gap = settings.near_gap_seconds
+        cell = f"floor(unix_seconds(ts) / {gap + 1})"
+        cells = (
+            late.selectExpr("*", "explode(array(-1, 0, 1)) AS offset")
+            .withColumn("cell", F.expr(f"{cell} + offset"))
+            .groupBy(*_CELL)
+            .agg(*named(affected="max(offset) >= 0"))
+        )
+        edge = settings.cutoff + timedelta(seconds=gap + 1)
+        reached = late.select(F.explode(_days_in_reach(settings)).alias("day")).distinct()
+        days = {row[0] for row in reached.selectExpr("string(day)").collect()}
+        days |= {settings.cutoff.date().isoformat(), edge.date().isoformat()}
+        stored = self._sightings(days).selectExpr("rec_id", "ts", "date", *FINGERPRINT, "state AS old_state")
+        at_cutoff = F.col("ts") <= F.lit(edge)
+        return (
+            join_lookup(stored.withColumn("cell", F.expr(cell)), cells, _CELL, "left")
+            .where(F.col("affected").isNotNull() | at_cutoff)
+            .select(*stored.columns, (F.col("affected") | at_cutoff).alias("revisable"))
+        )
+
+
+def _with_state(arrived: DataFrame, settings: Settings, neighbours: DataFrame | None) -> DataFrame:
+    """Clean arrivals together with their stored neighbours. A row that is delivered again loses to itself."""
+    if neighbours is not None:
+        arrived = arrived.unionByName(played_after(neighbours, settings.cutoff), allowMissingColumns=True)
+    matches = drop_exact_duplicates(arrived, tiebreak=[F.isnull("old_state")])
+    marked = mark_near_duplicates(matches, settings.near_gap_seconds)
+    return marked.selectExpr("*", "if(near_duplicate, 'suppressed', 'kept') AS state")
+
+
+def _additions(arrived: DataFrame, settings: Settings, neighbours: DataFrame | None = None) -> DataFrame:
+    new = _with_state(arrived, settings, neighbours).where("old_state IS NULL")
+    return new.selectExpr(*_RECORD, "ts", "state", "false AS is_revision")
+
+
+def _reach(settings: Settings) -> int:
+    """How many seconds from a sighting its neighbouring cells can extend."""
+    return 2 * (settings.near_gap_seconds + 1)
+
+
+def _days_in_reach(settings: Settings) -> Column:
+    instants = (F.timestamp_seconds(F.unix_seconds("ts") + sign * _reach(settings)) for sign in (-1, 0, 1))
+    return F.array(*(utc_day(instant) for instant in instants))
 
 
 def merge_late_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the sightings into a store month by month, and tell when each battle came and went.
-
-    One row per battle that was ever stored, with the first and last load after which it was there.
-    """
+    """Merge the sightings into a store month by month, and tell when each battle came and went."""
     sightings = Dataset(spark, data_dir).table("battles")
-    store = BattleStore(spark, scratch_path(spark, "battles"))
     months = sorted(row[0] for row in sightings.select(utc_month("collected_at")).distinct().collect())
+    if not months:
+        return literal_table(spark, [], "rec_id bigint, ts timestamp, first_load date, last_load date, live boolean")
+    store = BattleStore(spark, scratch_path(spark, "battles"))
     for month in months:
         start, end = day_start(F.lit(month)), day_start(F.add_months(F.lit(month), 1))
         load = sightings.where((F.col("collected_at") >= start) & (F.col("collected_at") < end))
         store.merge(month.isoformat(), load, SEASON)
-
-    history = store.table.history()
-    presences = [
-        store.table.read(snapshot=snapshot)
-        .where("NOT near_duplicate")
-        .selectExpr("rec_id", "ts", f"DATE '{snapshot.label}' AS load", f"{snapshot is history[-1]} AS is_last")
-        for snapshot in history
-    ]
-    nothing = literal_table(spark, [], "rec_id bigint, ts timestamp, load date, is_last boolean")
-    return (
-        reduce(DataFrame.unionByName, presences, nothing)
-        .groupBy("rec_id", "ts")
-        .agg(*named(first_load="min(load)", last_load="max(load)", live="bool_or(is_last)"))
-    )
+    return store.lifetimes().withColumns({name: F.to_date(name) for name in ("first_load", "last_load")})

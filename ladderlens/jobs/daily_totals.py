@@ -25,7 +25,7 @@ class DailyDeckTotals:
         self.table = SnapshotTable(spark, path, partition=F.col("day"))
 
     def refresh(self, store: BattleStore, settings: Settings) -> None:
-        """Upsert the days that the store has rewritten since the last refresh; delete those it lost.
+        """Upsert the days that the store has changed since the last refresh; delete those it lost.
 
         Each commit is labelled with the store version that it reflects, so a refresh that was
         stopped, repeated or left out for a few loads still does exactly what is due.
@@ -34,7 +34,7 @@ class DailyDeckTotals:
         refreshed = self.table.latest()
         seen = history[int(refreshed.label)].folders if refreshed else {}
         current = history[-1]
-        days = {day for day, _ in seen.items() ^ current.folders.items()}
+        days = {day for day in seen | current.folders if seen.get(day) != current.folders.get(day)}
         if refreshed and not days:
             return
         battles = with_eligibility(store.battles(days, current), settings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlens.operators.eligibility import with_eligibility
@@ -32,13 +32,13 @@ def recent_matches(battles: DataFrame, settings: Settings) -> DataFrame:
     return drop_exact_duplicates(with_eligibility(sightings, settings))
 
 
-def drop_exact_duplicates(sightings: DataFrame) -> DataFrame:
-    """Keep the lowest ``rec_id`` per date text, round and unordered pair of players.
+def drop_exact_duplicates(sightings: DataFrame, tiebreak: Sequence[Column] = ()) -> DataFrame:
+    """Keep the lowest ``rec_id`` per date text, round and unordered pair of players; then by ``tiebreak``.
 
     Copies are dropped before the shuffle too, so a match seen a billion times sends one row per task.
     ``ts`` follows from the date; it leads the key because Spark sorts by the first eight bytes.
     """
-    return first_per_group(sightings, ["ts", *MATCH_KEY], ["rec_id"])
+    return first_per_group(sightings, ["ts", *MATCH_KEY], ["rec_id", *tiebreak])
 
 
 def drop_near_duplicates(sightings: DataFrame, gap_seconds: int) -> DataFrame:

@@ -33,11 +33,11 @@ def merge(spark, store, name, *sightings, settings=SEASON):
 def test_a_late_sighting_joins_two_battles_across_midnight(spark, store):
     assert merge(spark, store, "early", battle(MIDNIGHT - 9), battle(MIDNIGHT + 7), battle(5 * DAY)) == [1, 2, 3]
     assert merge(spark, store, "late", battle(MIDNIGHT - 1, rec_id=4)) == [1, 3]
-    before, after = store.table.history()
-    assert after.folders["2024-10-06"] == before.folders["2024-10-06"]
+    assert rows_of(store.table.read().where("version = 1"), "rec_id", "is_revision") == [(2, True), (4, False)]
+    assert rows_of(store.battles(snapshot=store.table.history()[0]), "rec_id") == [(1,), (2,), (3,)]
 
 
-def test_a_new_battle_is_suppressed_by_a_day_that_is_not_rewritten(spark, store):
+def test_a_new_battle_is_suppressed_from_the_day_before(spark, store):
     merge(spark, store, "early", battle(MIDNIGHT - 3))
     assert merge(spark, store, "late", battle(MIDNIGHT + 7, rec_id=2)) == [1]
 
@@ -59,6 +59,16 @@ def test_a_moving_horizon_expires_battles_and_frees_their_duplicates(spark, stor
     assert merge(spark, store, "nothing new", settings=later) == [3]
 
 
+def test_any_order_of_loads_gives_the_battles_of_a_fresh_cleaning(spark, store, folders):
+    sightings = Dataset(spark, folders["messy"]).table("battles")
+    settings = replace(SEASON, near_gap_seconds=7)
+    for load, as_of in enumerate([at(0), SEASON.as_of, SEASON.as_of + timedelta(days=7, seconds=-3)]):
+        settings = replace(settings, as_of=as_of)
+        store.merge(f"load {load}", sightings.where(f"pmod(hash(rec_id), 3) = {load}"), settings)
+        fresh = clean_sightings(sightings.where(f"pmod(hash(rec_id), 3) <= {load}"), settings)
+        assert rows_of(store.battles(), "rec_id", "deck0") == rows_of(fresh, "rec_id", "deck0")
+
+
 def test_daily_totals_catch_up_with_the_store(spark, store, tmp_path):
     totals = DailyDeckTotals(spark, str(tmp_path / "totals"))
     merge(spark, store, "first", battle(), battle(2 * DAY), battle(4 * DAY), battle(6 * DAY))

@@ -62,6 +62,11 @@ def test_a_commit_replaces_deletes_and_adds_only_its_partitions(spark, table):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["part=2", "part=3"]
 
 
+def test_rows_are_added_to_a_partition_that_is_not_replaced(spark, table):
+    table.commit("second", rows(spark, (1, "more")), replace=[])
+    assert rows_of(table.read(["1"])) == [(1, "a"), (1, "more")]
+
+
 def test_an_emptied_table_keeps_its_schema(spark, table):
     table.commit("second", rows(spark))
     assert (table.read().count(), table.read().columns) == (0, ["bucket", "value"])
@@ -71,6 +76,4 @@ def test_a_failed_commit_changes_nothing(spark, table):
     failing = spark.range(9).selectExpr("int(id) AS bucket", "if(id < 8, 'x', raise_error('lost')) AS value")
     with pytest.raises(PySparkException):
         table.commit("second", failing)
-    with pytest.raises(ValueError, match="not being replaced"):
-        table.commit("second", rows(spark, (1, "stray")), replace=["2"])
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
