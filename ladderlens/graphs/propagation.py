@@ -2,91 +2,82 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
-from ladderlens.operators.joins import join_lookup
+from ladderlens.operators.joins import broadcast_limit, join_lookup
 from ladderlens.session import overridden, task_count
 from ladderlens.storage.scratch import stage, stage_and_measure
 
-Step = Callable[[DataFrame], DataFrame]
-
 EDGES_PER_SHARD_KEY = "spark.ladderlens.edgesPerShard"
 _DEFAULT_EDGES_PER_SHARD = 250_000
-_EDGES_PER_TASK = 25_000
-# Steps that run as one job before their result is staged and the lineage is cut.
-_STEPS_PER_JOB = 6
+_EDGES_PER_TASK = 50_000
 _BLENDED_JOBS = 4
 _MAX_JOBS = 200
 
 
+@dataclass(frozen=True)
+class Step:
+    """One simultaneous update of every node's ``value``.
+
+    Attributes:
+        message: SQL for what an edge sends to its target. It can use the edge's ``weight``, and the
+            value and attributes of its ``ends`` under names such as ``source_value``.
+        value: SQL for a node's new value, from its attributes and the sum that it ``received``.
+        ends: Which of ``source`` and ``target`` the message needs.
+    """
+
+    message: str
+    value: str
+    ends: tuple[str, ...] = ("source",)
+
+    @property
+    def per_job(self) -> int:
+        """How many steps to chain before staging the result. Reading both ends doubles the plan each time."""
+        return 6 if len(self.ends) == 1 else 2
+
+
 class Graph:
     """Weighted edges, laid out so that no task gets all those of a hub.
 
-    A node's edges are divided into shards of bounded size, and its value is copied to each shard.
-    Nodes are numbered once, so that the steps shuffle and compare integers; `named_nodes` undoes that.
+    If the nodes are few enough, their values are broadcast and the edges never move. Otherwise each
+    node's edges are divided into shards of bounded size, and its value is copied to every shard. Nodes
+    are numbered once, so that the steps shuffle and compare integers.
 
     Args:
-        edges: Staged rows of ``node``, ``neighbour`` and ``weight``.
-        nodes: One row per ``node``, with its ``degree`` and any other numeric attributes.
+        edges: Staged rows of ``source``, ``target`` and ``weight``.
+        nodes: One row per ``name``, with numeric attributes. ``degree`` is its number of edges.
     """
 
     def __init__(self, edges: DataFrame, nodes: DataFrame) -> None:
         self._spark = edges.sparkSession
-        self._shard_size = int(self._spark.conf.get(EDGES_PER_SHARD_KEY, str(_DEFAULT_EDGES_PER_SHARD)))
+        shard_size = int(self._spark.conf.get(EDGES_PER_SHARD_KEY, str(_DEFAULT_EDGES_PER_SHARD)))
         numbered, measured = stage_and_measure(
-            nodes.withColumnRenamed("node", "name").withColumn("node", F.monotonically_increasing_id()),
+            nodes.selectExpr("*", f"degree div {shard_size} + 1 AS shards", "monotonically_increasing_id() AS id"),
+            nodes="count(*)",
             edges="coalesce(sum(degree), 0)",
-            hubs=f"count_if(degree >= {self._shard_size})",
         )
-        self._names = numbered.select("node", "name")
+        self._names = numbered.select("id", "name")
         self._nodes = numbered.drop("name")
         self._tasks = min(task_count(self._spark), measured["edges"] // _EDGES_PER_TASK + 2)
-        self._sharded = measured["hubs"] > 0
-
-        edges = edges.selectExpr("node AS source", "neighbour AS target", "weight")
-        edges = join_lookup(edges, numbered.selectExpr("name AS source", "node", "degree"), ["source"])
-        edges = join_lookup(edges, numbered.selectExpr("name AS target", "node AS neighbour"), ["target"])
-        shard = f"pmod(xxhash64(neighbour), degree div {self._shard_size} + 1) AS shard"
-        self._edges = stage(edges.selectExpr("node", "neighbour", "weight", shard))
-
-    def named_nodes(self, values: DataFrame) -> DataFrame:
-        """The values with each node's original ``name``."""
-        return values.join(self._names, "node")
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """Each edge with the ``value`` of its ``node``."""
-        if not self._sharded:
-            return self._edges.join(values.selectExpr("node", "value"), "node")
-        copies = values.selectExpr("node", "value", f"explode(sequence(0L, degree div {self._shard_size})) AS shard")
-        return self._edges.join(copies, ["node", "shard"])
-
-    def receive(self, messages: DataFrame, value: str) -> DataFrame:
-        """Every node with a new ``value``: SQL over its attributes and ``received``.
-
-        ``received`` is the sum of its rows' ``message`` in ``messages``, or 0. The earlier values are
-        not read again, so the plan grows only linearly when steps are chained.
-        """
-        attributes = {name: f"max({name})" for name in self._nodes.columns if name != "node"}
-        return (
-            messages.unionByName(self._nodes, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*named(received="coalesce(sum(message), 0)", **attributes))
-            .withColumn("value", F.expr(value))
-        )
+        self._broadcast = measured["nodes"] * len(numbered.columns) * 8 <= broadcast_limit(self._spark)
+        for end in ("source", "target"):
+            edges = join_lookup(edges, numbered.selectExpr(f"name AS {end}", f"id AS {end}_id", "shards"), [end])
+            edges = edges.selectExpr("* EXCEPT (shards)", f"pmod(xxhash64(source, target), shards) AS {end}_shard")
+        self._edges = stage(edges.drop("source", "target").repartition(self._tasks, "target_id", "target_shard"))
 
     def repeat(self, start: str, step: Step, times: int) -> DataFrame:
         """The nodes after so many steps, from the ``value`` that the SQL ``start`` gives them."""
         values = self._nodes.withColumn("value", F.expr(start))
         with self._fixed_plans():
-            for done in range(0, times, _STEPS_PER_JOB):
-                values = stage(_chained(values, step, min(_STEPS_PER_JOB, times - done)))
-        return values
+            for done in range(0, times, step.per_job):
+                values = stage(self._advance(values, step, min(step.per_job, times - done)))
+        return values.join(self._names, "id")
 
     def converge(self, start: str, step: Step, tolerance: float) -> DataFrame:
         """Repeat a convergent linear step until a job moves no value by ``tolerance`` of itself.
@@ -98,8 +89,8 @@ class Graph:
         with self._fixed_plans():
             for job in range(1, _MAX_JOBS + 1):
                 kept = min(job, _BLENDED_JOBS)
-                before = values.selectExpr("node", "value AS start", "results", "moves")
-                after = _chained(values, step, _STEPS_PER_JOB).join(before, "node")
+                before = values.selectExpr("id", "value AS start", "results", "moves")
+                after = self._advance(values, step, step.per_job).join(before, "id")
                 values, measured = stage_and_measure(
                     after.selectExpr(
                         *self._nodes.columns,
@@ -111,24 +102,46 @@ class Graph:
                     **{f"m{i}{j}": f"sum(moves[{i}] * moves[{j}] / pow(value, 2))" for i, j in np.ndindex(kept, kept)},
                 )
                 if measured.pop("change") <= tolerance:
-                    return values.drop("results", "moves")
+                    return values.join(self._names, "id")
                 weights = _blend(np.reshape(list(measured.values()), (kept, kept)))
                 blended = " + ".join(f"{weight}D * results[{age}]" for age, weight in enumerate(weights))
                 values = values.withColumn("value", F.expr(blended))
-        raise ArithmeticError(f"no convergence in {_MAX_JOBS * _STEPS_PER_JOB} steps")
+        raise ArithmeticError(f"no convergence in {_MAX_JOBS * step.per_job} steps")
+
+    def _advance(self, values: DataFrame, step: Step, times: int) -> DataFrame:
+        attributes = {name: f"max({name})" for name in self._nodes.columns if name != "id"}
+        aggregates = named(received="coalesce(sum(message), 0)", **attributes)
+        for _ in range(times):
+            edges = self._edges
+            for end in step.ends:
+                edges = self._with_end(edges, values, end)
+            values = (
+                edges.selectExpr("target_id AS id", f"{step.message} AS message")
+                .unionByName(self._nodes, allowMissingColumns=True)
+                .groupBy("id")
+                .agg(*aggregates)
+                .selectExpr(*self._nodes.columns, f"{step.value} AS value")
+            )
+        return values
+
+    def _with_end(self, edges: DataFrame, values: DataFrame, end: str) -> DataFrame:
+        columns = [f"{name} AS {end}_{name}" for name in (*self._nodes.columns, "value")]
+        if self._broadcast:
+            return edges.join(F.broadcast(values.selectExpr(*columns)), f"{end}_id")
+        copies = values.selectExpr(*columns, f"explode(sequence(0L, shards - 1)) AS {end}_shard")
+        return edges.join(copies, [f"{end}_id", f"{end}_shard"])
 
     def _fixed_plans(self) -> AbstractContextManager[None]:
-        """Skew is dealt with and every step has the same size, so planning anew after each only costs."""
-        config = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(self._tasks)}
+        config = {
+            # Skew is dealt with and every step has the same size, so planning anew after each only costs.
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(self._tasks),
+            # A broadcast waits for all the steps before it.
+            "spark.sql.broadcastTimeout": "-1",
+        }
         return overridden(self._spark, config)
 
 
-def _chained(values: DataFrame, step: Step, times: int) -> DataFrame:
-    for _ in range(times):
-        values = step(values)
-    return values
-
-
 def _blend(products: np.ndarray) -> np.ndarray:
     """The weights, summing to 1, that give the shortest blend of vectors with these inner products."""
     lengths = np.sqrt(products.diagonal())

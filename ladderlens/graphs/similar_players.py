@@ -2,7 +2,7 @@
 
 Among all who have played some set of decks, that set makes the one with the smallest repertoire the
 most similar to each of the others. So players list the subsets of their repertoire, and each subset
-proposes just its smallest other holder, however many hold it.
+pairs its holders with just the smallest of them, however many there are.
 
 A repertoire of up to eight shared decks is listed whole, and between such players the search is exact.
 A larger one is represented by several min-hash sketches of eight decks, in which similar repertoires
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
 from ladderlens.operators.joins import join_lookup
+from ladderlens.operators.ordered import in_order, position
 from ladderlens.operators.ranking import first_per_group, top_per_group
 from ladderlens.plans.dataset import Dataset
 from ladderlens.session import task_count
@@ -34,19 +35,18 @@ def find_neighbours(sides: DataFrame, min_decks: int = 5, min_similarity: float
     """The best ``neighbour`` found for each player, with the Jaccard ``similarity`` of their decks."""
     played = stage(sides.select("utag", "deck_id").distinct())
     sizes = played.groupBy("utag").agg(*named(size="count(*)")).where(f"size >= {min_decks}")
-    repertoires = join_lookup(played, sizes, ["utag"])
-    proposals = _proposals(_listed_subsets(repertoires)).where(
-        f"least(size, neighbour_size) / greatest(size, neighbour_size) >= {min_similarity}D"
-    )
-    shared_decks = join_lookup(
-        join_lookup(played, proposals, ["utag"]), played.toDF("neighbour", "deck_id"), ["neighbour", "deck_id"], "semi"
-    )
-    measured = (
-        shared_decks.groupBy("utag", "neighbour")
-        .agg(*named(similarity="count(*) / (max(size + neighbour_size) - count(*))"))
+    # Players are numbered from the smallest repertoire up, so that the smallest holder is a minimum.
+    players = stage(in_order(sizes, [], ["size", "utag"]).scan(player=position()).rows)
+    repertoires = stage(join_lookup(played, players, ["utag"]).drop("utag"))
+    overlaps = _count_shared_decks(_proposals(_listed_subsets(repertoires)), repertoires)
+    for end in ("player", "partner"):
+        overlaps = join_lookup(overlaps, players.toDF(f"{end}_tag", f"{end}_size", end), [end])
+    similar = (
+        overlaps.selectExpr("*", "count / (player_size + partner_size - count) AS similarity")
         .where(F.col("similarity") >= min_similarity)
+        .selectExpr("stack(2, player_tag, partner_tag, partner_tag, player_tag) AS (utag, neighbour)", "similarity")
     )
-    return first_per_group(measured, ["utag"], [F.desc("similarity"), "neighbour"])
+    return first_per_group(similar, ["utag"], [F.desc("similarity"), "neighbour"])
 
 
 def _listed_subsets(repertoires: DataFrame) -> DataFrame:
@@ -55,31 +55,34 @@ def _listed_subsets(repertoires: DataFrame) -> DataFrame:
     hashed = (
         join_lookup(repertoires, shared, ["deck_id"], "semi")
         .selectExpr("*", f"explode(sequence(0, if(size > {_SKETCH_SIZE}, {_SKETCHES - 1}, 0))) AS sketch")
-        .selectExpr("utag", "size", "sketch", "xxhash64(deck_id) AS deck", "xxhash64(sketch, deck_id) AS draw")
-    )
-    sketches = (
-        top_per_group(hashed, ["utag", "size", "sketch"], ["draw"], _SKETCH_SIZE)
-        .groupBy("utag", "size", "sketch")
-        .agg(*named(decks="sort_array(collect_list(deck))"))
-        .repartition(task_count(repertoires.sparkSession))
+        .selectExpr("player", "size", "sketch", "xxhash64(deck_id) AS deck", "xxhash64(sketch, deck_id) AS draw")
     )
     # Large repertoires only meet those of a like size, or small ones would claim their subsets. The
     # borders between sizes differ from sketch to sketch.
-    size_class = f"greatest(floor(log(4, size / {2 * _SKETCH_SIZE}) + sketch / {_SKETCHES}), 0)"
+    size_class = f"greatest(floor(log(4, max(size) / {2 * _SKETCH_SIZE}) + sketch / {_SKETCHES}), 0)"
+    sketches = (
+        top_per_group(hashed, ["player", "sketch"], ["draw"], _SKETCH_SIZE)
+        .groupBy("player", "sketch")
+        .agg(*named(decks="collect_list(deck)", size_class=size_class))
+    )
     members = " ^ ".join(f"if((mask & {1 << slot}) > 0, get(decks, {slot}), 0)" for slot in range(_SKETCH_SIZE))
     return (
-        stage(sketches.selectExpr("utag", "size", "decks", f"{size_class} AS size_class"))
+        stage(sketches.repartition(task_count(repertoires.sparkSession), "player"))
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(decks)) - 1)) AS mask")
         .where("bit_count(mask) > 1")
-        .selectExpr("utag", "size", f"{members} ^ size_class AS subset")
+        .selectExpr("player", f"{members} ^ size_class AS subset")
     )
 
 
 def _proposals(listed: DataFrame) -> DataFrame:
-    """Pair each holder of a subset with its two smallest holders, one of which may be themselves."""
-    contested = listed.groupBy("subset").agg(*named(is_shared="min(xxhash64(utag)) < max(xxhash64(utag))"))
-    listed = stage(join_lookup(listed, contested.where("is_shared").select("subset"), ["subset"], "semi").distinct())
-    smallest = top_per_group(listed, ["subset"], ["size", "utag"], 2)
-    proposed = smallest.selectExpr("subset", "utag AS neighbour", "size AS neighbour_size")
-    pairs = join_lookup(listed, proposed, ["subset"])
-    return pairs.where("utag <> neighbour").drop("subset").distinct()
+    """Pair each holder of a subset with its smallest holder, the ``partner``."""
+    holders = listed.groupBy("subset").agg(*named(partner="min(player)", largest="max(player)"))
+    pairs = join_lookup(listed, holders.where("partner < largest").drop("largest"), ["subset"])
+    return pairs.where("partner < player").drop("subset").distinct()
+
+
+def _count_shared_decks(proposals: DataFrame, repertoires: DataFrame) -> DataFrame:
+    """A player has at most one partner per listed subset, which bounds the first join."""
+    to_check = join_lookup(repertoires.drop("size"), proposals, ["player"])
+    partner_decks = repertoires.selectExpr("player AS partner", "deck_id")
+    return join_lookup(to_check, partner_decks, ["partner", "deck_id"], "semi").groupBy("player", "partner").count()

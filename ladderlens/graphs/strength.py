@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
-from ladderlens.graphs.propagation import Graph
+from ladderlens.graphs.propagation import Graph, Step
 from ladderlens.plans.dataset import Dataset
 from ladderlens.storage.scratch import stage
 
+# The two games against the virtual player are shared out over a player's real opponents.
+_RATING_UPDATE = Step(
+    message="weight / (source_value + target_value) + 2 / (target_value + 1) / target_degree",
+    value="(wins + 1) / received",
+    ends=("source", "target"),
+)
+
 
 def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every player from wins and losses, taking the strength of their opponents into account."""
@@ -20,33 +27,19 @@ def rate_players(sides: DataFrame, updates: int = 20) -> DataFrame:
     """Bradley-Terry ratings by the simultaneous updates of Hunter (2004), starting from 1.
 
     Everyone also has one win and one loss against a virtual player rated 1, which keeps ratings
-    positive and finite. Those two games are a player's edge to themselves.
+    positive and finite.
     """
     meetings = stage(
         sides.where("utag <> opponent")
-        .groupBy(*named(node="utag", neighbour="opponent"))
+        .groupBy(*named(source="utag", target="opponent"))
         .agg(*named(weight="count(*)", won="count_if(win > 0)"))
     )
-    players = stage(meetings.groupBy("node").agg(*named(degree="count(*)", games="sum(weight)", wins="sum(won)")))
-    virtual = players.selectExpr("node", "node AS neighbour", "1L AS weight")
-    graph = Graph(meetings.drop("won").unionByName(virtual), players)
-
-    def update(ratings: DataFrame) -> DataFrame:
-        return graph.receive(_expected_games(graph.send(ratings)), "(wins + 1) / received")
-
-    ratings = graph.named_nodes(graph.repeat("1D", update, updates))
+    record = named(degree="count(*)", games="sum(weight)", wins="sum(won)")
+    players = meetings.groupBy(*named(name="source")).agg(*record)
+    ratings = Graph(meetings, players).repeat("1D", _RATING_UPDATE, updates)
     return ratings.selectExpr("name AS utag", "games", "wins", "value AS rating")
 
 
-def _expected_games(rated_edges: DataFrame) -> DataFrame:
-    """Bring the two directions of each pairing together, and tell both ends ``games / (r1 + r2)``."""
-    return (
-        rated_edges.groupBy(*named(low="least(node, neighbour)", high="greatest(node, neighbour)"))
-        .agg(*named(message="max(weight) / sum(value + if(node = neighbour, 1, 0))"))
-        .selectExpr("explode(array(low, high)) AS node", "message")
-    )
-
-
 def deck_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score decks by whom they beat, so that wins over strong decks count for more."""
     return rank_by_defeats(Dataset(spark, data_dir).eligible_sides())
@@ -60,22 +53,15 @@ def rank_by_defeats(sides: DataFrame, damping: float = 0.85, tolerance: float =
     """
     defeats = stage(
         sides.where("win > 0 AND deck_id <> opposing_deck_id")
-        .groupBy(*named(node="opposing_deck_id", neighbour="deck_id"))
+        .groupBy(*named(source="opposing_deck_id", target="deck_id"))
         .agg(*named(weight="count(*)"))
     )
     decks = (
-        defeats.selectExpr("stack(2, node, 0L, weight, neighbour, weight, 0L) AS (node, won, lost)")
-        .groupBy("node")
-        .agg(*named(degree="count_if(lost > 0)", wins="sum(won)", losses="sum(lost)"))
+        defeats.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (name, won, lost)")
+        .groupBy("name")
+        .agg(*named(degree="count(*)", wins="sum(won)", losses="sum(lost)"))
     )
-    graph = Graph(defeats, decks)
-
-    def walk(scores: DataFrame) -> DataFrame:
-        shares = scores.selectExpr("node", "degree", "try_divide(value, losses) AS value")
-        inflow = graph.send(shares).selectExpr("neighbour AS node", "value * weight AS message")
-        return graph.receive(inflow, f"1 + {damping}D * received")
-
-    scores = graph.converge("wins + 1D", walk, tolerance)
-    (total,) = scores.agg(F.sum("value")).first()
-    shares = scores.withColumn("score", F.col("value") / total)
-    return graph.named_nodes(shares).selectExpr("name AS deck_id", "wins", "losses", "score")
+    walk = Step(message="source_value * weight / source_losses", value=f"1 + {damping}D * received")
+    visits = Graph(defeats, decks).converge("wins + 1D", walk, tolerance)
+    (total,) = visits.agg(F.sum("value")).first()
+    return visits.select(F.col("name").alias("deck_id"), "wins", "losses", (F.col("value") / total).alias("score"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.session import task_count
@@ -12,11 +12,16 @@ from ladderlens.storage.scratch import stage_and_weigh
 
 BROADCAST_LIMIT_KEY = "spark.ladderlens.broadcastBytes"
 # Bytes of values. As a hash table they take a few times as much.
-_DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 # A key with this share of the rows is always treated as hot; there can be no more than its inverse.
 _HOT_SHARE = 0.001
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of values that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_KEY, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key. ``how`` is inner, left, semi or anti.
 
@@ -27,7 +32,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
     lookup, size = stage_and_weigh(lookup)
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(_DEFAULT_BROADCAST_BYTES))):
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlens.functions.codes import codes_of, pack
+from ladderlens.functions.codes import DECK_LENGTH, codes_of, pack
+from ladderlens.functions.columns import named
 from ladderlens.operators.joins import join_lookup
 from ladderlens.plans.dataset import Dataset
 
 # For each problem, the codes of a side that have it unless the catalog clears them.
 _SUSPECTS = {
-    "deck_length": "if(deck_id IS NULL, array(''), array())",
-    "unknown_card": "deck",
-    "repeated_card": "filter(deck, (code, i) -> code = get(deck, i + 1))",
-    "evo_not_in_deck": "array_except(evo, deck)",
+    "deck_length": f"if(length(deck) = {DECK_LENGTH}, array(), array(''))",
+    "unknown_card": "cards",
+    "repeated_card": "filter(cards, (code, earlier) -> array_position(cards, code) <= earlier)",
+    "evo_not_in_deck": "filter(evo, code -> NOT array_contains(cards, code))",
     "cannot_evolve": "evo",
     "unknown_tower": "tower",
 }
@@ -30,18 +31,15 @@ def deck_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_problems(sides: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per side and ``problem``, with the offending ``codes``. A sound side gives none."""
     suspects = (
-        sides.withColumns({name: F.sort_array(codes_of(name)) for name in ("deck", "evo", "tower")})
-        .selectExpr("rec_id", "side", f"explode({_map_sql(_SUSPECTS)}) AS (problem, codes)")
-        .selectExpr("rec_id", "side", "problem", "explode(codes) AS code")
+        sides.withColumns({name: codes_of(name) for name in ("evo", "tower")} | {"cards": codes_of("deck")})
+        .select("rec_id", "side", *named(**_SUSPECTS))
+        .unpivot(["rec_id", "side"], list(_SUSPECTS), "problem", "codes")
+        .selectExpr("rec_id", "side", "problem", "explode_outer(codes) AS code")
+        .where("code IS NOT NULL")
     )
-    cleared = cards.selectExpr("code", f"explode({_map_sql(_CLEARED_IF)}) AS (problem, cleared)").where("cleared")
+    cleared = cards.select("code", *named(**_CLEARED_IF)).unpivot("code", None, "problem", "cleared").where("cleared")
     return (
         join_lookup(suspects, cleared, ["problem", "code"], "anti")
         .groupBy("rec_id", "side", "problem")
         .agg(pack(F.collect_set("code")).alias("codes"))
     )
-
-
-def _map_sql(expressions: dict[str, str]) -> str:
-    entries = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
-    return f"map({entries})"
