@@ -19,8 +19,8 @@ from ladderlens.settings import SEASON, Settings
 from ladderlens.sources.tables import replace_table
 from ladderlens.storage.scratch import scratch_path, stage
 
-# 2**12 registers: a standard error of 1.6% in at most 4 kB, and nearly exact for few players.
-_SKETCH = "hll_sketch_agg(xxhash64(utag), 12)"
+# 2**13 registers: a standard error of 1.2% in at most 8 kB, and nearly exact for few players.
+_SKETCH = "hll_sketch_agg(xxhash64(utag), 13)"
 
 
 def approx_subset_players(spark: SparkSession, data_dir: str) -> DataFrame:

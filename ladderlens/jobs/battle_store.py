@@ -64,7 +64,7 @@ class BattleStore:
         self.table.commit(name, rows.withColumn("version", F.lit(len(history))), replace=expired)
 
     def lifetimes(self) -> DataFrame:
-        """Each battle that was ever kept, with the first and last load after which it was, by name."""
+        """Each unexpired battle that was ever kept, and the names of the first and last load that kept it."""
         loads = [snapshot.label for snapshot in self.table.history()]
         until = f"lead(version, 1, {len(loads)}) OVER (PARTITION BY rec_id, ts ORDER BY version) - 1 AS until"
         spells = self.table.read().selectExpr("rec_id", "ts", "state", "version", until).where("state = 'kept'")

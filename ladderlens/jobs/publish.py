@@ -13,6 +13,7 @@ from ladderlens.sources.log import accepted_lines, quarantine, read_log
 from ladderlens.sources.report import save_report
 from ladderlens.sources.schemas import BATTLE_FIELDS
 from ladderlens.sources.tables import read_table, replace_table
+from ladderlens.storage.scratch import stage
 
 
 def publish_leaderboard(spark: SparkSession, battles_path: str, output_path: str, settings: Settings) -> DataFrame:
@@ -58,6 +59,7 @@ def publish_clean_log(
 
 
 def _logged_sightings(spark: SparkSession, log_path: str, output: str, strict: bool, id_key: str | None) -> DataFrame:
-    decoded = read_log(spark, log_path, id_key)
+    """Quarantine the log's rejected lines and return the rest, parsing it only once for both."""
+    decoded = stage(read_log(spark, log_path, id_key)) if id_key else read_log(spark, log_path)
     quarantine(decoded, f"{output.rstrip('/')}.quarantine", strict=strict)
     return accepted_lines(decoded).withColumnRenamed("line_id", "rec_id")

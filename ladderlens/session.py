@@ -13,7 +13,6 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A day of sightings is too much streaming state for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,7 +48,7 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
+    """Apply settings for the length of a ``with`` block. Other threads that share the session see them too."""
     before = {key: spark.conf.get(key, None) for key in config}
     try:
         for key, value in config.items():

@@ -112,14 +112,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_log(spark: SparkSession, path: str, id_key: str | None = None) -> DataFrame:
     """Decode the log files at ``path`` in one pass over their text; see `decode_lines`.
 
-    ``line_id`` counts lines from 1 through the files in name order. If the collector stamps its
-    own sequence number on each record, ``id_key`` names that JSON key and it is used instead.
-    Only rejected lines keep their text.
+    ``line_id`` counts lines from 1 through the files in name order, for which they are staged. If the
+    collector stamps its own sequence number on each record, ``id_key`` names that JSON key; then it is
+    used instead and the result is lazy. Only rejected lines keep their text.
     """
     fields = {**BATTLE_FIELDS, id_key: "bigint"} if id_key else BATTLE_FIELDS
     decoded = keep_rejected_text(decode_lines(_scan(spark, path), fields))
     if id_key:
-        return stage(decoded.withColumnRenamed(id_key, "line_id").drop("_file", "_block", "_serial"))
+        return decoded.withColumnRenamed(id_key, "line_id").drop("_file", "_block", "_serial")
     return _numbered(decoded)
 
 

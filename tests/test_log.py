@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 from dataclasses import replace
-from itertools import combinations
+from itertools import batched, combinations
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -24,7 +24,7 @@ from ladderlens.sources.log import (
     read_lines,
     read_log,
 )
-from ladderlens.sources.report import ENTRY_FIELDS
+from ladderlens.sources.report import ENTRY_FIELDS, breakdowns_as_text, load_report
 from tests.builders import DAY, DECK_A, as_line, at, battle, mirrored, player, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
@@ -121,6 +121,16 @@ def test_the_report_is_one_json_document(spark, log, tmp_path):
     assert rows_of(spark.read.parquet(f"{path}.quarantine")) == [(5, "a.ndjson", "malformed", "{")]
 
 
+def test_the_report_of_a_whole_log_matches_the_leaderboard_definition(spark, folders, log, tmp_path):
+    lines = run_sql("SELECT line FROM battle_lines ORDER BY line_id", folders["sf0.01"])["line"].to_pylist()
+    for number, some_lines in enumerate(batched(lines * 2, 1700)):
+        write_lines(log / f"{number}.ndjson", some_lines)
+    path = str(tmp_path / "report.json")
+    publish_report(spark, str(log), path, SEASON)
+    expected = run_sql(load_sql("log_leaderboard"), folders["sf0.01"])
+    assert_same_rows(breakdowns_as_text(load_report(spark, path, SEASON.sizes)).toArrow(), expected)
+
+
 def test_a_rerun_replaces_the_report_and_keeps_empty_sections(spark, log, tmp_path):
     write_lines(log / "a.ndjson", [as_line(battle())])
     path = tmp_path / "report.json"
