@@ -66,7 +66,7 @@ class Location:
         draft.move_to(self, replace=False)
 
     def move_to(self, target: Location, *, replace: bool) -> None:
-        """Rename this file. An existing target is an error unless ``replace`` is set."""
+        """Rename this file or folder. An existing target is an error unless ``replace`` is set."""
         rename = self._hadoop.Options.Rename
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
