@@ -102,8 +102,10 @@ def card_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_matrix(sides: DataFrame) -> DataFrame:
-    """Totals per ``card`` and ``against``. The two decks are taken apart one after the other, with an
-    aggregation in between, instead of making 64 rows of every side.
+    """Totals per ``card`` and ``against``.
+
+    The two decks are taken apart one after the other, with an aggregation in between, instead of
+    making 64 rows of every side.
     """
     facing = sides.withColumn("against", F.explode(code_set("opposing_deck_id")))
     decks = tally(facing, ["deck_id", "against"], ["count", "win", "advantage_sum"])

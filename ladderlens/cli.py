@@ -16,6 +16,8 @@ from ladderlens.jobs.daily_totals import DailyDeckTotals
 from ladderlens.jobs.profiles import ProfileTable
 from ladderlens.jobs.publish import publish_clean_log, publish_leaderboard, publish_report
 from ladderlens.jobs.sampling import sample_pairings
+from ladderlens.operators.eligibility import with_eligibility
+from ladderlens.operators.leaderboard import rank_battles
 from ladderlens.registry import named_queries
 from ladderlens.session import build_session
 from ladderlens.settings import Settings
@@ -82,6 +84,9 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         store.merge(load, read_table(spark, "battles", load), args.settings)
     if args.daily_totals:
         DailyDeckTotals(spark, args.daily_totals).refresh(store, args.settings)
+    if args.leaderboard:
+        battles = with_eligibility(store.battles(), args.settings)
+        replace_table(rank_battles(battles, args.settings), args.leaderboard, partition_by="k")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -156,6 +161,7 @@ def _parser() -> ArgumentParser:
     merge = add("merge", _merge, "store", options=[settings])
     merge.add_argument("loads", nargs="+")
     merge.add_argument("--daily-totals", metavar="TABLE", help="also refresh this table of per-day deck totals")
+    merge.add_argument("--leaderboard", metavar="TABLE", help="also rank the stored battles into this table")
     backfill = add("backfill", _backfill, "battles", "history", options=[settings])
     backfill.add_argument("days", nargs="+", type=date.fromisoformat)
     add("profiles", _profiles, "fetches", "table")

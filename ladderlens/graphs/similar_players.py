@@ -65,6 +65,7 @@ def _listed_subsets(repertoires: DataFrame) -> DataFrame:
         .groupBy("player", "sketch")
         .agg(*named(decks="collect_list(deck)", size_class=size_class))
     )
+    # The exclusive or of its decks' hashes names a subset whatever their order.
     members = " ^ ".join(f"if((mask & {1 << slot}) > 0, get(decks, {slot}), 0)" for slot in range(_SKETCH_SIZE))
     return (
         stage(sketches.repartition(task_count(repertoires.sparkSession), "player"))

@@ -124,7 +124,7 @@ class BattleStore:
 
 
 def _with_state(arrived: DataFrame, settings: Settings, neighbours: DataFrame | None) -> DataFrame:
-    """Clean arrivals together with their stored neighbours. A row that is delivered again loses to itself."""
+    """Clean arrivals together with their stored neighbours. Of a redelivered row, the stored copy stays."""
     if neighbours is not None:
         arrived = arrived.unionByName(played_after(neighbours, settings.cutoff), allowMissingColumns=True)
     matches = drop_exact_duplicates(arrived, tiebreak=[F.isnull("old_state")])

@@ -41,8 +41,9 @@ def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_decks_fair_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard without the battles in which a flagged account took part."""
     data = Dataset(spark, data_dir)
-    sides = without_accounts(data.eligible_sides(), score_accounts(data.sides()).where("flagged"))
-    return rank_subsets(stage(tally(sides, ["deck_id", "utag"], SUBSET_MEASURES)), SEASON)
+    sides = data.eligible_sides().select("utag", "opponent", "deck_id", "win", "advantage", "league", "ctrophies")
+    fair = without_accounts(sides, score_accounts(data.sides()).where("flagged"))
+    return rank_subsets(stage(tally(fair, ["deck_id", "utag"], SUBSET_MEASURES)), SEASON)
 
 
 def without_accounts(sides: DataFrame, accounts: DataFrame) -> DataFrame:

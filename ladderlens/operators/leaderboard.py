@@ -19,11 +19,16 @@ FIGURES = ("count", "winrate", "nbplayers", "win", "strength", "league", "ctroph
 
 
 def build_leaderboard(battles: DataFrame, settings: Settings) -> DataFrame:
-    """Rank the decks and card subsets that win most often, from uncleaned sightings.
+    """Clean a table of sightings and rank what wins most often; see `rank_battles`."""
+    return rank_battles(clean_sightings(battles, settings), settings)
+
+
+def rank_battles(clean_battles: DataFrame, settings: Settings) -> DataFrame:
+    """Rank the decks and card subsets of the battles marked ``eligible``.
 
     Returns the columns of `subset_statistics` with a ``rank`` from 1 to ``top_n`` per size ``k``.
     """
-    plays = _staged_plays(to_eligible_sides(clean_sightings(battles, settings), settings))
+    plays = _staged_plays(to_eligible_sides(clean_battles, settings))
     ranked = with_breakdowns(rank_subsets(plays.drop("won"), settings), plays)
     return ranked.select("k", "rank", "id", "evos", "towers", *FIGURES)
 

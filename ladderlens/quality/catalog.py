@@ -34,6 +34,7 @@ def find_problems(sides: DataFrame, cards: DataFrame) -> DataFrame:
         sides.withColumns({name: codes_of(name) for name in ("evo", "tower")} | {"cards": codes_of("deck")})
         .select("rec_id", "side", *named(**_SUSPECTS))
         .unpivot(["rec_id", "side"], list(_SUSPECTS), "problem", "codes")
+        # For a plain explode Spark would add a filter that computes every list a second time.
         .selectExpr("rec_id", "side", "problem", "explode_outer(codes) AS code")
         .where("code IS NOT NULL")
     )

@@ -50,7 +50,8 @@ def test_table_commands(spark, data):
     run("query", "clean_battles", data, "--output", data / "result")
     assert [spark.read.parquet(str(data / name)).count() for name in ("clean", "sample", "result")] == [1, 2, 1]
 
-    run("merge", data / "store", battles, "--daily-totals", data / "totals", *LENIENT)
+    run("merge", data / "store", battles, "--daily-totals", data / "totals", "--leaderboard", data / "board", *LENIENT)
+    assert rows_of(spark.read.parquet(str(data / "board" / "k=8")), "rank", "id") == [(1, DECK_A), (2, DECK_B)]
     run("backfill", battles, data / "history", "2024-10-01", "2024-10-02", *LENIENT)
     run("profiles", data / "player_profiles.parquet", data / "profiles")
     stored = [SnapshotTable(spark, str(data / name)).read() for name in ("totals", "history", "profiles")]
