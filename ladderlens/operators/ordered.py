@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import ColumnOrName, as_column
+from ladderlens.session import task_count
 from ladderlens.storage.scratch import stage
 
 _SLICE = "_slice"
@@ -79,10 +80,11 @@ def previous(value: ColumnOrName) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices by `in_order`."""
+    """Rows cut into slices by `in_order`. ``is_placed`` says that each slice already has its own task."""
 
     sliced: DataFrame
     keys: Sequence[str]
+    is_placed: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -91,13 +93,16 @@ class OrderedGroups:
 
     def scan(self, **values: Running) -> OrderedGroups:
         """Add a column for each running value. A later scan can use them."""
+        spark = self.sliced.sparkSession
         within_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(_STEP)
-        local = self.sliced.withColumns({name: value.local(within_slice) for name, value in values.items()})
+        # Hashing would now and then give one task several full slices of a hot group.
+        placed = self.sliced if self.is_placed else self.sliced.repartitionById(task_count(spark), _SLICE)
+        local = placed.withColumns({name: value.local(within_slice) for name, value in values.items()})
         same_piece = " AND ".join(f"{name} <=> _carried.{name}" for name in (_SLICE, *self.keys))
         # Only the group that opens a slice can have begun earlier, which bounds this broadcast.
         joined = local.join(F.broadcast(self._carried(values)), F.expr(same_piece), "left")
         combined = {name: value.combine(F.col(f"_carried.{name}"), F.col(name)) for name, value in values.items()}
-        return OrderedGroups(joined.withColumns(combined).drop("_carried"), self.keys)
+        return OrderedGroups(joined.withColumns(combined).drop("_carried"), self.keys, is_placed=True)
 
     def _carried(self, values: dict[str, Running]) -> DataFrame:
         """For each slice that continues a group, the merged summaries of the group's earlier slices."""

@@ -45,6 +45,8 @@ def test_scans_equal_windows(either, keys):
 def test_a_hot_group_is_cut_into_even_slices(large):
     slices = in_order(skewed(large), ["key"], ["id"]).sliced.groupBy("_slice").count()
     assert max(rows_of(slices, "count"))[0] < ROWS / 3
+    scanned = in_order(skewed(large), ["key"], ["id"]).scan(nth=position()).rows
+    assert largest_task(scanned.where("nth > 0")) < ROWS / 3
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
