@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.session import task_count
-from ladderlens.storage.scratch import stage_and_weigh
+from ladderlens.storage.scratch import stage, stage_and_measure, stage_and_weigh
 
 BROADCAST_LIMIT_KEY = "spark.ladderlens.broadcastBytes"
 # Bytes of values. As a hash table they take a few times as much.
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-# A key with this share of the rows is always treated as hot; there can be no more than its inverse.
-_HOT_SHARE = 0.001
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -22,27 +20,42 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_KEY, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Stage and measure one side of a join without hot keys, and mark it for a broadcast or a merge join."""
+    lookup, size = stage_and_weigh(lookup)
+    return F.broadcast(lookup) if size <= broadcast_limit(lookup.sparkSession) else lookup.hint("merge")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key. ``how`` is inner, left, semi or anti.
 
     The lookup is staged and measured. If it fits ``spark.ladderlens.broadcastBytes`` it is broadcast
-    and the rows do not move. Otherwise both are shuffled, with each frequent key of the rows spread
-    over all tasks and its lookup rows copied to them.
+    and the rows do not move. Otherwise both are shuffled, and each hot key is spread over as many tasks
+    as its rows fill. ``counts`` has the ``count`` of rows per key, or a number in proportion to it.
+    Without it the rows are staged and counted. Either way they are computed once.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
+    keys = list(keys)
     lookup, size = stage_and_weigh(lookup)
     if size <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # Hashing the text makes a key hot on both sides even if their numeric types differ.
-    key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
-    frequent = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
-    salts = task_count(rows.sparkSession)
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+    if counts is None:
+        rows = stage(rows)
+        counts = rows.groupBy(*keys).count()
+    hot = F.broadcast(hot_keys(counts.select(*keys, "count")).withColumnRenamed("salts", "_salts"))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.expr("nvl2(_salts, pmod(hash(*), _salts), 0)"))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
+    return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys whose ``count`` exceeds half a task's share, each with the ``salts`` that bring it below that.
+
+    There are fewer than two such keys per task, however large the table.
+    """
+    counts, measured = stage_and_measure(counts, total="nvl(sum(count), 0)")
+    share = max(1, measured["total"] / (2 * task_count(counts.sparkSession)))
+    return counts.where(f"count > {share}").withColumn("salts", F.expr(f"int(ceil(count / {share}D))")).drop("count")
