@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import evaluated_once
@@ -53,7 +53,16 @@ def valid_sightings(battles: DataFrame) -> DataFrame:
 
 def played_after(sightings: DataFrame, instant: datetime) -> DataFrame:
     """The sightings of battles strictly later than ``instant``."""
-    return sightings.where(F.col("ts") > F.lit(instant))
+    return sightings.where(dated_from(instant) & (F.col("ts") > F.lit(instant)))
+
+
+def dated_from(instant: datetime) -> Column:
+    """A test of the ``date`` text that every valid date from ``instant`` on passes.
+
+    Valid dates sort as text up to the second. Unlike a test of ``ts`` this one reaches the scan, which
+    then skips the row groups of older battles.
+    """
+    return F.col("date") >= instant.astimezone(UTC).replace(tzinfo=None).isoformat(timespec="seconds")
 
 
 def fill_numbers(battles: DataFrame) -> DataFrame:
