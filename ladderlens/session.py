@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -46,6 +48,11 @@ def task_count(spark: SparkSession) -> int:
     return min(partitions, 2 * spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send the functions of a module or package along with the tasks that use them, so executors need not have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @contextmanager
 def overridden(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block. Other threads that share the session see them too."""
