@@ -13,6 +13,8 @@ from ladderlens.storage.scratch import stage, stage_and_measure, stage_and_weigh
 BROADCAST_LIMIT_KEY = "spark.ladderlens.broadcastBytes"
 # Bytes of values. As a hash table they take a few times as much.
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+# Salted pieces are dealt by hash, which evens out only if a task gets several.
+_PIECES_PER_TASK = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -46,16 +48,18 @@ def join_lookup(
         rows = stage(rows)
         counts = rows.groupBy(*keys).count()
     hot = F.broadcast(hot_keys(counts.select(*keys, "count")).withColumnRenamed("salts", "_salts"))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.expr("nvl2(_salts, pmod(hash(*), _salts), 0)"))
+    # A row with a null key meets nothing, so it may go anywhere.
+    salt = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, hash(*), nvl2(_salts, pmod(hash(*), _salts), 0))"
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.expr(salt))
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
     return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_keys(counts: DataFrame) -> DataFrame:
-    """The keys whose ``count`` exceeds half a task's share, each with the ``salts`` that bring it below that.
+    """The keys whose ``count`` exceeds an eighth of a task's share, with the ``salts`` that bring it below that.
 
-    There are fewer than two such keys per task, however large the table.
+    There are fewer than eight such keys per task, however large the table.
     """
     counts, measured = stage_and_measure(counts, total="nvl(sum(count), 0)")
-    share = max(1, measured["total"] / (2 * task_count(counts.sparkSession)))
+    share = max(1, measured["total"] / (_PIECES_PER_TASK * task_count(counts.sparkSession)))
     return counts.where(f"count > {share}").withColumn("salts", F.expr(f"int(ceil(count / {share}D))")).drop("count")

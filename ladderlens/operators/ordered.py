@@ -1,9 +1,9 @@
 """Running values over ordered groups of any size.
 
 A SQL window gives each group to one task, which fails when one player holds a third of the log.
-Here the rows are instead range-partitioned by group *and* order into evenly sized slices, so a large
-group spans many tasks. Each slice is scanned on its own, and what a group brings from its earlier
-slices is added from a table of at most one row per slice: a parallel prefix scan. ::
+Here only ordinary groups take such a window. Large ones are range-partitioned by group *and* order into
+evenly sized slices, so that they span many tasks. Each slice is scanned on its own, and what a group brings
+from its earlier slices is added from a table of at most one row per slice: a parallel prefix scan. ::
 
     in_order(sides, ["utag"], ["ts", "rec_id"]).scan(nth=position(), last_deck=previous("deck_id")).rows
 """
@@ -23,6 +23,8 @@ from ladderlens.storage.scratch import stage
 _SLICE = "_slice"
 _STEP = "_step"
 _WHOLE_TABLE = "_whole_table"
+_BUCKETS_PER_TASK = 16
+_FEWEST_ROWS_TO_SLICE = 100
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,8 @@ def previous(value: ColumnOrName) -> Running:
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows cut into slices by `in_order`. ``is_placed`` says that each slice already has its own task."""
+class SlicedGroups:
+    """Large groups, cut into slices. ``is_placed`` says that each slice already has its own task."""
 
     sliced: DataFrame
     keys: Sequence[str]
@@ -91,7 +93,7 @@ class OrderedGroups:
         """The rows with all that the scans have added."""
         return self.sliced.drop(_SLICE, _STEP, _WHOLE_TABLE)
 
-    def scan(self, **values: Running) -> OrderedGroups:
+    def scan(self, **values: Running) -> SlicedGroups:
         """Add a column for each running value. A later scan can use them."""
         spark = self.sliced.sparkSession
         within_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(_STEP)
@@ -102,7 +104,7 @@ class OrderedGroups:
         # Only the group that opens a slice can have begun earlier, which bounds this broadcast.
         joined = local.join(F.broadcast(self._carried(values)), F.expr(same_piece), "left")
         combined = {name: value.combine(F.col(f"_carried.{name}"), F.col(name)) for name, value in values.items()}
-        return OrderedGroups(joined.withColumns(combined).drop("_carried"), self.keys, is_placed=True)
+        return SlicedGroups(joined.withColumns(combined).drop("_carried"), self.keys, is_placed=True)
 
     def _carried(self, values: dict[str, Running]) -> DataFrame:
         """For each slice that continues a group, the merged summaries of the group's earlier slices."""
@@ -118,21 +120,52 @@ class OrderedGroups:
         )
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
-    """Sort and slice the rows for scanning. Pass only the columns that are needed: they are staged.
+@dataclass(frozen=True)
+class MixedGroups:
+    """The rows of the ``ordinary`` groups, and the ``large`` groups if there are any."""
+
+    ordinary: DataFrame
+    large: SlicedGroups | None
+    window: WindowSpec
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with all that the scans have added."""
+        return self.ordinary.unionByName(self.large.rows) if self.large else self.ordinary
+
+    def scan(self, **values: Running) -> MixedGroups:
+        """Add a column for each running value. A later scan can use them."""
+        whole = {name: value.combine(F.lit(None), value.local(self.window)) for name, value in values.items()}
+        return MixedGroups(self.ordinary.withColumns(whole), self.large and self.large.scan(**values), self.window)
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> MixedGroups | SlicedGroups:
+    """Prepare the rows for scanning. Pass only the columns that are needed: they are staged.
 
     Without ``keys`` the table is one group. ``order`` should leave few ties, since equal rows cannot be
     split across slices.
     """
     if not keys:
-        rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
+        return _sliced(rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE], order)
+    rows, tasks, window = stage(rows), task_count(rows.sparkSession), Window.partitionBy(*keys).orderBy(*order)
+    # Counting into a fixed number of buckets finds the large groups without shuffling the keys.
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    limit = max(sum(counts.values()) / (2 * tasks), _FEWEST_ROWS_TO_SLICE)
+    if not (crowded := [number for number, count in counts.items() if count > limit]):
+        return MixedGroups(rows, None, window)
+    is_large = bucket.isin(crowded)
+    return MixedGroups(rows.where(~is_large), _sliced(rows.where(is_large), keys, order), window)
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> SlicedGroups:
     sliced = (
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _STEP: F.monotonically_increasing_id()})
     )
     # Staging pins the sampled slice boundaries, so that every later read and retry sees the same ones.
-    return OrderedGroups(stage(sliced), tuple(keys))
+    return SlicedGroups(stage(sliced), tuple(keys))
 
 
 def _through(window: WindowSpec, last_row: int) -> WindowSpec:

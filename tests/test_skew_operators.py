@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ladderlens.operators.joins import join_lookup
+from ladderlens.operators.joins import hot_keys, join_lookup
 from ladderlens.operators.ordered import in_order, last_known, position, previous, running_sum
 from ladderlens.operators.ranking import leaderboard_key, leaderboard_order, top_per_group
 from ladderlens.sources.tables import literal_table
@@ -43,7 +43,7 @@ def test_scans_equal_windows(either, keys):
 
 
 def test_a_hot_group_is_cut_into_even_slices(large):
-    slices = in_order(skewed(large), ["key"], ["id"]).sliced.groupBy("_slice").count()
+    slices = in_order(skewed(large), ["key"], ["id"]).large.sliced.groupBy("_slice").count()
     assert max(rows_of(slices, "count"))[0] < ROWS / 3
     scanned = in_order(skewed(large), ["key"], ["id"]).scan(nth=position()).rows
     assert largest_task(scanned.where("nth > 0")) < ROWS / 3
@@ -61,6 +61,31 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(large):
     assert largest_task(join_lookup(skewed(large), lookup, ["key"], "left")) < ROWS / 3
 
 
+def test_only_hot_keys_are_salted_each_in_proportion_to_its_rows(large):
+    assert not rows_of(hot_keys(skewed(large).groupBy("id").count()))
+    counts = literal_table(large, [("a", 900), ("b", 60), ("c", 25), ("d", 15)], "key string, count bigint")
+    assert rows_of(hot_keys(counts)) == [("a", 36), ("b", 3)]
+
+
+@pytest.mark.parametrize("has_counts", [False, True])
+def test_the_large_side_of_a_lookup_is_computed_once(large, has_counts):
+    computed = large.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows, lookup = skewed(large), literal_table(large, [("hot", 1)], "key string, found int")
+    counts = rows.groupBy("key").count() if has_counts else None
+    assert join_lookup(rows.mapInArrow(counting, rows.schema), lookup, ["key"], "left", counts).count() == ROWS
+    assert computed.value == ROWS
+
+
+def test_ordinary_groups_are_not_sliced(large):
+    assert in_order(skewed(large), ["value"], ["id"]).large is None
+
+
 @pytest.mark.parametrize("n", [3, 1200])
 def test_top_rows_equal_a_full_ranking(large, monkeypatch, n):
     monkeypatch.setattr("ladderlens.operators.ranking._HEATS_PER_MERGE", 2)
