@@ -49,7 +49,7 @@ def rank_by_period(sides: DataFrame, settings: Settings, top_n: int = 100) -> Da
     plays = stage(tally(sides.select("deck_id", "utag", "win", periods), [*period, "deck_id", "utag"]))
     supported = supported_subsets(plays, replace(settings, player_cap=None), period)
     best = stage(top_per_group(supported, [*period, "k"], leaderboard_order("id"), top_n))
-    counted = best.join(count_players(plays, best, settings.sizes, period), [*period, "id"])
+    counted = best.join(count_players(plays, best, settings.sizes, supported, period), [*period, "id"])
     return counted.select(*period, "k", "rank", "id", "count", "win", "players")
 
 

@@ -32,9 +32,10 @@ def estimate_subset_players(sides: DataFrame, settings: Settings) -> DataFrame:
     """Sketch each deck's players once, then merge sketches only for subsets known to be frequent."""
     decks = stage(sides.groupBy("deck_id").agg(*named(count="count(*)", sketch=_SKETCH)))
     subsets = subsets_by_position(decks, "deck_id", settings.sizes)
-    frequent = roll_up(subsets, ["id"]).where(f"count >= {settings.min_count}").select("id")
+    frequent = stage(roll_up(subsets, ["id"], *named(decks="count(*)")).where(f"count >= {settings.min_count}"))
+    wanted = join_lookup(subsets, frequent.select("id"), ["id"], "semi", frequent.selectExpr("id", "decks AS count"))
     estimate = named(approx_players="hll_sketch_estimate(hll_union_agg(sketch))")
-    return roll_up(join_lookup(subsets, frequent, ["id"], "semi"), ["k", "id"], *estimate)
+    return roll_up(wanted, ["k", "id"], *estimate)
 
 
 def rolling_card_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,14 @@ from fractions import Fraction
 from math import ceil, comb
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.subsets import held_subsets
 from ladderlens.operators.totals import roll_up, stage_totals, tally
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import DECK_SIZE, SEASON
 
-# At most one bucket in this many can be heavy, whatever the data.
+# At most one bucket in this many can be heavy, whatever the data. That bounds their broadcast.
 _BUCKETS_PER_HEAVY_ONE = 16
 
 
@@ -34,5 +34,5 @@ def find_heavy_sets(sides: DataFrame, sizes: Sequence[int], min_share: Fraction
     buckets = ceil(sum(comb(DECK_SIZE, size) for size in sizes) / min_share) * _BUCKETS_PER_HEAVY_ONE
     sets = held_subsets(decks, "deck_id", sizes).selectExpr("*", f"pmod(xxhash64(id), {buckets}) AS bucket")
     heavy_buckets = roll_up(sets, ["bucket"]).where(is_heavy).select("bucket")
-    heavy = roll_up(join_lookup(sets, heavy_buckets, ["bucket"], "semi"), ["k", "id"]).where(is_heavy)
+    heavy = roll_up(sets.join(F.broadcast(heavy_buckets), "bucket", "semi"), ["k", "id"]).where(is_heavy)
     return heavy.selectExpr("k", "id", "count AS approx_count", f"{total}L AS total_sides")

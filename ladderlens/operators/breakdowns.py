@@ -24,19 +24,20 @@ def loadout_code_totals(plays: DataFrame) -> DataFrame:
     return roll_up(per_code, ["deck_id", "part", "code"]).withColumn("winrate", rounded_percent("won", "count"))
 
 
-def deck_breakdowns(plays: DataFrame) -> DataFrame:
-    """Each deck's ``evos`` and ``towers``: arrays with one (code, count, winrate) per code, in order."""
-    entries = "sort_array(collect_list(if(part = '{}', struct(code, count, winrate), NULL)))"
-    return (
-        loadout_code_totals(plays)
-        .groupBy("deck_id")
-        .agg(*named(evos=entries.format("evo"), towers=entries.format("tower")))
-    )
+def with_breakdowns(subsets: DataFrame, plays: DataFrame) -> DataFrame:
+    """Add ``evos`` and ``towers`` by ``id``: arrays with one (code, count, winrate) per code, in order.
+
+    Subsets smaller than a deck get empty arrays.
+    """
+    return with_listed_codes(subsets, loadout_code_totals(plays))
 
 
-def with_breakdowns(subsets: DataFrame, plays: DataFrame) -> DataFrame:
-    """Add ``evos`` and ``towers`` by ``id``. Subsets smaller than a deck get empty arrays."""
-    breakdowns = deck_breakdowns(plays).withColumnRenamed("deck_id", "id")
+def with_listed_codes(subsets: DataFrame, code_totals: DataFrame) -> DataFrame:
+    """`with_breakdowns`, from `loadout_code_totals` that are already at hand."""
+    entries = "sort_array(collect_list(if(part = '{}', struct(code, count, winrate), NULL)))"
+    breakdowns = code_totals.groupBy(*named(id="deck_id")).agg(
+        *named(evos=entries.format("evo"), towers=entries.format("tower"))
+    )
     return subsets.join(breakdowns, "id", "left").withColumns(
         {name: F.expr(f"coalesce({name}, {_NO_ENTRIES})") for name in ("evos", "towers")}
     )

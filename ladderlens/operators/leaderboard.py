@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ladderlens.functions.rates import truncated_percent
 from ladderlens.operators.breakdowns import with_breakdowns
 from ladderlens.operators.dedup import clean_sightings
+from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.ranking import leaderboard_order, top_per_group
 from ladderlens.operators.sides import to_eligible_sides
 from ladderlens.operators.support import count_players, supported_subsets
 from ladderlens.operators.totals import SUBSET_MEASURES, tally
-from ladderlens.settings import Settings
+from ladderlens.settings import DECK_SIZE, Settings
 from ladderlens.storage.scratch import stage
 
 FIGURES = ("count", "winrate", "nbplayers", "win", "strength", "league", "ctrophy")
@@ -29,7 +30,11 @@ def rank_battles(clean_battles: DataFrame, settings: Settings) -> DataFrame:
     Returns the columns of `subset_statistics` with a ``rank`` from 1 to ``top_n`` per size ``k``.
     """
     plays = _staged_plays(to_eligible_sides(clean_battles, settings))
-    ranked = with_breakdowns(rank_subsets(plays.drop("won"), settings), plays)
+    supported = supported_subsets(plays.drop("won"), settings)
+    best = _with_true_players(best_per_size(supported, settings), supported, plays, settings)
+    # These are at most top_n, which bounds the broadcast.
+    reported = _full_decks(supported).orderBy(*leaderboard_order("deck_id")).limit(settings.top_n).select("deck_id")
+    ranked = with_breakdowns(with_rates(best), plays.join(F.broadcast(reported), "deck_id", "semi"))
     return ranked.select("k", "rank", "id", "evos", "towers", *FIGURES)
 
 
@@ -42,14 +47,17 @@ def subset_statistics(sides: DataFrame, settings: Settings) -> DataFrame:
     the breakdowns of a full deck.
     """
     plays = _staged_plays(sides)
-    stats = with_rates(_with_true_players(supported_subsets(plays.drop("won"), settings), plays, settings))
-    return with_breakdowns(stats, plays).select("k", "id", "evos", "towers", *FIGURES)
+    supported = supported_subsets(plays.drop("won"), settings)
+    stats = with_rates(_with_true_players(supported, supported, plays, settings))
+    reported = join_lookup(plays, _full_decks(supported).select("deck_id"), ["deck_id"], "semi")
+    return with_breakdowns(stats, reported).select("k", "id", "evos", "towers", *FIGURES)
 
 
 def rank_subsets(plays: DataFrame, settings: Settings) -> DataFrame:
     """The leaderboard without breakdowns, from staged totals per deck and player."""
-    best = best_per_size(supported_subsets(plays, settings), settings)
-    return with_rates(_with_true_players(best, plays, settings)).select("k", "rank", "id", *FIGURES)
+    supported = supported_subsets(plays, settings)
+    best = _with_true_players(best_per_size(supported, settings), supported, plays, settings)
+    return with_rates(best).select("k", "rank", "id", *FIGURES)
 
 
 def best_per_size(subsets: DataFrame, settings: Settings) -> DataFrame:
@@ -68,9 +76,14 @@ def _staged_plays(sides: DataFrame) -> DataFrame:
     return stage(tally(sides, ["deck_id", "utag", "evo", "tower"], [*SUBSET_MEASURES, "won"]))
 
 
-def _with_true_players(subsets: DataFrame, plays: DataFrame, settings: Settings) -> DataFrame:
+def _full_decks(subsets: DataFrame) -> DataFrame:
+    return subsets.where(f"k = {DECK_SIZE}").withColumnRenamed("id", "deck_id")
+
+
+def _with_true_players(subsets: DataFrame, supported: DataFrame, plays: DataFrame, settings: Settings) -> DataFrame:
     """Without a cap, count players in full. That is costly, so only the reported subsets get it."""
     if settings.player_cap is not None:
         return subsets
     subsets = stage(subsets.drop("nbplayers"))
-    return subsets.join(count_players(plays, subsets, settings.sizes).withColumnRenamed("players", "nbplayers"), "id")
+    counted = count_players(plays, subsets, settings.sizes, supported)
+    return subsets.join(counted.withColumnRenamed("players", "nbplayers"), "id")

@@ -21,7 +21,7 @@ from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.subsets import subsets_by_position
 from ladderlens.operators.totals import is_supported, roll_up
 from ladderlens.settings import Settings
-from ladderlens.storage.scratch import stage_and_measure
+from ladderlens.storage.scratch import stage, stage_and_measure
 
 Expansion = Callable[[DataFrame, str, Iterable[int]], DataFrame]
 
@@ -64,23 +64,30 @@ def supported_subsets(
     doubtful = candidates.where("in_doubt").drop("in_doubt", "nbplayers")
     # A deck that reaches the cap by itself has settled all its subsets.
     niche_decks = decks.where(f"bit_count(player_bits) < {cap}").select(*by, "deck_id")
-    counted = count_players(plays, doubtful, measured["doubtful_sizes"], by, niche_decks)
-    resolved = doubtful.join(counted, [*by, "id"]).where(is_supported(settings))
+    counted = count_players(plays, doubtful, measured["doubtful_sizes"], candidates, by, niche_decks)
+    resolved = stage(doubtful.join(counted, [*by, "id"]).where(is_supported(settings)))
     return settled.unionByName(resolved.withColumn("nbplayers", F.expr(f"least(players, {cap})")).drop("players"))
 
 
 def count_players(
-    plays: DataFrame, subsets: DataFrame, sizes: Iterable[int], by: Sequence[str] = (), decks: DataFrame | None = None
+    plays: DataFrame,
+    subsets: DataFrame,
+    sizes: Iterable[int],
+    frequent: DataFrame,
+    by: Sequence[str] = (),
+    decks: DataFrame | None = None,
 ) -> DataFrame:
     """The exact number of ``players`` of the given subsets alone.
 
-    ``decks`` narrows the search, if the caller knows which decks can hold the subsets.
+    ``frequent`` has the number of ``decks`` of every frequent subset, which tells the hot keys of the
+    expansion. ``decks`` narrows the search, if the caller knows which decks can hold the subsets.
     """
     deck_key, subset_key = [*by, "deck_id"], [*by, "id"]
     if decks is None:
         decks = plays.select(*deck_key).distinct()
     expanded = subsets_by_position(decks, "deck_id", sizes)
-    holdings = join_lookup(expanded, subsets.select(*subset_key), subset_key, "semi")
+    counts = frequent.selectExpr(*subset_key, "decks AS count")
+    holdings = join_lookup(expanded, subsets.select(*subset_key), subset_key, "semi", counts)
     # A deck has at most 255 subsets, which bounds these sets.
     ids_per_deck = holdings.groupBy(*deck_key).agg(F.collect_set("id").alias("ids"))
     return (

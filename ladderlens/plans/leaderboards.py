@@ -51,9 +51,9 @@ def order_by_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_order(subsets, [], leaderboard_order("id")).scan(place=position()).rows
 
 
-def top_per_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best supported subsets of each size."""
-    return top_per_group(min_support(spark, data_dir).drop("nbplayers"), ["k"], leaderboard_order("id"), 10)
+def top_per_size(spark: SparkSession, data_dir: str, top_n: int = SEASON.top_n) -> DataFrame:
+    """The best supported subsets of each size, 100,000 by default."""
+    return top_per_group(min_support(spark, data_dir).drop("nbplayers"), ["k"], leaderboard_order("id"), top_n)
 
 
 def best_decks(spark: SparkSession, data_dir: str) -> DataFrame:

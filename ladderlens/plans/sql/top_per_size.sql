@@ -1,2 +1,2 @@
 -- needs: best_decks
-SELECT k, id, count, win, rank FROM best_decks WHERE rank <= 10
+SELECT k, id, count, win, rank FROM best_decks

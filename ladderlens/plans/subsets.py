@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,8 @@ def subset_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subset_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subset's distinct players, up to the reporting cap."""
-    return subset_counts_all(spark, data_dir).selectExpr("k", "id", f"least(players, {SEASON.player_cap}) AS nbplayers")
+    no_thresholds = replace(SEASON, min_count=1, min_players=1)
+    return supported_subsets(Dataset(spark, data_dir).plays(["count"]), no_thresholds).select("k", "id", "nbplayers")
 
 
 def min_support(spark: SparkSession, data_dir: str) -> DataFrame:
