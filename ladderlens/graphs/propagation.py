@@ -6,13 +6,13 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
 from ladderlens.operators.joins import broadcast_limit, join_lookup
 from ladderlens.session import overridden, task_count
-from ladderlens.storage.scratch import stage, stage_and_measure
+from ladderlens.storage.scratch import stage, stage_and_measure, stage_by
 
 EDGES_PER_SHARD_KEY = "spark.ladderlens.edgesPerShard"
 _DEFAULT_EDGES_PER_SHARD = 250_000
@@ -21,6 +21,11 @@ _BLENDED_JOBS = 4
 _MAX_JOBS = 200
 
 
+def edges_per_shard(spark: SparkSession) -> int:
+    """The most edges of one node that go to one task."""
+    return int(spark.conf.get(EDGES_PER_SHARD_KEY, str(_DEFAULT_EDGES_PER_SHARD)))
+
+
 @dataclass(frozen=True)
 class Step:
     """One simultaneous update of every node's ``value``.
@@ -46,8 +51,8 @@ class Graph:
     """Weighted edges, laid out so that no task gets all those of a hub.
 
     If the nodes are few enough, their values are broadcast and the edges never move. Otherwise each
-    node's edges are divided into shards of bounded size, and its value is copied to every shard. Nodes
-    are numbered once, so that the steps shuffle and compare integers.
+    node's edges are divided into shards of bounded size and stay partitioned by source, and its value is
+    copied to every shard. Nodes are numbered once, so that the steps shuffle and compare integers.
 
     Args:
         edges: Staged rows of ``source``, ``target`` and ``weight``.
@@ -56,7 +61,7 @@ class Graph:
 
     def __init__(self, edges: DataFrame, nodes: DataFrame) -> None:
         self._spark = edges.sparkSession
-        shard_size = int(self._spark.conf.get(EDGES_PER_SHARD_KEY, str(_DEFAULT_EDGES_PER_SHARD)))
+        shard_size = edges_per_shard(self._spark)
         numbered, measured = stage_and_measure(
             nodes.selectExpr("*", f"degree div {shard_size} + 1 AS shards", "monotonically_increasing_id() AS id"),
             nodes="count(*)",
@@ -69,7 +74,11 @@ class Graph:
         for end in ("source", "target"):
             edges = join_lookup(edges, numbered.selectExpr(f"name AS {end}", f"id AS {end}_id", "shards"), [end])
             edges = edges.selectExpr("* EXCEPT (shards)", f"pmod(xxhash64(source, target), shards) AS {end}_shard")
-        self._edges = stage(edges.drop("source", "target").repartition(self._tasks, "target_id", "target_shard"))
+        edges = edges.drop("source", "target")
+        if self._broadcast:
+            self._edges = stage(edges.repartition(self._tasks, "target_id", "target_shard"))
+        else:
+            self._edges = stage_by(edges, self._tasks, "source_id", "source_shard")
 
     def repeat(self, start: str, step: Step, times: int) -> DataFrame:
         """The nodes after so many steps, from the ``value`` that the SQL ``start`` gives them."""

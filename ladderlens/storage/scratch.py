@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlens.functions.columns import named
-from ladderlens.session import is_local
+from ladderlens.session import is_local, overridden
 from ladderlens.storage.files import Location, OwnFolder
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -72,6 +72,18 @@ def stage_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame,
     return staged, measured.asDict()
 
 
+def stage_by(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Stage the rows partitioned and sorted by ``keys``, so that joins on those neither shuffle nor sort them.
+
+    Parquet files would forget that layout. A checkpoint keeps it, unless the plan was adaptive.
+    """
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_application_folder(spark))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).checkpoint()
+
+
 def _written(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
     rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

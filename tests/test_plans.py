@@ -8,10 +8,11 @@ import pytest
 
 from ladderlens.analytics.cards import card_counters
 from ladderlens.jobs.sampling import sample_pairings
-from ladderlens.plans.cleaning import clean_battles
+from ladderlens.plans.cleaning import after_collection_start, clean_battles, recent_battles
 from ladderlens.plans.dataset import Dataset
 from ladderlens.plans.subsets import subset_counts
 from ladderlens.quality.log_format import winner_flag_audit
+from ladderlens.storage.scratch import stage_by
 
 
 @pytest.fixture
@@ -40,6 +41,21 @@ def test_cleaning_reads_only_the_player_fields_it_needs(spark, folders, plan_of)
     assert read == f"struct<rec_id:bigint,date:string,round:int,winner:int,{players}>"
 
 
+@pytest.mark.parametrize(
+    ("query", "cutoff"),
+    [(recent_battles, "09-30T00"), (after_collection_start, "09-26T09"), (clean_battles, "09-30T00")],
+)
+def test_the_horizon_reaches_the_scan(spark, folders, plan_of, query, cutoff):
+    (pushed,) = re.findall("PushedFilters: (.*)", plan_of(query(spark, folders["empty"])))
+    assert f"GreaterThanOrEqual(date,2024-{cutoff}:00:00)" in pushed
+
+
+def test_rows_staged_by_a_key_are_joined_on_it_where_they_lie(large, plan_of):
+    edges = stage_by(large.range(100).selectExpr("id % 7 AS source", "id AS target"), 5, "source")
+    steps = operators(plan_of(edges.join(large.range(7).selectExpr("id * 1 AS source"), "source")))
+    assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
+
+
 def test_lines_and_dates_are_parsed_once(spark, folders, plan_of):
     plan = plan_of(winner_flag_audit(spark, folders["sf0.001"]))
     assert (plan.count("from_json("), plan.count("as timestamp)")) == (1, 1)
