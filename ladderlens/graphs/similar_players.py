@@ -1,12 +1,10 @@
 """Players with similar repertoires of decks, found without comparing pairs of them.
 
-Among all who have played some set of decks, that set makes the one with the smallest repertoire the
-most similar to each of the others. So players list the subsets of their repertoire, and each subset
-pairs its holders with just the smallest of them, however many there are.
-
-A repertoire of up to eight shared decks is listed whole, and between such players the search is exact.
-A larger one is represented by several min-hash sketches of eight decks, in which similar repertoires
-are likely to overlap. Every proposal is then measured exactly, on the whole repertoires.
+Each band draws a few min-hashes from every whole repertoire. Two players share a band's bucket if they
+agree in its first two, which at a similarity of 0.3 happens in some band 99.8% of the time, whatever the
+sizes of their repertoires. Within a bucket, players are sorted by the other min-hashes and then by size,
+which puts the most alike side by side. Only such neighbours are proposed, so even a bucket with a third of
+all players costs one proposal per member. Every proposal is then measured exactly.
 """
 
 from __future__ import annotations
@@ -16,14 +14,16 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
 from ladderlens.operators.joins import join_lookup
-from ladderlens.operators.ordered import in_order, position
-from ladderlens.operators.ranking import first_per_group, top_per_group
+from ladderlens.operators.ordered import in_order, previous
+from ladderlens.operators.ranking import first_per_group
 from ladderlens.plans.dataset import Dataset
 from ladderlens.session import task_count
 from ladderlens.storage.scratch import stage
 
-_SKETCH_SIZE = 8
-_SKETCHES = 4
+_BANDS = 64
+_BUCKET_HASHES = ("hash0", "hash1")
+_ORDER_HASHES = ("hash2", "hash3", "hash4", "hash5")
+_DECKS_PER_TASK = 10_000
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,55 +35,36 @@ def find_neighbours(sides: DataFrame, min_decks: int = 5, min_similarity: float
     """The best ``neighbour`` found for each player, with the Jaccard ``similarity`` of their decks."""
     played = stage(sides.select("utag", "deck_id").distinct())
     sizes = played.groupBy("utag").agg(*named(size="count(*)")).where(f"size >= {min_decks}")
-    # Players are numbered from the smallest repertoire up, so that the smallest holder is a minimum.
-    players = stage(in_order(sizes, [], ["size", "utag"]).scan(player=position()).rows)
-    repertoires = stage(join_lookup(played, players, ["utag"]).drop("utag"))
-    overlaps = _count_shared_decks(_proposals(_listed_subsets(repertoires)), repertoires)
-    for end in ("player", "partner"):
-        overlaps = join_lookup(overlaps, players.toDF(f"{end}_tag", f"{end}_size", end), [end])
+    # A repertoire stays together for its min-hashes to be taken in one task, unless it is very large.
+    piece = F.expr(f"pmod(hash(deck_id), size div {_DECKS_PER_TASK} + 1)")
+    repertoires = stage(join_lookup(played, sizes, ["utag"]).repartition(task_count(sides.sparkSession), "utag", piece))
+    # A similarity is at most the smaller size over the larger.
+    proposals = _proposals(repertoires).where(F.expr("size / partner_size") >= min_similarity).drop("size").distinct()
+    # Going through the smaller repertoire of each pair checks at most one row per band and played deck.
+    to_check = join_lookup(repertoires, proposals, ["utag"])
+    shared = join_lookup(to_check, played.toDF("partner", "deck_id"), ["partner", "deck_id"], "semi")
     similar = (
-        overlaps.selectExpr("*", "count / (player_size + partner_size - count) AS similarity")
+        shared.groupBy("utag", "partner")
+        .agg(*named(similarity="count(*) / (max(size + partner_size) - count(*))"))
         .where(F.col("similarity") >= min_similarity)
-        .selectExpr("stack(2, player_tag, partner_tag, partner_tag, player_tag) AS (utag, neighbour)", "similarity")
+        .selectExpr("stack(2, utag, partner, partner, utag) AS (utag, neighbour)", "similarity")
     )
     return first_per_group(similar, ["utag"], [F.desc("similarity"), "neighbour"])
 
 
-def _listed_subsets(repertoires: DataFrame) -> DataFrame:
-    """Each player with the hash of every ``subset`` of two or more decks of each of their sketches."""
-    shared = repertoires.groupBy("deck_id").count().where("count > 1").select("deck_id")
-    hashed = (
-        join_lookup(repertoires, shared, ["deck_id"], "semi")
-        .selectExpr("*", f"explode(sequence(0, if(size > {_SKETCH_SIZE}, {_SKETCHES - 1}, 0))) AS sketch")
-        .selectExpr("player", "size", "sketch", "xxhash64(deck_id) AS deck", "xxhash64(sketch, deck_id) AS draw")
-    )
-    # Large repertoires only meet those of a like size, or small ones would claim their subsets. The
-    # borders between sizes differ from sketch to sketch.
-    size_class = f"greatest(floor(log(4, max(size) / {2 * _SKETCH_SIZE}) + sketch / {_SKETCHES}), 0)"
-    sketches = (
-        top_per_group(hashed, ["player", "sketch"], ["draw"], _SKETCH_SIZE)
-        .groupBy("player", "sketch")
-        .agg(*named(decks="collect_list(deck)", size_class=size_class))
+def _proposals(repertoires: DataFrame) -> DataFrame:
+    """Players who are side by side in a bucket: the ``utag`` with the smaller repertoire, and its ``partner``."""
+    draws = {name: f"min(xxhash64('{name}', band, deck_id))" for name in (*_BUCKET_HASHES, *_ORDER_HASHES)}
+    bucket = f"xxhash64({', '.join(_BUCKET_HASHES)}) AS bucket"
+    signatures = (
+        repertoires.selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
+        .groupBy("size", "utag", "band")
+        .agg(*named(**draws))
+        .selectExpr(bucket, *_ORDER_HASHES, "struct(size, utag) AS player")
     )
-    # The exclusive or of its decks' hashes names a subset whatever their order.
-    members = " ^ ".join(f"if((mask & {1 << slot}) > 0, get(decks, {slot}), 0)" for slot in range(_SKETCH_SIZE))
+    paired = in_order(signatures, ["bucket"], [*_ORDER_HASHES, "player"]).scan(before=previous("player")).rows
     return (
-        stage(sketches.repartition(task_count(repertoires.sparkSession), "player"))
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(decks)) - 1)) AS mask")
-        .where("bit_count(mask) > 1")
-        .selectExpr("player", f"{members} ^ size_class AS subset")
+        paired.where("before IS NOT NULL")
+        .selectExpr("least(player, before) AS smaller", "greatest(player, before) AS larger")
+        .selectExpr("smaller.*", "larger.utag AS partner", "larger.size AS partner_size")
     )
-
-
-def _proposals(listed: DataFrame) -> DataFrame:
-    """Pair each holder of a subset with its smallest holder, the ``partner``."""
-    holders = listed.groupBy("subset").agg(*named(partner="min(player)", largest="max(player)"))
-    pairs = join_lookup(listed, holders.where("partner < largest").drop("largest"), ["subset"])
-    return pairs.where("partner < player").drop("subset").distinct()
-
-
-def _count_shared_decks(proposals: DataFrame, repertoires: DataFrame) -> DataFrame:
-    """A player has at most one partner per listed subset, which bounds the first join."""
-    to_check = join_lookup(repertoires.drop("size"), proposals, ["player"])
-    partner_decks = repertoires.selectExpr("player AS partner", "deck_id")
-    return join_lookup(to_check, partner_decks, ["partner", "deck_id"], "semi").groupBy("player", "partner").count()
