@@ -6,13 +6,15 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ladderlens.definitions import with_needs
 from ladderlens.graphs.components import connected_components
 from ladderlens.graphs.similar_players import find_neighbours, similar_players
-from ladderlens.graphs.strength import rank_by_defeats
+from ladderlens.graphs.spread import trace_adoptions
+from ladderlens.graphs.strength import rank_by_defeats, rate_players
 from ladderlens.sources.tables import literal_table
-from tests.builders import rows_of
+from tests.builders import DAY, DECK_A, DECK_B, battle, player, rows_of, sides_of
 from tests.comparison import run_sql
 from tests.query_runs import runs
 
@@ -36,6 +38,31 @@ def test_dominance_converges_where_the_walk_is_slowest(spark):
     assert [score for _, score in rows_of(rank_by_defeats(sides), "deck_id", "score")] == pytest.approx(limit, rel=1e-7)
 
 
+def test_one_update_of_the_ratings(spark):
+    sides = sides_of(spark, [battle(0), battle(60), battle(120, player("#A"), player("#A"))])
+    assert rows_of(rate_players(sides, updates=1)) == [("#A", 2, 2, 3 / 2), ("#B", 2, 0, 1 / 2)]
+
+
+def test_a_deck_spreads_down_a_long_chain_of_defeats(either):
+    def beats(seconds, winner, loser, **fields):
+        return battle(seconds, player(winner, DECK_A), player(loser, DECK_B), **fields)
+
+    sightings = [beats(60 * step, f"p{step}", f"p{step + 1}") for step in range(20)]
+    sightings += [beats(0, "p0", "just"), beats(7 * DAY, "just", "x"), beats(0, "p0", "late")]
+    sightings += [beats(7 * DAY + 0.001, "late", "x"), beats(0, "p0", "trained", game="practice")]
+    sightings += [beats(60, "trained", "tied"), beats(60, "p0", "tied"), beats(120, "tied", "x")]
+    traced = trace_adoptions(sides_of(either, sightings)).where(f"deck_id = '{DECK_A}'")
+    ends = traced.where("utag NOT LIKE 'p%' OR utag IN ('p0', 'p19')")
+    assert rows_of(ends, "utag", "source", "origin", "depth", "cascade_size") == [
+        ("just", "p0", "p0", 1, 22),
+        ("late", None, "late", 0, 1),
+        ("p0", None, "p0", 0, 22),
+        ("p19", "p18", "p0", 19, 22),
+        ("tied", "p0", "p0", 1, 22),
+        ("trained", None, "trained", 0, 1),
+    ]
+
+
 def assert_close_to_best_neighbours(found, played):
     repertoires = {}
     for utag, deck_id in played:
@@ -78,3 +105,26 @@ def test_large_repertoires_find_each_other_among_many_identical_small_ones(large
         rows_of(found.where("utag NOT LIKE 'small%' AND neighbour NOT LIKE 'small%'")), played[3000:]
     )
     assert found.where("utag LIKE 'small%' AND similarity = 1").count() == 500
+
+
+def test_a_repertoire_inside_one_three_times_as_large_is_found(spark):
+    played = [
+        (f"{inner} {couple} {size}", f"{inner} {couple} {deck}")
+        for inner, outer in ((60, 200), (120, 380), (240, 760))
+        for couple in range(40)
+        for size in (inner, outer)
+        for deck in range(size)
+    ]
+    found = find_neighbours(literal_table(spark, played, "utag string, deck_id string"))
+    per_case = found.groupBy(F.split_part("utag", F.lit(" "), F.lit(1))).agg(F.count("*"), F.min("similarity"))
+    assert [(players >= 72, similarity >= 0.3) for _, players, similarity in rows_of(per_case)] == [(True, True)] * 3
+
+
+def test_couples_are_found_when_a_third_of_all_players_share_their_decks(large):
+    played = []
+    for number in range(1500):
+        common = ["hot", "hotter"] if number < 500 else []
+        decks = [*common, *(f"couple {number // 2} {n}" for n in range(3)), *(f"own {number} {n}" for n in range(3))]
+        played += [(f"#{number * 7 % 1500}", deck) for deck in decks]
+    found = find_neighbours(literal_table(large, played, "utag string, deck_id string"))
+    assert_close_to_best_neighbours(rows_of(found), played)
