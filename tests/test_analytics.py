@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 
-from ladderlens.analytics.buildable import best_buildable
+import pytest
+
+from ladderlens.analytics.buildable import DeckTree, best_buildable
 from ladderlens.analytics.clans import find_spells
+from ladderlens.analytics.lineups import best_lineups
 from ladderlens.analytics.players import assemble_duels, measure_streaks
 from ladderlens.operators.dedup import recent_matches
 from ladderlens.quality.collection import trace_chains
@@ -27,10 +31,47 @@ def test_buildable_decks_are_found_in_any_tier(either):
     totals = [("".join(deck), 1000, 999 - place) for place, deck in enumerate(best_first)]
     decks = literal_table(either, totals, "deck_id string, count bigint, win bigint")
     collections = literal_table(either, owned.items(), "utag string, owned array<string>")
-    found = best_buildable(collections, decks, first_tier=4)
+    found = best_buildable(collections, decks, block_size=16)
     assert rows_of(found, "utag", "rank", "deck_id") == sorted(expected)
 
 
+def test_players_who_can_build_nothing_look_at_few_decks():
+    class Collection(set):
+        looks = 0
+
+        def __contains__(self, card):
+            Collection.looks += 1
+            return super().__contains__(card)
+
+    random = Random(7)
+    tree = DeckTree((place, sorted(random.sample(range(118), 8), reverse=True)) for place in range(1, 20_001))
+    for _ in range(200):
+        assert not list(tree.buildable(Collection(random.sample(range(60), 15))))
+    assert Collection.looks < 200 * 20_000 / 100
+
+
+@pytest.mark.parametrize(("top_n", "block_size"), [(25, 5), (100_000, 16), (25, 256)])
+def test_lineups_equal_trying_every_triple(spark, top_n, block_size):
+    """The ten best decks share a card, one deck repeats a card, and many tie."""
+    random = Random(8)
+    codes = [f"{number:02x}" for number in range(90)]
+    decks = [(["zz", *random.sample(codes, 7)], 100, 90) for _ in range(10)] + [(["yy"] * 8, 100, 99)]
+    decks += [(random.sample(codes, 8), *random.choice([(90, 30), (180, 60), (100, 50)])) for _ in range(50)]
+    lineups = sorted(
+        (
+            -sum(1000 * win // count for _, count, win in three),
+            -sum(count for _, count, _ in three),
+            *sorted("".join(sorted(cards)) for cards, _, _ in three),
+        )
+        for three in combinations(decks, 3)
+        if len({code for cards, _, _ in three for code in cards}) == 24
+    )
+    totals = [("".join(sorted(cards)), count, win) for cards, count, win in decks]
+    found = best_lineups(literal_table(spark, totals, "deck_id string, count bigint, win bigint"), top_n, block_size)
+    expected = [(rank, *ids, -points, -count) for rank, (points, count, *ids) in enumerate(lineups, start=1)]
+    assert rows_of(found) == expected[:top_n]
+
+
 def test_a_chain_that_spans_many_tasks_is_traced_to_its_head(large):
     matches = recent_matches(battles_of(large, [battle(7 * step) for step in range(500)]), SEASON)
     assert rows_of(trace_chains(matches, 10)) == [(step + 1, 1, step + 1, 7, 7 * step) for step in range(1, 500)]
