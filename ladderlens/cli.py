@@ -7,12 +7,14 @@ from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from ladderlens.jobs.backfill import LeaderboardHistory
 from ladderlens.jobs.battle_store import BattleStore
 from ladderlens.jobs.daily_totals import DailyDeckTotals
+from ladderlens.jobs.log_loads import LogLoads
 from ladderlens.jobs.profiles import ProfileTable
 from ladderlens.jobs.publish import publish_clean_log, publish_leaderboard, publish_report
 from ladderlens.jobs.sampling import sample_pairings
@@ -29,7 +31,7 @@ from ladderlens.streaming.breakthroughs import announce_breakthroughs
 from ladderlens.streaming.dedup import emit_clean_battles, emit_distinct_matches
 from ladderlens.streaming.feed import Feed
 from ladderlens.streaming.ingest import ingest_log
-from ladderlens.streaming.live_leaderboard import follow_leaderboard
+from ladderlens.streaming.live_leaderboard import follow_leaderboard, follow_log
 from ladderlens.streaming.windows import emit_card_windows, emit_player_sessions
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -69,7 +71,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _clean_log(spark: SparkSession, args: Namespace) -> None:
     """Turn log files into a table of clean battles, divided by day."""
-    publish_clean_log(spark, args.log, args.table, args.settings, strict=args.strict, id_key=args.id_key)
+    options = {"strict": args.strict, "id_key": args.id_key, "load": args.load}
+    publish_clean_log(spark, args.log, args.table, args.settings, **options)
 
 
 def _leaderboard(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +92,13 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         replace_table(rank_battles(battles, args.settings), args.leaderboard, partition_by="k")
 
 
+def _merge_logs(spark: SparkSession, args: Namespace) -> None:
+    """Merge folders of log files, as loads numbered in the given order, into one store of clean battles."""
+    loads = LogLoads(spark, args.folder)
+    for number, log in enumerate(args.logs, start=args.first_load):
+        loads.merge(number, log, args.settings, strict=args.strict)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the full-deck leaderboards of past days, each from what was known then."""
     battles = read_table(spark, "battles", args.battles)
@@ -107,18 +117,24 @@ def _sample(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode the log files that have arrived in a folder since the last run."""
-    ingest_log(spark, args.inbox, args.folder)
+    ingest_log(spark, args.inbox, args.folder, dated_files=args.dated_files)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring one streaming job up to date with a feed of sightings."""
-    _BATTLE_STREAMS[args.job](_feed(spark, "battles", args.feed, args.close), args.folder, args.settings)
+    feed = _feed(spark, "battles", args.feed, args)
+    _follow(partial(_BATTLE_STREAMS[args.job], feed, args.folder, args.settings), [feed], args)
+
+
+def _follow_log(spark: SparkSession, args: Namespace) -> None:
+    """Ingest the day-named log files that have arrived, and bring the JSON report up to date."""
+    follow_log(spark, args.inbox, args.folder, args.report, args.settings, close=args.close)
 
 
 def _adoption(spark: SparkSession, args: Namespace) -> None:
     """Bring the outcomes of deck lookups up to date with the feeds of sightings and of lookups."""
-    battles = _feed(spark, "battles", args.battles, args.close)
-    follow_adoption(battles, _feed(spark, "deck_requests", args.requests, args.close), args.folder)
+    feeds = [_feed(spark, "battles", args.battles, args), _feed(spark, "deck_requests", args.requests, args)]
+    _follow(partial(follow_adoption, *feeds, args.folder), feeds, args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -130,11 +146,18 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _feed(spark: SparkSession, table: str, path: str, close: bool) -> Feed:
-    feed = Feed(spark, path, TABLE_SCHEMAS[table])
-    if close:
-        feed.close()
-    return feed
+def _feed(spark: SparkSession, table: str, path: str, args: Namespace) -> Feed:
+    return Feed(spark, path, TABLE_SCHEMAS[table], args.timely_hours * 3600, args.files_per_batch)
+
+
+def _follow(job: Callable[[], object], feeds: Sequence[Feed], args: Namespace) -> None:
+    """A closed feed is read in one batch, so a backlog is worked off before closing."""
+    if args.files_per_batch or not args.close:
+        job()
+    if args.close:
+        for feed in feeds:
+            feed.close()
+        job()
 
 
 def _parser() -> ArgumentParser:
@@ -149,26 +172,36 @@ def _parser() -> ArgumentParser:
         return command
 
     settings = _settings_options()
-    log = ArgumentParser(add_help=False)
-    log.add_argument("--strict", action="store_true", help="fail if any line is rejected")
+    strict = ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="fail if any line is rejected")
+    log = ArgumentParser(add_help=False, parents=[strict])
     log.add_argument("--id-key", help="JSON key that numbers the records, if the collector adds one")
-    feed = ArgumentParser(add_help=False)
-    feed.add_argument("--close", action="store_true", help="declare the input finished for good, and settle everything")
+    close = ArgumentParser(add_help=False)
+    close.add_argument("--close", action="store_true", help="declare the input finished for good, and settle all")
+    feed = ArgumentParser(add_help=False, parents=[close])
+    feed.add_argument("--timely-hours", type=int, default=24, help="how late a sighting may arrive and still count")
+    feed.add_argument("--files-per-batch", type=int, help="take a backlog of time-ordered files in batches")
 
     add("report", _report, "log", "report", options=[log, settings])
-    add("clean-log", _clean_log, "log", "table", options=[log, settings])
+    clean_log = add("clean-log", _clean_log, "log", "table", options=[log, settings])
+    clean_log.add_argument("--load", type=int, help="number of this load (default: a hash of the log's path)")
     add("leaderboard", _leaderboard, "battles", "table", options=[settings])
     merge = add("merge", _merge, "store", options=[settings])
     merge.add_argument("loads", nargs="+")
     merge.add_argument("--daily-totals", metavar="TABLE", help="also refresh this table of per-day deck totals")
     merge.add_argument("--leaderboard", metavar="TABLE", help="also rank the stored battles into this table")
+    merge_logs = add("merge-logs", _merge_logs, "folder", options=[strict, settings])
+    merge_logs.add_argument("logs", nargs="+")
+    merge_logs.add_argument("--first-load", type=int, default=1, help="number of the first of these loads")
     backfill = add("backfill", _backfill, "battles", "history", options=[settings])
     backfill.add_argument("days", nargs="+", type=date.fromisoformat)
     add("profiles", _profiles, "fetches", "table")
     sample = add("sample", _sample, "battles", "table")
     sample.add_argument("--fraction", type=float, default=0.1)
     sample.add_argument("--seed", type=int, default=0)
-    add("ingest", _ingest, "inbox", "folder")
+    ingest = add("ingest", _ingest, "inbox", "folder")
+    ingest.add_argument("--dated-files", action="store_true", help="take arrival times from the days in file names")
+    add("follow-log", _follow_log, "inbox", "folder", "report", options=[close, settings])
     stream = add("stream", _stream, "feed", "folder", options=[feed, settings])
     stream.add_argument("--job", required=True, choices=_BATTLE_STREAMS)
     add("adoption", _adoption, "battles", "requests", "folder", options=[feed])

@@ -44,6 +44,10 @@ class BattleStore:
         """The flattened clean battles of some or all days, now or after an earlier load."""
         return self._sightings(days, snapshot).where("state = 'kept'").drop("state")
 
+    def has_merged(self, name: str) -> bool:
+        """Whether a load of that name has been merged."""
+        return any(snapshot.label == name for snapshot in self.table.history())
+
     def merge(self, name: str, load: DataFrame, settings: Settings) -> None:
         """Insert a load's new battles, retract those it displaces, and expire those past the horizon.
 
@@ -52,16 +56,16 @@ class BattleStore:
         """
         if _reach(settings) > SECONDS_PER_DAY:
             raise ValueError("the store needs a near-duplicate gap of less than half a day")
-        history = self.table.history()
-        if any(snapshot.label == name for snapshot in history):
+        if self.has_merged(name):
             return
 
-        stored_days = set(history[-1].folders) if history else set()
+        latest = self.table.latest()
+        stored_days, version = (set(latest.folders), latest.version + 1) if latest else (set(), 0)
         arrived = played_after(valid_sightings(load.select(*_RECORD)), settings.cutoff)
         arrived = arrived.selectExpr("*", "string(NULL) AS old_state")
         rows = self._changes(arrived, stored_days, settings) if stored_days else _additions(arrived, settings)
         expired = {day for day in stored_days if day < settings.cutoff.date().isoformat()}
-        self.table.commit(name, rows.withColumn("version", F.lit(len(history))), replace=expired)
+        self.table.commit(name, rows.withColumn("version", F.lit(version)), replace=expired)
 
     def lifetimes(self) -> DataFrame:
         """Each unexpired battle that was ever kept, and the names of the first and last load that kept it."""

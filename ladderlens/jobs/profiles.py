@@ -8,39 +8,27 @@ from pyspark.sql import functions as F
 from ladderlens.functions.columns import named
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import LAST_FORTNIGHT
+from ladderlens.storage.revisions import RevisedTable
 from ladderlens.storage.scratch import scratch_path
-from ladderlens.storage.snapshots import SnapshotTable
 
 _FETCHED = ("fetch_id", "fetched_at", "name", "region", "ctag", "trophies", "bestleague")
-# Part of the stored layout: changing it means rebuilding the table.
-_BUCKETS = 16
 
 
 class ProfileTable:
     """One row per ``utag``: its latest fetch, plus ``first_fetched_at`` and ``peak_trophies``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = SnapshotTable(spark, path, partition=F.expr(f"pmod(xxhash64(utag), {_BUCKETS})"))
+        self.table = RevisedTable(spark, path, _one_per_player)
 
     def upsert(self, name: str, fetches: DataFrame) -> None:
-        """Merge a load into the buckets that it touches.
+        """Add a load, which writes one row for each player in it.
 
         Every column is a minimum or a maximum, so neither the order of loads nor repeats matter.
         """
         rows = fetches.where("utag IS NOT NULL").selectExpr(
             "utag", *_FETCHED, "fetched_at AS first_fetched_at", "trophies AS peak_trophies"
         )
-        buckets = self.table.partitions_of(rows)
-        if self.table.latest():
-            rows = rows.unionByName(self.table.read(buckets))
-        merged = rows.groupBy("utag").agg(
-            *named(
-                latest=f"max_by(struct({', '.join(_FETCHED)}), struct(fetched_at, fetch_id))",
-                first_fetched_at="min(first_fetched_at)",
-                peak_trophies="max(peak_trophies)",
-            )
-        )
-        self.table.commit(name, merged.select("utag", "latest.*", "first_fetched_at", "peak_trophies"), buckets)
+        self.table.revise(name, _one_per_player(rows))
 
 
 def player_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +39,14 @@ def player_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles.upsert("recent", fetches.where(recent))
     profiles.upsert("backlog", fetches.where(~recent))
     return profiles.table.read()
+
+
+def _one_per_player(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("utag").agg(
+        *named(
+            latest=f"max_by(struct({', '.join(_FETCHED)}), struct(fetched_at, fetch_id))",
+            first_fetched_at="min(first_fetched_at)",
+            peak_trophies="max(peak_trophies)",
+        )
+    )
+    return merged.select("utag", "latest.*", "first_fetched_at", "peak_trophies")

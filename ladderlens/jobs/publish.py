@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ladderlens.functions.columns import named
 from ladderlens.functions.times import utc_day
 from ladderlens.operators.dedup import clean_sightings
 from ladderlens.operators.leaderboard import build_leaderboard
-from ladderlens.operators.sightings import fill_numbers
+from ladderlens.operators.sightings import dated_from, fill_numbers
 from ladderlens.settings import Settings
-from ladderlens.sources.log import accepted_lines, quarantine, read_log
+from ladderlens.sources.log import MAX_LOADS, as_sightings, quarantine, read_log
 from ladderlens.sources.report import save_report
-from ladderlens.sources.schemas import BATTLE_FIELDS
+from ladderlens.sources.schemas import BATTLE_FIELDS, PLAYER_FIELDS
 from ladderlens.sources.tables import read_table, replace_table
 from ladderlens.storage.scratch import stage
 
+_UNRANKED_FIELDS = ("game", "mode", "type", "warclan")
+_UNRANKED_PLAYER_FIELDS = ("ctag", "trophies", "exp", "score")
+
 
 def publish_leaderboard(spark: SparkSession, battles_path: str, output_path: str, settings: Settings) -> DataFrame:
     """Rank the subsets of a battles table, and store them in one folder per size ``k``."""
@@ -36,7 +44,8 @@ def publish_report(
     Rejected lines go to ``<report_path>.quarantine``; if ``strict``, they fail the job. For ``id_key``,
     see `read_log`.
     """
-    sightings = _logged_sightings(spark, log_path, report_path, strict, id_key)
+    decoded = read_log(spark, log_path, id_key, narrow=partial(_only_what_is_ranked, settings))
+    sightings = as_sightings(_quarantined(decoded, report_path, strict, is_lazy=bool(id_key)), load=0)
     save_report(build_leaderboard(sightings, settings), report_path, settings.sizes)
 
 
@@ -48,18 +57,38 @@ def publish_clean_log(
     *,
     strict: bool = False,
     id_key: str | None = None,
+    load: int | None = None,
 ) -> DataFrame:
     """Store the raw log's recent battles, each once and whole, in one folder per UTC ``day``.
 
-    Rejected lines and the options are handled as in `publish_report`.
+    Any job can read the table as ``battles``. Its ``collected_at`` is when the line's file was last
+    changed. Its ``rec_id`` is made of the ``line_id`` and the number of the ``load``: by default a hash of
+    the log's path, or 0 if the collector numbers its records. Rejected lines and the other options are
+    handled as in `publish_report`.
     """
-    battles = clean_sightings(_logged_sightings(spark, log_path, table_path, strict, id_key), settings)
-    records = fill_numbers(battles.selectExpr("rec_id AS line_id", "ts", *BATTLE_FIELDS))
+    if load is None:
+        load = 0 if id_key else crc32(log_path.encode()) % MAX_LOADS
+    decoded = _quarantined(read_log(spark, log_path, id_key), table_path, strict, is_lazy=bool(id_key))
+    battles = clean_sightings(as_sightings(decoded, load), settings)
+    records = fill_numbers(battles.select("rec_id", "line_id", "collected_at", "ts", *BATTLE_FIELDS))
     return replace_table(records.withColumn("day", utc_day("ts")), table_path, partition_by="day")
 
 
-def _logged_sightings(spark: SparkSession, log_path: str, output: str, strict: bool, id_key: str | None) -> DataFrame:
-    """Quarantine the log's rejected lines and return the rest, parsing it only once for both."""
-    decoded = stage(read_log(spark, log_path, id_key)) if id_key else read_log(spark, log_path)
+def _quarantined(decoded: DataFrame, output: str, strict: bool, *, is_lazy: bool) -> DataFrame:
+    """Set the rejected lines aside and return all lines, parsing the log only once for both."""
+    decoded = stage(decoded) if is_lazy else decoded
     quarantine(decoded, f"{output.rstrip('/')}.quarantine", strict=strict)
-    return accepted_lines(decoded).withColumnRenamed("line_id", "rec_id")
+    return decoded
+
+
+def _only_what_is_ranked(settings: Settings, decoded: DataFrame) -> DataFrame:
+    """Blank the fields that a leaderboard does not use. A line from before the horizon keeps little but its place."""
+    blanks = {name: f"cast(NULL AS {PLAYER_FIELDS[name]})" for name in _UNRANKED_PLAYER_FIELDS}
+    players = (
+        F.struct(*named(**{name: blanks.get(name, f"get(players, {side}).{name}") for name in PLAYER_FIELDS}))
+        for side in (0, 1)
+    )
+    is_recent = dated_from(settings.cutoff)
+    return decoded.drop("ts", *_UNRANKED_FIELDS).withColumns(
+        {"date": F.when(is_recent, F.col("date")), "players": F.when(is_recent, F.array(*players))}
+    )

@@ -11,20 +11,22 @@ these reasons for rejecting it:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import evaluated_once, named
 from ladderlens.functions.times import parse_instant
-from ladderlens.operators.joins import join_lookup
-from ladderlens.operators.ordered import in_order, running_sum
+from ladderlens.operators.joins import broadcast_if_small
 from ladderlens.operators.sightings import fill_numbers
 from ladderlens.sources.schemas import BATTLE_FIELDS, schema_of
 from ladderlens.sources.tables import replace_table
 from ladderlens.storage.scratch import stage
 
+_LINES_PER_LOAD = 10**12
+MAX_LOADS = 2**63 // _LINES_PER_LOAD
+
 _UNPARSED = "_unparsed"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": _UNPARSED,
@@ -104,48 +106,63 @@ def quarantine(decoded: DataFrame, path: str, *, strict: bool = False) -> DataFr
     return rejected
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_id``, ``file_name`` and ``line`` of a text file, folder or glob, compressed or not."""
-    return _numbered(_scan(spark, path))
-
+def as_sightings(decoded: DataFrame, load: int) -> DataFrame:
+    """The `accepted_lines` of one load, with a ``rec_id`` that orders them after those of all lower loads."""
+    if not 0 <= load < MAX_LOADS:
+        raise ValueError(f"a load's number must be from 0 to {MAX_LOADS - 1}")
+    fits = "line_id IS NOT NULL" if load == 0 else f"line_id BETWEEN 0 AND {_LINES_PER_LOAD - 1}"
+    checked = f"if({fits}, line_id, raise_error('a line number is missing, or too large for a numbered load'))"
+    return accepted_lines(decoded).selectExpr(f"{load * _LINES_PER_LOAD}L + {checked} AS rec_id", "*")
 
-def read_log(spark: SparkSession, path: str, id_key: str | None = None) -> DataFrame:
-    """Decode the log files at ``path`` in one pass over their text; see `decode_lines`.
 
-    ``line_id`` counts lines from 1 through the files in name order, for which they are staged. If the
-    collector stamps its own sequence number on each record, ``id_key`` names that JSON key; then it is
-    used instead and the result is lazy. Only rejected lines keep their text.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_id``, ``line`` and `located` origin of a text file, folder or glob, compressed or not."""
+    return numbered(located(_scan(spark, path)))
+
+
+def read_log(
+    spark: SparkSession,
+    path: str,
+    id_key: str | None = None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda decoded: decoded,
+) -> DataFrame:
+    """Decode the log files at ``path`` in one pass over their text; see `decode_lines` and `located`.
+
+    ``line_id`` counts lines from 1 through the files in name order, for which they are staged. ``narrow``
+    may blank or drop columns before that, but must keep every row. If the collector stamps its own
+    sequence number on each record, ``id_key`` names that JSON key; then it is used instead and the result
+    is lazy. Only rejected lines keep their text.
     """
     fields = {**BATTLE_FIELDS, id_key: "bigint"} if id_key else BATTLE_FIELDS
-    decoded = keep_rejected_text(decode_lines(_scan(spark, path), fields))
-    if id_key:
-        return decoded.withColumnRenamed(id_key, "line_id").drop("_file", "_block", "_serial")
-    return _numbered(decoded)
+    decoded = narrow(keep_rejected_text(decode_lines(located(_scan(spark, path)), fields)))
+    return decoded.withColumnRenamed(id_key, "line_id").drop("_block") if id_key else numbered(decoded)
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _serial",
+def located(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a text source with its file's name and path, and its last change as ``collected_at``."""
+    return text.selectExpr(
+        "_metadata.file_path AS file_path",
         "_metadata.file_name AS file_name",
+        "_metadata.file_modification_time AS collected_at",
+        "_metadata.file_block_start AS _block",
         "value AS line",
     )
 
 
-def _numbered(scanned: DataFrame) -> DataFrame:
-    """Turn serials, which count up within each block of a file, into positions in the whole log.
+def numbered(lines: DataFrame, files_by: Sequence[str] = ()) -> DataFrame:
+    """Stage `located` lines with a ``line_id`` from 1, through the files in order of ``files_by`` and path.
 
-    Only the line counts of the blocks are sorted; the lines stay where they are.
+    Lines count up within each block of a file, and stay where they are. Only the blocks' line counts are
+    sorted, and those are no more than the splits that Spark lists in order to read the files at all.
     """
-    scanned = stage(scanned)
-    block = ["_file", "_block"]
-    block_id = "xxhash64(_file, _block) AS _block_id"
-    sizes = scanned.groupBy(*block).agg(*named(lines="count(*)", first_serial="min(_serial)"))
-    shifts = (
-        in_order(sizes, [], block)
-        .scan(through=running_sum("lines"))
-        .rows.selectExpr(block_id, "through - lines + 1 - first_serial AS _shift")
-    )
-    shifted = join_lookup(scanned.selectExpr("*", block_id).drop(*block), shifts, ["_block_id"])
-    return shifted.selectExpr("_serial + _shift AS line_id", "* EXCEPT (_block_id, _serial, _shift)")
+    lines = stage(lines.withColumn("_serial", F.monotonically_increasing_id()))
+    block_id = "xxhash64(file_path, _block) AS _block_id"
+    sizes = lines.groupBy(*files_by, "file_path", "_block").agg(*named(lines="count(*)", first="min(_serial)"))
+    order = ", ".join([*files_by, "url_decode(replace(file_path, '+', '%2B'))", "_block"])
+    shifts = sizes.selectExpr(block_id, f"sum(lines) OVER (ORDER BY {order}) - lines + 1 - first AS _shift")
+    shifted = lines.selectExpr("*", block_id).join(broadcast_if_small(shifts), "_block_id")
+    return shifted.selectExpr("_serial + _shift AS line_id", "* EXCEPT (_block_id, _block, _serial, _shift)")
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True)

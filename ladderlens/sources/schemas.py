@@ -44,8 +44,12 @@ BATTLE_FIELDS = {
     "warclan": struct_of(WARCLAN_FIELDS),
 }
 
+_SIGHTINGS = schema_of({"rec_id": "bigint", "collected_at": "timestamp", **BATTLE_FIELDS})
+
 TABLE_SCHEMAS = {
-    "battles": schema_of({"rec_id": "bigint", "collected_at": "timestamp", **BATTLE_FIELDS}),
+    "battles": _SIGHTINGS,
+    "moderated_battles": _SIGHTINGS,
+    "account_reviews": "review_id bigint, reviewed_at timestamp, utag string, verdict string",
     "battle_lines": "line_id bigint, file_name string, line string",
     "player_profiles": (
         "fetch_id bigint, utag string, fetched_at timestamp, name string, region string, ctag string, "
@@ -55,3 +59,8 @@ TABLE_SCHEMAS = {
     "cards": "code string, name string, kind string, rarity string, cost int, can_evolve boolean",
     "balance_changes": "change_id bigint, code string, effective_at timestamp, kind string, note string",
 }
+
+# The ids and arrival times that jobs rely on. Any other column that a table lacks is read as null.
+REQUIRED_COLUMNS = frozenset(
+    "rec_id collected_at line_id fetch_id fetched_at request_id requested_at review_id reviewed_at".split()
+)

@@ -5,17 +5,40 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ladderlens.sources.schemas import TABLE_SCHEMAS
-from ladderlens.storage.files import Location
+from ladderlens.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
+from ladderlens.storage.files import Location, OwnFolder
+
+_NO_FILES = "UNABLE_TO_INFER_SCHEMA"
+
+
+class MissingColumnsError(ValueError):
+    """A table lacks a column that jobs rely on."""
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read a Parquet file or folder with the schema of the input table ``name``."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    """Read a Parquet file or folder with the schema of the input table ``name``; see `require_columns`."""
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    require_columns(spark, path, table.columns)
+    return table
+
+
+def require_columns(spark: SparkSession, path: str, columns: Iterable[str]) -> None:
+    """Refuse Parquet files that lack an id or arrival time among ``columns``, which would silently read as null."""
+    if not (required := REQUIRED_COLUMNS.intersection(columns)):
+        return
+    try:
+        stored = spark.read.parquet(path, recursiveFileLookup=True).columns
+    except AnalysisException as error:
+        if error.getCondition() == _NO_FILES:
+            return
+        raise
+    if missing := sorted(required.difference(stored)):
+        raise MissingColumnsError(f"{path} lacks {' and '.join(missing)}")
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -33,6 +56,16 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Make the rows appear at ``path`` all at once, unless an earlier run has put them there."""
+    spark, parent = rows.sparkSession, path.rpartition("/")[0]
+    if not (target := Location(spark, path)).exists():
+        with OwnFolder(spark, f"{parent}.draft") as draft:
+            rows.write.parquet(draft.path)
+            Location(spark, parent).make_folder()
+            draft.move_to(target, replace=False)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of parameters as a table. Passing them as Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -17,7 +17,7 @@ from ladderlens.operators.ordered import in_order, last_known
 from ladderlens.operators.sides import to_sides
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import SEASON
-from ladderlens.streaming.dedup import TIMELY_SECONDS, timely_sightings
+from ladderlens.streaming.dedup import timely_sightings
 from ladderlens.streaming.feed import Feed
 from ladderlens.streaming.replay import replay
 from ladderlens.streaming.sinks import fold, read_batches, write_batch
@@ -29,22 +29,29 @@ _KEY = ["utag", "deck_id"]
 def follow_adoption(battles: Feed, requests: Feed, folder: str, within_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Append the outcome of each lookup of a whole deck to ``<folder>/outcomes``, once it is final.
 
-    It is final when the requests have moved past it, so that no copy of it can follow, and the battles
-    have moved past the last timely sighting that could match it. ``<folder>/pending`` holds only the
-    lookups and plays since that horizon.
+    It is final when the requests have moved past it, and the battles have moved past the last timely
+    sighting that could match it. ``<folder>/pending`` holds only the lookups and plays since that horizon.
+    A lookup that arrives behind the horizon was answered already or comes too late to be, and goes to
+    ``<folder>/late_requests``.
     """
     outcomes = f"{folder}/outcomes"
 
+    def horizon_of(events: DataFrame) -> int | None:
+        clocks = dict(events.groupBy("is_request").agg(F.max(F.unix_micros("arrived"))).collect())
+        wait = (within_seconds + battles.timely_seconds) * MICROS_PER_SECOND
+        return min(clocks[True], clocks[False] - wait) if len(clocks) == 2 else None
+
     def step(batch: DataFrame, number: int, pending: DataFrame | None) -> DataFrame:
+        # The latest arrival of each feed is never before the horizon, so the pending rows still tell it.
+        if pending is not None and (passed := horizon_of(pending)) is not None:
+            late = batch.where(f"is_request AND unix_micros(at) < {passed}")
+            write_batch(late.selectExpr("request_id", *_KEY, "at AS requested_at"), f"{folder}/late_requests", number)
+            batch = batch.where(f"unix_micros(at) >= {passed}")
         events = batch if pending is None else batch.unionByName(pending)
-        clocks = dict(events.groupBy("is_request").agg(F.max(F.unix_micros("arrived"))).collect())
-        if len(clocks) < 2:
+        if (horizon := horizon_of(events)) is None:
             return events
-        request_clock, battle_clock = clocks[True], clocks[False]
-        horizon = min(request_clock, battle_clock - (within_seconds + TIMELY_SECONDS) * MICROS_PER_SECOND)
         final = events.where(f"is_request AND unix_micros(at) < {horizon}")
         write_batch(_next_plays(final, events.where("NOT is_request"), within_seconds), outcomes, number)
-        # The latest arrival of each feed is never before the horizon, so the clocks carry over.
         return events.where(f"unix_micros(at) >= {horizon}")
 
     lookups = requests.rows().withColumns(

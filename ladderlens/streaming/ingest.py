@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
-from ladderlens.sources.log import IS_REJECTED, accepted_battles, decode_lines, keep_rejected_text, rejected_lines
-from ladderlens.storage.scratch import scratch_scope, stage
+from ladderlens.functions.times import day_start
+from ladderlens.operators.sightings import fill_numbers
+from ladderlens.sources import log
+from ladderlens.storage.scratch import scratch_scope
 from ladderlens.streaming.sinks import catch_up, read_batches, write_batch
 
 _COUNTS = {
     "lines": "count(*)",
     "skipped": "count_if(verdict = 'skipped')",
     "accepted": "count_if(verdict = 'accepted')",
-    "rejected": f"count_if({IS_REJECTED})",
+    "rejected": f"count_if({log.IS_REJECTED})",
 }
 _ACCEPTED_TS = "if(verdict = 'accepted', ts, NULL)"
 _TALLY_SCHEMA = (
@@ -22,25 +25,39 @@ _TALLY_SCHEMA = (
 )
 
 
-def ingest_log(spark: SparkSession, inbox: str, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def ingest_log(
+    spark: SparkSession, inbox: str, folder: str, files_per_batch: int = 10_000, *, dated_files: bool = False
+) -> DataFrame:
     """Decode the files that have appeared under ``inbox``, and return the tally of every file so far.
 
-    Accepted battles are appended to ``<folder>/battles`` and rejected lines to ``<folder>/quarantine``.
-    Nothing is dropped as late, old or repeated. Files are identified by their full path, and each is
-    parsed once for all three tables.
+    Accepted battles are appended to ``<folder>/rows``, which makes ``folder`` a `Feed`, and rejected lines
+    to ``<folder>/quarantine``. Nothing is dropped as late, old or repeated. Files are identified by their
+    full path, and each is parsed once for all three tables.
+
+    ``collected_at`` is when the file was last changed. With ``dated_files`` it is the end of the first
+    ``YYYY-MM-DD`` in the file's name, and null if that is no real day. ``rec_id`` is unique, and follows
+    the batch, the arrival, the path and the line.
     """
 
     def process(lines: DataFrame, number: int) -> None:
         with scratch_scope(lines.sparkSession):
-            decoded = stage(keep_rejected_text(decode_lines(lines)))
+            decoded = log.numbered(log.keep_rejected_text(log.decode_lines(lines)), files_by=["collected_at"])
+            decoded = decoded.drop("file_name").withColumnRenamed("file_path", "file_name")
             tally = decoded.groupBy("file_name").agg(
                 *named(**_COUNTS, first_ts=f"min({_ACCEPTED_TS})", last_ts=f"max({_ACCEPTED_TS})")
             )
-            write_batch(accepted_battles(decoded), f"{folder}/battles", number)
-            write_batch(rejected_lines(decoded), f"{folder}/quarantine", number)
+            write_batch(fill_numbers(log.as_sightings(decoded, number)).drop("line_id"), f"{folder}/rows", number)
+            write_batch(log.rejected_lines(decoded.drop("line_id")), f"{folder}/quarantine", number)
             write_batch(tally, f"{folder}/tally", number)
 
     files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(inbox, recursiveFileLookup=True)
-    lines = files.selectExpr("_metadata.file_path AS file_name", "value AS line")
+    lines = log.located(files)
+    if dated_files:
+        lines = lines.withColumn("collected_at", _end_of_named_day())
     catch_up(spark, lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint"))
     return read_batches(spark, f"{folder}/tally", _TALLY_SCHEMA)
+
+
+def _end_of_named_day() -> Column:
+    day = F.regexp_extract("file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+    return day_start(F.date_add(day, 1))

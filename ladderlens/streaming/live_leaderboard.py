@@ -1,8 +1,9 @@
-"""A leaderboard that follows the stream of clean battles.
+"""A leaderboard that follows the stream of clean battles, as a table and as the JSON report.
 
 Two queries share the work, because a stream cannot both settle duplicates and keep updating totals.
-The first sums each batch of clean battles per deck. The second expands those sums to subsets and adds
-them to keyed state, so a batch costs in proportion to its own decks, however long the history is.
+The first sums each batch of clean battles per deck. The second expands those sums to subsets, adds them
+to keyed state, and appends the totals that changed to the stored statistics. So a batch writes in
+proportion to its own decks, however long the history is. Only ranking reads all supported subsets.
 """
 
 from __future__ import annotations
@@ -10,55 +11,112 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
+from ladderlens.functions.rates import rounded_percent
+from ladderlens.functions.times import SECONDS_PER_DAY
+from ladderlens.operators.breakdowns import loadout_code_totals, with_listed_codes
 from ladderlens.operators.leaderboard import FIGURES, best_per_size, with_rates
+from ladderlens.operators.ranking import first_per_group
 from ladderlens.operators.sides import to_eligible_sides
 from ladderlens.operators.subsets import subsets_by_position
 from ladderlens.operators.totals import SUBSET_MEASURES, is_supported, roll_up, tally
 from ladderlens.plans.dataset import Dataset
-from ladderlens.settings import SEASON, Settings
+from ladderlens.settings import DECK_SIZE, SEASON, Settings
+from ladderlens.sources.report import save_report
+from ladderlens.sources.schemas import TABLE_SCHEMAS
 from ladderlens.sources.tables import literal_table
+from ladderlens.storage.revisions import RevisedTable
+from ladderlens.storage.scratch import stage
 from ladderlens.storage.snapshots import SnapshotTable
-from ladderlens.streaming.dedup import battles_in_time_order
+from ladderlens.streaming.dedup import battles_in_time_order, set_aside
 from ladderlens.streaming.feed import Feed
+from ladderlens.streaming.ingest import ingest_log
 from ladderlens.streaming.replay import replay
-from ladderlens.streaming.sinks import fold, relay
+from ladderlens.streaming.sinks import each_batch_once, relay
 
-_LEADERBOARD_SCHEMA = (
-    "k int, rank int, id string, count bigint, winrate double, nbplayers bigint, win bigint, "
-    "strength double, league int, ctrophy int"
+# A row with a loadout and a code holds a full deck's totals with that evolution or tower.
+_KEY = ["k", "id", "loadout", "code"]
+_DECKS_SCHEMA = (
+    "deck_id string, loadout string, code string, count bigint, win bigint, advantage_sum double, league int, "
+    "ctrophy int, won bigint, players binary"
 )
 
 
-def follow_leaderboard(feed: Feed, folder: str, settings: Settings) -> DataFrame:
+def follow_leaderboard(feed: Feed, folder: str, settings: Settings, report_path: str | None = None) -> DataFrame:
     """Upsert the supported subsets into ``<folder>/statistics``, and publish ``<folder>/leaderboard``.
 
-    Subsets without support stay in the state, so one that reaches it late has all its appearances.
-    Players are held in the smallest theta sketch that counts exactly up to the player cap.
+    If there is a ``report_path``, each batch also replaces the JSON report there. Subsets without support
+    stay in the state, so one that reaches it late has all its appearances. Players are held in the
+    smallest theta sketch that counts exactly up to the player cap. Unusable rows go to ``<folder>/set_aside``.
     """
     if settings.player_cap is None:
         raise ValueError("a live leaderboard needs a player cap, or its state would grow without bound")
     sketch_bits = max(4, settings.player_cap.bit_length())
 
     def per_deck(sides: DataFrame) -> DataFrame:
-        plays = tally(sides, ["deck_id", "utag"], SUBSET_MEASURES)
-        return roll_up(plays, ["deck_id"], *named(players=f"theta_sketch_agg(xxhash64(utag), {sketch_bits})"))
+        plays = stage(tally(sides, ["deck_id", "utag", "evo", "tower"], [*SUBSET_MEASURES, "won"]))
+        decks = roll_up(plays, ["deck_id"], *named(players=f"theta_sketch_agg(xxhash64(utag), {sketch_bits})"))
+        codes = loadout_code_totals(plays).drop("winrate").withColumnRenamed("part", "loadout")
+        return decks.unionByName(codes, allowMissingColumns=True)
 
-    def upsert(changed: DataFrame, number: int, stored: DataFrame | None) -> DataFrame:
-        statistics = changed if stored is None else changed.unionByName(stored.join(changed, "id", "anti"))
-        best = with_rates(best_per_size(statistics, settings)).select("k", "rank", "id", *FIGURES)
-        SnapshotTable(changed.sparkSession, f"{folder}/leaderboard").commit(str(number), best)
-        return statistics
+    def publish(statistics: DataFrame, label: str) -> None:
+        best = with_rates(best_per_size(statistics.where("loadout IS NULL"), settings))
+        table = SnapshotTable(statistics.sparkSession, f"{folder}/leaderboard")
+        table.commit(label, best.select("k", "rank", "id", *FIGURES))
+        if report_path:
+            save_report(_with_breakdowns(table.read(), statistics), report_path, settings.sizes)
 
-    decks = relay(to_eligible_sides(battles_in_time_order(feed, settings), settings), per_deck, f"{folder}/decks")
+    def upsert(changed: DataFrame, number: int) -> None:
+        table, changed = live_statistics(changed.sparkSession, folder), changed.withColumn("batch", F.lit(number))
+        publish(table.preview(changed), str(number))
+        table.revise(str(number), changed)
+
+    sides = to_eligible_sides(battles_in_time_order(feed, settings, ["evo", "tower"]), settings)
+    decks = relay(sides, per_deck, _DECKS_SCHEMA, f"{folder}/decks", set_aside(feed, folder))
     players = f"least(theta_sketch_estimate(theta_union_agg(players, {sketch_bits})), {settings.player_cap})"
-    running = roll_up(subsets_by_position(decks, "deck_id", settings.sizes), ["k", "id"], *named(nbplayers=players))
-    fold(running.where(is_supported(settings, "nbplayers")), f"{folder}/statistics", upsert, output_mode="update")
+    subsets = subsets_by_position(decks.where("loadout IS NULL"), "deck_id", settings.sizes)
+    codes = decks.where("loadout IS NOT NULL").selectExpr("*", f"{DECK_SIZE} AS k", "deck_id AS id")
+    running = roll_up(subsets.unionByName(codes), _KEY, *named(nbplayers=players))
+    stored = running.where(f"loadout IS NOT NULL OR {is_supported(settings, 'nbplayers')}")
+    each_batch_once(stored, f"{folder}/statistics", upsert, output_mode="update")
+
     leaderboard = SnapshotTable(feed.spark, f"{folder}/leaderboard")
-    return leaderboard.read() if leaderboard.latest() else literal_table(feed.spark, [], _LEADERBOARD_SCHEMA)
+    if not leaderboard.latest():
+        publish(literal_table(feed.spark, [], running.schema.toDDL()), "nothing yet")
+    return leaderboard.read()
+
+
+def follow_log(
+    spark: SparkSession, inbox: str, folder: str, report_path: str, settings: Settings, *, close: bool = False
+) -> None:
+    """Ingest the log files that have arrived in ``inbox``, and bring the JSON report up to date with them.
+
+    Files are named after their day and arrive in that order. A file is only complete when its day ends, so
+    a sighting counts if that is at most two days after its battle. ``close`` declares the log finished,
+    which settles the battles that are still open.
+    """
+    ingest_log(spark, inbox, f"{folder}/sightings", dated_files=True)
+    feed = Feed(spark, f"{folder}/sightings", TABLE_SCHEMAS["battles"], timely_seconds=2 * SECONDS_PER_DAY)
+    if close:
+        feed.close()
+    follow_leaderboard(feed, folder, settings, report_path)
+
+
+def live_statistics(spark: SparkSession, folder: str) -> RevisedTable:
+    """The running totals that `follow_leaderboard` keeps in ``folder``."""
+    return RevisedTable(spark, f"{folder}/statistics", partial(first_per_group, keys=_KEY, order=[F.desc("batch")]))
 
 
 def stream_best_decks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard as last published when the sightings are streamed in order of arrival."""
     return replay(Dataset(spark, data_dir), partial(follow_leaderboard, settings=SEASON), "battles")
+
+
+def _with_breakdowns(leaderboard: DataFrame, statistics: DataFrame) -> DataFrame:
+    """A leaderboard has at most ``top_n`` full decks, which bounds the broadcast."""
+    reported = F.broadcast(leaderboard.where(f"k = {DECK_SIZE}").select("id"))
+    codes = statistics.where("loadout IS NOT NULL").join(reported, "id", "semi")
+    codes = codes.withColumnsRenamed({"id": "deck_id", "loadout": "part"})
+    return with_listed_codes(leaderboard, codes.withColumn("winrate", rounded_percent("won", "count")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ladderlens.session import overridden
+from ladderlens.sources.tables import write_once
 from ladderlens.storage.files import Location
 from ladderlens.storage.scratch import scratch_scope, stage_and_measure
 from ladderlens.storage.snapshots import SnapshotTable
@@ -43,46 +44,70 @@ def append(stream: DataFrame, path: str, *beside: DataStreamWriter) -> DataFrame
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def relay(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
-    """Catch up on writing a summary of each batch to ``path``, and return those summaries as a stream.
+def relay(
+    stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], schema: str, path: str, *beside: DataStreamWriter
+) -> DataFrame:
+    """Catch up on writing a summary of each batch to ``path``, and on any other queries; stream those summaries.
 
-    The caller gets that stream only once all batches are committed, so it never sees one that is replayed.
+    ``summarize`` must stage its batch: even a replayed one has to be computed, for state to be saved.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write_batch(summarize(batch), path, number)
+
     spark = stream.sparkSession
     Location(spark, path).make_folder()
-    writer = stream.writeStream.foreachBatch(lambda batch, number: write_batch(summarize(batch), path, number))
-    catch_up(spark, writer.option("checkpointLocation", f"{path}.checkpoint"))
-    return spark.readStream.schema(summarize(stream).schema).parquet(path, recursiveFileLookup=True)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{path}.checkpoint")
+    catch_up(spark, writer, *beside)
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def fold(stream: DataFrame, path: str, step: Step, output_mode: str = "append") -> None:
-    """Catch up on folding the stream's batches into a stored table, for state that has no time window.
+def each_batch_once(
+    stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> None:
+    """Catch up on applying the stream's non-empty batches to the maintained table at ``path``.
 
-    ``step`` takes a non-empty batch, its number and the table so far (``None`` at first), and returns
-    the new table. It may write other output, as long as writing it again does no harm. The table is
-    committed last, under the batch's number, so a replayed batch is never folded in twice.
+    ``apply`` takes a staged batch and its number. It may write other output, as long as writing it again
+    does no harm, and must commit to the table last, labelled with that number. Then a replayed batch is
+    never applied twice.
     """
 
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        table = SnapshotTable(spark, path)
         with scratch_scope(spark):
             # Even a batch that is skipped must be computed, for upstream operators to save their state.
             rows, measured = stage_and_measure(batch, rows="count(*)")
-            latest = table.latest()
+            latest = SnapshotTable(spark, path).latest()
             if not measured["rows"] or (latest and int(latest.label) >= number):
                 return
             # Streams switch adaptive execution off, but from here on this is plain batch work.
             with overridden(spark, {"spark.sql.adaptive.enabled": "true"}):
-                table.commit(str(number), step(rows, number, table.read() if latest else None))
+                apply(rows, number)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     catch_up(stream.sparkSession, writer.option("checkpointLocation", f"{path}.checkpoint"))
 
 
+def fold(stream: DataFrame, path: str, step: Step) -> None:
+    """Apply `each_batch_once` to a table that stays small enough to be replaced whole.
+
+    ``step`` takes a batch, its number and the table so far (``None`` at first), and returns the new table.
+    """
+
+    def apply(rows: DataFrame, number: int) -> None:
+        table = SnapshotTable(rows.sparkSession, path)
+        table.commit(str(number), step(rows, number, table.read() if table.latest() else None))
+
+    each_batch_once(stream, path, apply)
+
+
 def write_batch(rows: DataFrame, path: str, number: int) -> None:
-    """Append one batch's rows to a table. A replay of the batch replaces them."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={number}")
+    """Append one batch's rows to a table. They appear all at once, and a replay leaves them as they are.
+
+    So a stream that reads the table never sees a file twice, or one that goes away.
+    """
+    write_once(rows, f"{path}/batch={number}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

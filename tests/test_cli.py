@@ -7,7 +7,10 @@ import json
 import pytest
 
 from ladderlens.cli import main
+from ladderlens.jobs.battle_store import BattleStore
+from ladderlens.jobs.log_loads import LogLoads
 from ladderlens.registry import named_queries
+from ladderlens.sources.tables import MissingColumnsError
 from ladderlens.storage.snapshots import SnapshotTable
 from tests.builders import DECK_A, DECK_B, as_line, at, battle, battles_of, numbered, rows_of, table_of, write_dataset
 
@@ -22,7 +25,7 @@ def data(spark, tmp_path):
         player_profiles=[{"fetch_id": 1, "utag": "#A", "fetched_at": at(0)}],
     )
     (tmp_path / "log").mkdir()
-    (tmp_path / "log" / "a.ndjson").write_text(as_line(battle()))
+    (tmp_path / "log" / "2024-10-01.ndjson").write_text(as_line(battle()))
     return tmp_path
 
 
@@ -58,11 +61,39 @@ def test_table_commands(spark, data):
     assert [table.count() for table in stored] == [2, 2, 1]
 
 
+def write_logs(folder, *loads):
+    for number, seconds in enumerate(loads):
+        (folder / f"log{number}").write_text("\n".join(as_line(battle(second)) for second in seconds))
+        yield folder / f"log{number}"
+
+
+def test_cleaned_logs_can_be_merged(spark, tmp_path):
+    for log in write_logs(tmp_path, [5, 100], [0, 200]):
+        run("clean-log", log, f"{log}.clean", *LENIENT)
+        run("merge", tmp_path / "store", f"{log}.clean", *LENIENT)
+    instants, ids = zip(*rows_of(BattleStore(spark, str(tmp_path / "store")).battles(), "ts", "rec_id"), strict=True)
+    assert (instants, len(set(ids) - {None})) == ((at(0), at(100), at(200)), 3)
+
+
+def test_raw_loads_chain_through_dropped_sightings_and_resume(spark, tmp_path):
+    logs = list(write_logs(tmp_path, [0, 8, 100], [16, 100], [95]))
+    for offered in (logs[:2], logs):
+        run("merge-logs", tmp_path / "loads", *offered, *LENIENT)
+    history = rows_of(LogLoads(spark, str(tmp_path / "loads")).history(), "ts", "file_name", "load", "retracted_by")
+    assert history == [(at(0), "log0", 1, None), (at(95), "log2", 3, None), (at(100), "log0", 1, 3)]
+
+
+@pytest.mark.parametrize("column", ["rec_id", "collected_at"])
+def test_a_load_without_ids_or_arrival_times_is_refused(spark, tmp_path, column):
+    battles_of(spark, [battle()]).drop(column).write.parquet(str(tmp_path / "load"))
+    with pytest.raises(MissingColumnsError, match=column):
+        run("merge", tmp_path / "store", tmp_path / "load", *LENIENT)
+
+
 def test_stream_commands(spark, data):
-    run("ingest", data / "log", data / "ingested")
-    assert spark.read.parquet(str(data / "ingested" / "battles")).count() == 1
+    run("ingest", data / "log", data / "feed", "--dated-files")
+    assert spark.read.parquet(str(data / "feed" / "rows")).count() == 1
 
-    battles_of(spark, [battle()]).write.parquet(str(data / "feed" / "rows"))
     run("stream", data / "feed", data / "live", "--job", "leaderboard", "--close", *LENIENT, "--sizes", "8")
     leaderboard = SnapshotTable(spark, str(data / "live" / "leaderboard")).read()
     assert rows_of(leaderboard, "rank", "id") == [(1, DECK_A), (2, DECK_B)]

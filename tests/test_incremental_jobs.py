@@ -15,6 +15,8 @@ from ladderlens.jobs.battle_store import BattleStore
 from ladderlens.jobs.daily_totals import DailyDeckTotals
 from ladderlens.jobs.profiles import ProfileTable
 from ladderlens.jobs.sampling import battle_sample, sample_pairings
+from ladderlens.operators.totals import roll_up
+from ladderlens.storage.revisions import RevisedTable
 from tests.builders import DAY, DECK_A, DECK_B, HOUR, at, battle, battles_of, player, rows_of, table_of
 
 MIDNIGHT = 12 * HOUR
@@ -111,6 +113,25 @@ def test_profiles_do_not_depend_on_the_order_of_loads(spark, tmp_path):
         assert rows_of(profiles.table.read(), *columns) == [(2, None, None, at(0), 900)]
 
 
+def test_a_small_load_of_profiles_writes_few_rows(spark, tmp_path):
+    profiles = ProfileTable(spark, str(tmp_path))
+    fetches = [{"fetch_id": n, "utag": f"#{n % 1000}", "fetched_at": at(n)} for n in range(1001)]
+    for load in (fetches[:1000], fetches[1000:]):
+        profiles.upsert("load", table_of(spark, "player_profiles", load))
+    assert spark.read.parquet(str(tmp_path / "data"), recursiveFileLookup=True).count() == 1001
+    assert rows_of(profiles.table.read(), "fetch_id") == [(n,) for n in range(1, 1001)]
+
+
+def test_revisions_merge_with_each_other_until_they_outgrow_the_settled_rows(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), lambda rows: roll_up(rows, ["id"]), max_commits=2)
+    stored = []
+    for size in (5000, 1, 1, 1, 9000, 1):
+        table.revise("load", spark.range(size).selectExpr("id", "1L AS count"))
+        stored.append(table.revisions().count())
+    assert stored == [5000, 5001, 5002, 5001, 14_001, 9000]
+    assert rows_of(table.read().where("id IN (0, 1, 5000)")) == [(0, 6), (1, 2), (5000, 1)]
+
+
 def test_a_sample_takes_a_tenth_of_the_pairs_with_all_their_rows(spark, folders):
     everything = rows_of(Dataset(spark, folders["sf0.01"]).sightings(), "rec_id", "tag_low", "tag_high")
     sample = rows_of(battle_sample(spark, folders["sf0.01"]))

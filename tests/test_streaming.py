@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ladderlens import SEASON
 from ladderlens.sources.schemas import TABLE_SCHEMAS
+from ladderlens.sources.tables import MissingColumnsError
 from ladderlens.storage.snapshots import SnapshotTable
 from ladderlens.streaming import sinks
 from ladderlens.streaming.adoption import follow_adoption
@@ -16,7 +18,7 @@ from ladderlens.streaming.breakthroughs import announce_breakthroughs
 from ladderlens.streaming.dedup import battles_in_time_order, emit_clean_battles, emit_distinct_matches
 from ladderlens.streaming.feed import Feed
 from ladderlens.streaming.ingest import ingest_log
-from ladderlens.streaming.live_leaderboard import follow_leaderboard
+from ladderlens.streaming.live_leaderboard import follow_leaderboard, follow_log
 from ladderlens.streaming.sinks import append, fold
 from ladderlens.streaming.windows import emit_player_sessions
 from tests.builders import DAY, DECK_A, HOUR, as_line, at, battle, battles_of, mirrored, player, rows_of, table_of
@@ -132,6 +134,58 @@ def test_a_lookup_waits_for_the_slower_feed(session, feed, folder, tmp_path):
     outcomes = rows_of(follow_adoption(feed, requests, folder), "request_id", "adopted", "played_at")
     assert outcomes == [(0, False, None), (1, True, at(DAY)), (2, False, None)]
 
+    requests.deliver(table_of(session, "deck_requests", lookups[1:2]))
+    assert rows_of(follow_adoption(feed, requests, folder), "request_id", "adopted", "played_at") == outcomes
+    assert rows_of(session.read.parquet(f"{folder}/late_requests"), "request_id") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "min_count"), [(follow_leaderboard, "statistics", 1), (announce_breakthroughs, "progress", 1000)]
+)
+def test_one_more_battle_writes_few_rows_to_a_large_table(session, feed, folder, job, table, min_count):
+    def rows_written():
+        job(feed, folder, replace(SEASON, sizes=(8,), min_count=min_count, min_players=1, top_n=3))
+        return session.read.parquet(f"{folder}/{table}/data", recursiveFileLookup=True).count()
+
+    deliver(feed, *(battle(n, player(f"#{n}", chr(0x4E00 + n) * 16)) for n in range(300)), elsewhere(2 * DAY, 301))
+    before = rows_written()
+    deliver(feed, battle(3 * DAY, rec_id=302), elsewhere(5 * DAY, 303))
+    assert (before, rows_written()) == (301, 303)
+
+
+def test_a_backlog_is_taken_in_batches_until_the_feed_closes(session, folder, tmp_path):
+    feed, sizes = Feed(session, str(tmp_path / "feed"), TABLE_SCHEMAS["battles"], files_per_batch=2), []
+    for is_last in (False, True):
+        feed.deliver(battles_of(session, [battle()] * 3).coalesce(1).repartition(3))
+        if is_last:
+            feed.close()
+        sinks.each_batch_once(feed.rows(), folder, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [2, 1, 3]
+
+
+def test_a_feed_without_arrival_times_is_refused(feed, folder):
+    feed.deliver(battles_of(feed.spark, [battle()]).drop("collected_at"))
+    with pytest.raises(MissingColumnsError, match="collected_at"):
+        emit_distinct_matches(feed, folder)
+
+
+def test_the_report_follows_arriving_log_files(session, folder, tmp_path):
+    inbox, report = tmp_path / "inbox", tmp_path / "report.json"
+    settings = replace(SEASON, sizes=(8,), min_count=1, min_players=1, top_n=1)
+
+    def best_after(files, close=False):
+        for name, sightings in files.items():
+            (inbox / name).write_text("\n".join(map(as_line, sightings)))
+        follow_log(session, str(inbox), folder, str(report), settings, close=close)
+        return [(entry["count"], entry["win"], entry["evos"]) for entry in json.loads(report.read_text())["8"]["decks"]]
+
+    inbox.mkdir()
+    evolved, midnight = player("#A", evo="01"), 12 * HOUR
+    assert best_after({"z-2024-10-01": [battle(0, evolved)], "a-2024-10-02": [battle(0, winner=0)]}) == []
+    files = {"a-2024-10-03": [battle(midnight), battle(midnight - 60)], "a-2024-13-01": [battle(3 * DAY)]}
+    assert best_after(files, close=True) == [(2, 2, [["01", 1, 100.0]])]
+    assert rows_of(session.read.parquet(f"{folder}/set_aside"), "reason") == [("untimely",)] * 2
+
 
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_batch_that_fails_around_its_commit_is_folded_in_once(feed, folder, monkeypatch, committed):
@@ -166,5 +220,5 @@ def test_ingestion_takes_each_file_once(session, folder, tmp_path):
     (inbox / "b.ndjson").write_text(as_line(battle(players=[])))
     tally = [(name.rpartition("/")[2], *counts) for name, *counts in rows_of(ingest_log(session, str(inbox), folder))]
     assert tally == [("a.ndjson", 4, 1, 2, 1, at(-900 * DAY), at(5)), ("b.ndjson", 1, 0, 0, 1, None, None)]
-    assert session.read.parquet(f"{folder}/battles").count() == 2
+    assert session.read.parquet(f"{folder}/rows").count() == 2
     assert rows_of(session.read.parquet(f"{folder}/quarantine"), "reason") == [("few_players",), ("malformed",)]
