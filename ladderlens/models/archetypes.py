@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.codes import code_set, pack
 from ladderlens.functions.columns import named
+from ladderlens.operators.joins import join_lookup
+from ladderlens.operators.ranking import top_per_group
 from ladderlens.operators.totals import roll_up, stage_totals, tally
-from ladderlens.operators.vocabulary import vocabulary_of
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import DECK_SIZE
 from ladderlens.storage.scratch import stage
 
+# Codes are hashed to this many dimensions for clustering, so that stray ones cannot make the centres grow.
+_DIMENSIONS = 2**13
+
 
 def deck_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster all played decks into archetypes, and name each by its typical cards."""
@@ -31,25 +35,25 @@ def cluster_decks(sides: DataFrame, archetypes: int = 16, seed: int = 0) -> Data
     decks = totals.withColumn("codes", code_set("deck_id"))
     if not played:
         return _describe(decks.withColumn("archetype", F.lit(0)))
-    vocabulary = vocabulary_of(decks, F.col("codes"))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "codes", "features", binary=True).transform(decks)
+    vectors = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="codes", outputCol="features").transform(decks)
     model = KMeans(k=archetypes, weightCol="count", predictionCol="archetype", maxIter=200, seed=seed).fit(vectors)
     return _describe(stage(model.transform(vectors).drop("features")))
 
 
 def _describe(decks: DataFrame) -> DataFrame:
     """Work out the exact centres of the final clusters, and measure each deck against its own."""
-    weights = roll_up(decks, ["archetype"]).withColumnRenamed("count", "weight")
-    shares = (
-        roll_up(decks.withColumn("code", F.explode("codes")), ["archetype", "code"])
-        .join(weights, "archetype")
-        .selectExpr("*", "count / weight AS share")
-    )
-    # Centres are bounded by the number of clusters times the checked size of the vocabulary.
-    centres = shares.groupBy("archetype").agg(
-        pack(F.expr(f"slice(sort_array(collect_list(struct(-count, code))), 1, {DECK_SIZE}).code")).alias("signature"),
-        *named(centre="map_from_entries(collect_list(struct(code, share)))", norm="sum(share * share)"),
+    held = decks.selectExpr("deck_id", "count", "archetype", "explode(codes) AS code")
+    # What is broadcast here has one row per cluster.
+    weights = F.broadcast(roll_up(decks, ["archetype"]).withColumnRenamed("count", "weight"))
+    shares = roll_up(held, ["archetype", "code"]).join(weights, "archetype")
+    shares = stage(shares.selectExpr("archetype", "code", "count AS holders", "count / weight AS share"))
+    typical = top_per_group(shares, ["archetype"], [F.desc("holders"), "code"], DECK_SIZE)
+    signatures = typical.groupBy("archetype").agg(pack(F.collect_list("code")).alias("signature"))
+    centres = shares.groupBy("archetype").agg(*named(norm="sum(share * share)")).join(signatures, "archetype")
+    return (
+        join_lookup(held, shares, ["archetype", "code"])
+        .groupBy("deck_id", "count", "archetype")
+        .agg(*named(apart="sum(1 - 2 * share)"))
+        .join(F.broadcast(centres), "archetype")
+        .selectExpr("deck_id", "count", "archetype", "signature", "greatest(norm + apart, 0D) AS distance")
     )
-    distance = "greatest(aggregate(codes, norm, (total, code) -> total + 1 - 2 * centre[code]), 0D) AS distance"
-    centred = decks.join(F.broadcast(centres), "archetype")
-    return centred.selectExpr("deck_id", "count", "archetype", "signature", distance)

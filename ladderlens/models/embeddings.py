@@ -1,30 +1,34 @@
 """Card vectors learned from the company that cards keep, and the substitutes that they suggest.
 
 The vectors factorize the positive pointwise mutual information of card pairs, which is what skip-gram
-models approximate (Levy and Goldberg, 2014). Spark reduces the log to the pair counts. Their matrix has
-one row per catalog card whatever the size of the log, and is factorized directly.
+models approximate (Levy and Goldberg, 2014). Pair counts, vectors and scores are all tables. The columns
+of the information matrix are folded into a fixed number of contexts, so that the only thing factorized
+outside Spark is their Gram matrix, whose size depends neither on the log nor on the catalog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.codes import CODE_WIDTH
-from ladderlens.functions.columns import named
+from ladderlens.functions.columns import json_literal, named
+from ladderlens.operators.joins import join_lookup
+from ladderlens.operators.ordered import in_order, position
+from ladderlens.operators.ranking import top_per_group
 from ladderlens.operators.subsets import held_subsets
 from ladderlens.operators.totals import roll_up
 from ladderlens.plans.dataset import Dataset
-from ladderlens.sources.tables import literal_table
+from ladderlens.session import ship_with_tasks, task_count
+from ladderlens.storage.scratch import stage, stage_and_measure
 
-_MAX_CARDS = 2000
-_SCHEMA = (
-    "code string, name string, vector array<double>, rank int, substitute string, substitute_name string, "
-    "similarity double, overlap double, score double"
-)
+ship_with_tasks(__name__)
+
+_CONTEXTS = 256
 
 
 def card_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,50 +45,81 @@ def find_substitutes(sides: DataFrame, cards: DataFrame, dimensions: int = 16, t
     ``score`` is the vectors' cosine ``similarity``, discounted by the ``overlap``: how often the rarer
     of the two cards comes with the other. A deck counts once per player, so no account dominates.
     """
-    names = dict(cards.where("kind <> 'tower'").select("code", "name").take(_MAX_CARDS + 1))
-    if len(names) > _MAX_CARDS:
-        raise ValueError(f"the catalog has more than {_MAX_CARDS} cards")
-    codes, together = _pair_counts(sides, list(names))
-    rows = _substitute_rows(codes, names, together, dimensions, top_n) if codes else []
-    return literal_table(sides.sparkSession, rows, _SCHEMA)
+    catalog = cards.where("kind <> 'tower'").select("code", "name")
+    pairs = stage(_pair_counts(sides, catalog))
+    embedded = stage(_embed(pairs, dimensions).join(catalog, "code"))
+    # Each card is scored against the whole catalog, which does not grow with the log, one share per task.
+    shares = task_count(sides.sparkSession)
+    asking = embedded.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS share")
+    offered = embedded.selectExpr("struct(*) AS other", "code AS partner", f"pmod(hash(code), {shares}) AS share")
+    scored = (
+        asking.join(offered, "share")
+        .where("code <> partner")
+        .join(pairs, ["code", "partner"], "left")
+        .selectExpr(
+            *("code", "name", "vector", "partner AS substitute", "other.name AS substitute_name"),
+            f"{_dot('vector', 'other.vector')} AS similarity",
+            "nvl(count, 0) / least(uses, other.uses) AS overlap",
+        )
+        .selectExpr("*", "similarity * (1 - overlap) AS score")
+    )
+    return top_per_group(scored, ["code"], [F.round("score", 9).desc(), "substitute"], top_n).selectExpr(
+        "code", "name", "transform(vector, x -> round(x, 6)) AS vector", "rank", *scored.columns[3:]
+    )
 
 
-def _pair_counts(sides: DataFrame, catalog: list[str]) -> tuple[list[str], np.ndarray]:
-    """The played catalog codes, and how often each two are held together; single counts are the diagonal."""
+def _pair_counts(sides: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How often each catalog ``code`` is held with each ``partner``. With itself, that is how often it is held."""
     decks = sides.groupBy("deck_id").agg(*named(count="count(DISTINCT utag)"))
-    pairs = (
-        roll_up(held_subsets(decks, "deck_id", (1, 2)), ["id"])
-        .selectExpr(f"left(id, {CODE_WIDTH}) AS low", f"right(id, {CODE_WIDTH}) AS high", "count")
-        .where(F.col("low").isin(catalog) & F.col("high").isin(catalog))
-        .collect()
+    low, high = f"left(id, {CODE_WIDTH})", f"right(id, {CODE_WIDTH})"
+    both_ways = f"inline(array_distinct(array(({low}, {high}), ({high}, {low})))) AS (code, partner)"
+    pairs = roll_up(held_subsets(decks, "deck_id", (1, 2)), ["id"]).selectExpr(both_ways, "count")
+    for end in ("code", "partner"):
+        pairs = join_lookup(pairs, catalog.select("code").toDF(end), [end], "semi")
+    return pairs
+
+
+def _embed(pairs: DataFrame, dimensions: int) -> DataFrame:
+    """Each card's ``uses`` and ``vector``."""
+    totals = pairs.groupBy("code").agg(*named(uses="max(count)", company="sum(count) - max(count)"))
+    ranked = in_order(totals, [], [F.desc("uses"), "code"]).scan(place=position()).rows
+    totals, measured = stage_and_measure(ranked, company="greatest(sum(company), 1)")
+    contexts = totals.select(*named(partner="code", partner_company="company", context=f"int(place % {_CONTEXTS})"))
+    expected = f"double(company) * partner_company / {measured['company']}"
+    # Adding one to both counts keeps a chance meeting of two rare cards from looking significant.
+    information = f"if(code = partner, 0, greatest(ln((count + 1) / ({expected} + 1)), 0))"
+    rows = stage(
+        pairs.join(totals, "code")
+        .join(contexts, "partner")
+        .groupBy("code", "uses", "context")
+        .agg(*named(value=f"sum({information})"))
+        .groupBy("code", "uses")
+        .agg(*named(given="map_from_entries(collect_list(struct(context, value)))"))
+        .selectExpr("code", "uses", f"transform(sequence(0, {_CONTEXTS - 1}), each -> nvl(given[each], 0)) AS row")
+    )
+    return (
+        rows.withColumn("axes", json_literal(_axes(rows, dimensions).tolist(), "array<array<double>>"))
+        .selectExpr("code", "uses", f"transform(axes, axis -> {_dot('row', 'axis')}) AS vector")
+        .selectExpr("*", f"greatest(sqrt({_dot('vector', 'vector')}), 1e-9) AS length")
+        .selectExpr("code", "uses", "transform(vector, x -> x / length) AS vector")
     )
-    index = {code: place for place, code in enumerate(sorted({pair.low for pair in pairs}))}
-    together = np.zeros((len(index), len(index)))
-    for low, high, count in pairs:
-        together[index[low], index[high]] = together[index[high], index[low]] = count
-    return list(index), together
 
 
-def _embed(together: np.ndarray, dimensions: int) -> np.ndarray:
-    context = together - np.diag(np.diag(together))
-    expected = np.outer(context.sum(axis=1), context.sum(axis=0)) / max(context.sum(), 1)
-    # Adding one to both counts keeps a chance meeting of two rare cards from looking significant.
-    information = np.maximum(np.log((context + 1) / (expected + 1)), 0)
-    basis, strengths, _ = np.linalg.svd(information)
-    vectors = (basis * np.sqrt(strengths))[:, :dimensions]
-    vectors *= np.where(vectors.sum(axis=0) < 0, -1, 1)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-
-
-def _substitute_rows(
-    codes: list[str], names: dict[str, str], together: np.ndarray, dimensions: int, top_n: int
-) -> Iterator[tuple]:
-    vectors = _embed(together, dimensions)
-    similarity = vectors @ vectors.T
-    overlap = together / np.minimum.outer(np.diag(together), np.diag(together))
-    score = similarity * (1 - overlap)
-    for card, code in enumerate(codes):
-        others = [other for other in np.argsort(-score[card].round(9), kind="stable") if other != card]
-        for rank, other in enumerate(others[:top_n], start=1):
-            figures = (similarity[card, other], overlap[card, other], score[card, other])
-            yield code, names[code], vectors[card].round(6).tolist(), rank, codes[other], names[codes[other]], *figures
+def _axes(rows: DataFrame, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors of the rows, each over the root of its singular value."""
+    sums = rows.select("row").mapInArrow(_gram_cells, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    gram = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), _CONTEXTS**2).reshape(_CONTEXTS, _CONTEXTS)
+    _, squares, axes = np.linalg.svd(gram, hermitian=True)
+    scales = np.where(axes.sum(axis=1) < 0, -1, 1) * (squares > 1e-9) / np.maximum(squares, 1e-9) ** 0.25
+    return (axes * scales[:, None])[:dimensions]
+
+
+def _gram_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch["row"].flatten().to_numpy().reshape(-1, _CONTEXTS)
+        gram = (rows.T @ rows).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(gram), "value": gram[gram != 0]})
+
+
+def _dot(one: str, other: str) -> str:
+    return f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0D, (total, x) -> total + x)"

@@ -1,134 +1,180 @@
-"""Logistic regression on what sets two sides apart, fitted by Newton's method.
+"""Logistic regression on what sets two sides apart, fitted by Newton steps on blocks of features.
 
-Cards that are played together make the loss ill-conditioned. MLlib's L-BFGS then needs hundreds of
-passes over the battles and still stops short of the minimum. Newton's method reaches it in about six:
-every task sums the gradient and curvature of its battles, and Spark adds up the tasks.
+Cards that are played together make the loss ill-conditioned, and gradient methods then need hundreds of
+passes over the battles. Here each pass also sums the curvature between features that occur together.
+Features are ranked by use and cut into blocks, and each block's step is solved in a task. The cards of the
+game share the first block, so the fit takes about six passes. Weights stay in a table, however many stray
+codes the log holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.functions.columns import json_literal
-from ladderlens.operators.vocabulary import vocabulary_of
-from ladderlens.session import task_count
+from ladderlens.functions.columns import named
+from ladderlens.operators.joins import broadcast_if_small, join_lookup
+from ladderlens.operators.ordered import in_order, position
+from ladderlens.session import ship_with_tasks
+from ladderlens.storage.scratch import stage, stage_and_measure
 
-_TOLERANCE = 1e-9
-_MAX_STEPS = 500
-
-
-@dataclass(frozen=True)
-class ContrastModel:
-    """One weight per feature: first the ``numbers``, then the ``tokens``.
-
-    A token's value is 1 if only the array ``own`` has it, -1 if only ``opposing`` does, and otherwise 0.
-    There is no intercept, so if the numbers are differences too, the model treats both sides alike.
-    ``uses`` counts the examples in which each feature is not 0.
-    """
-
-    numbers: Sequence[str]
-    tokens: Sequence[str]
-    weights: Sequence[float]
-    uses: Sequence[int]
-
-    def log_odds(self) -> Column:
-        """The model's log odds of label 1. Tokens that it has not seen count for nothing."""
-        by_token = dict(zip(self.tokens, self.weights[len(self.numbers) :], strict=True))
-        weight_of, zero = json_literal(by_token, "map<string, double>"), F.lit(0.0)
-
-        def total(side: str) -> Column:
-            return F.aggregate(F.array_distinct(side), zero, lambda rest, token: rest + F.nvl(weight_of[token], zero))
+ship_with_tasks(__name__)
 
-        leads = (F.col(name) * weight for name, weight in zip(self.numbers, self.weights, strict=False))
-        return sum(leads, total("own") - total("opposing"))
+_TOLERANCE = 1e-9
+# Stand in for the second feature of a pair in the table of sums.
+_GRADIENT, _LOSS = -1, -2
+_BATCH_SCHEMA = "features array<string>, uses array<bigint>, labels binary, cells binary, values binary"
+_WEIGHTS_SCHEMA = "feature string, uses bigint, place bigint, weight double, step double, loss double"
 
 
-def fit_contrast(examples: DataFrame, numbers: Sequence[str], penalty: float, max_coupled: int = 512) -> ContrastModel:
+def fit_contrast(examples: DataFrame, numbers: Sequence[str], penalty: float, block_size: int = 512) -> DataFrame:
     """Minimize the summed logistic loss plus ``penalty`` times the summed squares of the weights.
 
+    Features are the columns ``numbers`` and the tokens in the arrays ``own`` and ``opposing``. A token's
+    value is 1 if only ``own`` has it, -1 if only ``opposing`` does, and otherwise 0. There is no intercept,
+    so if the numbers are differences too, the model treats both sides alike.
+
     Args:
-        examples: Staged, non-empty rows of ``label`` (0 or 1), ``own``, ``opposing`` and ``numbers``.
-        numbers: The numeric columns.
+        examples: Rows of ``label`` (0 or 1), ``own``, ``opposing`` and finite ``numbers``.
+        numbers: The numeric columns; at least one.
         penalty: The strength of the ridge, which must be positive.
-        max_coupled: How many features, commonest first, get a full curvature matrix. Rarer ones get a
-            diagonal bound. That keeps memory fixed and leads to the same minimum in more steps.
+        block_size: The features that one task solves for. It affects only the number of passes.
+
+    Returns:
+        Each ``feature`` with its ``weight``, and the number of examples whose value is not 0: its ``uses``.
     """
-    tokens = vocabulary_of(examples, F.concat("own", "opposing"))
-    examples = examples.select("label", "own", "opposing", *numbers).coalesce(task_count(examples.sparkSession))
-    weights = np.zeros(len(numbers) + len(tokens))
-    coupled = min(len(weights), max_coupled)
-    step, lowest_loss = weights, np.inf
-    for _ in range(_MAX_STEPS):
-        sums = _sum_over_examples(examples, numbers, tokens, weights, coupled)
-        loss, uses, gradient, bounds, curvature = np.split(sums, 1 + len(weights) * np.arange(4))
-        loss = loss[0] + penalty * weights @ weights
-        if loss > lowest_loss * (1 + _TOLERANCE):
-            step = step / 2
-            weights = weights + step
-            continue
-        gradient = gradient + 2 * penalty * weights
-        step = gradient / (bounds + 2 * penalty)
-        curvature = curvature.reshape(coupled, coupled) + 2 * penalty * np.eye(coupled)
-        step[:coupled] = np.linalg.solve(curvature, gradient[:coupled])
-        weights, lowest_loss = weights - step, loss
-        if np.abs(step).max() < _TOLERANCE:
-            return ContrastModel(numbers, tokens, weights.tolist(), uses.astype(int).tolist())
-    raise ArithmeticError(f"the fit did not converge in {_MAX_STEPS} steps")
-
-
-def _sum_over_examples(
-    examples: DataFrame, numbers: Sequence[str], tokens: Sequence[str], weights: np.ndarray, coupled: int
-) -> np.ndarray:
-    """In one vector: the loss; per feature its uses, gradient and curvature bound; the curvature matrix."""
-    size = len(weights)
-    length = 1 + 3 * size + coupled**2
-
-    # Nested functions travel to the executors whole, so they need not have this package.
-    def entries(batch):
-        """The row, feature and value of every non-zero entry of the design matrix."""
-        own, opposing = (
-            np.unique(
-                pc.list_parent_indices(batch[side]).to_numpy() * size
-                + pc.index_in(batch[side].flatten(), pa.array(tokens)).to_numpy()
-            )
-            for side in ("own", "opposing")
+    packed = examples.select("label", "own", "opposing", *numbers).mapInArrow(partial(_pack, numbers), _BATCH_SCHEMA)
+    batches = stage(packed.withColumn("batch", F.monotonically_increasing_id()))
+    slots = batches.selectExpr("batch", "posexplode(arrays_zip(features, uses)) AS (slot, listed)").selectExpr(
+        "batch", "slot", "listed.features AS feature", "listed.uses"
+    )
+    # Rare features that first occur together are likely to always do, so they get neighbouring places.
+    features = slots.groupBy("feature").agg(*named(uses="sum(uses)", debut="min(struct(batch, slot))"))
+    ranked = in_order(features, [], [F.desc("uses"), "debut"]).scan(place=position()).rows
+    weights = stage(ranked.selectExpr("feature", "uses", "place - 1 AS place", "0D AS weight"))
+    lowest_loss, longest_before = np.inf, 0.0
+    while True:
+        stepped, measured = stage_and_measure(
+            _newton_step(batches, slots.drop("uses"), weights, penalty, block_size),
+            loss="nvl(sum(loss), 0)",
+            longest="nvl(max(abs(step)), 0)",
         )
-        cells = [np.setdiff1d(a, b, assume_unique=True) + len(numbers) for a, b in ((own, opposing), (opposing, own))]
+        if not np.isfinite(measured["loss"]):
+            raise ArithmeticError("the examples hold numbers that are not finite")
+        if measured["loss"] > lowest_loss * (1 + _TOLERANCE):
+            weights = weights.withColumns({"weight": F.expr("weight + step / 2"), "step": F.expr("step / 2")})
+            continue
+        # If the steps go on shrinking at this rate, all that remain add up to less than the tolerance.
+        longest = measured["longest"]
+        if longest < _TOLERANCE or longest**2 < _TOLERANCE * (longest_before - longest):
+            return stepped.select("feature", "uses", "weight")
+        weights, lowest_loss, longest_before = stepped, measured["loss"], longest
+
+
+def log_odds(examples: DataFrame, keys: Sequence[str], numbers: Sequence[str], weights: DataFrame) -> DataFrame:
+    """The ``keys`` that identify each example, with its ``log_odds`` of label 1. Unseen tokens count for nothing."""
+    values = [
+        "transform(array_except(own, opposing), token -> struct(token AS feature, 1D AS value))",
+        "transform(array_except(opposing, own), token -> struct(token AS feature, -1D AS value))",
+        *(f"array(struct('{name}' AS feature, double({name}) AS value))" for name in numbers),
+    ]
+    entries = examples.selectExpr(*keys, f"inline(concat({', '.join(values)}))")
+    counts = weights.selectExpr("feature", "uses AS count")
+    weighed = join_lookup(entries, weights.select("feature", "weight"), ["feature"], "left", counts)
+    return weighed.groupBy(*keys).agg(*named(log_odds="nvl(sum(value * weight), 0)"))
+
+
+def _newton_step(batches: DataFrame, slots: DataFrame, weights: DataFrame, penalty: float, size: int) -> DataFrame:
+    """The weights after one ``step``, and shares of the ``loss`` before it. A batch gets only the weights it uses."""
+    needed = slots.join(weights, "feature").groupBy("batch")
+    needed = needed.agg(*named(weights="sort_array(collect_list(struct(slot, place, weight)))"))
+    sums = (
+        batches.join(broadcast_if_small(needed), "batch")
+        .select("labels", "cells", "values", "weights.place", "weights.weight")
+        .mapInArrow(partial(_sum_batches, size), "one bigint, other bigint, value double")
+        .groupBy("one", "other")
+        .agg(*named(value="sum(value)"))
+    )
+    blocks = weights.selectExpr("*", f"place div {size} AS block").groupBy("block")
+    block_sums = sums.selectExpr("*", f"one div {size} AS block").groupBy("block")
+    return blocks.cogroup(block_sums).applyInArrow(partial(_solve_block, penalty), _WEIGHTS_SCHEMA)
+
+
+def _pack(numbers: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of examples into one row: its features, and the non-zero cells of its design matrix."""
+    for batch in batches:
+        sides = batch["own"], batch["opposing"]
+        rows = [pc.list_parent_indices(side).to_numpy() for side in sides]
+        by_row = np.argsort(np.concatenate(rows), kind="stable")
+        tokens = pc.unique(pa.concat_arrays([side.flatten() for side in sides]).take(by_row))
+        width = len(tokens) + len(numbers)
+        own, opposing = (rows[side] * width + pc.index_in(sides[side].flatten(), tokens).to_numpy() for side in (0, 1))
+        cells = [np.setdiff1d(own, opposing), np.setdiff1d(opposing, own)]
         values = [np.ones(len(cells[0])), -np.ones(len(cells[1]))]
-        for feature, name in enumerate(numbers):
+        for slot, name in enumerate(numbers, len(tokens)):
             column = batch[name].to_numpy()
-            cells.append(np.flatnonzero(column) * size + feature)
+            cells.append(np.flatnonzero(column) * width + slot)
             values.append(column[column != 0])
-        return *np.divmod(np.concatenate(cells), size), np.concatenate(values)
-
-    def summarize(batches):
-        sums = np.zeros(length)
-        for batch in batches:
-            row, feature, value = entries(batch)
-            label = batch["label"].to_numpy()
-            log_odds = np.bincount(row, value * weights[feature], len(label))
-            chance = (1 + np.tanh(log_odds / 2)) / 2
-            scaled = value * np.sqrt(chance * (1 - chance))[row]
-            rare = feature >= coupled
-            dense = np.zeros((len(label), coupled))
-            dense[row[~rare], feature[~rare]] = scaled[~rare]
-            sums += np.hstack(
-                [
-                    (np.logaddexp(0, log_odds) - label * log_odds).sum(),
-                    np.bincount(feature, minlength=size),
-                    np.bincount(feature, value * (chance - label)[row], size),
-                    np.bincount(feature, scaled**2 * np.bincount(row, rare, len(label))[row], size),
-                    (dense.T @ dense).ravel(),
-                ]
-            )
-        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
-
-    totals = examples.mapInArrow(summarize, "place long, value double").groupBy("place").sum("value").toArrow()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), length)
+        cells = np.concatenate(cells)
+        yield pa.record_batch(
+            {
+                "features": [[*tokens.to_pylist(), *numbers]],
+                "uses": [np.bincount(cells % width, minlength=width)],
+                "labels": [batch["label"].to_numpy().astype(np.int8).tobytes()],
+                "cells": [cells.tobytes()],
+                "values": [np.concatenate(values).tobytes()],
+            }
+        )
+
+
+def _sum_batches(block_size: int, packed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's loss, its gradient, and its curvature between features of one block."""
+    for batch in (row for rows in packed for row in rows.to_pylist()):
+        places, labels = np.array(batch["place"]), np.frombuffer(batch["labels"], np.int8)
+        rows, slots = np.divmod(np.frombuffer(batch["cells"], np.int64), len(places))
+        order = np.lexsort((places[slots], rows))
+        rows, slots, values = rows[order], slots[order], np.frombuffer(batch["values"])[order]
+        margins = np.bincount(rows, values * np.array(batch["weight"])[slots], len(labels))
+        chances = (1 + np.tanh(margins / 2)) / 2
+        yield _sums(places[:1], _LOSS, (np.logaddexp(0, margins) - labels * margins).sum(keepdims=True))
+        yield _sums(places, _GRADIENT, np.bincount(slots, values * (chances - labels)[rows], len(places)))
+
+        opens_run = (np.diff(rows, prepend=-1) != 0) | (np.diff(places[slots] // block_size, prepend=-1) != 0)
+        # All blocks step at once. Counting an example once per block that it touches keeps them from overshooting.
+        stiffness = chances * (1 - chances) * np.bincount(rows[opens_run], minlength=len(labels))
+        ones, others = _pairs_within_runs(np.cumsum(opens_run))
+        pairs = pc.dictionary_encode(slots[ones] * len(places) + slots[others])
+        curvature = np.bincount(pairs.indices, values[ones] * values[others] * stiffness[rows[ones]])
+        yield _sums(*(places[slot] for slot in np.divmod(pairs.dictionary.to_numpy(), len(places))), curvature)
+
+
+def _pairs_within_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position with itself and with the later positions of its run."""
+    positions = np.arange(len(runs))
+    counts = np.searchsorted(runs, runs, "right") - positions
+    ones = np.repeat(positions, counts)
+    return ones, ones + np.arange(len(ones)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _sums(ones: np.ndarray, others: np.ndarray | int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"one": ones, "other": np.full(len(ones), others), "value": values.astype(float)})
+
+
+def _solve_block(penalty: float, features: pa.Table, sums: pa.Table) -> pa.Table:
+    features = features.sort_by("place")
+    first, weights = features["place"][0].as_py(), features["weight"].to_numpy()
+    one, other, value = (sums[name].to_numpy() for name in ("one", "other", "value"))
+    gradient = np.bincount(one - first, value * (other == _GRADIENT), len(weights)) + 2 * penalty * weights
+    curvature, is_pair = np.zeros((len(weights), len(weights))), other >= 0
+    cell = one[is_pair] - first, other[is_pair] - first
+    curvature[cell] = curvature[cell[::-1]] = value[is_pair]
+    step = np.linalg.solve(curvature + 2 * penalty * np.eye(len(weights)), gradient)
+    loss = np.bincount(one - first, value * (other == _LOSS), len(weights)) + penalty * weights**2
+    described = {name: features[name] for name in ("feature", "uses", "place")}
+    return pa.table({**described, "weight": weights - step, "step": step, "loss": loss})

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
-from math import exp
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.codes import codes_of
 from ladderlens.functions.columns import named
-from ladderlens.models.logistic import fit_contrast
+from ladderlens.models.logistic import fit_contrast, log_odds
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import LAST_FORTNIGHT, SEASON, Settings
-from ladderlens.sources.tables import literal_table
 from ladderlens.storage.scratch import stage
 
 # Side 0's leads before the battle. They are scaled to weigh about as much as a card under the penalty,
@@ -38,19 +36,14 @@ def estimate_card_effects(battles: DataFrame, settings: Settings, penalty: float
     The weights minimize the summed logistic loss plus ``penalty`` times their summed squares.
     ``battles`` counts those in which the feature tells the sides apart.
     """
-    examples = stage(
-        battles.where("eligible").select(
-            _label(settings),
-            codes_of("deck0").alias("own"),
-            codes_of("deck1").alias("opposing"),
-            *named(advantage="strength0 - strength1"),
-        )
+    examples = battles.where("eligible").select(
+        _label(settings),
+        codes_of("deck0").alias("own"),
+        codes_of("deck1").alias("opposing"),
+        *named(advantage="strength0 - strength1"),
     )
-    effects = []
-    if not examples.isEmpty():
-        model = fit_contrast(examples, ["advantage"], penalty)
-        effects = zip([*model.numbers, *model.tokens], model.uses, map(exp, model.weights), strict=True)
-    return literal_table(battles.sparkSession, effects, "feature string, battles bigint, odds_ratio double")
+    weights = fit_contrast(examples, ["advantage"], penalty)
+    return weights.selectExpr("feature", "uses AS battles", "exp(weight) AS odds_ratio")
 
 
 def win_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +67,10 @@ def predict_winners(battles: DataFrame, settings: Settings, train_until: datetim
             *named(**_LEADS),
         )
     )
-    training = examples.where("is_training")
-    log_odds = F.lit(0.0) if training.isEmpty() else fit_contrast(training, list(_LEADS), penalty).log_odds()
-    probability = 0.5 + (0.5 - _LEAST_PROBABILITY) * F.tanh(log_odds / 2)
-    return examples.where("NOT is_training").select("rec_id", "label", probability.alias("probability"))
+    weights = fit_contrast(examples.where("is_training"), list(_LEADS), penalty)
+    scored = log_odds(examples.where("NOT is_training"), ["rec_id", "label"], list(_LEADS), weights)
+    probability = 0.5 + (0.5 - _LEAST_PROBABILITY) * F.tanh(F.col("log_odds") / 2)
+    return scored.select("rec_id", "label", probability.alias("probability"))
 
 
 def _label(settings: Settings) -> Column:

@@ -1,7 +1,8 @@
 """Deck recommendations by item-based collaborative filtering.
 
-A player's taste is their few favourite decks. The model holds, for each deck, what those who favour it
-play most often. Pairing favourites, and not all of a player's decks, keeps training linear in the log.
+Every deck that a player has tried counts as their taste. The model holds, for each deck, what share of its
+players use each other deck beside it. As in word embeddings, two decks are beside each other if they lie
+within a window, here of the player's decks by use. That keeps training linear in the log.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import LAST_FORTNIGHT, SEASON
 from ladderlens.storage.scratch import stage
 
-_FAVOURITES = 4
-_RELATED_DECKS = 30
-# Added to a deck's fans, so that the habits of a handful of players count for little.
+_WINDOW = 16
+# Weaker links are noise, and popularity ranks such decks as well.
+_LEAST_AFFINITY = 0.01
+# Added to a deck's players, so that the habits of a handful of them count for little.
 _SHRINKAGE = 10
 
 
@@ -41,7 +43,7 @@ def recommend_decks(sides: DataFrame, train_until: datetime, min_players: int, t
     widely_played = plays_per_deck(plays).where(f"players >= {min_players}")
     by_popularity = in_order(widely_played, [], [F.desc("players"), "deck_id"]).scan(place=position())
     candidates = stage(by_popularity.rows.select("deck_id", "place"))
-    history = join_lookup(plays, candidates, ["deck_id"], "left")
+    history = stage(join_lookup(plays, candidates, ["deck_id"], "left"))
     tried = history.where("place IS NOT NULL")
 
     offers = _by_taste(tried).unionByName(_by_popularity(history, candidates, top_n))
@@ -51,19 +53,20 @@ def recommend_decks(sides: DataFrame, train_until: datetime, min_players: int, t
 
 
 def _by_taste(tried: DataFrame) -> DataFrame:
-    """For each of a player's favourites, the decks related to it and the share of its fans who play them."""
-    favourites = stage(
-        top_per_group(tried, ["utag"], [F.desc("count"), F.desc("place")], _FAVOURITES).selectExpr(
-            "utag", "deck_id AS favourite"
-        )
+    """For each deck that a player has tried, the decks related to it and the share of its players who use them."""
+    by_use = in_order(tried, ["utag"], [F.desc("count"), "place"]).scan(nth=position())
+    by_use = stage(by_use.rows.select("utag", "deck_id", "nth"))
+    reach = f"explode(sequence(greatest(nth - {_WINDOW}, 1), nth + {_WINDOW})) AS nth"
+    beside = by_use.selectExpr("utag", "deck_id AS known", reach).join(by_use, ["utag", "nth"])
+    together = stage(beside.groupBy("known", "deck_id").count())
+    players = together.where("known = deck_id").selectExpr("known", "count AS players")
+    related = (
+        join_lookup(together.where("known <> deck_id"), players, ["known"])
+        .selectExpr("known", "deck_id", f"count / (players + {_SHRINKAGE}) AS affinity")
+        .where(F.col("affinity") >= _LEAST_AFFINITY)
     )
-    played_by_fans = join_lookup(tried.select("utag", "deck_id"), favourites, ["utag"])
-    together = played_by_fans.groupBy("favourite", "deck_id").count()
-    # All fans of a deck play it, so the highest count is their number.
-    related = top_per_group(together, ["favourite"], [F.desc("count"), "deck_id"], _RELATED_DECKS).selectExpr(
-        "favourite", "deck_id", f"count / (max(count) OVER (PARTITION BY favourite) + {_SHRINKAGE}) AS affinity"
-    )
-    return join_lookup(favourites, related, ["favourite"]).selectExpr("utag", "deck_id", "affinity", "NULL AS place")
+    offers = join_lookup(by_use.selectExpr("utag", "deck_id AS known"), related, ["known"])
+    return offers.selectExpr("utag", "deck_id", "affinity", "NULL AS place")
 
 
 def _by_popularity(history: DataFrame, candidates: DataFrame, top_n: int) -> DataFrame:

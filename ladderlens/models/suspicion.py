@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
 from ladderlens.functions.rates import finite_or_null
+from ladderlens.functions.times import SECONDS_PER_DAY
 from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.leaderboard import rank_subsets
 from ladderlens.operators.ordered import in_order, previous
 from ladderlens.operators.totals import SUBSET_MEASURES, tally
 from ladderlens.plans.dataset import Dataset
-from ladderlens.settings import SEASON
+from ladderlens.settings import SEASON, Settings
 from ladderlens.storage.scratch import stage, stage_and_measure
 
 # Each signal, with the least spread that counts as ordinary; without it a signal that is 0 for most
@@ -40,10 +41,16 @@ def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_decks_fair_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard without the battles in which a flagged account took part."""
-    data = Dataset(spark, data_dir)
-    sides = data.eligible_sides().select("utag", "opponent", "deck_id", "win", "advantage", "league", "ctrophies")
-    fair = without_accounts(sides, score_accounts(data.sides()).where("flagged"))
-    return rank_subsets(stage(tally(fair, ["deck_id", "utag"], SUBSET_MEASURES)), SEASON)
+    return rank_fair_play(Dataset(spark, data_dir).sides(), SEASON)
+
+
+def rank_fair_play(sides: DataFrame, settings: Settings) -> DataFrame:
+    """`rank_subsets` over the eligible battles between accounts that `score_accounts` does not flag."""
+    judged = ("game", "ts", "rec_id", "side", "touch", "elixir", "round")
+    ranked = ("eligible", "deck_id", "advantage", "league", "ctrophies")
+    sides = stage(sides.select("utag", "opponent", "win", *judged, *ranked))
+    fair = without_accounts(sides.where("eligible").drop(*judged), score_accounts(sides).where("flagged"))
+    return rank_subsets(stage(tally(fair, ["deck_id", "utag"], SUBSET_MEASURES)), settings)
 
 
 def without_accounts(sides: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -54,27 +61,23 @@ def without_accounts(sides: DataFrame, accounts: DataFrame) -> DataFrame:
     return sides
 
 
-def score_accounts(sides: DataFrame, min_sides: int = 10, threshold: float = 5.0) -> DataFrame:
-    """One row per account with at least ``min_sides`` sides outside practice games.
+def score_accounts(sides: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """One row per account, with five of its `account_signals`.
 
-    * ``steady_share``: battles that follow the same pause as the one before, as under a timer;
-    * ``idle_share``: battles in which the player was not active;
-    * ``mean_elixir``: wasted elixir per battle;
-    * ``top_opponent_share``: rematches against the most frequent opponent;
-    * ``thrown_share``: the largest surplus of losses to one opponent, beyond the first.
-
-    ``score`` is the length of the vector of z-scores, ``main_signal`` names its largest part, and an
-    account is ``flagged`` from ``threshold`` on.
+    ``score`` is the length of the vector of their z-scores, ``main_signal`` names its largest part, and an
+    account is ``flagged`` from ``threshold`` on. A short history is padded with ordinary sides, so it takes
+    more to stand out with one.
     """
     accounts, quartiles = stage_and_measure(
-        _signals(sides.where("NOT game <=> 'practice'")).where(f"sides >= {min_sides}"),
-        **{f"{name}_{q}": f"approx_percentile({name}, {q / 4})" for name in _SIGNALS for q in (1, 2, 3)},
+        account_signals(sides).select("utag", "sides", *_SIGNALS),
+        **{name: f"approx_percentile(if(sides > 0, {name}, NULL), array(0.25, 0.5, 0.75))" for name in _SIGNALS},
     )
     excess = {}
     for name, least_spread in _SIGNALS.items():
-        low, median, high = (quartiles[f"{name}_{q}"] or 0.0 for q in (1, 2, 3))
+        low, median, high = quartiles[name] or [0.0] * 3
         spread = max((high - low) / _IQR_PER_DEVIATION, least_spread)
         excess[name] = f"greatest(({name} - {median}D) / {spread}D, 0)"
+    excess["mean_elixir"] += f" * sides / (sides + {_PRIOR_SIDES})"
     score = f"sqrt({' + '.join(f'pow({z}, 2)' for z in excess.values())})"
     largest = ", ".join(f"named_struct('z', {z}, 'name', '{name}')" for name, z in excess.items())
     return accounts.selectExpr("*", f"{score} AS score").selectExpr(
@@ -82,15 +85,29 @@ def score_accounts(sides: DataFrame, min_sides: int = 10, threshold: float = 5.0
     )
 
 
-def _signals(sides: DataFrame) -> DataFrame:
+def account_signals(sides: DataFrame) -> DataFrame:
+    """How each account behaves in its ``sides`` outside practice games. Without any, all is 0.
+
+    * ``steady_share``: battles that follow the same pause as the one before, as under a timer;
+    * ``idle_share``: battles in which the player was not active;
+    * ``mean_elixir`` and ``elixir_spread``: the mean and standard deviation of wasted elixir;
+    * ``same_elixir_share``: battles with nearly the same waste as the one before;
+    * ``top_opponent_share``: rematches against the most frequent opponent;
+    * ``thrown_share``: the largest surplus of losses to one opponent, beyond the first;
+    * ``net_loss_share``: the surplus of losses to anyone;
+    * ``daily_rhythm``: 0 for play around the clock, and near 1 for play at one time of day.
+    """
     order = ["second", "rec_id", "side"]
-    played = sides.withColumns({"second": F.unix_seconds("ts"), "elixir": finite_or_null("elixir")})
+    played = sides.withColumns(
+        {"second": F.unix_seconds("ts"), "elixir": finite_or_null("elixir"), "practice": F.expr("game <=> 'practice'")}
+    ).select("utag", "practice", *order, "opponent", "win", "touch", "elixir", "round")
     timed = (
-        in_order(played.select("utag", *order, "opponent", "win", "touch", "elixir", "round"), ["utag"], order)
-        .scan(second_before=previous("second"))
+        in_order(played, ["utag", "practice"], order)
+        .scan(second_before=previous("second"), elixir_before=previous("elixir"))
         .scan(pause_before=previous(F.expr("second - second_before")))
     )
-    pairings = timed.rows.groupBy("utag", "opponent").agg(
+    angle = f"2 * pi() * second / {SECONDS_PER_DAY}"
+    pairings = timed.rows.groupBy("utag", "practice", "opponent").agg(
         *named(
             count="count(*)",
             # The later rounds of a duel are part of one meeting.
@@ -99,17 +116,25 @@ def _signals(sides: DataFrame) -> DataFrame:
             steady="count_if(pause_before > 0 AND abs(second - second_before - pause_before) <= 2 + pause_before / 50)",
             idle="count_if(touch <> 1)",
             wasted="sum(elixir)",
+            wasted_squares="sum(elixir * elixir)",
             measured="count(elixir)",
+            same_elixir="count_if(abs(elixir - elixir_before) <= 0.2)",
+            east=f"sum(cos({angle}))",
+            north=f"sum(sin({angle}))",
         )
     )
-    padded = f"(sum(count) + {_PRIOR_SIDES})"
-    return pairings.groupBy("utag").agg(
-        *named(
-            sides="sum(count)",
-            steady_share=f"sum(steady) / {padded}",
-            idle_share=f"sum(idle) / {padded}",
-            mean_elixir="coalesce(try_divide(sum(wasted), sum(measured)), 0)",
-            top_opponent_share=f"greatest(max(meetings) - 1, 0) / {padded}",
-            thrown_share=f"greatest(max(net_losses) - 1, 0) / {padded}",
-        )
-    )
+    padded, mean = f"(sum(count) + {_PRIOR_SIDES})", "try_divide(sum(wasted), sum(measured))"
+    signals = {
+        "sides": "sum(count)",
+        "steady_share": f"sum(steady) / {padded}",
+        "idle_share": f"sum(idle) / {padded}",
+        "mean_elixir": mean,
+        "elixir_spread": f"sqrt(try_divide(sum(wasted_squares), sum(measured)) - pow({mean}, 2))",
+        "same_elixir_share": f"sum(same_elixir) / {padded}",
+        "top_opponent_share": f"greatest(max(meetings) - 1, 0) / {padded}",
+        "thrown_share": f"greatest(max(net_losses) - 1, 0) / {padded}",
+        "net_loss_share": f"sum(net_losses) / {padded}",
+        "daily_rhythm": "hypot(sum(east), sum(north)) / sum(count)",
+    }
+    outside_practice = (F.max(F.when(~F.col("practice"), finite_or_null(name))).alias(name) for name in signals)
+    return pairings.groupBy("utag", "practice").agg(*named(**signals)).groupBy("utag").agg(*outside_practice).fillna(0)

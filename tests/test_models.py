@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
-from itertools import islice
+from itertools import batched, islice
 from random import Random
 
 import numpy as np
@@ -14,18 +15,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderlens import SEASON, Dataset
-from ladderlens.definitions import with_needs
-from ladderlens.models.archetypes import deck_archetypes
+from ladderlens.analytics.buildable import best_buildable
+from ladderlens.definitions import load_sql, with_needs
+from ladderlens.models.archetypes import cluster_decks, deck_archetypes
+from ladderlens.models.cheaters import cheater_prediction, predict_cheaters
 from ladderlens.models.churn import player_churn, predict_churn
 from ladderlens.models.embeddings import find_substitutes
+from ladderlens.models.equilibrium import find_equilibrium, meta_equilibrium
 from ladderlens.models.logistic import fit_contrast
 from ladderlens.models.outcomes import card_effects, estimate_card_effects, predict_winners, win_prediction
-from ladderlens.models.recommendations import deck_recommendations
-from ladderlens.models.suspicion import score_accounts, without_accounts
+from ladderlens.models.recommendations import deck_recommendations, recommend_decks
+from ladderlens.models.suspicion import rank_fair_play, score_accounts, suspicious_accounts, without_accounts
 from ladderlens.operators.dedup import clean_sightings
+from ladderlens.operators.sides import to_eligible_sides
+from ladderlens.operators.totals import tally
 from ladderlens.settings import LAST_FORTNIGHT
 from ladderlens.sources.tables import literal_table
-from tests.builders import DAY, battle, battles_of, player, rows_of, sides_of, table_of
+from ladderlens.storage.scratch import stage
+from tests.builders import DAY, DECK_A, DECK_B, at, battle, battles_of, player, rows_of, sides_of, table_of
 from tests.comparison import assert_same_rows, run_sql
 from tests.query_runs import runs
 
@@ -76,13 +83,33 @@ def test_card_effects_of_a_single_battle(spark, winner):
     assert (odds["01"] * odds["0c"], odds["05"], odds["advantage"]) == pytest.approx((1, 1, 1))
 
 
-def test_a_vocabulary_too_large_for_full_curvature_gives_the_same_fit(spark):
+def test_features_in_several_blocks_get_the_same_fit(spark):
     random = Random(5)
     tokens = [*"abcd" * 20, *"efghijklmnop"]
     rows = [(n % 2, random.sample(tokens, 3), random.sample(tokens, 3), random.random()) for n in range(80)]
     examples = literal_table(spark, rows, "label int, own array<string>, opposing array<string>, lead double")
-    full, partial = (fit_contrast(examples, ["lead"], 5.0, max_coupled) for max_coupled in (100, 5))
-    assert partial.weights == pytest.approx(full.weights, abs=1e-8)
+    full, divided = (dict(rows_of(fit_contrast(examples, ["lead"], 5.0, size).drop("uses"))) for size in (100, 9))
+    assert divided == pytest.approx(full, abs=1e-8)
+
+
+def test_models_take_over_a_hundred_thousand_stray_codes(spark):
+    """Each battle has sixteen codes that no other battle has, and the first side always wins."""
+    codes = [chr(0x4E00 + high) + chr(0x4E00 + low) for high in range(320) for low in range(320)]
+    decks = ["".join(cards) for cards in batched(codes, 8)]
+    pairs = enumerate(batched(decks, 2))
+    sightings = [battle(800 * n, player(f"#{n}", one), player("#B", other)) for n, (one, other) in pairs]
+    battles = stage(clean_sightings(battles_of(spark, sightings), SEASON))
+    sides = to_eligible_sides(battles, SEASON)
+
+    effects = estimate_card_effects(battles, SEASON).where("battles = 1").toArrow()["odds_ratio"].to_numpy()
+    weights = np.abs(np.log(effects))
+    assert len(weights) == len(codes) and np.allclose(10 * weights, 1 / (1 + np.exp(16 * weights)))
+    assert rows_of(predict_winners(battles, SEASON, LAST_FORTNIGHT).select("probability").distinct()) == [(0.5,)]
+    assert cluster_decks(sides).count() == len(decks)
+    cards = table_of(spark, "cards", [{"code": code, "name": code, "kind": "troop"} for code in codes[:2008]])
+    assert find_substitutes(sides, cards, dimensions=2, top_n=1).count() == 2008
+    owners = literal_table(spark, [("#A", codes)], "utag string, owned array<string>")
+    assert rows_of(best_buildable(owners, tally(sides, ["deck_id"])), "deck_id") == [(deck,) for deck in decks[:6:2]]
 
 
 @runs([win_prediction], "sf0.01", "sf0.1")
@@ -168,6 +195,43 @@ def test_recommendations_are_complete_and_beat_popularity(result, folders, table
         assert hits > 1.2 * baseline
 
 
+def test_even_a_players_least_used_deck_shapes_their_recommendations(spark):
+    usual = [*"abcd" * 5]
+    repertoires = {"fond of e": [*usual, "e"], "fond of f": [*usual, "f"]}
+    repertoires |= {f"{decks}{number}": list(decks) for decks in ("abcd", "ex", "fy") for number in range(10)}
+    played = [(utag, deck, at(0)) for utag, decks in repertoires.items() for deck in decks]
+    sides = literal_table(spark, played, "utag string, deck_id string, ts timestamp")
+    best = recommend_decks(sides, at(1), min_players=3, top_n=1).where("utag LIKE 'fond%'")
+    assert rows_of(best, "utag", "deck_id") == [("fond of e", "x"), ("fond of f", "y")]
+
+
+@runs([meta_equilibrium], "sf0.1", "messy")
+def test_no_proven_deck_beats_the_mix(result, folders, tables):
+    decks = result.to_pandas().set_index("deck_id")
+    proven = run_sql(load_sql("played_decks"), folders[tables]).to_pandas().query("supported").set_index("deck_id")
+    assert decks.played_share.to_dict() == pytest.approx((proven["count"] / proven["count"].sum()).to_dict())
+    met = run_sql(load_sql("deck_matchups"), folders[tables]).to_pandas().eval("payoff = (win + 1) / (count + 2)")
+    payoffs = met.pivot(index="deck_id", columns="against", values="payoff").reindex(decks.index, columns=decks.index)
+    assert decks.mix_share.min() >= 0 and decks.mix_share.sum() == pytest.approx(1)
+    assert decks.ratio_against_mix.to_numpy() == pytest.approx(payoffs.fillna(0.5) @ decks.mix_share)
+    assert decks.ratio_against_mix.max() <= 0.501
+
+
+def test_the_pool_grows_until_it_holds_a_whole_cycle(spark):
+    """Rock leads scissors by twice as much as the other two winners lead, so paper makes up half the mix."""
+    records = [("rock", "scissors", 8), ("scissors", "paper", 6), ("paper", "rock", 6), ("rock", "weak", 8)]
+    played = [
+        side
+        for winner, loser, wins in records
+        for n in range(8)
+        for side in ((winner, loser, "#A", int(n < wins)), (loser, winner, "#B", int(n >= wins)))
+    ]
+    sides = literal_table(spark, played, "deck_id string, opposing_deck_id string, utag string, win int")
+    mix = find_equilibrium(sides, replace(SEASON, min_count=1, min_players=1), newcomers=1)
+    expected = {"paper": 0.5, "rock": 0.25, "scissors": 0.25, "weak": 0}
+    assert dict(rows_of(mix, "deck_id", "mix_share")) == pytest.approx(expected, abs=0.01)
+
+
 def test_embeddings_find_cards_that_take_turns(spark):
     """In each of three styles, every deck position is filled by one of two cards."""
     random = Random(3)
@@ -209,3 +273,34 @@ def test_planted_bots_and_throwers_are_flagged_and_no_one_else(spark):
         "#catcher": "top_opponent_share",
     }
     assert without_accounts(sides, flagged).count() == 2 * (1500 + 40)
+
+
+@runs([suspicious_accounts], "sf0.01", "messy")
+def test_every_account_is_scored(result, folders, tables):
+    assert sorted(result["utag"].to_pylist()) == sorted(set(true_sides(folders[tables]).utag))
+    assert np.isfinite(result["score"].to_numpy()).all()
+
+
+def test_thrown_games_do_not_reach_the_fair_play_leaderboard(spark):
+    """Deck A wins 50 of 80 honest battles. Forty thrown ones would put deck B ahead."""
+    honest = [battle(60 * n, player(f"a{n}"), player(f"b{n}", DECK_B), winner=int(n < 50)) for n in range(80)]
+    thrown = [battle(60 * n * n, player("#thrower"), player("#catcher", DECK_B), winner=0) for n in range(40)]
+    ranked = rank_fair_play(sides_of(spark, honest + thrown), replace(SEASON, sizes=(8,)))
+    assert rows_of(ranked, "rank", "id", "count", "win") == [(1, DECK_A, 80, 50), (2, DECK_B, 80, 30)]
+
+
+@runs([cheater_prediction], "sf0.1")
+def test_cheaters_are_told_apart_among_accounts_first_judged_later(result):
+    unseen = result.to_pandas().query("known_verdict.isna() and later_verdict.notna()")
+    assert area_under_curve(unseen.probability, unseen.later_verdict != "fair") >= 0.8
+
+
+def test_cheater_prediction_does_not_see_later_verdicts(spark):
+    judged = [("#A", 0, "fair"), ("#B", 0, "unclear"), ("#B", 9, "BOT"), (None, 0, "bot")]
+    reviews = [
+        {"review_id": number, "utag": utag, "reviewed_at": at(seconds), "verdict": verdict}
+        for number, (utag, seconds, verdict) in enumerate(judged)
+    ]
+    predicted = predict_cheaters(sides_of(spark, [battle()]), table_of(spark, "account_reviews", reviews), at(9))
+    columns = "utag", "known_verdict", "later_verdict", "probability"
+    assert rows_of(predicted, *columns) == [("#A", "fair", None, None), ("#B", None, "bot", None)]
