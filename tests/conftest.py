@@ -11,6 +11,7 @@ from tests.builders import write_dataset
 from tests.messy_data import messy_tables
 from tests.query_runs import QueryRuns, case_of
 from tests.sessions import as_if_large
+from tests.small_seasons import dirty_day, five_decks
 
 
 @pytest.fixture(scope="session")
@@ -22,8 +23,13 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Thousands of tiny jobs finish sooner without the optimizing compiler. Hadoop starts a process
+            # for every local file and checksum that it writes, so those are made few and cheap.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                "-Djdk.lang.Process.launchMechanism=vfork"
+            ),
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -42,15 +48,18 @@ def either(request, spark):
     return as_if_large(spark) if request.param == "large" else spark
 
 
+class Folders(dict):
+    """Folders of input tables by name. A name that the tests do not build is looked for in ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name):
+        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory):
-    """Folders of input tables: the given ones, one full of odd rows, and one without any rows."""
-    given = {name: os.path.join(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.001", "sf0.01", "sf0.1")}
-    return {
-        **given,
-        "messy": write_dataset(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7)),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
-    }
+    """The given tables, a set full of odd rows, one without any rows, and two with known answers."""
+    built = {"messy": messy_tables(seed=7), "empty": {}, "five decks": five_decks(), "dirty day": dirty_day()}
+    return Folders({name: write_dataset(tmp_path_factory.mktemp("tables"), **rows) for name, rows in built.items()})
 
 
 @pytest.fixture(scope="session", autouse=True)

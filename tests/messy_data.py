@@ -28,13 +28,15 @@ _BAD_LINES = ["", " \t", "\r", "null", "[]", "429", "{}", "throttled", '{"date":
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all six input tables."""
+    """The rows of all input tables."""
     random = Random(seed)
     decks = _decks(random)
     sightings = _sightings(random, decks, matches=2200)
     ids = random.sample(range(-50, 10**12), len(sightings))
+    battles = [{"rec_id": rec_id, **sighting} for rec_id, sighting in zip(ids, sightings, strict=True)]
     return {
-        "battles": [{"rec_id": rec_id, **sighting} for rec_id, sighting in zip(ids, sightings, strict=True)],
+        "battles": battles + _battles_of_disjoint_decks(),
+        "moderated_battles": battles,
         "battle_lines": _lines(random, _sightings(random, decks, matches=500)),
         "player_profiles": _profiles(random),
         "deck_requests": _requests(random, decks),
@@ -43,6 +45,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             {"change_id": number, "code": random.choice([*CODES, "zz"]), "effective_at": at(seconds), "kind": "nerf"}
             for number, seconds in enumerate([-400 * DAY, *(_moment(random) for _ in range(12))])
         ],
+        "account_reviews": _reviews(random),
     }
 
 
@@ -106,6 +109,15 @@ def _sightings(random: Random, decks: list[list[str]], matches: int) -> list[dic
     return sightings
 
 
+def _battles_of_disjoint_decks() -> list[dict]:
+    """`CODES` are too few for three decks without a common card, so two more decks are proven against each other."""
+    first, second = ("".join(f"{letter}{slot}" for slot in range(8)) for letter in "xy")
+    return [
+        battle(HOUR * n, player(f"#x{n % 10}", first), player(f"#y{n % 11}", second), rec_id=10**12 + n, winner=n % 2)
+        for n in range(80)
+    ]
+
+
 def _blurred(random: Random, sighting: dict, seconds: float) -> dict:
     """One report of a battle: late, mirrored or wrong in some field, as chance has it."""
     first, second = sighting["players"]
@@ -169,6 +181,19 @@ def _requests(random: Random, decks: list[list[str]]) -> list[dict]:
     return requests + random.sample(requests, 40)
 
 
+def _reviews(random: Random) -> list[dict]:
+    reviews = [
+        {
+            "review_id": review_id,
+            "reviewed_at": at(_moment(random)),
+            "utag": random.choice([*TAGS, "#NEW", None]),
+            "verdict": random.choice(["fair", "fair", "FAIR", "bot", "thrower", "unclear", None]),
+        }
+        for review_id in range(60)
+    ]
+    return reviews + random.sample(reviews, 10)
+
+
 def _cards(random: Random) -> list[dict]:
     kinds = {**dict.fromkeys([*CODES[1:-2], "ee"], "troop"), CODES[0]: "tower", "f0": "tower", "f9": "tower"}
     return [
