@@ -27,7 +27,7 @@ def boxed(rows: DataFrame) -> DataFrame:
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The `boxed` documents with their `KEYS`."""
-    id_key = "coalesce(bigint(row.doc_id), xxhash64(row.text)) AS id_key"
+    id_key = "coalesce(bigint(row.doc_id), xxhash64('no id', row.text)) AS id_key"
     return boxed(docs).selectExpr("row", id_key, "hash(row.text) AS text_key")
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.functions.columns import evaluated_once
 from ladderlens.llm.frames import KEYS, keyed, unboxed, without_positions
 from ladderlens.operators.joins import broadcast_if_small
 
+_LINES = r"nvl(split(row.text, '\n'), array())"
+
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """Remove each line that lies in ``window`` consecutive lines which also occur earlier in the corpus.
@@ -30,35 +31,40 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
     rows = keyed(docs)
-    firsts = _first_occurrences(_with_windows(rows, window), window)
-    later = "array_except(windows, nvl(firsts, array()))"
+    firsts = broadcast_if_small(_first_occurrences(rows, window))
+    later = f"array_except({_window_starts(window)}, nvl(firsts, array()))"
     covered = f"array_distinct(flatten(transform({later}, start -> sequence(start, start + {window - 1}))))"
-    marked = _with_windows(rows.join(broadcast_if_small(firsts), KEYS, "left"), window).select(
-        "row", "lines", evaluated_once(F.expr(covered)).alias("covered")
-    )
     following = "transform(covered, line -> line + 1)"
     edges = f"array_except(covered, {following}), array_except({following}, covered)"
-    kept = f"array_join({without_positions('lines', 'covered')}, '\\n')"
-    return unboxed(
-        marked,
-        n_lines=F.expr("bigint(size(lines))"),
-        n_removed=F.expr("bigint(size(covered))"),
-        spans=F.expr(f"zip_with({edges}, (s, e) -> struct(s AS start, e AS end))"),
-        clean_text=F.expr(f"if(size(covered) = 0, row.text, {kept})"),
-    )
-
-
-def _with_windows(rows: DataFrame, window: int) -> DataFrame:
-    """Add the ``lines``, and the numbers of those at which ``windows`` with some content begin."""
-    lined = rows.withColumn("lines", evaluated_once(F.expr("nvl(split(row.text, '\\n'), array())")))
-    counts = f"i + {window} <= size(lines) AND exists(slice(lines, i + 1, {window}), l -> btrim(l, ' \\t\\r') <> '')"
-    return lined.withColumn("windows", F.expr(f"filter(transform(lines, (line, i) -> i), i -> {counts})"))
+    results = {
+        "n_lines": "bigint(size(lines))",
+        "n_removed": "bigint(size(covered))",
+        "spans": f"zip_with({edges}, (s, e) -> struct(s AS start, e AS end))",
+        "clean_text": f"if(size(covered) = 0, row.text, array_join({without_positions('lines', 'covered')}, '\\n'))",
+    }
+    record = f"struct({', '.join(f'{value} AS {name}' for name, value in results.items())})"
+    found = F.expr(_let("lines", _LINES, _let("covered", covered, record)))
+    marked = rows.join(firsts, KEYS, "left").withColumn("found", found)
+    return unboxed(marked, **{name: f"found.{name}" for name in results})
 
 
 def _first_occurrences(rows: DataFrame, window: int) -> DataFrame:
     """For each document, the ``firsts``: its windows that occur nowhere earlier."""
     lines = ", ".join(f"lines[i + {step}]" for step in range(window))
-    hashed = f"transform(windows, i -> struct(i, xxhash64(0, {lines}), xxhash64(1, {lines})))"
-    windows = rows.selectExpr("row.doc_id IS NULL AS is_unnamed", *KEYS, f"inline({hashed}) AS (start, high, low)")
+    hashed = f"transform({_window_starts(window)}, i -> struct(i, xxhash64(0, {lines}), xxhash64(1, {lines})))"
+    windows = rows.selectExpr(
+        "row.doc_id IS NULL AS is_unnamed", *KEYS, f"inline({_let('lines', _LINES, hashed)}) AS (start, high, low)"
+    )
     earliest = windows.groupBy("high", "low").agg(F.min(F.struct("is_unnamed", *KEYS, "start")).alias("first"))
     return earliest.select("first.*").groupBy(*KEYS).agg(F.collect_list("start").alias("firsts"))
+
+
+def _window_starts(window: int) -> str:
+    """SQL for the numbers of the ``lines`` at which windows with some content begin."""
+    has_content = f"exists(slice(lines, i + 1, {window}), line -> btrim(line, ' \\t\\r') <> '')"
+    return f"filter(transform(lines, (line, i) -> i), i -> i + {window} <= size(lines) AND {has_content})"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes ``value`` once for all of ``body``. Catalyst may copy a plain column into every loop."""
+    return f"transform(array({value}), {name} -> {body})[0]"
