@@ -59,7 +59,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """Each ``sequence_id`` with its ``n_tokens`` and ``ids``, padded to ``capacity`` unless it is a power of two long."""
+    """Each ``sequence_id`` with its ``ids``, padded to ``capacity`` unless their ``n_tokens`` is a power of two."""
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids")
     )

@@ -25,7 +25,6 @@ _SHAPE_BYTES = bytes.maketrans(
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * len(NON_ASCII),
 )
 _FOLDS = 3
-_MAX_EPOCHS = 100
 
 
 @dataclass(frozen=True)
@@ -131,7 +130,7 @@ def dual_coordinate_descent(
     """
     weights, bias, duals = np.zeros(len(scales), np.float32), 0.0, np.zeros(len(signs))
     active, random = np.arange(len(signs)), np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
+    while True:
         worst, unsettled = 0.0, []
         for row in random.permutation(active).tolist():
             features = examples[row].astype(np.intp)
@@ -148,9 +147,8 @@ def dual_coordinate_descent(
             if step or abs(slope) < tolerance:
                 unsettled.append(row)
         if worst < tolerance and len(active) == len(signs):
-            break
+            return weights, bias
         active = np.arange(len(signs)) if worst < tolerance else np.array(unsettled)
-    return weights, bias
 
 
 def _fit(examples: Sequence[np.ndarray], signs: np.ndarray, cost: float) -> QualityModel:

@@ -45,7 +45,8 @@ def planted_example(text: str, known: Iterable[Span], random: Random) -> tuple[s
 
 def _secret_phrase(random: Random) -> tuple[str, str]:
     key = _drawn(random, random.choice(_ALPHABETS), 20, 64)
-    prefixed = random.choice(_PREFIXES) + _drawn(random, _ALPHANUMERIC, 20, 48)
+    unknown_prefix = random.choice("-_").join([*(_word(random)[:4] for _ in range(random.randint(1, 3))), ""])
+    prefixed = random.choice([random.choice(_PREFIXES), unknown_prefix]) + _drawn(random, _ALPHANUMERIC, 20, 48)
     signed = ".".join(opening + _drawn(random, _ALPHANUMERIC, 20, 60) for opening in ("eyJ", "eyJ", ""))
     password = _drawn(random, _ALPHANUMERIC, 4, 9) + str(random.randrange(100)) + _drawn(random, _ALPHANUMERIC, 3, 8)
     any_key = random.choice([key, key, prefixed, signed])
@@ -80,7 +81,8 @@ def _harmless_phrase(random: Random) -> str:
             "-".join(_drawn(random, _HEX, size, size) for size in (8, 4, 4, 4, 12)),
         ]
     )
-    mention = _assigned(random, _KEY_NAMES + _PASSWORD_NAMES, random.choice([words[0], "None", "_".join(words).upper()]))
+    placeholder = random.choice([words[0], "None", "_".join(words).upper()])
+    mention = _assigned(random, _KEY_NAMES + _PASSWORD_NAMES, placeholder)
     return random.choice([value, value, _assigned(random, _OTHER_NAMES, value), mention])
 
 
@@ -90,7 +92,7 @@ def _assigned(random: Random, names: tuple[str, ...], value: str) -> str:
 
 
 def _word(random: Random) -> str:
-    return _drawn(random, string.ascii_lowercase, 3, 9)
+    return _drawn(random, string.ascii_lowercase, 2, 9)
 
 
 def _drawn(random: Random, alphabet: str, shortest: int, longest: int) -> str:

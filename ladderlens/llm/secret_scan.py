@@ -109,7 +109,8 @@ def match_patterns(text: str) -> list[Finding]:
 
 
 def _scan(tagger: Crf, mask: str, texts: Texts) -> dict[str, Any]:
-    spans, redacted = [[] for _ in range(len(texts))], [texts[row].decode(errors="replace") for row in range(len(texts))]
+    redacted = [texts[row].decode(errors="replace") for row in range(len(texts))]
+    spans = [[] for _ in redacted]
     # RE2 rules most texts out many times faster than Python's own engine.
     for row in np.flatnonzero(texts.contain("|".join(pattern for pattern, _, _ in PATTERNS.values()))):
         spans[row] = match_patterns(redacted[row])
@@ -126,11 +127,13 @@ def _scan(tagger: Crf, mask: str, texts: Texts) -> dict[str, Any]:
 
 
 def _tag(tagger: Crf, texts: Texts) -> dict[int, list[Span]]:
-    """The code point ranges that the tagger marks, for the texts that have any."""
+    """The code point ranges that the tagger marks, for the texts that have any. Ranges that touch are one."""
     tokens = texts.tokens(_TOKEN_BYTES)
     tags = tagger.decode(_features(texts, tokens), tokens.offsets[:-1][tokens.counts > 0])
     firsts = np.flatnonzero((tags == BEGIN) | ((tags == INSIDE) & (tokens.shifted(tags, -1) == OUTSIDE)))
     lasts = np.flatnonzero((tags != OUTSIDE) & (tokens.shifted(tags, 1) != INSIDE))
+    is_apart = tokens.starts[firsts] != np.roll(tokens.ends[lasts], 1)
+    firsts, lasts = firsts[is_apart], lasts[np.roll(is_apart, -1)]
     owners = tokens.owners[firsts]
     places = np.stack([texts.offsets[owners], tokens.starts[firsts], tokens.ends[lasts]])
     continuation_bytes = np.flatnonzero(texts.array() & 0xC0 == 0x80)
