@@ -13,18 +13,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ladderlens.functions.columns import named
+from ladderlens.graphs.propagation import edges_per_shard
 from ladderlens.operators.joins import join_lookup
 from ladderlens.storage.scratch import stage, stage_and_measure
 
+_SHARDS_PER_TASK = 8
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` that is linked to another, with the lowest node of its ``component``."""
-    edges = edges.selectExpr(
-        f"greatest({one_end}, {other_end}) AS child", f"least({one_end}, {other_end}) AS parent"
-    ).where("child <> parent")
+    edges = edges.selectExpr(f"greatest({one_end}, {other_end}) AS child", f"least({one_end}, {other_end}) AS parent")
+    edges, measured = stage_and_measure(edges.where("child <> parent"), edges="count(*)")
+    # The fuller a task, the more it collapses and the fewer passes it takes. No pass adds edges.
+    tasks = measured["edges"] // (_SHARDS_PER_TASK * edges_per_shard(edges.sparkSession)) + 1
     while True:
         # Collapsing ahead of the shuffle too leaves each node, however busy, one edge per task.
-        edges = stage(_collapse_partitions(_collapse_partitions(edges).repartition("child")))
+        edges = stage(_collapse_partitions(_collapse_partitions(edges.coalesce(tasks)).repartition(tasks, "child")))
         nodes, measured = stage_and_measure(
             edges.selectExpr("stack(2, child, parent, parent, NULL) AS (node, parent)")
             .groupBy("node")
