@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ladderlens.functions.columns import named
+from ladderlens.functions.columns import json_literal, named
 from ladderlens.graphs.components import connected_components
 from ladderlens.llm.frames import KEYS, described, keyed, unboxed, whole_groups
 from ladderlens.llm.texts import Texts, byte_kinds, offsets_of, spans_to_positions
 from ladderlens.operators.joins import broadcast_if_small, join_lookup
 from ladderlens.session import task_count
-from ladderlens.sources.tables import literal_table
-from ladderlens.storage.scratch import stage
+from ladderlens.storage.scratch import stage, stage_and_measure
 
 _WORD_BYTES = byte_kinds(bytes(set(range(256)) - set(b" \t\n\v\f\r")))
 _SEED = 42
@@ -48,14 +47,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2, bu
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, bucket_size: int = 512) -> DataFrame:
     """Exactly one input row for each of the `near_duplicate_groups`: one with its least id."""
-    members = _grouped(docs, shingle, radius, bucket_size).selectExpr("component", "doc_id IS NULL AS unnamed", *KEYS)
-    counted = members.groupBy(*members.columns).count()
+    members = _grouped(docs, shingle, radius, bucket_size).where("component IS NOT NULL")
+    counted = stage(members.groupBy("component", F.isnull("doc_id").alias("unnamed"), *KEYS).count())
     leaders = counted.groupBy("component").agg(F.min(F.struct("unnamed", *KEYS, "count")).alias("leader"))
     leaders, rows = stage(leaders.select("leader.*")), keyed(docs)
-    kept = rows.join(broadcast_if_small(leaders.where("count = 1").select(*KEYS)), KEYS, "semi")
-    repeated = leaders.where("count > 1")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(join_lookup(rows, repeated, KEYS, "semi", leaders).dropDuplicates(KEYS))
+    surplus = counted.join(leaders.where("count = 1"), KEYS, "anti").select(*KEYS)
+    kept = join_lookup(rows, surplus, KEYS, "anti", counted)
+    # A leader whose row is repeated has just gone with its copies, and one of them is brought back.
+    if not (repeated := leaders.where("count > 1")).isEmpty():
+        kept = kept.unionByName(join_lookup(rows, repeated, KEYS, "semi", counted).dropDuplicates(KEYS))
     return unboxed(kept)
 
 
@@ -65,7 +65,8 @@ def fingerprints(texts: Texts, shingle: int) -> np.ndarray:
     widths = np.minimum(words.counts, shingle)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     firsts = spans_to_positions(words.offsets[:-1], counts)
-    bounds = zip(words.starts[firsts].tolist(), words.ends[firsts + np.repeat(widths, counts) - 1].tolist(), strict=True)
+    lasts = firsts + np.repeat(widths, counts) - 1
+    bounds = zip(words.starts[firsts].tolist(), words.ends[lasts].tolist(), strict=True)
     hashes = np.array([xxh64_intdigest(joined[start:end], _SEED) for start, end in bounds], np.uint64).view(np.int64)
     filled = np.flatnonzero(counts)
     begins, prints = offsets_of(counts)[filled], np.zeros(len(texts), np.int64)
@@ -96,12 +97,13 @@ def link_fingerprints(prints: DataFrame, radius: int, bucket_size: int) -> DataF
     members, frees, ready = prints.selectExpr("fingerprint", f"{_ALL_BITS}L AS free"), [_ALL_BITS], []
     # A bucket with f free bits has at most 2 ** f members, and each pass frees fewer: under half, at radius 2.
     while frees:
-        masks = [(free, mask) for free in frees for mask in covering_masks(free, radius)]
-        members = members.join(F.broadcast(literal_table(spark, masks, "free bigint, mask bigint")), "free")
-        members = members.selectExpr("mask AS free", "fingerprint & ~mask AS fixed", "fingerprint")
+        masks = json_literal({free: covering_masks(free, radius) for free in frees}, "map<string, array<bigint>>")
+        members = members.withColumn("free", F.explode(masks[F.col("free").cast("string")]))
+        members = members.selectExpr("free", "fingerprint & ~free AS fixed", "fingerprint")
         counts = members.groupBy(*bucket).count()
-        crowded = stage(counts.where(f"count > {bucket_size}").select(*bucket))
-        frees = [row.free for row in crowded.select("free").distinct().collect()]
+        too_large = counts.where(f"count > {bucket_size}").select(*bucket)
+        crowded, measured = stage_and_measure(too_large, frees="collect_set(free)")
+        frees = measured["frees"]
         ready.append(join_lookup(members, crowded, bucket, "anti", counts) if frees else members)
         if frees:
             members = stage(join_lookup(members, crowded, bucket, "semi", counts))
@@ -110,6 +112,7 @@ def link_fingerprints(prints: DataFrame, radius: int, bucket_size: int) -> DataF
 
 
 def _grouped(docs: DataFrame, shingle: int, radius: int, bucket_size: int) -> DataFrame:
+    """`near_duplicate_groups` with the rows' `KEYS`, and the ``component`` of those that are not alone."""
     found = described("row.text", lambda texts: {"value": fingerprints(texts, shingle)}, "value bigint")
     printed = stage(keyed(docs).select("row.doc_id", *KEYS, found["value"].alias("fingerprint")))
     distinct = stage(printed.groupBy("fingerprint").agg(*named(least_id="min(doc_id)", count="count(*)")))
@@ -121,9 +124,8 @@ def _grouped(docs: DataFrame, shingle: int, radius: int, bucket_size: int) -> Da
     )
     names = shared.groupBy("component").agg(*named(component_id="min(least_id)"))
     groups = join_lookup(shared.drop("least_id"), names, ["component"])
-    return join_lookup(printed, groups, ["fingerprint"], "left", distinct).withColumns(
-        {"component": F.coalesce("component", "fingerprint"), "component_id": F.coalesce("component_id", "doc_id")}
-    )
+    grouped = join_lookup(printed, groups, ["fingerprint"], "left", distinct)
+    return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def _link_buckets(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
