@@ -58,8 +58,8 @@ class Finding(NamedTuple):
 def scan_secrets(docs: DataFrame, tagger: Crf, mask: str = "[REDACTED]") -> DataFrame:
     """Add the ``spans`` of secrets in each whole text, and the ``redacted_text`` with ``mask`` in their place.
 
-    Spans are `Finding` records, by start and then by kind. All matches of `PATTERNS` are listed, even
-    where kinds overlap. The tagger adds spans of the kind ``tagged``, unless a match already covers them.
+    Spans are `Finding` records, by start and then by kind. They are all matches of `PATTERNS` and all
+    that the tagger marks, whose kind is ``tagged``, so one secret may be listed under several kinds.
     Null and empty texts have no spans and an empty ``redacted_text``. Nothing is shuffled.
     """
     return annotate(docs, partial(_scan, tagger, mask), _SCHEMA)
@@ -110,24 +110,19 @@ def match_patterns(text: str) -> list[Finding]:
 
 def _scan(tagger: Crf, mask: str, texts: Texts) -> dict[str, Any]:
     redacted = [texts[row].decode(errors="replace") for row in range(len(texts))]
-    spans = [[] for _ in redacted]
+    spans = _tag(tagger, texts)
     # RE2 rules most texts out many times faster than Python's own engine.
     for row in np.flatnonzero(texts.contain("|".join(pattern for pattern, _, _ in PATTERNS.values()))):
-        spans[row] = match_patterns(redacted[row])
-    tagged = _tag(tagger, texts)
-    for row, matches in enumerate(spans):
-        if matches or row in tagged:
-            matched = bytearray(len(redacted[row]))
-            for match in matches:
-                matched[match.start : match.end] = b"\1" * (match.end - match.start)
-            added = [Finding(TAGGED, *span, span[0]) for span in tagged.get(row, ()) if 0 in matched[slice(*span)]]
-            spans[row] = sorted(matches + added, key=lambda span: (span.start, _KINDS.index(span.kind)))
-            redacted[row] = _redacted(redacted[row], spans[row], mask)
+        spans[row] += match_patterns(redacted[row])
+    for row, findings in enumerate(spans):
+        if findings:
+            findings.sort(key=lambda finding: (finding.start, _KINDS.index(finding.kind)))
+            redacted[row] = _redacted(redacted[row], findings, mask)
     return {"spans": spans, "redacted_text": redacted}
 
 
-def _tag(tagger: Crf, texts: Texts) -> dict[int, list[Span]]:
-    """The code point ranges that the tagger marks, for the texts that have any. Ranges that touch are one."""
+def _tag(tagger: Crf, texts: Texts) -> list[list[Finding]]:
+    """What the tagger marks in each text. Spans that touch are one."""
     tokens = texts.tokens(_TOKEN_BYTES)
     tags = tagger.decode(_features(texts, tokens), tokens.offsets[:-1][tokens.counts > 0])
     firsts = np.flatnonzero((tags == BEGIN) | ((tags == INSIDE) & (tokens.shifted(tags, -1) == OUTSIDE)))
@@ -138,9 +133,9 @@ def _tag(tagger: Crf, texts: Texts) -> dict[int, list[Span]]:
     places = np.stack([texts.offsets[owners], tokens.starts[firsts], tokens.ends[lasts]])
     continuation_bytes = np.flatnonzero(texts.array() & 0xC0 == 0x80)
     origins, starts, ends = places - np.searchsorted(continuation_bytes, places)
-    found: dict[int, list[Span]] = {}
+    found = [[] for _ in range(len(texts))]
     for owner, start, end in np.column_stack([owners, starts - origins, ends - origins]).tolist():
-        found.setdefault(owner, []).append((start, end))
+        found[owner].append(Finding(TAGGED, start, end, start))
     return found
 
 

@@ -68,8 +68,9 @@ def test_clean_and_odd_texts_are_left_alone(spark, tagger):
 
 def test_matches_stay_whatever_the_tagger_says_and_are_redacted(spark, tagger):
     docs = docs_of(spark, [(1, f'ü token = "{HEX}" and {HEX}.')])
+    matches = "filter(spans, span -> span.kind <> 'tagged')"
     for each in (tagger, fit_secret_tagger(docs_of(spark, []))):
-        assert rows_of(scan_secrets(docs, each, "#"), "spans.kind", "spans.start", "redacted_text") == [
+        assert rows_of(scan_secrets(docs, each, "#"), f"{matches}.kind", f"{matches}.start", "redacted_text") == [
             (["assign", "hex", "hex"], [2, 11, 33], 'ü token = "#" and #.')
         ]
 
