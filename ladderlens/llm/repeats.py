@@ -33,6 +33,7 @@ from ladderlens.session import task_count
 from ladderlens.storage.scratch import stage
 
 _RUN_SCHEMA = f"{KEY_SCHEMA}, start bigint, bucket bigint, copies bigint"
+_STRETCH_WINDOWS = 256 * 1024
 _SPLIT_WAYS = 8
 _RUNS_PER_SORT = 500
 
@@ -60,20 +61,25 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_runs: int = 1000)
 
 def _lone_runs(rows: DataFrame, length: int) -> DataFrame:
     """The ranges of windows whose anchor occurs in no other run."""
-    texts = rows.selectExpr(*KEYS, "0L AS start", "binary(string(row.text)) AS bytes")
-    runs = texts.mapInArrow(partial(_count_anchors, length), f"{_RUN_SCHEMA}, count bigint")
+    texts = _with_bytes(rows, "array()", "array()", length)
+    runs = _stretches(texts, length).mapInArrow(partial(_count_anchors, length), f"{_RUN_SCHEMA}, count bigint")
     return _weighed(runs, "bucket").where("copies = 1").selectExpr(*KEYS, "start", "start + count AS end")
 
 
 def _suspect_runs(rows: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
     """The runs of all windows that are not yet cleared, with their bytes."""
-    stretch = f"struct(gap.start, substring(bytes, gap.start + 1, gap.end - gap.start + {length - 1}))"
-    stretches = _with_cleared(rows, cleared, length).selectExpr(
-        *KEYS, f"inline(transform({_gaps('starts', 'ends', 'windows')}, gap -> {stretch})) AS (start, bytes)"
-    )
+    stretches = _stretches(_with_cleared(rows, cleared, length), length)
     return stretches.mapInArrow(partial(_slice_runs, length), f"{_RUN_SCHEMA}, anchor bigint, bytes binary")
 
 
+def _stretches(texts: DataFrame, length: int) -> DataFrame:
+    """The ``bytes`` of the windows that are not cleared, in pieces that a task can hold however long the text is."""
+    piece = f"struct(at, substring(bytes, at + 1, least(gap.end - at, {_STRETCH_WINDOWS}) + {length - 1}))"
+    pieces = f"transform(sequence(gap.start, gap.end - 1, {_STRETCH_WINDOWS}), at -> {piece})"
+    gaps = _gaps("starts", "ends", "windows")
+    return texts.selectExpr(*KEYS, f"inline(flatten(transform({gaps}, gap -> {pieces}))) AS (start, bytes)")
+
+
 def _in_small_buckets(runs: DataFrame, length: int, limit: int) -> DataFrame:
     """Divide crowded buckets until none has over ``limit`` runs. At worst a bucket ends as a single window."""
     ready, width = [], anchor_places(length)
@@ -133,14 +139,15 @@ def _merged(ranges: DataFrame) -> DataFrame:
 
 
 def _with_cleared(rows: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
-    joined = rows.join(broadcast_if_small(cleared), KEYS, "left").selectExpr(
-        "row",
-        *KEYS,
-        "binary(nvl(string(row.text), '')) AS bytes",
-        "nvl(starts, array()) AS starts",
-        "nvl(ends, array()) AS ends",
-    )
-    return joined.selectExpr("*", f"bigint(length(bytes)) - {length - 1} AS windows")
+    joined = rows.join(broadcast_if_small(cleared), KEYS, "left")
+    return _with_bytes(joined, "nvl(starts, array())", "nvl(ends, array())", length)
+
+
+def _with_bytes(rows: DataFrame, starts: str, ends: str, length: int) -> DataFrame:
+    """Each document with its ``bytes``, its number of ``windows``, and the ranges of those that are cleared."""
+    as_bytes = "binary(nvl(string(row.text), '')) AS bytes"
+    texts = rows.selectExpr("row", *KEYS, as_bytes, f"{starts} AS starts", f"{ends} AS ends")
+    return texts.selectExpr("*", f"bigint(length(bytes)) - {length - 1} AS windows")
 
 
 def _cut(rows: DataFrame, length: int) -> DataFrame:
