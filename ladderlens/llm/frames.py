@@ -52,12 +52,19 @@ def described(text: ColumnOrName, describe: Callable[[Texts], Mapping[str, Any]]
 
     def describe_texts(values: pa.Array) -> pa.Array:
         parts = [pa.record_batch(dict(describe(texts)), layout) for texts in Texts.chunks(values)]
+        release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     # Catalyst would copy a deterministic call into every filter on its result, and so run it twice.
     return F.arrow_udf(describe_texts, record).asNondeterministic()(as_column(text).cast("string").cast("binary"))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep what its largest one used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def without_positions(items: str, positions: str) -> str:
     """SQL for the array ``items`` without the elements at ``positions``, in linear time."""
     return f"transform(array_except(transform({items}, (item, i) -> i), {positions}), i -> {items}[i])"

@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.llm.differencing import fit_windows
+from ladderlens.llm.frames import release_memory
 from ladderlens.llm.texts import offsets_of, slices, spans_to_positions
 from ladderlens.llm.tokenizing import Encoder
+from ladderlens.session import overridden
 from ladderlens.storage.scratch import stage
 
 _SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 # What a row counts toward a block besides its text, so that a block of empty texts ends too.
 _BYTES_PER_ROW = 128
+_CHUNKS_PER_BLOCK = 16
 
 
 def pack_documents(
@@ -54,8 +57,10 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     pack = partial(_pack_partition, definition, end_id, capacity, longest_tail, block_bytes)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
-    # A retried task may see its rows in another order. Staging shows every reader the same sequences.
-    return stage(texts.mapInArrow(pack, _SCHEMA))
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes // _CHUNKS_PER_BLOCK + 1)}
+    with overridden(docs.sparkSession, small_batches):
+        # A retried task may see its rows in another order. Staging shows every reader the same sequences.
+        return stage(texts.mapInArrow(pack, _SCHEMA))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -79,9 +84,7 @@ def _pack_partition(
     encoder, next_sequence = None, TaskContext.get().partitionId() << 32
     for block in _blocks(batches, block_bytes):
         encoder = encoder or Encoder(definition.value)
-        encoded = encoder.encode(block["text"])
-        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<u4", copy=False)
-        doc_tokens = np.diff(encoded.offsets.to_numpy()).astype(np.int64) + 1
+        ids, doc_tokens = _with_ends(encoder.encode(block["text"]), end_id)
         doc_bounds = offsets_of(doc_tokens)
         bounds = _piece_bounds(doc_bounds, capacity, longest_tail)
         owners, lengths = np.searchsorted(doc_bounds, bounds[:-1], "right") - 1, np.diff(bounds)
@@ -89,7 +92,7 @@ def _pack_partition(
         buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
-                "doc_id": block["doc_id"].take(owners),
+                "doc_id": block["doc_id"].combine_chunks().take(owners),
                 "start": bounds[:-1] - doc_bounds[owners],
                 "length": lengths,
                 "doc_tokens": doc_tokens[owners],
@@ -99,21 +102,33 @@ def _pack_partition(
             }
         )
         next_sequence += int(sequences.max()) + 1
+        del block, ids, buffers
+        release_memory()
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches of about ``block_bytes``."""
+def _with_ends(encoded: Iterable[pa.ListArray], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids with ``end_id`` after each document's, and how many each document then has."""
+    ids, counts = [], []
+    for lists in encoded:
+        offsets = lists.offsets.to_numpy()
+        ids.append(np.insert(lists.values.to_numpy(), offsets[1:], end_id))
+        counts.append(np.diff(offsets) + 1)
+    return np.concatenate(ids, dtype="<u4"), np.concatenate(counts, dtype=np.int64)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """The rows again, in tables of about ``block_bytes`` that consist of small chunks."""
     held, held_bytes = [], 0
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_ROW
-        for some in slices(sizes, block_bytes // 8):
+        for some in slices(sizes, block_bytes // _CHUNKS_PER_BLOCK):
             held.append(batch[some])
             held_bytes += int(sizes[some].sum())
             if held_bytes >= block_bytes:
-                yield pa.concat_batches(held)
+                yield pa.Table.from_batches(held)
                 held, held_bytes = [], 0
     if held:
-        yield pa.concat_batches(held)
+        yield pa.Table.from_batches(held)
 
 
 def _piece_bounds(doc_bounds: np.ndarray, capacity: int, longest_tail: int) -> np.ndarray:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
-from itertools import batched, chain
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
+from ladderlens.llm.frames import release_memory
 from ladderlens.llm.texts import slices
 
 # The settings of tokenizers that lower-case their input, drop white space and treat each run of letters by itself.
@@ -67,14 +69,18 @@ class Encoder:
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Null has none."""
-        texts = texts.fill_null("")
+    def encode(self, texts: pa.ChunkedArray) -> Iterator[pa.ListArray]:
+        """The ids of each text, chunk by chunk. Null has none."""
+        chunks = [chunk.fill_null("") for chunk in texts.chunks if len(chunk)]
         if not self._works_by_word:
-            return self._encode_whole(texts)
-        words = pc.ascii_split_whitespace(texts)
-        bounds, words = words.offsets, words.flatten().dictionary_encode()
-        return _concatenated(self._encode_words(words.dictionary), words.indices, bounds)
+            yield from map(self._encode_whole, chunks)
+            return
+        bounds, words = _distinct_words(chunks)
+        release_memory()
+        encoded = self._encode_words(words.chunk(0).dictionary)
+        release_memory()
+        for of_chunk, chunk in zip(bounds, words.chunks, strict=True):
+            yield _concatenated(encoded, chunk.indices, of_chunk)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         stems, rests = pc.extract_regex(words, _STEM_AND_REST).flatten()
@@ -85,7 +91,7 @@ class Encoder:
         return _concatenated(parts, np.column_stack(pairs).ravel(), 2 * np.arange(len(words) + 1))
 
     def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
-        lines = (" ".join(some) for some in batched(stems.to_numpy(zero_copy_only=False), 256))
+        lines = (" ".join(stems[at : at + 256].to_numpy(zero_copy_only=False)) for at in range(0, len(stems), 256))
         encoded = (self._bare.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1).astype(np.int32), ids)
@@ -98,6 +104,13 @@ class Encoder:
         return pa.concat_arrays(lists)
 
 
+def _distinct_words(chunks: list[pa.Array]) -> tuple[list[pa.Array], pa.ChunkedArray]:
+    """Where the words of each chunk's texts begin, and all words under one dictionary."""
+    split = [pc.ascii_split_whitespace(chunk) for chunk in chunks]
+    words = pa.chunked_array([lists.flatten() for lists in split]).dictionary_encode()
+    return [lists.offsets for lists in split], words
+
+
 def _is_plain_marker(token: dict) -> bool:
     """Whether an added token is found alike in a text and in the rest of a word, as ``<|endoftext|>`` is."""
     has_options = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))

@@ -53,7 +53,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(20_000)]
     expected = Tokenizer.from_file(vocabulary(name)).encode_batch([*texts, ""], add_special_tokens=False)
     encoder = Encoder(Path(vocabulary(name)).read_text(encoding="utf-8"))
-    assert encoder.encode(pa.array([*texts, None])).to_pylist() == [encoding.ids for encoding in expected]
+    encoded = encoder.encode(pa.chunked_array([texts[:7000], [], texts[7000:], [None]], pa.string()))
+    assert pa.chunked_array(encoded).to_pylist() == [encoding.ids for encoding in expected]
 
 
 @pytest.mark.parametrize("longest_tail", [0, 16])
