@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,17 +27,26 @@ _DEFAULTS = {
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine stages are short, so their fixed costs count.
+_LOCAL_DEFAULTS = {
+    # Adaptive execution plans and describes the query anew after every stage, which is slow for wide rows.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation of every task clears at least one page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+}
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. Their results are the same in any other session."""
-    builder = SparkSession.builder.appName("ladderlens").config(map={**_DEFAULTS, **(config or {})})
+    local = _LOCAL_DEFAULTS if master and _LOCAL_MASTER.fullmatch(master) else {}
+    builder = SparkSession.builder.appName("ladderlens").config(map={**_DEFAULTS, **local, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in one process."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    return _LOCAL_MASTER.fullmatch(spark.sparkContext.master) is not None
 
 
 def task_count(spark: SparkSession) -> int:
