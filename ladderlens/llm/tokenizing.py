@@ -78,7 +78,6 @@ class Encoder:
         bounds, words = _distinct_words(chunks)
         release_memory()
         encoded = self._encode_words(words.chunk(0).dictionary)
-        release_memory()
         for of_chunk, chunk in zip(bounds, words.chunks, strict=True):
             yield _concatenated(encoded, chunk.indices, of_chunk)
 
