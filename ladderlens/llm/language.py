@@ -66,10 +66,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the documents that have a ``doc_id``, a ``lang`` and a letter in their ``text``.
 
-    The model is fitted on a `training_sample` of at most ``rows_per_language`` texts per language, and
-    ``max_rows`` and ``max_bytes`` in all. Each of the ``steps`` draws segments from anywhere in those texts,
-    equally often for each language. The defaults suit a handful of languages; dozens need more ``hidden``
-    units and more steps.
+    The model is fitted on a `training_sample` of about ``rows_per_language`` texts per language, and at
+    most ``max_rows`` and ``max_bytes`` in all. Each of the ``steps`` draws segments from anywhere in those
+    texts, equally often for each language. The defaults suit a handful of languages; dozens need more
+    ``hidden`` units and more steps.
     """
     labels = docs.selectExpr("doc_id", "string(lang) AS label")
     sample = training_sample(docs, labels, max_rows, max_bytes, rows_per_language)

@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlens.operators.ranking import top_per_group
+from ladderlens.operators.joins import join_lookup
 
 # One text may take up this share of a sample's bytes.
 _LARGEST_SHARE = 1 / 16
+_EXPECTED_TURN = "count * (draw / pow(2, 64) + 0.5)"
 
 
 def training_sample(
@@ -19,12 +20,15 @@ def training_sample(
 
     ``labels`` has a ``doc_id`` and a ``label``, and rows that lack either are ignored. Documents are drawn
     in the order of a hash of their id, so the sample does not depend on partitioning. With
-    ``rows_per_label`` the labels take turns, which keeps rare ones in the sample.
+    ``rows_per_label`` the labels take about that many turns each, which keeps rare ones in the sample.
     """
     drawn = labels.select("doc_id", "label").dropna().withColumn("draw", F.xxhash64("doc_id"))
     order = ["draw", "label"]
     if rows_per_label:
-        drawn, order = top_per_group(drawn, ["label"], ["draw"], rows_per_label), ["rank", *order]
+        # A row's draw and its label's count give its expected turn, so no label is ever sorted in one task.
+        counts = drawn.groupBy("label").count()
+        turns = join_lookup(drawn, counts, ["label"], counts=counts).withColumn("turn", F.expr(_EXPECTED_TURN))
+        drawn, order = turns.where(F.col("turn") <= rows_per_label), ["turn", *order]
     chosen = F.broadcast(drawn.orderBy(*order).limit(max_rows))
     texts = docs.selectExpr("doc_id", "binary(nvl(string(text), '')) AS text").join(chosen, "doc_id")
     first = texts.where(F.length("text") <= max_bytes * _LARGEST_SHARE).orderBy(*order, "text").limit(max_rows)
