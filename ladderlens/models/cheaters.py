@@ -50,7 +50,7 @@ def predict_cheaters(sides: DataFrame, reviews: DataFrame, train_until: datetime
         accounts = accounts.withColumn("features", features)
         label = F.array_position(F.lit(list(_VERDICTS)), F.col("known_verdict")) - 1
         training = accounts.where("known_verdict IS NOT NULL").select("features", label.alias("label"))
-        forest = RandomForestClassifier(numTrees=300, maxDepth=10, minInstancesPerNode=2, seed=0).fit(training)
+        forest = RandomForestClassifier(numTrees=200, maxDepth=8, minInstancesPerNode=2, seed=0).fit(training)
         accounts, chances = forest.transform(accounts), vector_to_array(F.col("probability"))
     bot, thrower = (F.get(F.array_append(chances, 0.0), _VERDICTS.index(name)) for name in ("bot", "thrower"))
     return accounts.select(

@@ -46,7 +46,11 @@ FIVE_DECKS = {
     "card_association_rules": (
         "antecedent, consequent, count, antecedent_count, confidence, lift",
         "antecedent IN ('05', '08', '0d') AND consequent IN ('01', '09')",
-        [("05", "01", 159, 239, 159 / 239, 320 / 239), ("08", "01", 80, 160, 0.5, 160 / 159), ("08", "09", 80, 160, 0.5, 2)],
+        [
+            ("05", "01", 159, 239, 159 / 239, 320 / 239),
+            ("08", "01", 80, 160, 0.5, 160 / 159),
+            ("08", "09", 80, 160, 0.5, 2),
+        ],
     ),
     "evolution_uplift": (
         "code, decks, evolved_sides, plain_sides, evolved_ratio, plain_ratio",
