@@ -2,6 +2,7 @@
 
 Few decks belong in such a mix, so it is found by column generation. A small pool of decks is solved as a
 game of its own, Spark scores every deck against the pool's mix, and the decks that beat it join the pool.
+Should the pool outgrow its bound, the same solver runs over all decks as a series of joins.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from ladderlens.operators.totals import stage_totals, supported_decks, tally
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import SEASON, Settings
 from ladderlens.sources.tables import literal_table
-from ladderlens.storage.scratch import stage
+from ladderlens.storage.scratch import stage, stage_and_measure
 
 _STEPS_PER_TEST = 50
 
@@ -28,13 +29,15 @@ def meta_equilibrium(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_equilibrium(Dataset(spark, data_dir).eligible_sides(), SEASON)
 
 
-def find_equilibrium(sides: DataFrame, settings: Settings, tolerance: float = 5e-4, newcomers: int = 256) -> DataFrame:
+def find_equilibrium(
+    sides: DataFrame, settings: Settings, tolerance: float = 5e-4, newcomers: int = 256, max_pool: int = 1024
+) -> DataFrame:
     """Every supported deck's ``played_share``, ``mix_share`` and expected ``ratio_against_mix``.
 
     A deck's ratio against another is its wins plus one over their meetings plus two. No ratio against the
-    mix exceeds a half by more than ``tolerance``. At most ``newcomers`` decks join the pool at a time.
+    mix exceeds a half by more than ``tolerance``. At most ``newcomers`` decks join the pool at a time, and
+    no process holds the meetings of more than ``max_pool`` decks. The mix itself may have any number.
     """
-    spark = sides.sparkSession
     meetings = stage(sides.selectExpr("deck_id", "opposing_deck_id AS against", "utag", "win"))
     decks, played = stage_totals(supported_decks(meetings, settings).select("deck_id", "count"))
     # Decks that never met are even, so only the leads of those that did are stored.
@@ -43,20 +46,55 @@ def find_equilibrium(sides: DataFrame, settings: Settings, tolerance: float = 5e
         leads = join_lookup(leads, decks.select("deck_id").toDF(end), [end], "semi")
     leads = stage(leads.selectExpr("deck_id", "against", "(win + 1) / (count + 2) - 0.5D AS lead"))
 
+    described = decks.join(_solve(leads, decks, tolerance, newcomers, max_pool), "deck_id", "left").fillna(0)
+    return described.selectExpr(
+        "deck_id", "count", f"count / {played} AS played_share", "mix_share", "0.5D + lead AS ratio_against_mix"
+    )
+
+
+def _solve(leads: DataFrame, decks: DataFrame, tolerance: float, newcomers: int, max_pool: int) -> DataFrame:
+    """The ``mix_share`` of decks, and their ``lead`` over that mix. What is missing is 0."""
     pool = [row.deck_id for row in decks.orderBy(F.desc("count"), "deck_id").take(newcomers)]
-    while True:
+    while len(pool) <= max_pool:
         shares = zip(pool, _solve_pool(leads, pool, tolerance / 2), strict=True)
-        mix = literal_table(spark, shares, "deck_id string, mix_share double")
-        weighed = join_lookup(leads, mix.toDF("against", "mix_share"), ["against"])
-        against_mix = stage(weighed.groupBy("deck_id").agg(*named(lead="sum(lead * mix_share)")))
+        mix = literal_table(leads.sparkSession, shares, "deck_id string, mix_share double")
+        against_mix = stage(_leads_over(mix, leads))
         challengers = against_mix.where(F.col("lead") > tolerance).orderBy(F.desc("lead"), "deck_id").take(newcomers)
         if not challengers:
-            break
+            return mix.join(against_mix, "deck_id", "full")
         pool += [row.deck_id for row in challengers]
-    described = decks.join(mix, "deck_id", "left").join(against_mix, "deck_id", "left").fillna(0)
-    return described.selectExpr(
-        "deck_id", "count", f"count / {played} AS played_share", "mix_share", "0.5D + lead AS ratio_against_mix"
-    )
+    return _solve_all(leads, decks, tolerance)
+
+
+def _leads_over(mix: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each deck's ``lead`` over a mix, which is a table of decks and their shares."""
+    weighed = join_lookup(leads, mix.toDF("against", "share"), ["against"], counts=leads.groupBy("against").count())
+    return weighed.groupBy("deck_id").agg(*named(lead="sum(lead * share)"))
+
+
+def _solve_all(leads: DataFrame, decks: DataFrame, tolerance: float) -> DataFrame:
+    """The steps of `_solve_pool` on a table. ``own`` is the mix of the side whose turn it is."""
+    even = dict.fromkeys(("own", "other"), F.lit(1 / decks.count()))
+    zeros = dict.fromkeys(("regret", "other_regret", "summed", "summed_lead"), F.lit(0.0))
+    state = decks.select("deck_id").withColumns(even | zeros)
+    for step in count(1):
+        met = state.join(_leads_over(state.select("deck_id", "other"), leads), "deck_id", "left").fillna(0)
+        sums = {"summed": f"summed + {step * step} * other", "summed_lead": f"summed_lead + {step * step} * lead"}
+        met, measured = stage_and_measure(
+            met.withColumns({name: F.expr(sql) for name, sql in sums.items()}),
+            own_lead="sum(own * lead)",
+            weight="sum(summed)",
+            best_lead="max(summed_lead) / sum(summed)",
+        )
+        if measured["best_lead"] <= tolerance:
+            weight = measured["weight"]
+            return met.selectExpr("deck_id", f"summed / {weight}D AS mix_share", f"summed_lead / {weight}D AS lead")
+        latest = F.col("lead") - measured["own_lead"]
+        regret = F.greatest(F.col("regret") + latest, F.lit(0.0))
+        expected = F.greatest(regret + latest, F.lit(0.0))
+        (total,) = met.select(F.sum(expected)).first()
+        moved = {"other": expected / total if total else F.col("own"), "other_regret": regret}
+        state = met.withColumns({"own": F.col("other"), "regret": F.col("other_regret"), **moved}).drop("lead")
 
 
 def _solve_pool(leads: DataFrame, pool: list[str], tolerance: float) -> list[float]:

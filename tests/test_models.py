@@ -217,7 +217,7 @@ def test_no_proven_deck_beats_the_mix(result, folders, tables):
     assert decks.ratio_against_mix.max() <= 0.501
 
 
-def test_the_pool_grows_until_it_holds_a_whole_cycle(spark):
+def cycle_of_decks(spark):
     """Rock leads scissors by twice as much as the other two winners lead, so paper makes up half the mix."""
     records = [("rock", "scissors", 8), ("scissors", "paper", 6), ("paper", "rock", 6), ("rock", "weak", 8)]
     played = [
@@ -226,12 +226,25 @@ def test_the_pool_grows_until_it_holds_a_whole_cycle(spark):
         for n in range(8)
         for side in ((winner, loser, "#A", int(n < wins)), (loser, winner, "#B", int(n >= wins)))
     ]
-    sides = literal_table(spark, played, "deck_id string, opposing_deck_id string, utag string, win int")
-    mix = find_equilibrium(sides, replace(SEASON, min_count=1, min_players=1), newcomers=1)
+    return literal_table(spark, played, "deck_id string, opposing_deck_id string, utag string, win int")
+
+
+def test_the_pool_grows_until_it_holds_a_whole_cycle(spark):
+    mix = find_equilibrium(cycle_of_decks(spark), replace(SEASON, min_count=1, min_players=1), newcomers=1)
     expected = {"paper": 0.5, "rock": 0.25, "scissors": 0.25, "weak": 0}
     assert dict(rows_of(mix, "deck_id", "mix_share")) == pytest.approx(expected, abs=0.01)
 
 
+def test_a_mix_of_more_decks_than_the_pool_may_hold(spark):
+    settings = replace(SEASON, min_count=1, min_players=1)
+    mix = find_equilibrium(cycle_of_decks(spark), settings, tolerance=0.01, newcomers=1, max_pool=1)
+    names, shares, ratios = zip(*rows_of(mix, "deck_id", "mix_share", "ratio_against_mix"), strict=True)
+    assert names == ("paper", "rock", "scissors", "weak")
+    payoffs = np.array([[0.5, 0.7, 0.3, 0.5], [0.3, 0.5, 0.9, 0.9], [0.7, 0.1, 0.5, 0.5], [0.5, 0.1, 0.5, 0.5]])
+    assert min(shares) >= 0 and sum(shares) == pytest.approx(1)
+    assert payoffs @ shares == pytest.approx(ratios) and max(ratios) <= 0.51
+
+
 def test_embeddings_find_cards_that_take_turns(spark):
     """In each of three styles, every deck position is filled by one of two cards."""
     random = Random(3)
