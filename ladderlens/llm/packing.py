@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ from ladderlens.storage.scratch import stage
 _SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 # What a row counts toward a block besides its text, so that a block of empty texts ends too.
 _BYTES_PER_ROW = 128
-_CHUNKS_PER_BLOCK = 16
+_CHUNKS_PER_BLOCK = 6
 
 
 def pack_documents(
@@ -57,7 +58,8 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     pack = partial(_pack_partition, definition, end_id, capacity, longest_tail, block_bytes)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
-    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes // _CHUNKS_PER_BLOCK + 1)}
+    # A batch is a little smaller than a chunk, so that it is seldom divided.
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes // (_CHUNKS_PER_BLOCK + 1) + 1)}
     with overridden(docs.sparkSession, small_batches):
         # A retried task may see its rows in another order. Staging shows every reader the same sequences.
         return stage(texts.mapInArrow(pack, _SCHEMA))
@@ -81,48 +83,42 @@ def _pack_partition(
     block_bytes: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder, next_sequence = None, TaskContext.get().partitionId() << 32
-    for block in _blocks(batches, block_bytes):
-        encoder = encoder or Encoder(definition.value)
-        ids, doc_tokens = _with_ends(encoder.encode(block["text"]), end_id)
-        doc_bounds = offsets_of(doc_tokens)
+    next_sequence = TaskContext.get().partitionId() << 32
+    for block in _tokenized_blocks(batches, definition, end_id, block_bytes):
+        doc_bounds = offsets_of(pc.list_value_length(block["ids"]).to_numpy())
         bounds = _piece_bounds(doc_bounds, capacity, longest_tail)
         owners, lengths = np.searchsorted(doc_bounds, bounds[:-1], "right") - 1, np.diff(bounds)
         sequences, offsets = _place(lengths, capacity)
-        buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
-        yield pa.record_batch(
+        yield from pa.table(
             {
-                "doc_id": block["doc_id"].combine_chunks().take(owners),
+                "doc_id": block["doc_id"].take(owners),
                 "start": bounds[:-1] - doc_bounds[owners],
                 "length": lengths,
-                "doc_tokens": doc_tokens[owners],
+                "doc_tokens": np.diff(doc_bounds)[owners],
                 "sequence_id": next_sequence + sequences,
                 "offset": offsets,
-                "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+                "ids": _cut(block["ids"], bounds),
             }
-        )
+        ).to_batches()
         next_sequence += int(sequences.max()) + 1
-        del block, ids, buffers
+        del block
         release_memory()
 
 
-def _with_ends(encoded: Iterable[pa.ListArray], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ids with ``end_id`` after each document's, and how many each document then has."""
-    ids, counts = [], []
-    for lists in encoded:
-        offsets = lists.offsets.to_numpy()
-        ids.append(np.insert(lists.values.to_numpy(), offsets[1:], end_id))
-        counts.append(np.diff(offsets) + 1)
-    return np.concatenate(ids, dtype="<u4"), np.concatenate(counts, dtype=np.int64)
-
-
-def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
-    """The rows again, in tables of about ``block_bytes`` that consist of small chunks."""
-    held, held_bytes = [], 0
+def _tokenized_blocks(
+    batches: Iterable[pa.RecordBatch], definition: Broadcast, end_id: int, block_bytes: int
+) -> Iterator[pa.Table]:
+    """Tables of ``doc_id`` and ``ids`` for about ``block_bytes`` of text each. Only a chunk of the text is held."""
+    encoder, held, held_bytes = None, [], 0
     for batch in batches:
+        if encoder is None:
+            encoder = Encoder(definition.value)
+            release_memory()
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_ROW
         for some in slices(sizes, block_bytes // _CHUNKS_PER_BLOCK):
-            held.append(batch[some])
+            ids = _with_ends(encoder.encode(batch["text"][some]), end_id)
+            # Taking the ids copies them. A slice would keep its whole batch, texts included, in memory.
+            held.append(pa.record_batch({"doc_id": batch["doc_id"].take(np.arange(some.start, some.stop)), "ids": ids}))
             held_bytes += int(sizes[some].sum())
             if held_bytes >= block_bytes:
                 yield pa.Table.from_batches(held)
@@ -131,6 +127,23 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
+def _with_ends(ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    offsets = ids.offsets.to_numpy()
+    ended = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
+    return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ended)
+
+
+def _cut(ids: pa.ChunkedArray, bounds: np.ndarray) -> pa.ChunkedArray:
+    """The bytes of the ids between each two ``bounds``, in the same chunks and without a copy."""
+    values, pieces = [lists.values.to_numpy().astype("<u4", copy=False) for lists in ids.chunks], []
+    edges = np.searchsorted(bounds, offsets_of([len(chunk) for chunk in values]))
+    for chunk, (first, stop) in zip(values, pairwise(edges.tolist()), strict=True):
+        offsets = (4 * (bounds[first : stop + 1] - bounds[first])).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(chunk)]
+        pieces.append(pa.Array.from_buffers(pa.binary(), stop - first, buffers))
+    return pa.chunked_array(pieces)
+
+
 def _piece_bounds(doc_bounds: np.ndarray, capacity: int, longest_tail: int) -> np.ndarray:
     """Where pieces begin among the ids of documents laid end to end, and where the last one ends."""
     counts = -(-np.diff(doc_bounds) // capacity)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ladderlens.llm.frames import release_memory
 from ladderlens.llm.texts import slices
 
 # The settings of tokenizers that lower-case their input, drop white space and treat each run of letters by itself.
@@ -46,11 +45,11 @@ _BYTES_PER_CALL = 256 * 1024
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    If the tokenizer works word by word, each distinct word of a batch is encoded only once, which is about
-    eight times faster on prose. Any other tokenizer is given the whole texts.
+    If the tokenizer works word by word, the stems of words are encoded once and remembered in about
+    ``memo_bytes``, which is many times faster on prose. Any other tokenizer is given the whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memo_bytes: int = 8 * 1024 * 1024) -> None:
         self._whole = Tokenizer.from_str(definition)
         self._whole.no_truncation()
         self._whole.no_padding()
@@ -61,6 +60,7 @@ class Encoder:
             and all(_is_plain_marker(token) for token in settings["added_tokens"])
         )
         if self._works_by_word:
+            self._stems = _Memo(memo_bytes)
             # A lower-cased stem is already normalized and split, and those steps cost more than the merges.
             self._bare = Tokenizer(self._whole.model)
             as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -69,23 +69,21 @@ class Encoder:
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
-    def encode(self, texts: pa.ChunkedArray) -> Iterator[pa.ListArray]:
-        """The ids of each text, chunk by chunk. Null has none."""
-        chunks = [chunk.fill_null("") for chunk in texts.chunks if len(chunk)]
-        if not self._works_by_word:
-            yield from map(self._encode_whole, chunks)
-            return
-        bounds, words = _distinct_words(chunks)
-        release_memory()
-        encoded = self._encode_words(words.chunk(0).dictionary)
-        for of_chunk, chunk in zip(bounds, words.chunks, strict=True):
-            yield _concatenated(encoded, chunk.indices, of_chunk)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Null has none."""
+        texts = texts.cast(pa.string()).fill_null("")
+        if not (self._works_by_word and len(texts)):
+            return self._encode_whole(texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        return _concatenated(self._encode_words(words.dictionary), words.indices, split.offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         stems, rests = pc.extract_regex(words, _STEM_AND_REST).flatten()
         stems, rests = pc.utf8_lower(stems).dictionary_encode(), pc.coalesce(rests, words).dictionary_encode()
         nothing = pa.array([[]], pa.list_(pa.uint32()))
-        parts = pa.concat_arrays([nothing, self._encode_stems(stems.dictionary), self._encode_whole(rests.dictionary)])
+        of_stems = self._stems.look_up(stems.dictionary, self._encode_stems)
+        parts = pa.concat_arrays([nothing, of_stems, self._encode_whole(rests.dictionary)])
         pairs = [stems.indices.fill_null(-1).to_numpy() + 1, rests.indices.to_numpy() + 1 + len(stems.dictionary)]
         return _concatenated(parts, np.column_stack(pairs).ravel(), 2 * np.arange(len(words) + 1))
 
@@ -103,11 +101,28 @@ class Encoder:
         return pa.concat_arrays(lists)
 
 
-def _distinct_words(chunks: list[pa.Array]) -> tuple[list[pa.Array], pa.ChunkedArray]:
-    """Where the words of each chunk's texts begin, and all words under one dictionary."""
-    split = [pc.ascii_split_whitespace(chunk) for chunk in chunks]
-    words = pa.chunked_array([lists.flatten() for lists in split]).dictionary_encode()
-    return [lists.offsets for lists in split], words
+class _Memo:
+    """The ids of the strings seen so far. Beyond ``limit`` bytes it forgets the later half, which is the rarer."""
+
+    def __init__(self, limit: int) -> None:
+        self._limit = limit
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def look_up(self, distinct: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of each of the ``distinct`` strings. Only new ones are passed to ``encode``."""
+        while len(self._known) and self._known.nbytes + self._ids.nbytes > self._limit:
+            half = len(self._known) // 2
+            self._known, self._ids = self._known[:half], self._ids[:half]
+        # Asking where the known strings are keeps the hash table as small as the chunk.
+        asked = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places, found = np.full(len(distinct), -1, np.int32), np.flatnonzero(asked >= 0)
+        places[asked[found]] = found
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._known) + np.arange(len(new))
+            unknown = distinct.take(new)
+            self._known = pa.concat_arrays([self._known, unknown])
+            self._ids = pa.concat_arrays([self._ids, encode(unknown)])
+        return self._ids.take(places)
 
 
 def _is_plain_marker(token: dict) -> bool:

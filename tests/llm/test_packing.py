@@ -45,15 +45,18 @@ def test_the_window_count_rises_until_nothing_overflows():
     assert [sorted(np.bincount(fit_windows(sizes, limit), sizes)) for limit in (16, 15)] == [[14, 16], [8, 11, 11]]
 
 
-@pytest.mark.parametrize("name", [VOCABULARY_FILE, "byte_bpe_50k.json"])
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
+@pytest.mark.parametrize(
+    ("name", "memo_bytes"), [*((VOCABULARY_FILE, limit) for limit in (0, 5000, 10**7)), ("byte_bpe_50k.json", 10**7)]
+)
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, memo_bytes):
     random = Random(1)
     parts = [*"aAsStéÉßÿµª×İΣ中ǅ7'’.,_<|> \t\n\x0b\x1c\x00\x85\xa0\u0663\u2003\u0301\u0338\U0001f3c1"]
     parts += ["'ll", "<|endoftext|>", "Word"]
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(20_000)]
-    expected = Tokenizer.from_file(vocabulary(name)).encode_batch([*texts, ""], add_special_tokens=False)
-    encoder = Encoder(Path(vocabulary(name)).read_text(encoding="utf-8"))
-    encoded = encoder.encode(pa.chunked_array([texts[:7000], [], texts[7000:], [None]], pa.string()))
+    expected = Tokenizer.from_file(vocabulary(name)).encode_batch([*texts, "", *texts[:500]], add_special_tokens=False)
+    encoder = Encoder(Path(vocabulary(name)).read_text(encoding="utf-8"), memo_bytes)
+    chunks = texts[:7000], [], texts[7000:], [None], texts[:500]
+    encoded = [encoder.encode(pa.array(chunk, pa.string())) for chunk in chunks]
     assert pa.chunked_array(encoded).to_pylist() == [encoding.ids for encoding in expected]
 
 
