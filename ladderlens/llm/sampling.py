@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlens.operators.joins import join_lookup
+from ladderlens.storage.scratch import stage
 
 # One text may take up this share of a sample's bytes.
 _LARGEST_SHARE = 1 / 16
+_TEXTS_PER_TASK = 1000
 _EXPECTED_TURN = "count * (draw / pow(2, 64) + 0.5)"
 
 
@@ -21,6 +25,7 @@ def training_sample(
     ``labels`` has a ``doc_id`` and a ``label``, and rows that lack either are ignored. Documents are drawn
     in the order of a hash of their id, so the sample does not depend on partitioning. With
     ``rows_per_label`` the labels take about that many turns each, which keeps rare ones in the sample.
+    A text of over a sixteenth of ``max_bytes`` is not drawn.
     """
     drawn = labels.select("doc_id", "label").dropna().withColumn("draw", F.xxhash64("doc_id"))
     order = ["draw", "label"]
@@ -31,7 +36,16 @@ def training_sample(
         drawn, order = turns.where(F.col("turn") <= rows_per_label), ["turn", *order]
     chosen = F.broadcast(drawn.orderBy(*order).limit(max_rows))
     texts = docs.selectExpr("doc_id", "binary(nvl(string(text), '')) AS text").join(chosen, "doc_id")
-    first = texts.where(F.length("text") <= max_bytes * _LARGEST_SHARE).orderBy(*order, "text").limit(max_rows)
-    so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = first.withColumn("bytes", F.sum(F.length("text")).over(so_far)).where(F.col("bytes") <= max_bytes)
-    return within.select("text", "label").toArrow()
+    fitting = texts.where(F.length("text") <= max_bytes * _LARGEST_SHARE)
+    return _first_within(fitting, order, max_rows, max_bytes).select(["text", "label"])
+
+
+def _first_within(texts: DataFrame, order: Sequence[str], max_rows: int, max_bytes: int) -> pa.Table:
+    """The first rows in ``order`` that fit both bounds. They are picked by size, so no other text is gathered."""
+    measures = "length(text) AS size", "xxhash64(text) AS digest", "monotonically_increasing_id() AS serial"
+    staged = stage(texts.repartition(max_rows // _TEXTS_PER_TASK + 1).selectExpr("*", *measures))
+    order = [*order, "digest", "serial"]
+    first = staged.select(*order, "size").orderBy(*order).limit(max_rows)
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = first.select("serial", F.row_number().over(so_far).alias("place"), F.sum("size").over(so_far).alias("bytes"))
+    return staged.join(F.broadcast(sums.where(F.col("bytes") <= max_bytes)), "serial").toArrow().sort_by("place")
