@@ -13,6 +13,8 @@ from ladderlens.registry import Query
 from ladderlens.storage.scratch import scratch_scope
 from tests.sessions import as_if_large
 
+_RUNS_AT_ONCE = 8
+
 
 def runs(queries: Iterable[Query], *tables: str) -> pytest.MarkDecorator:
     """Repeat a test for each query and folder of tables. The fixture ``result`` gives the query's rows."""
@@ -32,7 +34,7 @@ class QueryRuns:
     def __init__(self, spark: SparkSession, folders: Mapping[str, str]) -> None:
         self._spark = spark
         self._folders = folders
-        self._pool = ThreadPoolExecutor(max_workers=4)
+        self._pool = ThreadPoolExecutor(max_workers=_RUNS_AT_ONCE)
         self._started: dict[tuple[Query, str], Future] = {}
 
     def start(self, query: Query, tables: str) -> Future:
