@@ -19,22 +19,33 @@ from ladderlens.storage.scratch import stage
 
 UNRECOGNIZED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
+# After a dot, a name in capitals may go on with anything. Others may not, since license.py is a program.
+_LICENSE_FILE = (
+    r"(^|/)(((UN)?LICEN[SC]E|COPYING)\d*(\.[\w.+-]+)?|(?i:((un)?licen[sc]e|copying)"
+    r"([-_][\w.-]*|\.(txt|md|rst|lesser|lib)|\.(apache|bsd|cc0|cc-by|[al]?gpl|isc|mit|mpl)(v?\d+)?([-_.][\w.+-]*)?)?))$"
+)
 # Every notice has one of these words. Testing the first letter ahead of them halves the cost of the search.
 _CUE = r"(?i)(?=[lcrp])(?:licen[sc]|copyright|rights reserved|redistribut|permission|public domain)"
 _CODE_LINE = r"(?m)^(?![ \t]*+(?:#|//|/?\*|--|;|%)).*+"
+_WORDLESS_LINE = r"(?m)^[^\p{L}\d\r\n]*+$"
 _FILE = ["path_key", "text_key"]
 
+_LINES = r"split(text, '\\R')"
+_SPELLED = r"regexp_replace(replace(lower(wording), 'licenc', 'licens'), '(?<=\\d)\\.0\\b', '')"
+_WORDS = rf"regexp_extract_all({_SPELLED}, '\\p{{L}}++|\\d++(?:\\.\\d++)?', 0)"
+_PAIRS = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
+
 
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.45
 ) -> DataFrame:
     """The licence of each row of ``doc_id``, ``path`` and ``text``. ``templates`` are pairs of name and wording.
 
-    A file's passages are its lines and comment headers that have a word such as "license", wherever they
-    stand. A file named like ``LICENSE`` or ``COPYING`` is also a passage as a whole. A passage matches its
-    most similar template if the cosine reaches ``threshold``, and the match with the most wording behind
-    it is the file's own licence. Ties go to the first name.
+    A word such as "license" locates a notice, wherever it stands. The passages around it are its line, its
+    paragraph, its block of comment lines, and the run of lines that are worded like the templates, of any length
+    and in any comment style. A file named like ``LICENSE``, ``LICENSE.BSD`` or ``COPYING`` is also a passage as a
+    whole. A passage matches its most similar template if the cosine reaches ``threshold``, and the match with
+    the most wording behind it is the file's own licence. Ties go to the first name.
 
     Returns ``doc_id``, ``path``, ``license``, ``similarity``, the ``license_path`` that states it, and its
     ``origin``: ``own``, or ``inherited`` from a licence file in the nearest folder at or above the file.
@@ -44,9 +55,10 @@ def scan_licenses(
     A null text is empty. A file with a null path can only have its own licence. Every input row gives one
     row, and other columns are ignored.
     """
-    listed = stage(_with_passages(files))
-    own = stage(_own_licenses(listed, _template_terms(files.sparkSession, templates), len(templates), threshold))
-    placed = join_lookup(listed.drop("passages"), own.select(*_FILE, "own"), _FILE, "left")
+    listed = stage(_listed(files))
+    template_terms = stage(_template_terms(files.sparkSession, templates))
+    own = stage(_own_licenses(listed, template_terms, len(templates), threshold))
+    placed = join_lookup(listed.drop("text"), own.select(*_FILE, "own"), _FILE, "left")
     covered = join_lookup(placed, _inherited(listed, own), ["folder"], "left")
     return covered.selectExpr("*", "nvl(own, inherited) AS found").selectExpr(
         "doc_id",
@@ -58,25 +70,69 @@ def scan_licenses(
     )
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
-    """The one pass over the texts. What it keeps of them is a small share."""
+def _listed(files: DataFrame) -> DataFrame:
+    """The one pass over all texts. It keeps the ``text`` of the files that may state a licence."""
     text, is_license_file = F.nvl(F.col("text").cast("string"), F.lit("")), F.col("path").rlike(_LICENSE_FILE)
-    parts = F.concat(F.split(text, "\n"), F.split(text, _CODE_LINE))
-    notices = F.when(text.rlike(_CUE), F.filter(parts, lambda part: part.rlike(_CUE))).otherwise(F.array())
-    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
     folders = "filter(split(regexp_replace(path, '(?<![^/])[^/]*+$', ''), '/'), name -> name NOT IN ('', '.'))"
     return files.select(
         "doc_id",
         "path",
         *named(folder=f"array_join({folders}, '/')", path_key="xxhash64(path)", text_key="xxhash64(text)"),
         is_license_file.alias("is_license_file"),
-        F.array_union(notices, whole).alias("passages"),
+        F.when(is_license_file | text.rlike(_CUE), text).alias("text"),
+    )
+
+
+def _with_passages(stating: DataFrame, template_terms: DataFrame) -> DataFrame:
+    """Each distinct file with the ``passages`` to compare."""
+    runs = _worded_runs(stating, template_terms)
+    files = stating.dropDuplicates(_FILE).join(runs.hint("merge"), _FILE, "left")
+    parts = F.concat(
+        "lines",
+        F.split("text", _WORDLESS_LINE),
+        F.split("text", _CODE_LINE),
+        F.expr(r"transform(nvl(runs, array()), run -> array_join(slice(lines, run.start + 1, run.size), '\n'))"),
+    )
+    notices = F.filter(parts, lambda part: part.rlike(_CUE))
+    passages = F.array_union(notices, F.expr("if(is_license_file, array(text), array())"))
+    return files.withColumn("lines", evaluated_once(F.expr(_LINES))).withColumn("passages", passages)
+
+
+def _worded_runs(files: DataFrame, template_terms: DataFrame) -> DataFrame:
+    """Each file's ``runs`` of lines that are worded like the templates, as their ``start`` and ``size``.
+
+    A line gains a point for each pair of words that some template has, and loses one for any other. Two lines
+    stay together if there is something to gain both above and below their border. So a run bridges the names
+    of authors within a notice, and ends where code or prose takes over. Runs never overlap.
+    """
+    known = template_terms.selectExpr("term", "1 AS point").distinct()
+    carried_over = "transform(lines, (words, i) -> array_prepend(words, try_element_at(get(lines, i - 1), -1)))"
+    gains = (
+        files.select(*_FILE, evaluated_once(F.expr(f"transform({_LINES}, wording -> {_WORDS})")).alias("lines"))
+        .selectExpr(*_FILE, f"posexplode({carried_over}) AS (line, words)")
+        .selectExpr(*_FILE, "line", f"explode({_PAIRS}) AS term")
+        .join(F.broadcast(known), "term", "left")
+        .groupBy(*_FILE, "line")
+        .agg(*named(gain="sum(nvl(point, -1))"))
+    )
+    above, below = (Window.partitionBy(*_FILE).orderBy(order) for order in (F.asc("line"), F.desc("line")))
+    before = F.col("balance") - F.col("gain")
+    return (
+        gains.withColumn("balance", F.sum("gain").over(above))
+        .withColumn("continues", (F.min(before).over(above) < before) & (before < F.max("balance").over(below)))
+        .withColumn("run", F.count_if(~F.col("continues")).over(above))
+        .where("gain > 0")
+        .groupBy(*_FILE, "run")
+        .agg(*named(start="min(line)", size="max(line) - min(line) + 1"))
+        .where("size > 1")
+        .groupBy(*_FILE)
+        .agg(*named(runs="collect_list(struct(start, size))"))
     )
 
 
 def _own_licenses(listed: DataFrame, template_terms: DataFrame, template_count: int, threshold: float) -> DataFrame:
     """The ``own`` licence of the files that state one, and of all licence files."""
-    stating = listed.where("size(passages) > 0").drop("doc_id").dropDuplicates(_FILE)
+    stating = _with_passages(listed.where("text IS NOT NULL").drop("doc_id"), template_terms)
     # Dropping repeated rows has partitioned the rest by file, so the aggregations below need no shuffle.
     file = [*_FILE, "path", "folder", "is_license_file"]
     passages = stating.select(*file, F.posexplode("passages").alias("passage", "wording"))
@@ -136,10 +192,8 @@ def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 def _term_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The dampened ``frequency`` of each word and pair of words in a ``wording``. One without words has a null term."""
-    spelled = r"regexp_replace(replace(lower(wording), 'licenc', 'licens'), '(?<=\\d)\\.0\\b', '')"
-    words = evaluated_once(F.expr(rf"regexp_extract_all({spelled}, '\\p{{L}}++|\\d++(?:\\.\\d++)?', 0)"))
-    pairs = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
-    terms = rows.select(*keys, words.alias("words")).selectExpr(*keys, f"explode_outer(concat(words, {pairs})) AS term")
+    worded = rows.select(*keys, evaluated_once(F.expr(_WORDS)).alias("words"))
+    terms = worded.selectExpr(*keys, f"explode_outer(concat(words, {_PAIRS})) AS term")
     return terms.groupBy(*keys, "term").agg(*named(frequency="1 + ln(count(*))"))
 
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 from math import hypot, log
 from random import Random
-from textwrap import fill
+from textwrap import fill, indent
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def files_of(spark, rows):
     return literal_table(spark, rows, "doc_id bigint, path string, text string")
 
 
+def header_of(name):
+    """The standard header of a licence, which is its first template of more than a line."""
+    return next(wording for each, wording in TEMPLATES if each == name and len(wording) > 120)
+
+
 def test_every_template_is_recognized_as_a_header_and_as_a_licence_file(spark):
     rows = []
     for number, (_, wording) in enumerate(TEMPLATES):
@@ -34,6 +39,39 @@ def test_every_template_is_recognized_as_a_header_and_as_a_licence_file(spark):
     assert rows_of(scan_licenses(files_of(spark, rows)), "doc_id", "license") == expected
 
 
+def test_wrapped_headers_are_compared_whole_in_any_comment_style(spark):
+    code, story = "total = total + step\n" * 300, fill(prose(Random(3), 2000))
+    styles = [
+        lambda header: f'"""Copyright Someone. All rights reserved.\n\n{header}\n"""\n{code}',
+        lambda header: f"{code}/* {header} */\n{code}",
+        lambda header: f"<!--\n{indent(header, '  ')}\n-->\n<p>{story}</p>",
+        lambda header: f"{indent(header, 'REM ')}\n{code}".replace("\n", "\r\n"),
+        lambda header: f"{story}\n{header}\n{story}",
+        lambda header: f"{story}\n{header}\n{story}".replace("\n", "\n\n"),
+    ]
+    names = ["MIT", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause"]
+    cases = list(enumerate(product(names, styles, (40, 72, 79))))
+    rows = [(number, None, style(fill(header_of(name), width))) for number, (name, style, width) in cases]
+    scanned = scan_licenses(files_of(spark, rows)).where("similarity > 0.7")
+    assert rows_of(scanned, "doc_id", "license") == [(number, name) for number, (name, _, _) in cases]
+
+
+def test_a_line_of_names_does_not_end_a_notice(spark):
+    holder = "\n\nWibble Wobble Widget Works, Upper Nowhere Research Laboratories\n\n"
+    notice = holder.join(map(fill, header_of("BSD-3-Clause").split("the copyright holder")))
+    scanned = scan_licenses(files_of(spark, [(0, "a.py", f'"""All rights reserved.\n\n{notice}\n"""\nimport os')]))
+    assert rows_of(scanned, "license") == [("BSD-3-Clause",)]
+
+
+def test_licence_files_may_be_named_after_their_licence(spark):
+    names = {"LICENSE.BSD": True, "license.bsd.txt": True, "COPYING3": True, "license.cc": False, "License.java": False}
+    rows = [(0, f"{name}/{name}", f"All rights reserved.\n\n{fill(header_of('BSD-2-Clause'))}") for name in names]
+    rows += [(1, f"{name}/main.c", "") for name in names]
+    heirs = scan_licenses(files_of(spark, rows)).where("origin = 'inherited'")
+    expected = sorted((f"{name}/{name}", "BSD-2-Clause") for name, passed_down in names.items() if passed_down)
+    assert rows_of(heirs, "license_path", "license") == expected
+
+
 def test_files_inherit_from_the_nearest_licence_file(either):
     tree = [
         ("p/LICENSE", MIT, "MIT", "p/LICENSE"),
