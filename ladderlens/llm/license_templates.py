@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
+PROPRIETARY = "LicenseRef-Proprietary"
+
 # The names by which one-line notices refer to each licence.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
@@ -30,6 +35,18 @@ _GNU = (
     "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
     "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
 )
+# Headers are found both with and without this ending.
+_GNU_ENDING = (
+    " See the GNU {0} Public License for more details. You should have received a copy of the GNU {0} Public "
+    "License along with this program."
+)
+_GNU_VERSIONS = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
@@ -40,7 +57,7 @@ _BSD = (
     "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
 )
 _WORDINGS = {
-    "AGPL-3.0": _GNU.format("Affero General", "3"),
+    **{name: _GNU.format(*version) for name, version in _GNU_VERSIONS.items()},
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0. "
@@ -53,17 +70,13 @@ _WORDINGS = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission."
     ),
-    "GPL-2.0": _GNU.format("General", "2"),
-    "GPL-3.0": _GNU.format("General", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
         'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
         "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."
     ),
-    "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
-    "LGPL-3.0": _GNU.format("Lesser General", "3"),
-    "LicenseRef-Proprietary": "All rights reserved.",
+    PROPRIETARY: "All rights reserved.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
@@ -84,8 +97,104 @@ _WORDINGS = {
     ),
 }
 
+# Whole licences. The earlier versions of GPL, LGPL and MPL are there so as not to be taken for their successors.
+_TEXTS = {
+    path.stem: " ".join(path.read_text(encoding="utf-8").split())
+    for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))
+}
+# Licences that differ from a relative in a few clauses, with what replaces each pattern in the relative's text.
+# The results serve for matching and are no official copies.
+_VARIANTS = {
+    ("AGPL-3.0", "GPL-3.0"): {
+        "(?i)GNU General Public": "GNU Affero General Public",
+        "29 June 2007": "19 November 2007",
+        "other kinds of works(?=. The licenses)": (
+            "other kinds of works, specifically designed to ensure cooperation with the community in the case of "
+            "network server software"
+        ),
+        "We, the Free Software Foundation, use .*? your programs, too.": "",
+        "To protect your rights, we need .*?(?= The precise terms)": (
+            "Developers that use our General Public Licenses protect your rights with two steps: (1) assert "
+            "copyright on the software, and (2) offer you this License which gives you legal permission to copy, "
+            "distribute and/or modify the software. A secondary benefit of defending all users' freedom is that "
+            "improvements made in alternate versions of the program, if they receive widespread use, become "
+            "available for other developers to incorporate. Many developers of free software are heartened and "
+            "encouraged by the resulting cooperation. However, in the case of software used on network servers, "
+            "this result may fail to come about. The GNU General Public License permits making a modified version "
+            "and letting the public access it on a server without ever releasing its source code to the public. "
+            "The GNU Affero General Public License is designed specifically to ensure that, in such cases, the "
+            "modified source code becomes available to the community. It requires the operator of a network server "
+            "to provide the source code of the modified version running there to the users of that server. "
+            "Therefore, public use of a modified version, on a publicly accessible server, gives the public access "
+            "to the source code of the modified version. An older license, called the Affero General Public License "
+            "and published by Affero, was designed to accomplish similar goals. This is a different license, not a "
+            "version of the Affero GPL, but Affero has released a new version of the Affero GPL which permits "
+            "relicensing under this license."
+        ),
+        "13. Use with the GNU .*?(?= 14. Revised)": (
+            "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other "
+            "provision of this License, if you modify the Program, your modified version must prominently offer all "
+            "users interacting with it remotely through a computer network (if your version supports such "
+            "interaction) an opportunity to receive the Corresponding Source of your version by providing access to "
+            "the Corresponding Source from a network server at no charge, through some standard or customary means "
+            "of facilitating copying of software. This Corresponding Source shall include the Corresponding Source "
+            "for any work covered by version 3 of the GNU General Public License that is incorporated pursuant to "
+            "the following paragraph. Notwithstanding any other provision of this License, you have permission to "
+            "link or combine any covered work with a work licensed under version 3 of the GNU General Public "
+            "License into a single combined work, and to convey the resulting work. The terms of this License will "
+            "continue to apply to the part which is the covered work, but the work with which it is combined will "
+            "remain governed by version 3 of the GNU General Public License."
+        ),
+        "If the program does terminal interaction.*?(?= You should also get)": (
+            "If your software can interact with users remotely through a computer network, you should also make "
+            "sure that it provides a way for users to get its source. For example, if your program is a web "
+            'application, its interface could display a "Source" link that leads users to an archive of the code. '
+            "There are many ways you could offer source, and different solutions will be better for different "
+            "programs; see section 13 for the specific requirements."
+        ),
+        r"GNU GPL, see (\S+).*": r"GNU AGPL, see \1",
+    },
+    ("CC-BY-NC-4.0", "CC-BY-4.0"): {
+        "Attribution 4.0": "Attribution-NonCommercial 4.0",
+        "(?=Share means)": (
+            "NonCommercial means not primarily intended for or directed towards commercial advantage or monetary "
+            "compensation. For purposes of this Public License, the exchange of the Licensed Material for other "
+            "material subject to Copyright and Similar Rights by digital file-sharing or similar means is "
+            "NonCommercial provided there is no payment of monetary compensation in connection with the exchange. "
+        ),
+        "(in whole or in part|contents of the database)(?=;)|reproduce, and Share Adapted Material": (
+            r"\g<0> for NonCommercial purposes only"
+        ),
+        "collect such royalties": (
+            r"\g<0>, including when the Licensed Material is used other than for NonCommercial purposes"
+        ),
+    },
+    ("CC-BY-ND-4.0", "CC-BY-4.0"): {
+        "Attribution 4.0": "Attribution-NoDerivatives 4.0",
+        r"(Adapter's License means|4. If You Share Adapted) .*? Public License.| \(including in modified form\)": "",
+        "produce, reproduce, and Share Adapted": "produce and reproduce, but not Share, Adapted",
+        "(?=2. You may satisfy)": (
+            "For the avoidance of doubt, You do not have permission under this Public License to Share Adapted "
+            "Material. "
+        ),
+        "contents of the database(?=;)": r"\g<0>, provided You do not Share Adapted Material",
+    },
+}
+
+
+def _amended(text: str, changes: dict[str, str]) -> str:
+    for pattern, replacement in changes.items():
+        text = re.sub(pattern, replacement, text)
+    return text
+
+
 TEMPLATES = (
     *((name, f"Licensed under {title}") for name, titles in _NAMES.items() for title in titles),
     *((name, f"SPDX-License-Identifier: {name}") for name in _NAMES),
     *_WORDINGS.items(),
+    *((name, _WORDINGS[name] + _GNU_ENDING.format(kind)) for name, (kind, _) in _GNU_VERSIONS.items()),
+    *_TEXTS.items(),
+    *((name, _amended(_TEXTS[relative], changes)) for (name, relative), changes in _VARIANTS.items()),
+    # LGPL-3.0 only adds permissions to GPL-3.0, so the two often share a file.
+    ("LGPL-3.0", f"{_TEXTS['LGPL-3.0']} {_TEXTS['GPL-3.0']}"),
 )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import evaluated_once, json_literal, named
-from ladderlens.llm.license_templates import TEMPLATES
+from ladderlens.llm.license_templates import PROPRIETARY, TEMPLATES
 from ladderlens.operators.joins import join_lookup
 from ladderlens.storage.scratch import stage
 
@@ -31,7 +31,9 @@ _WORDLESS_LINE = r"(?m)^[^\p{L}\d\r\n]*+$"
 _FILE = ["path_key", "text_key"]
 
 _LINES = r"split(text, '\\R')"
-_SPELLED = r"regexp_replace(replace(lower(wording), 'licenc', 'licens'), '(?<=\\d)\\.0\\b', '')"
+# The ".0" of a version, and the comment marks that look like words.
+_NOISE = r"(?m)(?<=\\d)\\.0\\b|^[ \\t]*+(?:@?rem|dnl)\\b"
+_SPELLED = f"regexp_replace(replace(lower(wording), 'licenc', 'licens'), '{_NOISE}', '')"
 _WORDS = rf"regexp_extract_all({_SPELLED}, '\\p{{L}}++|\\d++(?:\\.\\d++)?', 0)"
 _PAIRS = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
 
@@ -45,7 +47,8 @@ def scan_licenses(
     paragraph, its block of comment lines, and the run of lines that are worded like the templates, of any length
     and in any comment style. A file named like ``LICENSE``, ``LICENSE.BSD`` or ``COPYING`` is also a passage as a
     whole. A passage matches its most similar template if the cosine reaches ``threshold``, and the match with
-    the most wording behind it is the file's own licence. Ties go to the first name.
+    the most wording behind it is the file's own licence. Ties go to the first name. "All rights reserved" also
+    heads many open licences, so it counts only if nothing else matches.
 
     Returns ``doc_id``, ``path``, ``license``, ``similarity``, the ``license_path`` that states it, and its
     ``origin``: ``own``, or ``inherited`` from a licence file in the nearest folder at or above the file.
@@ -148,13 +151,20 @@ def _own_licenses(listed: DataFrame, template_terms: DataFrame, template_count:
     products = (
         weighed.selectExpr("*", "explode(array_append(nvl(postings, array()), NULL)) AS posting")
         .groupBy(*file, "passage", "posting.template", "posting.license", "posting.length")
-        .agg(*named(product="sum(weight * nvl(posting.unit, weight))"))
+        .agg(
+            *named(
+                product="sum(weight * nvl(posting.unit, weight))",
+                shared="sum(pow(least(weight, posting.unit * posting.length), 2))",
+            )
+        )
     )
     squared_length = F.max(F.when(F.isnull("template"), F.col("product"))).over(Window.partitionBy(*_FILE, "passage"))
     scored = products.withColumn("similarity", F.round(F.col("product") / F.sqrt(squared_length), 9))
-    match = "struct(-round(similarity * length, 6) AS doubt, license, similarity, path)"
+    # Unlike the cosine, the shared wording never falls as a passage grows, so a notice outweighs its own parts.
+    doubt = f"if(license = '{PROPRIETARY}', 0D, -round(shared, 6))"
+    match = f"struct({doubt} AS doubt, license, 1 - similarity AS distance, similarity, path)"
     closeness = f"if(template IS NOT NULL AND similarity >= {threshold}, struct(-similarity, license, template), NULL)"
-    unrecognized = f"struct(0D AS doubt, '{UNRECOGNIZED}' AS license, double(NULL) AS similarity, path)"
+    unrecognized = f"struct(1D AS doubt, '{UNRECOGNIZED}' AS license, 1D AS distance, double(NULL) AS similarity, path)"
     return (
         scored.groupBy(*file, "passage")
         .agg(*named(match=f"min_by({match}, {closeness})"))

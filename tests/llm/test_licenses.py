@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import pairwise, product
 from math import hypot, log
+from pathlib import Path
 from random import Random
 from textwrap import fill, indent
 
@@ -18,6 +19,7 @@ from tests.builders import rows_of
 from tests.llm.corpora import odd_rows, prose
 
 MIT, APACHE = "Released under the MIT Licence.", "Licensed under the Apache License, Version 2.0."
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def files_of(spark, rows):
@@ -63,6 +65,15 @@ def test_a_line_of_names_does_not_end_a_notice(spark):
     assert rows_of(scanned, "license") == [("BSD-3-Clause",)]
 
 
+def test_a_notice_outweighs_its_paragraph_that_names_no_version(spark):
+    notice = header_of("GPL-2.0").replace("version. This", "version.\n\nThis") + (
+        " See the GNU General Public License for more details.\n\nYou should have received a copy of the GNU General "
+        "Public License along with this package; if not, write to the Free Software Foundation, Inc., 51 Franklin St, "
+        "Fifth Floor, Boston, MA 02110-1301 USA. On Wibble systems, the full text can be found in /opt/wobble/legal."
+    )
+    assert rows_of(scan_licenses(files_of(spark, [(0, "a.txt", notice)])), "license") == [("GPL-2.0",)]
+
+
 def test_licence_files_may_be_named_after_their_licence(spark):
     names = {"LICENSE.BSD": True, "license.bsd.txt": True, "COPYING3": True, "license.cc": False, "License.java": False}
     rows = [(0, f"{name}/{name}", f"All rights reserved.\n\n{fill(header_of('BSD-2-Clause'))}") for name in names]
@@ -72,6 +83,17 @@ def test_licence_files_may_be_named_after_their_licence(spark):
     assert rows_of(heirs, "license_path", "license") == expected
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian systems ship")
+def test_unmodified_licence_files_match_as_a_whole_and_are_inherited(spark):
+    names = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0"}
+    names |= {name: name for name in ("LGPL-2.1", "CC0-1.0", "Apache-2.0", "MPL-2.0")}
+    rows = [(0, f"{file}/COPYING", (SYSTEM_LICENSES / file).read_text(encoding="utf-8")) for file in names]
+    rows += [(1, f"{file}/src/main.c", "int x;") for file in names]
+    scanned = scan_licenses(files_of(spark, rows)).where("similarity > 0.95")
+    expected = sorted((f"{file}/COPYING", origin, names[file]) for file in names for origin in ("own", "inherited"))
+    assert rows_of(scanned, "license_path", "origin", "license") == expected
+
+
 def test_files_inherit_from_the_nearest_licence_file(either):
     tree = [
         ("p/LICENSE", MIT, "MIT", "p/LICENSE"),
