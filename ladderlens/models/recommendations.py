@@ -1,31 +1,36 @@
-"""Deck recommendations by item-based collaborative filtering.
+"""Deck recommendations by collaborative filtering, with implicit alternating least squares.
 
-Every deck that a player has tried counts as their taste. The model holds, for each deck, what share of its
-players use each other deck beside it. As in word embeddings, two decks are beside each other if they lie
-within a window, here of the player's decks by use. That keeps training linear in the log.
+Every deck that a player has tried counts as their taste, even one too rare to be recommended. The model gives
+each player and each deck a short vector, whose product says how well they suit each other. It never forms pairs
+of decks, so training is linear in the log however many decks a player has.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
-from ladderlens.operators.joins import join_lookup
+from ladderlens.operators.joins import broadcast_if_small, join_lookup
 from ladderlens.operators.ordered import in_order, position
 from ladderlens.operators.ranking import top_per_group
 from ladderlens.operators.totals import plays_per_deck, tally
 from ladderlens.plans.dataset import Dataset
+from ladderlens.session import task_count
 from ladderlens.settings import LAST_FORTNIGHT, SEASON
-from ladderlens.storage.scratch import stage
+from ladderlens.storage.scratch import stage, stage_and_measure
 
-_WINDOW = 16
-# Weaker links are noise, and popularity ranks such decks as well.
-_LEAST_AFFINITY = 0.01
-# Added to a deck's players, so that the habits of a handful of them count for little.
-_SHRINKAGE = 10
+_RANK = 16
+# Most players have tried only a few decks, which a weaker penalty would let the model learn by heart.
+_PENALTY = 1.0
+# Scores that agree to so many decimals differ only by noise, so popularity decides between them.
+_DIGITS = 6
+_LEAST_BLOCKS = 4
+_PLAYS_PER_BLOCK = 1_000_000
+_DECKS_PER_BLOCK = 4096
 
 
 def deck_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,44 +41,43 @@ def deck_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_decks(sides: DataFrame, train_until: datetime, min_players: int, top_n: int = 5) -> DataFrame:
     """``top_n`` untried decks per player, of those with ``min_players`` before ``train_until``.
 
-    Where the model has too few to offer, the most widely played decks fill the list, with negative
-    scores. So a list is only short if the player has tried nearly everything.
+    Every such deck is scored for every player. Where the model cannot tell decks apart, the most widely
+    played go first. So a list is only short if the player has tried nearly everything.
     """
     plays = stage(tally(sides.where(F.col("ts") < F.lit(train_until)), ["deck_id", "utag"], ["count"]))
-    widely_played = plays_per_deck(plays).where(f"players >= {min_players}")
-    by_popularity = in_order(widely_played, [], [F.desc("players"), "deck_id"]).scan(place=position())
-    candidates = stage(by_popularity.rows.select("deck_id", "place"))
-    history = stage(join_lookup(plays, candidates, ["deck_id"], "left"))
-    tried = history.where("place IS NOT NULL")
-
-    offers = _by_taste(tried).unionByName(_by_popularity(history, candidates, top_n))
-    scored = offers.groupBy("utag", "deck_id").agg(*named(score="coalesce(sum(affinity), -double(min(place)))"))
-    best = top_per_group(scored.join(tried, ["utag", "deck_id"], "anti"), ["utag"], [F.desc("score"), "deck_id"], top_n)
-    return best.select("utag", "rank", "deck_id", "score")
-
-
-def _by_taste(tried: DataFrame) -> DataFrame:
-    """For each deck that a player has tried, the decks related to it and the share of its players who use them."""
-    by_use = in_order(tried, ["utag"], [F.desc("count"), "place"]).scan(nth=position())
-    by_use = stage(by_use.rows.select("utag", "deck_id", "nth"))
-    reach = f"explode(sequence(greatest(nth - {_WINDOW}, 1), nth + {_WINDOW})) AS nth"
-    beside = by_use.selectExpr("utag", "deck_id AS known", reach).join(by_use, ["utag", "nth"])
-    together = stage(beside.groupBy("known", "deck_id").count())
-    players = together.where("known = deck_id").selectExpr("known", "count AS players")
-    related = (
-        join_lookup(together.where("known <> deck_id"), players, ["known"])
-        .selectExpr("known", "deck_id", f"count / (players + {_SHRINKAGE}) AS affinity")
-        .where(F.col("affinity") >= _LEAST_AFFINITY)
+    decks = stage(in_order(plays_per_deck(plays), [], [F.desc("players"), "deck_id"]).scan(place=position()).rows)
+    players = in_order(plays.select("utag").distinct(), [], ["utag"]).scan(player=position()).rows
+    numbered = join_lookup(plays, players.select("utag", "player"), ["utag"])
+    numbered = join_lookup(numbered, decks.select("deck_id", "place"), ["deck_id"])
+    history, measured = stage_and_measure(numbered.select("utag", "player", "place"), plays="count(*)")
+    if not measured["plays"]:
+        return plays.selectExpr("utag", "0 AS rank", "deck_id", "0D AS score").limit(0)
+
+    model = _fit(history, measured["plays"])
+    tastes = model.userFactors.selectExpr("id AS player", "features AS taste")
+    traits = model.itemFactors.selectExpr("id AS place", "features AS traits")
+    repertoires = history.groupBy("utag", "player").agg(*named(tried="collect_list(place)")).join(tastes, "player")
+    offers = _best_of_each_block(repertoires, decks.where(f"players >= {min_players}").join(traits, "place"), top_n)
+    return top_per_group(offers, ["utag"], [F.desc("score"), "place"], top_n).select("utag", "rank", "deck_id", "score")
+
+
+def _fit(history: DataFrame, plays: int) -> ALSModel:
+    """The blocks follow the data rather than the session, because they decide the random start."""
+    als = ALS(rank=_RANK, regParam=_PENALTY, implicitPrefs=True, userCol="player", itemCol="place", seed=0)
+    return als.setNumBlocks(max(_LEAST_BLOCKS, plays // _PLAYS_PER_BLOCK)).fit(history.withColumn("rating", F.lit(1.0)))
+
+
+def _best_of_each_block(players: DataFrame, candidates: DataFrame, top_n: int) -> DataFrame:
+    """Each player's ``top_n`` untried decks in every block of candidates. The others never become rows."""
+    blocks = candidates.groupBy(F.expr(f"place div {_DECKS_PER_BLOCK}")).agg(
+        *named(block="collect_list(struct(place, deck_id, traits))")
     )
-    offers = join_lookup(by_use.selectExpr("utag", "deck_id AS known"), related, ["known"])
-    return offers.selectExpr("utag", "deck_id", "affinity", "NULL AS place")
-
-
-def _by_popularity(history: DataFrame, candidates: DataFrame, top_n: int) -> DataFrame:
-    """For each player, enough of the most popular candidates that ``top_n`` of them must be untried."""
-    places = (
-        history.groupBy("utag")
-        .agg(*named(tried="count(place)"))
-        .selectExpr("utag", f"explode(sequence(1L, tried + {top_n})) AS place")
+    product = " + ".join(f"double(taste[{axis}]) * deck.traits[{axis}]" for axis in range(_RANK))
+    offer = f"struct(round({product}, {_DIGITS}) AS score, -deck.place AS popularity, deck.deck_id AS deck_id)"
+    offers = f"transform(filter(block, deck -> NOT array_contains(tried, deck.place)), deck -> {offer})"
+    return (
+        players.repartition(task_count(players.sparkSession), "utag")
+        .crossJoin(broadcast_if_small(blocks.select("block")))
+        .selectExpr("utag", f"inline(slice(sort_array({offers}, false), 1, {top_n}))")
+        .selectExpr("utag", "deck_id", "score", "-popularity AS place")
     )
-    return join_lookup(places, candidates, ["place"]).selectExpr("utag", "deck_id", "NULL AS affinity", "place")

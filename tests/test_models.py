@@ -205,6 +205,18 @@ def test_even_a_players_least_used_deck_shapes_their_recommendations(spark):
     assert rows_of(best, "utag", "deck_id") == [("fond of e", "x"), ("fond of f", "y")]
 
 
+def test_decks_are_related_however_far_apart_in_a_repertoire(either):
+    collection = [f"deck{number:02}" for number in range(40)]
+    repertoires = {"newcomer": collection[:1], "loner": ["homemade"]}
+    repertoires |= {f"collector{number}": collection for number in range(10)}
+    repertoires |= {f"follower{number}": ["popular"] for number in range(50)}
+    played = [(utag, deck, at(0)) for utag, decks in repertoires.items() for deck in decks]
+    sides = literal_table(either, played, "utag string, deck_id string, ts timestamp")
+    best = stage(recommend_decks(sides, at(1), min_players=3, top_n=39))
+    assert rows_of(best.where("utag = 'newcomer'"), "deck_id") == [(deck,) for deck in collection[1:]]
+    assert rows_of(best.where("utag = 'loner' AND rank = 1"), "deck_id") == [("popular",)]
+
+
 @runs([meta_equilibrium], "sf0.1", "messy")
 def test_no_proven_deck_beats_the_mix(result, folders, tables):
     decks = result.to_pandas().set_index("deck_id")
