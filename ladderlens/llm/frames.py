@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from ladderlens.functions.columns import ColumnOrName, as_column
 from ladderlens.llm.texts import Texts
+from ladderlens.session import overridden
+from ladderlens.storage.scratch import stage
 
 # These two columns tell documents apart even if their ids are null or repeated.
 KEYS = ["id_key", "text_key"]
@@ -65,6 +67,12 @@ def release_memory() -> None:
         pool.release_unused()
 
 
+def stage_alone(rows: DataFrame) -> DataFrame:
+    """`stage` the rows, and have Spark free the disk that their shuffles took at once, not when it collects garbage."""
+    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return stage(rows)
+
+
 def without_positions(items: str, positions: str) -> str:
     """SQL for the array ``items`` without the elements at ``positions``, in linear time."""
     return f"transform(array_except(transform({items}, (item, i) -> i), {positions}), i -> {items}[i])"

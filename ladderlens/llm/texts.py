@@ -83,10 +83,13 @@ class Texts:
         """The bytes as numbers, each replaced by its entry in ``table``."""
         return np.frombuffer(self.data.translate(table) if table else self.data, np.uint8)
 
+    def strings(self) -> pa.Array:
+        """The texts, line feeds included, as an Arrow column. Nothing is copied or validated."""
+        return pa.LargeStringArray.from_buffers(len(self), pa.py_buffer(self.offsets), pa.py_buffer(self.data))
+
     def contain(self, pattern: str) -> np.ndarray:
         """Whether each text has a match of an RE2 pattern."""
-        strings = pa.LargeStringArray.from_buffers(len(self), pa.py_buffer(self.offsets), pa.py_buffer(self.data))
-        return pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)
+        return pc.match_substring_regex(self.strings(), pattern).to_numpy(zero_copy_only=False)
 
     def tokens(self, kinds: bytes) -> Tokens:
         """The maximal runs of bytes of one kind in a `byte_kinds` table. Kind 0 must include the line feed."""
@@ -110,6 +113,13 @@ def byte_kinds(*groups: bytes) -> bytes:
     return bytes(next((kind for kind, group in enumerate(groups, 1) if code in group), 0) for code in range(256))
 
 
+def numbered_words(split: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of split texts that are not empty, dictionary-encoded, and the offsets at which each text's begin."""
+    pieces = pc.list_flatten(split)
+    is_word, offsets = pc.binary_length(pieces).to_numpy() > 0, split.offsets.to_numpy()
+    return pc.dictionary_encode(pieces.filter(is_word)), offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
+
+
 def range_hashes(data: bytes, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """A 64-bit polynomial hash of each range. It costs the same for any length, but collisions can be forged."""
     powers = np.cumprod(np.full(len(data) + 1, _GOLDEN, np.uint64))

@@ -54,11 +54,7 @@ class Encoder:
         self._whole.no_truncation()
         self._whole.no_padding()
         settings = json.loads(definition)
-        self._works_by_word = (
-            all(settings[part] == expected for part, expected in _BY_WORD.items())
-            and settings["model"].get("end_of_word_suffix") == _WORD_END
-            and all(_is_plain_marker(token) for token in settings["added_tokens"])
-        )
+        self._works_by_word = works_by_word(settings)
         if self._works_by_word:
             self._stems = _Memo(memo_bytes)
             # A lower-cased stem is already normalized and split, and those steps cost more than the merges.
@@ -125,6 +121,15 @@ class _Memo:
         return self._ids.take(places)
 
 
+def works_by_word(settings: dict) -> bool:
+    """Whether a tokenizer drops white space, treats each run of letters by itself and marks where it ends."""
+    return (
+        all(settings[part] == expected for part, expected in _BY_WORD.items())
+        and settings["model"].get("end_of_word_suffix") == _WORD_END
+        and all(_is_plain_marker(token) for token in settings["added_tokens"])
+    )
+
+
 def _is_plain_marker(token: dict) -> bool:
     """Whether an added token is found alike in a text and in the rest of a word, as ``<|endoftext|>`` is."""
     has_options = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
