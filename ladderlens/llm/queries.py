@@ -11,15 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
+from ladderlens.llm.bpe import decode_ids, encode_texts
 from ladderlens.llm.decontamination import find_contamination
 from ladderlens.llm.language import fit_language_model, identify_language
 from ladderlens.llm.lines import remove_repeated_lines
 from ladderlens.llm.neighbours import build_index, nearest_neighbours
 from ladderlens.llm.packing import pack_documents
+from ladderlens.llm.periodic_runs import collapse_runs
 from ladderlens.llm.quality import QualityModel, fit_quality_model, score_quality
 from ladderlens.llm.repeats import remove_repeats
+from ladderlens.llm.resampling import Ngrams, draw_documents, fit_importance, weigh_documents
 from ladderlens.llm.secret_scan import PATTERNS, TAGGED, fit_secret_tagger, scan_secrets
 from ladderlens.llm.simhash import near_duplicate_groups
+from ladderlens.llm.vocabulary import Vocabulary
 
 # Losing a good text costs more than keeping a poor one.
 QUALITY_THRESHOLD = 0.3
@@ -108,6 +112,37 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, "lang_pred", "score")
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE ids, with digests of those ids and of the text that they decode to."""
+    vocabulary = Vocabulary.load(vocabulary_file())
+    encoded = encode_texts(corpus_table(spark, data_dir, "documents"), vocabulary)
+    digested = encoded.select("doc_id", *named(n_tokens="bigint(size(ids))", ids_sha256="sha2(id_bytes, 256)"), "ids")
+    return decode_ids(digested, vocabulary).selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all runs and of the collapsed text."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period, run.length)))"
+    listed = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    collapsed = collapse_runs(docs.select("doc_id", "text"), min_length=12).withColumn("longest", F.expr(longest))
+    return collapsed.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        *(f"longest.{name} AS {name}" for name in ("start", "length", "period")),
+        "1000 * longest.length div longest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed_text, 256) AS collapsed_sha256",
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the ranks of the tenth that is drawn for it."""
+    docs = corpus_table(spark, data_dir, "documents")
+    importance = fit_importance(docs, corpus_table(spark, data_dir, "benchmark"), Ngrams(longest=1, buckets=10_000))
+    weighed = weigh_documents(docs, importance).select("doc_id", "n_words", "n_features", "weight")
+    return draw_documents(weighed, percent=10, min_words=20, seed=2024).drop("n_words")
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -118,10 +153,14 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality_model(docs, labels.where(~_held_out(5, 0)).selectExpr("doc_id", "quality AS label"))
 
 
+def vocabulary_file(tokenizer_dir: str | None = None) -> str:
+    """The path of the queries' vocabulary, which is in ``$TOKENIZER_DIR`` by default."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of `pack_documents` with their ``ids_crc32``. The vocabulary is in ``$TOKENIZER_DIR`` by default."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, capacity=4096).selectExpr(
+    """The pieces of `pack_documents` with their ``ids_crc32``."""
+    return pack_documents(docs, vocabulary_file(tokenizer_dir), END_OF_DOCUMENT, capacity=4096).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 

@@ -22,7 +22,7 @@ from ladderlens.sources.tables import literal_table
 from ladderlens.storage.scratch import stage
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
-from tests.llm import test_decontamination, test_neighbours, test_packing, test_repeats, test_simhash
+from tests.llm import test_decontamination, test_neighbours, test_packing, test_repeats, test_resampling, test_simhash
 from tests.llm.corpora import CLASHING, docs_of, junk, odd_rows, prose
 from tests.query_runs import runs
 
@@ -117,6 +117,23 @@ def test_document_languages(result, read):
     assert predicted.query("held_out").eval("lang_pred == lang").mean() >= 0.98
 
 
+@runs([queries.token_round_trip], "sf0.01")
+def test_token_round_trip(result, read):
+    docs, tokenizer = read("documents"), Tokenizer.from_file(queries.vocabulary_file())
+    lists = [each.ids for each in tokenizer.encode_batch(docs.text.tolist(), add_special_tokens=False)]
+    assert tuples(result) == [
+        (doc_id, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), digest([tokenizer.decode(ids, False)]))
+        for doc_id, ids in zip(docs.doc_id, lists, strict=True)
+    ]
+
+
+@runs([queries.importance_sample], "sf0.01")
+def test_importance_sample(result, read):
+    expected = test_resampling.brute_force(pairs(read("documents")), pairs(read("benchmark")), 1, 10_000, 10, 2024)
+    assert result.column_names == ["doc_id", "n_features", "weight", "score", "rank"]
+    assert tuples(result) == sorted(expected)
+
+
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
     """200 documents of which every fifth is junk, one case for each later stage, and the odd rows."""
