@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlens.functions.columns import named
-from ladderlens.session import is_local, overridden
+from ladderlens.session import is_local, overridden, task_count
 from ladderlens.storage.files import Location, OwnFolder
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -84,6 +84,21 @@ def stage_by(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
         return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).checkpoint()
 
 
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Stage the rows in files by the hash of ``key``, so that joins and groupings on it need not move them.
+
+    Nothing is shuffled: a task writes one file for each bucket that it has rows of, so it should have few keys.
+    Only a catalog can tell Spark of that layout. The entry is dropped once it is read, which leaves the files.
+    """
+    spark, name = rows.sparkSession, f"ladderlens_{uuid4().hex}"
+    writer = rows.write.bucketBy(task_count(spark), key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _written(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
     rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
