@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from ladderlens.storage.scratch import stage, stage_and_measure, stage_by
 EDGES_PER_SHARD_KEY = "spark.ladderlens.edgesPerShard"
 _DEFAULT_EDGES_PER_SHARD = 250_000
 _EDGES_PER_TASK = 50_000
+_CELLS_PER_TASK = 8
+_ENDS = ("source", "target")
 _BLENDED_JOBS = 4
 _MAX_JOBS = 200
 
@@ -31,36 +35,37 @@ class Step:
     """One simultaneous update of every node's ``value``.
 
     Attributes:
-        message: SQL for what an edge sends to its target. It can use the edge's ``weight``, and the
-            value and attributes of its ``ends`` under names such as ``source_value``.
+        message: SQL for what an edge sends to its target. It can use the edge's ``weight``, and the value and
+            attributes of its source under names such as ``source_value``; with ``both_ends``, of its target too.
         value: SQL for a node's new value, from its attributes and the sum that it ``received``.
-        ends: Which of ``source`` and ``target`` the message needs.
+        memory: SQL for further columns that a node keeps. With these, all updates can also use the node's columns
+            of the step before. Those travel along an edge from the node to itself, which each must have.
     """
 
     message: str
     value: str
-    ends: tuple[str, ...] = ("source",)
-
-    @property
-    def per_job(self) -> int:
-        """How many steps to chain before staging the result. Reading both ends doubles the plan each time."""
-        return 6 if len(self.ends) == 1 else 2
+    memory: Mapping[str, str] = field(default_factory=dict)
 
 
 class Graph:
-    """Weighted edges, laid out so that no task gets all those of a hub.
+    """Weighted edges, laid out once so that they never move and no task gets all those of a hub.
 
-    If the nodes are few enough, their values are broadcast and the edges never move. Otherwise each
-    node's edges are divided into shards of bounded size and stay partitioned by source, and its value is
-    copied to every shard. Nodes are numbered once, so that the steps shuffle and compare integers.
+    If the nodes are few enough, their values are broadcast. Otherwise each node's edges are divided into shards of
+    bounded size and stay partitioned by source, and its value is copied to every shard. If messages need both
+    ends, the shards are dealt into bands and the edges lie in a grid of band by band. A value is then copied to the
+    cells of its bands in which it has edges. Nodes are numbered once, so that the steps shuffle integers.
 
     Args:
         edges: Staged rows of ``source``, ``target`` and ``weight``.
         nodes: One row per ``name``, with numeric attributes. ``degree`` is its number of edges.
+        both_ends: Whether messages depend on their target as well as on their source.
     """
 
-    def __init__(self, edges: DataFrame, nodes: DataFrame) -> None:
+    def __init__(self, edges: DataFrame, nodes: DataFrame, *, both_ends: bool = False) -> None:
         self._spark = edges.sparkSession
+        self._ends = _ENDS if both_ends else _ENDS[:1]
+        # Steps are chained before their result is staged. Reading both ends doubles the plan with each.
+        self._steps_per_job = 2 if both_ends else 6
         shard_size = edges_per_shard(self._spark)
         numbered, measured = stage_and_measure(
             nodes.selectExpr("*", f"degree div {shard_size} + 1 AS shards", "monotonically_increasing_id() AS id"),
@@ -71,21 +76,32 @@ class Graph:
         self._nodes = numbered.drop("name")
         self._tasks = min(task_count(self._spark), measured["edges"] // _EDGES_PER_TASK + 2)
         self._broadcast = measured["nodes"] * len(numbered.columns) * 8 <= broadcast_limit(self._spark)
-        for end in ("source", "target"):
+        self._routes = None
+        for end in _ENDS:
             edges = join_lookup(edges, numbered.selectExpr(f"name AS {end}", f"id AS {end}_id", "shards"), [end])
             edges = edges.selectExpr("* EXCEPT (shards)", f"pmod(xxhash64(source, target), shards) AS {end}_shard")
         edges = edges.drop("source", "target")
         if self._broadcast:
             self._edges = stage(edges.repartition(self._tasks, "target_id", "target_shard"))
+        elif both_ends:
+            self._edges, self._routes = self._grid(edges)
         else:
             self._edges = stage_by(edges, self._tasks, "source_id", "source_shard")
 
-    def repeat(self, start: str, step: Step, times: int) -> DataFrame:
-        """The nodes after so many steps, from the ``value`` that the SQL ``start`` gives them."""
-        values = self._nodes.withColumn("value", F.expr(start))
+    def start(self, value: str) -> DataFrame:
+        """The numbered nodes, with the ``value`` that some SQL gives them."""
+        return self._nodes.withColumn("value", F.expr(value))
+
+    def advance(self, values: DataFrame, step: Step, times: int | None = None) -> DataFrame:
+        """The staged values after so many steps. By default it takes as many as one job can."""
+        times = self._steps_per_job if times is None else times
         with self._fixed_plans():
-            for done in range(0, times, step.per_job):
-                values = stage(self._advance(values, step, min(step.per_job, times - done)))
+            for done in range(0, times, self._steps_per_job):
+                values = stage(self._advance(values, step, min(self._steps_per_job, times - done)))
+        return values
+
+    def with_names(self, values: DataFrame) -> DataFrame:
+        """Give numbered nodes their ``name`` back."""
         return values.join(self._names, "id")
 
     def converge(self, start: str, step: Step, tolerance: float) -> DataFrame:
@@ -99,7 +115,7 @@ class Graph:
             for job in range(1, _MAX_JOBS + 1):
                 kept = min(job, _BLENDED_JOBS)
                 before = values.selectExpr("id", "value AS start", "results", "moves")
-                after = self._advance(values, step, step.per_job).join(before, "id")
+                after = self._advance(values, step, self._steps_per_job).join(before, "id")
                 values, measured = stage_and_measure(
                     after.selectExpr(
                         *self._nodes.columns,
@@ -111,32 +127,46 @@ class Graph:
                     **{f"m{i}{j}": f"sum(moves[{i}] * moves[{j}] / pow(value, 2))" for i, j in np.ndindex(kept, kept)},
                 )
                 if measured.pop("change") <= tolerance:
-                    return values.join(self._names, "id")
+                    return self.with_names(values)
                 weights = _blend(np.reshape(list(measured.values()), (kept, kept)))
                 blended = " + ".join(f"{weight}D * results[{age}]" for age, weight in enumerate(weights))
                 values = values.withColumn("value", F.expr(blended))
         raise ArithmeticError(f"no convergence in {_MAX_JOBS * step.per_job} steps")
 
+    def _grid(self, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The edges staged by ``cell``, and each node's ``cells``. An edge and its reverse tend to share one."""
+        bands = math.isqrt(2 * _CELLS_PER_TASK * self._tasks)
+        pair = ", ".join(f"pmod(hash({end}_id, {end}_shard), {bands})" for end in _ENDS)
+        cell = F.expr(f"least({pair}) * {bands} + greatest({pair})")
+        edges = stage_by(edges.withColumn("cell", cell), self._tasks, "cell")
+        needs = edges.selectExpr("explode(array(source_id, target_id)) AS id", "cell").distinct()
+        return edges, stage_by(needs.groupBy("id").agg(*named(cells="collect_list(cell)")), self._tasks, "id")
+
     def _advance(self, values: DataFrame, step: Step, times: int) -> DataFrame:
-        attributes = {name: f"max({name})" for name in self._nodes.columns if name != "id"}
-        aggregates = named(received="coalesce(sum(message), 0)", **attributes)
+        recalled = ["value", *step.memory] if step.memory else []
+        carried = {name: f"max({name})" for name in (*self._nodes.columns, *recalled) if name != "id"}
+        aggregates = named(received="coalesce(sum(message), 0)", **carried)
+        loop = [f"if(source_id = target_id, source_{name}, NULL) AS {name}" for name in recalled]
         for _ in range(times):
             edges = self._edges
-            for end in step.ends:
-                edges = self._with_end(edges, values, end)
+            for end in self._ends:
+                edges = self._with_end(edges, values.select(*self._nodes.columns, "value", *step.memory), end)
             values = (
-                edges.selectExpr("target_id AS id", f"{step.message} AS message")
+                edges.selectExpr("target_id AS id", f"{step.message} AS message", *loop)
                 .unionByName(self._nodes, allowMissingColumns=True)
                 .groupBy("id")
                 .agg(*aggregates)
-                .selectExpr(*self._nodes.columns, f"{step.value} AS value")
+                .select(*self._nodes.columns, *named(value=step.value, **step.memory))
             )
         return values
 
     def _with_end(self, edges: DataFrame, values: DataFrame, end: str) -> DataFrame:
-        columns = [f"{name} AS {end}_{name}" for name in (*self._nodes.columns, "value")]
+        columns = [f"{name} AS {end}_{name}" for name in values.columns]
         if self._broadcast:
             return edges.join(F.broadcast(values.selectExpr(*columns)), f"{end}_id")
+        if self._routes is not None:
+            copies = values.join(self._routes, "id").selectExpr(*columns, "explode(cells) AS cell")
+            return edges.join(copies.repartition(self._tasks, "cell").hint("shuffle_hash"), ["cell", f"{end}_id"])
         copies = values.selectExpr(*columns, f"explode(sequence(0L, shards - 1)) AS {end}_shard")
         return edges.join(copies, [f"{end}_id", f"{end}_shard"])
 
@@ -147,6 +177,8 @@ class Graph:
             "spark.sql.shuffle.partitions": str(self._tasks),
             # A broadcast waits for all the steps before it.
             "spark.sql.broadcastTimeout": "-1",
+            # Lets a join on cell and node run where the cells lie.
+            "spark.sql.requireAllClusterKeysForCoPartition": "false",
         }
         return overridden(self._spark, config)
 

@@ -14,7 +14,6 @@ from ladderlens.storage.scratch import stage
 _RATING_UPDATE = Step(
     message="weight / (source_value + target_value) + 2 / (target_value + 1) / target_degree",
     value="(wins + 1) / received",
-    ends=("source", "target"),
 )
 
 
@@ -36,7 +35,8 @@ def rate_players(sides: DataFrame, updates: int = 20) -> DataFrame:
     )
     record = named(degree="count(*)", games="sum(weight)", wins="sum(won)")
     players = meetings.groupBy(*named(name="source")).agg(*record)
-    ratings = Graph(meetings, players).repeat("1D", _RATING_UPDATE, updates)
+    graph = Graph(meetings, players, both_ends=True)
+    ratings = graph.with_names(graph.advance(graph.start("1D"), _RATING_UPDATE, updates))
     return ratings.selectExpr("name AS utag", "games", "wins", "value AS rating")
 
 

@@ -7,12 +7,15 @@ import re
 import pytest
 
 from ladderlens.analytics.cards import card_counters
+from ladderlens.graphs import propagation
+from ladderlens.graphs.strength import rate_players
 from ladderlens.jobs.sampling import sample_pairings
 from ladderlens.plans.cleaning import after_collection_start, clean_battles, recent_battles
 from ladderlens.plans.dataset import Dataset
 from ladderlens.plans.subsets import subset_counts
 from ladderlens.quality.log_format import winner_flag_audit
-from ladderlens.storage.scratch import stage_by
+from ladderlens.storage.scratch import stage, stage_by, stage_in_buckets
+from tests.builders import battle, sides_of
 
 
 @pytest.fixture
@@ -56,6 +59,20 @@ def test_rows_staged_by_a_key_are_joined_on_it_where_they_lie(large, plan_of):
     assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
 
 
+def test_rows_staged_in_buckets_are_joined_where_they_lie(large, plan_of):
+    blocks = stage_in_buckets(large.range(100, numPartitions=4).selectExpr("id div 25 AS block", "id"), "block")
+    joined = blocks.join(large.range(4).selectExpr("id * 1 AS block"), "block")
+    assert operators(plan_of(joined)).count("Exchange") == 1 and joined.count() == 100
+
+
+def test_ratings_come_to_the_edges_which_are_neither_shuffled_nor_sorted(large, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(propagation, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    rate_players(sides_of(large, [battle()]), updates=2)
+    moved = re.findall(r"^\(\d+\) (?:Exchange|Sort)\b.*\nInput.*", plans[-1], re.MULTILINE)
+    assert "weight#" in plans[-1] and moved and not any("weight#" in step for step in moved)
+
+
 def test_lines_and_dates_are_parsed_once(spark, folders, plan_of):
     plan = plan_of(winner_flag_audit(spark, folders["sf0.001"]))
     assert (plan.count("from_json("), plan.count("as timestamp)")) == (1, 1)
