@@ -1,27 +1,38 @@
 """A mix of proven decks that no proven deck beats on average: the equilibrium of choosing a deck.
 
-Few decks belong in such a mix, so it is found by column generation. A small pool of decks is solved as a
-game of its own, Spark scores every deck against the pool's mix, and the decks that beat it join the pool.
-Should the pool outgrow its bound, the same solver runs over all decks as a series of joins.
+Every deck has a stake, which rises or falls with its lead over all stakes but never below 0. That is optimistic
+gradient ascent (Popov, 1980). The game is symmetric, so the stakes need not add up to anything, and a step is
+just one pass along the graph of matchups. The matchups stay where they are, and only the stakes move. As long as
+the stakes stay bounded, their average over the steps tends to an equilibrium.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
+from ladderlens.graphs.propagation import Graph, Step
 from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.totals import stage_totals, supported_decks, tally
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import SEASON, Settings
-from ladderlens.sources.tables import literal_table
-from ladderlens.storage.scratch import stage, stage_and_measure
-
-_STEPS_PER_TEST = 50
+from ladderlens.storage.scratch import stage
+
+# The pace starts bold, which soon clears out weak decks, and slows whenever the stakes have grown too much.
+_FIRST_PACE = 0.5
+_SLOWING = 0.7
+_MOST_GROWTH = 2
+# After so many steps without that, few decks are left in play. The pace then quickens, until it first fails.
+_PATIENCE = 60
+_QUICKENING = 1.25
+# Later steps weigh more in the average. ``value`` is the stake, and ``received`` its lead over all stakes.
+_MEMORY = {
+    "steps": "steps + 1",
+    "last_lead": "received",
+    "summed": "summed + pow(steps + 1, 2) * value",
+    "summed_lead": "summed_lead + pow(steps + 1, 2) * received",
+}
 
 
 def meta_equilibrium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,96 +40,50 @@ def meta_equilibrium(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_equilibrium(Dataset(spark, data_dir).eligible_sides(), SEASON)
 
 
-def find_equilibrium(
-    sides: DataFrame, settings: Settings, tolerance: float = 5e-4, newcomers: int = 256, max_pool: int = 1024
-) -> DataFrame:
+def find_equilibrium(sides: DataFrame, settings: Settings, tolerance: float = 9.9e-4) -> DataFrame:
     """Every supported deck's ``played_share``, ``mix_share`` and expected ``ratio_against_mix``.
 
     A deck's ratio against another is its wins plus one over their meetings plus two. No ratio against the
-    mix exceeds a half by more than ``tolerance``. At most ``newcomers`` decks join the pool at a time, and
-    no process holds the meetings of more than ``max_pool`` decks. The mix itself may have any number.
+    mix exceeds a half by more than ``tolerance``.
     """
     meetings = stage(sides.selectExpr("deck_id", "opposing_deck_id AS against", "utag", "win"))
     decks, played = stage_totals(supported_decks(meetings, settings).select("deck_id", "count"))
-    # Decks that never met are even, so only the leads of those that did are stored.
-    leads = tally(meetings, ["deck_id", "against"])
+    leads = tally(meetings.where("deck_id <> against"), ["deck_id", "against"])
     for end in ("deck_id", "against"):
         leads = join_lookup(leads, decks.select("deck_id").toDF(end), [end], "semi")
-    leads = stage(leads.selectExpr("deck_id", "against", "(win + 1) / (count + 2) - 0.5D AS lead"))
-
-    described = decks.join(_solve(leads, decks, tolerance, newcomers, max_pool), "deck_id", "left").fillna(0)
-    return described.selectExpr(
+    leads = leads.selectExpr("deck_id", "against", "(win + 1) / (count + 2) - 0.5D AS lead")
+    return decks.join(solve_game(decks, leads, tolerance), "deck_id").selectExpr(
         "deck_id", "count", f"count / {played} AS played_share", "mix_share", "0.5D + lead AS ratio_against_mix"
     )
 
 
-def _solve(leads: DataFrame, decks: DataFrame, tolerance: float, newcomers: int, max_pool: int) -> DataFrame:
-    """The ``mix_share`` of decks, and their ``lead`` over that mix. What is missing is 0."""
-    pool = [row.deck_id for row in decks.orderBy(F.desc("count"), "deck_id").take(newcomers)]
-    while len(pool) <= max_pool:
-        shares = zip(pool, _solve_pool(leads, pool, tolerance / 2), strict=True)
-        mix = literal_table(leads.sparkSession, shares, "deck_id string, mix_share double")
-        against_mix = stage(_leads_over(mix, leads))
-        challengers = against_mix.where(F.col("lead") > tolerance).orderBy(F.desc("lead"), "deck_id").take(newcomers)
-        if not challengers:
-            return mix.join(against_mix, "deck_id", "full")
-        pool += [row.deck_id for row in challengers]
-    return _solve_all(leads, decks, tolerance)
-
-
-def _leads_over(mix: DataFrame, leads: DataFrame) -> DataFrame:
-    """Each deck's ``lead`` over a mix, which is a table of decks and their shares."""
-    weighed = join_lookup(leads, mix.toDF("against", "share"), ["against"], counts=leads.groupBy("against").count())
-    return weighed.groupBy("deck_id").agg(*named(lead="sum(lead * share)"))
-
+def solve_game(decks: DataFrame, leads: DataFrame, tolerance: float) -> DataFrame:
+    """Each deck's ``mix_share``, and its ``lead`` over that mix, which is ``tolerance`` at most.
 
-def _solve_all(leads: DataFrame, decks: DataFrame, tolerance: float) -> DataFrame:
-    """The steps of `_solve_pool` on a table. ``own`` is the mix of the side whose turn it is."""
-    even = dict.fromkeys(("own", "other"), F.lit(1 / decks.count()))
-    zeros = dict.fromkeys(("regret", "other_regret", "summed", "summed_lead"), F.lit(0.0))
-    state = decks.select("deck_id").withColumns(even | zeros)
-    for step in count(1):
-        met = state.join(_leads_over(state.select("deck_id", "other"), leads), "deck_id", "left").fillna(0)
-        sums = {"summed": f"summed + {step * step} * other", "summed_lead": f"summed_lead + {step * step} * lead"}
-        met, measured = stage_and_measure(
-            met.withColumns({name: F.expr(sql) for name, sql in sums.items()}),
-            own_lead="sum(own * lead)",
-            weight="sum(summed)",
-            best_lead="max(summed_lead) / sum(summed)",
-        )
-        if measured["best_lead"] <= tolerance:
-            weight = measured["weight"]
-            return met.selectExpr("deck_id", f"summed / {weight}D AS mix_share", f"summed_lead / {weight}D AS lead")
-        latest = F.col("lead") - measured["own_lead"]
-        regret = F.greatest(F.col("regret") + latest, F.lit(0.0))
-        expected = F.greatest(regret + latest, F.lit(0.0))
-        (total,) = met.select(F.sum(expected)).first()
-        moved = {"other": expected / total if total else F.col("own"), "other_regret": regret}
-        state = met.withColumns({"own": F.col("other"), "regret": F.col("other_regret"), **moved}).drop("lead")
-
-
-def _solve_pool(leads: DataFrame, pool: list[str], tolerance: float) -> list[float]:
-    """A mix of the pool that none of it leads by over ``tolerance``, by predictive regret matching (Farina, 2021)."""
-    if not pool:
-        return []
-    numbers = literal_table(leads.sparkSession, enumerate(pool), "number int, deck_id string")
-    for end, number in (("deck_id", "one"), ("against", "other")):
-        leads = join_lookup(leads, numbers.toDF(number, end), [end])
-    game = leads.select("one", "other", "lead").toArrow().sort_by([("one", "ascending"), ("other", "ascending")])
-    one, other, lead = (column.to_numpy() for column in game.columns)
-
-    def against(mix: np.ndarray) -> np.ndarray:
-        return np.bincount(one, lead * mix[other], len(pool))
-
-    mixes, regrets, summed = np.full((2, len(pool)), 1 / len(pool)), np.zeros((2, len(pool))), np.zeros(len(pool))
-    for step in count(1):
-        side = step % 2
-        leads_over_other = against(mixes[1 - side])
-        latest = leads_over_other - mixes[side] @ leads_over_other
-        regrets[side] = np.maximum(regrets[side] + latest, 0)
-        if (expected := np.maximum(regrets[side] + latest, 0)).any():
-            mixes[side] = expected / expected.sum()
-        # The game is symmetric, so both sides' mixes go into one average.
-        summed += step * step * mixes[side]
-        if step % _STEPS_PER_TEST == 0 and against(summed / summed.sum()).max() <= tolerance:
-            return (summed / summed.sum()).tolist()
+    ``leads`` has the ``lead`` of a ``deck_id`` ``against`` another, and the opposite row. All other pairs are even.
+    """
+    loops = decks.selectExpr("deck_id", "deck_id", "0D")
+    edges = stage(leads.selectExpr("against AS source", "deck_id AS target", "lead AS weight").union(loops))
+    # A deck with many lopsided matchups takes shorter steps.
+    attributes = named(degree="count(*)", swing="0.01 + sqrt(sum(weight * weight))")
+    graph = Graph(edges, edges.groupBy(*named(name="target")).agg(*attributes))
+
+    def afresh(stakes: DataFrame) -> DataFrame:
+        return stakes.withColumns(dict.fromkeys(_MEMORY, F.lit(0.0)))
+
+    stakes, pace, is_quickened, is_settled = afresh(graph.start("1D")), _FIRST_PACE, False, False
+    first_energy = energy = stakes.select(F.sum("swing")).first()[0]
+    while True:
+        update = f"greatest(0D, value + {pace}D / swing * (2 * received - if(steps = 0, received, last_lead)))"
+        stakes, last_energy = graph.advance(stakes, Step("weight * source_value", update, _MEMORY)), energy
+        energy, steps, weight, best_lead = stakes.selectExpr(
+            "sum(swing * value * value)", "max(steps)", "nvl(sum(summed), 1)", "nvl(max(summed_lead), 0)"
+        ).first()
+        if best_lead <= tolerance * weight:
+            mix = "name AS deck_id", f"summed / {weight}D AS mix_share", f"summed_lead / {weight}D AS lead"
+            return graph.with_names(stakes).selectExpr(*mix)
+        if energy > _MOST_GROWTH * first_energy:
+            stakes = afresh(stakes.withColumn("value", F.col("value") * (first_energy / energy) ** 0.5))
+            pace, is_settled = pace * _SLOWING, is_quickened
+        elif steps > _PATIENCE and energy <= last_energy and not is_settled:
+            pace, is_quickened = pace * _QUICKENING, True
