@@ -14,23 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
-from ladderlens.operators.joins import broadcast_if_small, join_lookup
+from ladderlens.models.offers import best_offers
+from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.ordered import in_order, position
-from ladderlens.operators.ranking import top_per_group
 from ladderlens.operators.totals import plays_per_deck, tally
 from ladderlens.plans.dataset import Dataset
-from ladderlens.session import task_count
 from ladderlens.settings import LAST_FORTNIGHT, SEASON
 from ladderlens.storage.scratch import stage, stage_and_measure
 
 _RANK = 16
 # Most players have tried only a few decks, which a weaker penalty would let the model learn by heart.
 _PENALTY = 1.0
-# Scores that agree to so many decimals differ only by noise, so popularity decides between them.
-_DIGITS = 6
 _LEAST_BLOCKS = 4
 _PLAYS_PER_BLOCK = 1_000_000
-_DECKS_PER_BLOCK = 4096
 
 
 def deck_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +37,8 @@ def deck_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_decks(sides: DataFrame, train_until: datetime, min_players: int, top_n: int = 5) -> DataFrame:
     """``top_n`` untried decks per player, of those with ``min_players`` before ``train_until``.
 
-    Every such deck is scored for every player. Where the model cannot tell decks apart, the most widely
-    played go first. So a list is only short if the player has tried nearly everything.
+    They are the best of all such decks. Where the model cannot tell decks apart, the most widely played go
+    first. So a list is only short if the player has tried nearly everything.
     """
     plays = stage(tally(sides.where(F.col("ts") < F.lit(train_until)), ["deck_id", "utag"], ["count"]))
     decks = stage(in_order(plays_per_deck(plays), [], [F.desc("players"), "deck_id"]).scan(place=position()).rows)
@@ -57,27 +53,10 @@ def recommend_decks(sides: DataFrame, train_until: datetime, min_players: int, t
     tastes = model.userFactors.selectExpr("id AS player", "features AS taste")
     traits = model.itemFactors.selectExpr("id AS place", "features AS traits")
     repertoires = history.groupBy("utag", "player").agg(*named(tried="collect_list(place)")).join(tastes, "player")
-    offers = _best_of_each_block(repertoires, decks.where(f"players >= {min_players}").join(traits, "place"), top_n)
-    return top_per_group(offers, ["utag"], [F.desc("score"), "place"], top_n).select("utag", "rank", "deck_id", "score")
+    return best_offers(repertoires, decks.where(f"players >= {min_players}").join(traits, "place"), top_n)
 
 
 def _fit(history: DataFrame, plays: int) -> ALSModel:
     """The blocks follow the data rather than the session, because they decide the random start."""
     als = ALS(rank=_RANK, regParam=_PENALTY, implicitPrefs=True, userCol="player", itemCol="place", seed=0)
     return als.setNumBlocks(max(_LEAST_BLOCKS, plays // _PLAYS_PER_BLOCK)).fit(history.withColumn("rating", F.lit(1.0)))
-
-
-def _best_of_each_block(players: DataFrame, candidates: DataFrame, top_n: int) -> DataFrame:
-    """Each player's ``top_n`` untried decks in every block of candidates. The others never become rows."""
-    blocks = candidates.groupBy(F.expr(f"place div {_DECKS_PER_BLOCK}")).agg(
-        *named(block="collect_list(struct(place, deck_id, traits))")
-    )
-    product = " + ".join(f"double(taste[{axis}]) * deck.traits[{axis}]" for axis in range(_RANK))
-    offer = f"struct(round({product}, {_DIGITS}) AS score, -deck.place AS popularity, deck.deck_id AS deck_id)"
-    offers = f"transform(filter(block, deck -> NOT array_contains(tried, deck.place)), deck -> {offer})"
-    return (
-        players.repartition(task_count(players.sparkSession), "utag")
-        .crossJoin(broadcast_if_small(blocks.select("block")))
-        .selectExpr("utag", f"inline(slice(sort_array({offers}, false), 1, {top_n}))")
-        .selectExpr("utag", "deck_id", "score", "-popularity AS place")
-    )

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from ladderlens import SEASON, Dataset
 from ladderlens.analytics.buildable import best_buildable
 from ladderlens.definitions import load_sql, with_needs
+from ladderlens.graphs.propagation import EDGES_PER_SHARD_KEY
+from ladderlens.models import offers
 from ladderlens.models.archetypes import cluster_decks, deck_archetypes
 from ladderlens.models.cheaters import cheater_prediction, predict_cheaters
 from ladderlens.models.churn import player_churn, predict_churn
 from ladderlens.models.embeddings import find_substitutes
-from ladderlens.models.equilibrium import find_equilibrium, meta_equilibrium
+from ladderlens.models.equilibrium import find_equilibrium, meta_equilibrium, solve_game
 from ladderlens.models.logistic import fit_contrast
 from ladderlens.models.outcomes import card_effects, estimate_card_effects, predict_winners, win_prediction
 from ladderlens.models.recommendations import deck_recommendations, recommend_decks
@@ -217,6 +219,31 @@ def test_decks_are_related_however_far_apart_in_a_repertoire(either):
     assert rows_of(best.where("utag = 'loner' AND rank = 1"), "deck_id") == [("popular",)]
 
 
+def test_offers_equal_scoring_every_deck_though_most_blocks_are_skipped(large, monkeypatch):
+    """Decks differ widely in length and some are alike. One player has no taste, and one has tried all but two."""
+    random, score_wave, visits = np.random.default_rng(1), offers._score_wave, []
+
+    def watched(seekers, count, blocked, wave, top_n):
+        visits.append(count * len(wave))
+        return score_wave(seekers, count, blocked, wave, top_n)
+
+    monkeypatch.setattr(offers, "_score_wave", watched)
+    monkeypatch.setattr(offers, "_PLAYERS_PER_BLOCK", 30)
+    traits = random.choice(random.normal(size=(300, 4)) * random.lognormal(size=(300, 1)), 500).astype(np.float32)
+    tastes = random.normal(size=(100, 4)).astype(np.float32) * (np.arange(100) > 0)[:, None]
+    tried = [random.permutation(500)[: 498 if player == 1 else 40].tolist() for player in range(100)]
+    expected = [
+        (f"#{player:02}", rank, str(place), scores[place])
+        for player, scores in enumerate((tastes.astype(float) @ traits.T).round(6))
+        for rank, place in enumerate([at for at in np.argsort(-scores, stable=True) if at not in tried[player]][:3], 1)
+    ]
+    players = zip((f"#{player:02}" for player in range(100)), tastes.tolist(), tried, strict=True)
+    players = literal_table(large, players, "utag string, taste array<float>, tried array<bigint>")
+    decks = literal_table(large, enumerate(traits.tolist()), "place bigint, traits array<float>")
+    assert rows_of(offers.best_offers(players, decks.selectExpr("*", "string(place) AS deck_id"), 3, 34)) == expected
+    assert sum(visits) < 0.3 * 100 * 15
+
+
 @runs([meta_equilibrium], "sf0.1", "messy")
 def test_no_proven_deck_beats_the_mix(result, folders, tables):
     decks = result.to_pandas().set_index("deck_id")
@@ -241,20 +268,25 @@ def cycle_of_decks(spark):
     return literal_table(spark, played, "deck_id string, opposing_deck_id string, utag string, win int")
 
 
-def test_the_pool_grows_until_it_holds_a_whole_cycle(spark):
-    mix = find_equilibrium(cycle_of_decks(spark), replace(SEASON, min_count=1, min_players=1), newcomers=1)
+def test_a_cycle_of_decks_is_mixed_by_its_leads(spark):
+    mix = find_equilibrium(cycle_of_decks(spark), replace(SEASON, min_count=1, min_players=1))
     expected = {"paper": 0.5, "rock": 0.25, "scissors": 0.25, "weak": 0}
     assert dict(rows_of(mix, "deck_id", "mix_share")) == pytest.approx(expected, abs=0.01)
 
 
-def test_a_mix_of_more_decks_than_the_pool_may_hold(spark):
-    settings = replace(SEASON, min_count=1, min_players=1)
-    mix = find_equilibrium(cycle_of_decks(spark), settings, tolerance=0.01, newcomers=1, max_pool=1)
-    names, shares, ratios = zip(*rows_of(mix, "deck_id", "mix_share", "ratio_against_mix"), strict=True)
-    assert names == ("paper", "rock", "scissors", "weak")
-    payoffs = np.array([[0.5, 0.7, 0.3, 0.5], [0.3, 0.5, 0.9, 0.9], [0.7, 0.1, 0.5, 0.5], [0.5, 0.1, 0.5, 0.5]])
+def test_a_game_of_over_a_thousand_decks_with_one_that_has_met_them_all(large):
+    random, names = np.random.default_rng(0), [f"{number:04}" for number in range(1100)]
+    strengths, have_met = random.normal(0, 0.1, 1100), random.random((1100, 1100)) < 0.02
+    have_met[0] = True
+    one_way = np.triu(have_met * (strengths[:, None] - strengths + random.normal(0, 0.1, have_met.shape)), 1)
+    leads = (one_way - one_way.T).clip(-0.49, 0.49)
+    rows = [(names[one], names[other], leads[one, other]) for one, other in np.argwhere(leads)]
+    large.conf.set(EDGES_PER_SHARD_KEY, "100")
+    decks = literal_table(large, zip(names), "deck_id string")
+    solved = solve_game(decks, literal_table(large, rows, "deck_id string, against string, lead double"), 0.001)
+    _, shares, reported = zip(*rows_of(solved), strict=True)
     assert min(shares) >= 0 and sum(shares) == pytest.approx(1)
-    assert payoffs @ shares == pytest.approx(ratios) and max(ratios) <= 0.51
+    assert leads @ shares == pytest.approx(reported, abs=1e-9) and 0.5 + max(reported) <= 0.501
 
 
 def test_embeddings_find_cards_that_take_turns(spark):
