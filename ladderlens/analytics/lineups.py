@@ -3,11 +3,15 @@
 Decks are ranked and cut into blocks. A *cell* is a choice of three blocks, and none of its lineups can beat
 the sum of those blocks' leaders. Tasks search the cells in waves, the most promising first, until no cell
 is left that could displace a lineup found. So the result is exact, yet few triples are ever looked at.
+
+A *staple* is a card that a third of some block holds. Cells full of it would promise much and hold nothing, so the
+decks with each staple form a group with blocks of its own, and no cell draws on such a group twice.
 """
 
 from __future__ import annotations
 
 import heapq
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +27,18 @@ from ladderlens.plans.dataset import Dataset
 from ladderlens.session import ship_with_tasks, task_count
 from ladderlens.settings import DECK_SIZE, SEASON
 from ladderlens.sources.tables import literal_table
-from ladderlens.storage.scratch import stage_and_measure
+from ladderlens.storage.scratch import stage, stage_and_measure
 
 ship_with_tasks(__name__)
 
-Cell = tuple[int, int, int]
+# A group, which is 0 for the decks without a staple, and a block's number within it.
+Block = tuple[int, int]
+Cell = tuple[Block, Block, Block]
 
 _LINEUP_SCHEMA = "deck_a string, deck_b string, deck_c string, points bigint, count bigint"
 _WAVE_GROWTH = 8
 _MOST_CELLS_PER_WAVE = 32_768
+_MOST_STAPLES = 12
 
 
 def duel_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +51,16 @@ def best_lineups(decks: DataFrame, top_n: int = 1000, block_size: int = 256) ->
     spark = decks.sparkSession
     scored = decks.select("deck_id", "count", *named(points="1000 * win div count"), code_set("deck_id").alias("codes"))
     standing = [F.desc("points"), F.desc("count")]
-    placed = in_order(scored.where(f"size(codes) = {DECK_SIZE}"), [], [*standing, "deck_id"]).scan(place=position())
-    blocked, measured = stage_and_measure(
-        placed.rows.selectExpr("*", f"(place - 1) div {block_size} AS block"), blocks="nvl(max(block) + 1, 0)"
-    )
-    cells = _Cells(blocked.where(f"(place - 1) % {block_size} = 0"), measured["blocks"])
+    ranked = in_order(scored.where(f"size(codes) = {DECK_SIZE}"), [], [*standing, "deck_id"]).scan(rank=position())
+    grouped = in_order(_by_staple(stage(ranked.rows), block_size), ["staple"], ["rank"]).scan(place=position())
+    blocked = stage(grouped.rows.selectExpr("*", f"(place - 1) div {block_size} AS block"))
+    cells = _Cells(blocked.where(f"(place - 1) % {block_size} = 0"))
     order = [*standing, "deck_a", "deck_b", "deck_c"]
     best, floor, wave = literal_table(spark, [], _LINEUP_SCHEMA), (-np.inf, 0), 1
     while chosen := cells.take(wave, floor):
-        roles = [(number, role, block) for number, cell in enumerate(chosen) for role, block in enumerate(cell)]
-        members = blocked.join(F.broadcast(literal_table(spark, roles, "cell int, role int, block bigint")), "block")
+        roles = [(number, role, *block) for number, cell in enumerate(chosen) for role, block in enumerate(cell)]
+        roles = literal_table(spark, roles, "cell int, role int, staple int, block bigint")
+        members = blocked.join(F.broadcast(roles), ["staple", "block"])
         found = _search_cells(members, top_n, floor[0])
         best, measured = stage_and_measure(
             best.union(found).orderBy(*order).limit(top_n), found="count(*)", last="min(struct(points, count))"
@@ -64,31 +71,51 @@ def best_lineups(decks: DataFrame, top_n: int = 1000, block_size: int = 256) ->
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
+def _by_staple(ranked: DataFrame, block_size: int) -> DataFrame:
+    """Add the number of each deck's first ``staple``, or 0. Those of the best blocks are numbered first."""
+    held = ranked.selectExpr(f"(rank - 1) div {block_size} AS block", "explode(codes) AS code")
+    common = held.groupBy("block", "code").count().where(f"3 * count > {block_size}")
+    staples = common.groupBy("code").agg(*named(first="min(struct(block, -count))")).orderBy("first", "code")
+    tests = [F.array_contains("codes", row.code) for row in staples.take(_MOST_STAPLES)]
+    return ranked.withColumn("staple", F.coalesce(*(F.when(test, n) for n, test in enumerate(tests, 1)), F.lit(0)))
+
+
 class _Cells:
     """The ascending triples of blocks, best bound first. Leaders are fetched only as the search nears them."""
 
-    def __init__(self, leaders: DataFrame, blocks: int) -> None:
-        self._leaders, self._blocks = leaders, blocks
-        self._standings: list[tuple[int, int]] = []
-        self._queue = [((-np.inf, 0), (0, 0, 0))] if blocks else []
+    def __init__(self, leaders: DataFrame) -> None:
+        self._leaders, self._fetched = leaders, 0
+        self._standings: dict[Block, tuple[int, int]] = {}
+        self._queue: list[tuple[tuple[int, int], Cell]] = []
+        self._fetch(1)
+        for cell in combinations_with_replacement(sorted(self._standings), 3):
+            if all(staple == 0 or cell.count((staple, block)) == 1 for staple, block in cell):
+                self._push(cell)
 
     def take(self, most: int, floor: tuple[float, int]) -> list[Cell]:
         """The next cells whose bound on points and count reaches ``floor``."""
-        reach = min(self._blocks, max((cell[2] for _, cell in self._queue), default=0) + most + 1)
-        if reach > len(self._standings):
-            wanted = self._leaders.where(f"block >= {len(self._standings)} AND block < {reach}")
-            self._standings += [row[1:] for row in sorted(wanted.select("block", "points", "count").collect())]
+        self._fetch(max((block for _, cell in self._queue for _, block in cell), default=0) + most + 1)
         taken = []
         while self._queue and len(taken) < most and self._queue[0][0] <= (-floor[0], -floor[1]):
-            _, (a, b, c) = heapq.heappop(self._queue)
-            taken.append((a, b, c))
-            # Each cell has one predecessor: it is reached by raising c first, then b, then a.
-            for cell, follows in ((a + 1, b, c), a < b), ((a, b + 1, c), a == 0 and b < c), ((a, b, c + 1), b == 0):
-                if follows and cell[2] < self._blocks:
-                    bound = tuple(-sum(self._standings[block][part] for block in cell) for part in (0, 1))
-                    heapq.heappush(self._queue, (bound, cell))
+            _, cell = heapq.heappop(self._queue)
+            taken.append(cell)
+            # Each cell has one predecessor: it is reached by raising its last block first and its first block last.
+            for role, (staple, block) in enumerate(cell):
+                self._push((*cell[:role], (staple, block + 1), *cell[role + 1 :]))
+                if block:
+                    break
         return taken
 
+    def _push(self, cell: Cell) -> None:
+        if list(cell) == sorted(cell) and all(block in self._standings for block in cell):
+            bound = tuple(-sum(self._standings[block][part] for block in cell) for part in (0, 1))
+            heapq.heappush(self._queue, (bound, cell))
+
+    def _fetch(self, blocks: int) -> None:
+        wanted = self._leaders.where(f"block >= {self._fetched} AND block < {blocks}")
+        self._standings |= {row[:2]: row[2:] for row in wanted.select("staple", "block", "points", "count").collect()}
+        self._fetched = max(self._fetched, blocks)
+
 
 def _search_cells(members: DataFrame, top_n: int, least_points: float) -> DataFrame:
     def search(decks: pa.Table) -> pa.Table:
@@ -99,9 +126,10 @@ def _search_cells(members: DataFrame, top_n: int, least_points: float) -> DataFr
 
 
 def _search_cell(top_n: int, least_points: float, decks: pa.Table) -> pa.Table:
-    """The best lineups with one deck of each ``role``, in rising ``place``."""
+    """The best lineups with one deck of each ``role``, in rising ``staple`` and ``place``."""
     decks = decks.sort_by("deck_id")
-    role, place, points, count = (decks[name].to_numpy() for name in ("role", "place", "points", "count"))
+    role, staple, points, count = (decks[name].to_numpy() for name in ("role", "staple", "points", "count"))
+    place = (staple.astype(np.int64) << 48) + decks["place"].to_numpy()
     codes = pc.list_flatten(decks["codes"]).combine_chunks().dictionary_encode()
     holds = np.zeros((len(decks), len(codes.dictionary)), np.float32)
     holds[np.repeat(np.arange(len(decks)), DECK_SIZE), codes.indices.to_numpy()] = 1

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from ladderlens.analytics import lineups
 from ladderlens.analytics.buildable import DeckTree, best_buildable
 from ladderlens.analytics.clans import find_spells
 from ladderlens.analytics.lineups import best_lineups
@@ -57,7 +58,7 @@ def test_lineups_equal_trying_every_triple(spark, top_n, block_size):
     codes = [f"{number:02x}" for number in range(90)]
     decks = [(["zz", *random.sample(codes, 7)], 100, 90) for _ in range(10)] + [(["yy"] * 8, 100, 99)]
     decks += [(random.sample(codes, 8), *random.choice([(90, 30), (180, 60), (100, 50)])) for _ in range(50)]
-    lineups = sorted(
+    triples = sorted(
         (
             -sum(1000 * win // count for _, count, win in three),
             -sum(count for _, count, _ in three),
@@ -68,10 +69,26 @@ def test_lineups_equal_trying_every_triple(spark, top_n, block_size):
     )
     totals = [("".join(sorted(cards)), count, win) for cards, count, win in decks]
     found = best_lineups(literal_table(spark, totals, "deck_id string, count bigint, win bigint"), top_n, block_size)
-    expected = [(rank, *ids, -points, -count) for rank, (points, count, *ids) in enumerate(lineups, start=1)]
+    expected = [(rank, *ids, -points, -count) for rank, (points, count, *ids) in enumerate(triples, start=1)]
     assert rows_of(found) == expected[:top_n]
 
 
+def test_few_cells_are_searched_when_the_best_five_thousand_decks_share_a_card(spark, monkeypatch):
+    random, take, searched = Random(9), lineups._Cells.take, []
+
+    def watched(cells, most, floor):
+        searched.append(take(cells, most, floor))
+        return searched[-1]
+
+    monkeypatch.setattr(lineups._Cells, "take", watched)
+    codes = [f"{number:02x}" for number in range(120)]
+    strong = [("".join(sorted(random.sample(codes, 7))) + "zz", 1000, random.randint(700, 900)) for _ in range(5000)]
+    others = [("".join(sorted(random.sample(codes, 8))), 1000, random.randint(300, 600)) for _ in range(2000)]
+    found = best_lineups(literal_table(spark, strong + others, "deck_id string, count bigint, win bigint"))
+    assert rows_of(found, "contains(deck_a || deck_b || deck_c, 'zz')", "points > 2090") == [(True, True)] * 1000
+    assert sum(map(len, searched)) <= 10
+
+
 def test_a_chain_that_spans_many_tasks_is_traced_to_its_head(large):
     matches = recent_matches(battles_of(large, [battle(7 * step) for step in range(500)]), SEASON)
     assert rows_of(trace_chains(matches, 10)) == [(step + 1, 1, step + 1, 7, 7 * step) for step in range(1, 500)]
