@@ -17,6 +17,7 @@ from ladderlens.jobs.daily_totals import DailyDeckTotals
 from ladderlens.jobs.log_loads import LogLoads
 from ladderlens.jobs.profiles import ProfileTable
 from ladderlens.jobs.publish import publish_clean_log, publish_leaderboard, publish_report
+from ladderlens.jobs.report_changes import publish_changes
 from ladderlens.jobs.sampling import sample_pairings
 from ladderlens.operators.eligibility import with_eligibility
 from ladderlens.operators.leaderboard import rank_battles
@@ -69,6 +70,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     publish_report(spark, args.log, args.report, args.settings, strict=args.strict, id_key=args.id_key)
 
 
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Check two JSON reports, and store which entries entered, left, rose or fell."""
+    publish_changes(spark, args.old_report, args.new_report, args.table)
+
+
 def _clean_log(spark: SparkSession, args: Namespace) -> None:
     """Turn log files into a table of clean battles, divided by day."""
     options = {"strict": args.strict, "id_key": args.id_key, "load": args.load}
@@ -183,6 +189,7 @@ def _parser() -> ArgumentParser:
     feed.add_argument("--files-per-batch", type=int, help="take a backlog of time-ordered files in batches")
 
     add("report", _report, "log", "report", options=[log, settings])
+    add("compare", _compare, "old_report", "new_report", "table")
     clean_log = add("clean-log", _clean_log, "log", "table", options=[log, settings])
     clean_log.add_argument("--load", type=int, help="number of this load (default: a hash of the log's path)")
     add("leaderboard", _leaderboard, "battles", "table", options=[settings])

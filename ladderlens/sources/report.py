@@ -15,10 +15,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderlens.functions.columns import evaluated_once
 from ladderlens.settings import DECK_SIZE
 from ladderlens.sources.schemas import schema_of, struct_of
 from ladderlens.sources.tables import literal_table
 from ladderlens.storage.files import Location, OwnFolder
+from ladderlens.storage.scratch import stage_and_measure
 
 # The keys of a report entry, in written order, with the types they are read back as.
 ENTRY_FIELDS = {
@@ -37,6 +39,10 @@ _BREAKDOWNS = ("evos", "towers")
 _HEADER, _ENTRY, _FOOTER = range(3)
 
 
+class InvalidReportError(ValueError):
+    """A file is not a whole and sound report."""
+
+
 def breakdowns_as_text(stats: DataFrame) -> DataFrame:
     """Replace ``evos`` and ``towers`` by their JSON text, such as ``[["01",3,66.7]]``."""
     return stats.withColumns({name: F.to_json(_triples(name)) for name in _BREAKDOWNS})
@@ -73,12 +79,48 @@ def load_report(spark: SparkSession, path: str, sizes: Sequence[int]) -> DataFra
     section = struct_of({"decks": f"array<{struct_of(ENTRY_FIELDS)}>"})
     schema = schema_of({str(size): section for size in sizes})
     sections = ", ".join(f"{size}, report.`{size}`.decks" for size in sizes)
+    report = spark.read.text(path, wholetext=True).select(F.from_json("value", schema, {"mode": "FAILFAST"}))
+    return _entries(report.toDF("report").selectExpr(f"stack({len(sizes)}, {sections}) AS (k, decks)"))
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The leaderboard in a report from elsewhere, whatever its sections, spacing and order of keys.
+
+    Raises `InvalidReportError` if the file is cut off or no JSON report, if an entry lacks a field, or if a
+    section or an id comes twice. One task parses the document, which ``top_n`` bounds.
+    """
+    # Spark stops reading after one JSON value. In a sealed envelope, any text after the report is an error too.
+    envelope = F.concat(F.lit('{"reports": ['), "value", F.lit('], "sealed": true}'))
+    section = struct_of({"cards": "array<array<int>>", "decks": f"array<{struct_of(ENTRY_FIELDS)}>"})
+    schema = schema_of({"reports": f"array<map<string, {section}>>", "sealed": "boolean", "error": "string"})
+    parsed = F.from_json(envelope, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"})
+    sections, measured = stage_and_measure(
+        spark.read.text(path, wholetext=True)
+        .select(evaluated_once(parsed).alias("parsed"))
+        .select("parsed.*")
+        .selectExpr("explode(if(sealed AND error IS NULL AND size(reports) = 1, reports[0], NULL))")
+        .selectExpr("try_cast(key AS int) AS k", "value.decks"),
+        listed="count(*)",
+        sound="count(DISTINCT if(decks IS NULL, NULL, k))",
+    )
+    if not 0 < measured["listed"] == measured["sound"]:
+        raise InvalidReportError(f"{path} is cut off, or is no JSON object with one section per subset size")
+
+    entries, measured = stage_and_measure(
+        _entries(sections),
+        incomplete=f"count_if({' OR '.join(f'{name} IS NULL' for name in ENTRY_FIELDS)})",
+        repeated="count(id) - count(DISTINCT id)",
+    )
+    if any(measured.values()):
+        raise InvalidReportError(f"{path} has faulty entries: {measured}")
+    return entries
+
+
+def _entries(sections: DataFrame) -> DataFrame:
+    """A typed row for each entry of the ``decks`` of each ``k``."""
     typed = "struct(e[0] AS code, bigint(e[1]) AS count, double(e[2]) AS winrate)"
     return (
-        spark.read.text(path, wholetext=True)
-        .select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("report"))
-        .selectExpr(f"stack({len(sizes)}, {sections}) AS (k, decks)")
-        .selectExpr("k", "posexplode(decks) AS (place, entry)")
+        sections.selectExpr("k", "posexplode(decks) AS (place, entry)")
         .selectExpr("k", "place + 1 AS rank", "entry.*")
         .withColumns({name: F.expr(f"transform({name}, e -> {typed})") for name in _BREAKDOWNS})
     )
