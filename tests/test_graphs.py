@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -13,6 +15,7 @@ from ladderlens.graphs.components import connected_components
 from ladderlens.graphs.similar_players import find_neighbours, similar_players
 from ladderlens.graphs.spread import trace_adoptions
 from ladderlens.graphs.strength import rank_by_defeats, rate_players
+from ladderlens.graphs.triangles import count_triangles
 from ladderlens.sources.tables import literal_table
 from tests.builders import DAY, DECK_A, DECK_B, battle, player, rows_of, sides_of
 from tests.comparison import run_sql
@@ -43,6 +46,24 @@ def test_one_update_of_the_ratings(spark):
     assert rows_of(rate_players(sides, updates=1)) == [("#A", 2, 2, 3 / 2), ("#B", 2, 0, 1 / 2)]
 
 
+def test_triangles_around_a_hub_equal_trying_every_triple(large):
+    random, tags = Random(3), [f"#{number}" for number in range(40)]
+    games = [random.sample(tags, 2) for _ in range(900)] + [random.sample(["hub", tag], 2) for tag in tags * 11]
+    games += [["loner", "#0"], ["self", "self"]]
+    wins = Counter(map(tuple, games))
+    met = wins + Counter(pair[::-1] for pair in wins.elements())
+    expected = {tag: [sum(one == tag for one, _ in met), 0, 0, 0] for tag in [*tags, "hub", "loner"]}
+    for three in combinations(expected, 3):
+        around = list(pairwise([*three, three[0]]))
+        fewest = min(met[pair] for pair in around)
+        is_cycle = abs(sum(np.sign(wins[pair] - wins[pair[::-1]]) for pair in around)) == 3
+        for tag in three:
+            expected[tag] = np.add(expected[tag], [0, fewest > 0, is_cycle, is_cycle and fewest > 1])
+    rows = [side for winner, loser in games for side in ((winner, loser, 1), (loser, winner, 0))]
+    found = count_triangles(literal_table(large, rows, "utag string, opponent string, win int"))
+    assert rows_of(found) == sorted((tag, *counts) for tag, counts in expected.items())
+
+
 def test_a_deck_spreads_down_a_long_chain_of_defeats(either):
     def beats(seconds, winner, loser, **fields):
         return battle(seconds, player(winner, DECK_A), player(loser, DECK_B), **fields)
