@@ -59,6 +59,16 @@ def position() -> Running:
     return running_sum(F.lit(1))
 
 
+def earlier_max(value: ColumnOrName) -> Running:
+    """The greatest non-null value among the group's earlier rows, this one left out."""
+    return Running(
+        local=lambda window: F.max(value).over(_through(window, -1)),
+        summary=F.max(value),
+        fold=F.max,
+        combine=F.greatest,
+    )
+
+
 def last_known(value: ColumnOrName) -> Running:
     """The latest non-null value among this row and the group's earlier ones."""
     return Running(
