@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ladderlens.functions.columns import ColumnOrName, as_column
-from ladderlens.llm.texts import Texts
-from ladderlens.session import overridden
+from ladderlens.llm.texts import CHUNK_BYTES, Texts
+from ladderlens.session import overridden, task_count
 from ladderlens.storage.scratch import stage
 
 # These two columns tell documents apart even if their ids are null or repeated.
 KEYS = ["id_key", "text_key"]
 KEY_SCHEMA = "id_key bigint, text_key int"
 
+Description = Callable[[Texts], Mapping[str, Any]]
+
 
 def boxed(rows: DataFrame) -> DataFrame:
     """Each row as the one value ``row``, so that working columns cannot clash with the caller's."""
@@ -41,19 +44,19 @@ def unboxed(rows: DataFrame, **added: ColumnOrName) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def annotate(docs: DataFrame, describe: Callable[[Texts], Mapping[str, Any]], schema: str) -> DataFrame:
+def annotate(docs: DataFrame, describe: Description, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Add the columns of ``schema``, which ``describe`` gives for each batch of texts."""
-    found = boxed(docs).withColumn("found", described("row.text", describe, schema))
+    found = boxed(docs).withColumn("found", described("row.text", describe, schema, chunk_bytes))
     return unboxed(found, **{name: f"found.{name}" for name in StructType.fromDDL(schema).names})
 
 
-def described(text: ColumnOrName, describe: Callable[[Texts], Mapping[str, Any]], schema: str) -> Column:
+def described(text: ColumnOrName, describe: Description, schema: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """What ``describe`` says of each text, as a record. Only the text is sent to Python."""
     record = StructType.fromDDL(schema)
     layout = to_arrow_schema(record)
 
     def describe_texts(values: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(dict(describe(texts)), layout) for texts in Texts.chunks(values)]
+        parts = [pa.record_batch(dict(describe(texts)), layout) for texts in Texts.chunks(values, chunk_bytes)]
         release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
@@ -73,6 +76,17 @@ def stage_alone(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def fixed_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, give every shuffle `task_count` tasks, for rows that cost far more than they weigh."""
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    return overridden(spark, partitions | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL that computes ``value`` once for all of ``body``. Catalyst may copy a plain column into every loop."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def without_positions(items: str, positions: str) -> str:
     """SQL for the array ``items`` without the elements at ``positions``, in linear time."""
     return f"transform(array_except(transform({items}, (item, i) -> i), {positions}), i -> {items}[i])"

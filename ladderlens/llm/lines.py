@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.llm.frames import KEYS, keyed, unboxed, without_positions
+from ladderlens.llm.frames import KEYS, keyed, let, unboxed, without_positions
 from ladderlens.operators.joins import broadcast_if_small
 
 _LINES = r"nvl(split(row.text, '\n'), array())"
@@ -43,7 +43,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         "clean_text": f"if(size(covered) = 0, row.text, array_join({without_positions('lines', 'covered')}, '\\n'))",
     }
     record = f"struct({', '.join(f'{value} AS {name}' for name, value in results.items())})"
-    found = F.expr(_let("lines", _LINES, _let("covered", covered, record)))
+    found = F.expr(let("lines", _LINES, let("covered", covered, record)))
     marked = rows.join(firsts, KEYS, "left").withColumn("found", found)
     return unboxed(marked, **{name: f"found.{name}" for name in results})
 
@@ -53,7 +53,7 @@ def _first_occurrences(rows: DataFrame, window: int) -> DataFrame:
     lines = ", ".join(f"lines[i + {step}]" for step in range(window))
     hashed = f"transform({_window_starts(window)}, i -> struct(i, xxhash64(0, {lines}), xxhash64(1, {lines})))"
     windows = rows.selectExpr(
-        "row.doc_id IS NULL AS is_unnamed", *KEYS, f"inline({_let('lines', _LINES, hashed)}) AS (start, high, low)"
+        "row.doc_id IS NULL AS is_unnamed", *KEYS, f"inline({let('lines', _LINES, hashed)}) AS (start, high, low)"
     )
     earliest = windows.groupBy("high", "low").agg(F.min(F.struct("is_unnamed", *KEYS, "start")).alias("first"))
     return earliest.select("first.*").groupBy(*KEYS).agg(F.collect_list("start").alias("firsts"))
@@ -63,8 +63,3 @@ def _window_starts(window: int) -> str:
     """SQL for the numbers of the ``lines`` at which windows with some content begin."""
     has_content = f"exists(slice(lines, i + 1, {window}), line -> btrim(line, ' \\t\\r') <> '')"
     return f"filter(transform(lines, (line, i) -> i), i -> i + {window} <= size(lines) AND {has_content})"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that computes ``value`` once for all of ``body``. Catalyst may copy a plain column into every loop."""
-    return f"transform(array({value}), {name} -> {body})[0]"

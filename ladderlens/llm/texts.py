@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 NON_ASCII = bytes(range(128, 256))
 
 # The arrays made from this many bytes stay in the processor's cache.
-_CHUNK_BYTES = 256 * 1024
+CHUNK_BYTES = 256 * 1024
 # The constants of the SplitMix64 generator: its increment, and the multipliers of its finalizer.
 _GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -48,6 +48,15 @@ class Tokens:
         return moved
 
 
+@dataclass(frozen=True)
+class Stretch:
+    """Part of a batch, which begins at its byte ``origin``. The tokens outside ``own`` are only there as context."""
+
+    texts: Texts
+    origin: int
+    own: slice
+
+
 @dataclass(frozen=True)
 class Texts:
     """UTF-8 texts laid end to end, each followed by a line feed. Text ``i`` begins at ``offsets[i]``."""
@@ -62,10 +71,10 @@ class Texts:
         return cls(b"".join(ended), offsets_of([len(value) for value in ended]))
 
     @classmethod
-    def chunks(cls, values: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
-        """A column of texts in small consecutive batches. No text is ever divided."""
+    def chunks(cls, values: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterator[Texts]:
+        """A column of texts in consecutive batches of ``size`` bytes at most. A longer text is a batch by itself."""
         sizes = pc.binary_length(values).fill_null(0).to_numpy() + 1
-        for part in slices(sizes, _CHUNK_BYTES):
+        for part in slices(sizes, size):
             yield cls.of(values[part].cast(pa.binary()).to_pylist())
 
     def __len__(self) -> int:
@@ -99,6 +108,24 @@ class Texts:
         starts = edges[:-1][opens]
         return Tokens(starts, edges[1:][opens], np.searchsorted(starts, self.offsets))
 
+    def stretches(self, kinds: bytes, before: int = 0, after: int = 0) -> Iterator[Stretch]:
+        """A single long text in overlapping parts, so that its arrays stay small. Any other batch is one part.
+
+        Each of the `tokens` belongs to exactly one part, which also has the tokens ``before`` and ``after`` it.
+        """
+        origin, first, size = 0, 0, CHUNK_BYTES
+        while len(self) == 1 and origin + size < len(self.data):
+            part = Texts.of([self.data[origin : origin + size]])
+            starts = part.tokens(kinds).starts
+            # The last token may be cut short.
+            stop = len(starts) - 1 - after
+            if stop > before:
+                yield Stretch(part, origin, slice(first, stop))
+                origin, first, size = origin + int(starts[stop - before]), before, CHUNK_BYTES
+            else:
+                size *= 2
+        yield Stretch(Texts.of([self.data[origin:-1]]) if origin else self, origin, slice(first, len(self.data)))
+
     def words(self, kinds: bytes) -> tuple[bytes, Tokens]:
         """The runs of kind 1 with A-Z lower-cased and one space after each, and their ranges in that string."""
         found, inside = self.tokens(kinds), self.array(kinds).view(bool)
