@@ -32,11 +32,12 @@ END_OF_DOCUMENT = 2
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
-    return remove_repeats(corpus_table(spark, data_dir, "documents"), length=400).select(
+    """How much of each document lies in 400-byte strings that occur twice, and the rest as a digest and as text."""
+    return remove_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), length=400).select(
         "doc_id",
         "n_bytes",
         *named(n_removed="n_bytes - length(kept)", n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)"),
+        "clean_text",
     )
 
 

@@ -11,7 +11,8 @@ shuffles near the size of the corpus, suffixes travel in *runs* of neighbours th
 3. Tasks sort their buckets eight bytes at a time.
 
 Each pass reports the windows that it has *cleared* by finding them alone. So nothing is ever sent back to
-the copies of a passage, however many there are.
+the copies of a passage, however many there are. The texts are shuffled once and stay where they land, and
+each pass's report comes to them.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
-from ladderlens.llm.frames import KEY_SCHEMA, KEYS, keyed, unboxed, whole_groups
+from ladderlens.llm.frames import KEY_SCHEMA, KEYS, keyed, stage_alone, unboxed, whole_groups
 from ladderlens.llm.suffix_sort import Runs, anchor_places, anchored_runs, tied_suffixes
 from ladderlens.llm.texts import Texts, offsets_of, slices, spans_to_positions
-from ladderlens.operators.joins import broadcast_if_small, join_lookup
+from ladderlens.operators.joins import join_lookup
 from ladderlens.session import task_count
-from ladderlens.storage.scratch import stage
+from ladderlens.storage.scratch import stage, stage_by
 
 _RUN_SCHEMA = f"{KEY_SCHEMA}, start bigint, bucket bigint, copies bigint"
 _STRETCH_WINDOWS = 256 * 1024
@@ -43,20 +44,21 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_runs: int = 1000)
 
     All occurrences go, the first too. They may overlap or be in the same text, but never span two texts.
     Adds ``n_bytes``, the maximal removed ``spans`` as byte offsets with the end excluded, and the ``kept``
-    bytes, which are binary because a cut can fall inside a character.
+    bytes. A cut can fall inside a character, so ``clean_text`` is those bytes without the broken characters.
 
-    A null text is empty, and a text shorter than ``length`` stays whole. Repeated rows are copies of each
-    other; ids play no part. Hashes only route suffixes, so their collisions cannot change the result, and
-    nor can ``bucket_runs``, the most runs that are sorted as one bucket.
+    A null text is empty, a text shorter than ``length`` stays whole, and an empty table stays empty. Repeated
+    rows are copies of each other; ids play no part. A long text is sorted in overlapping stretches of 256 KiB.
+    Hashes only route suffixes, so their collisions cannot change the result, and nor can ``bucket_runs``, the
+    most runs that are sorted as one bucket.
     """
     if length < 1 or bucket_runs < 1:
         raise ValueError("length and bucket_runs must be positive")
-    rows = keyed(docs)
-    cleared = stage(_merged(_lone_runs(rows, length)))
+    rows = stage_by(keyed(docs), task_count(docs.sparkSession), *KEYS)
+    cleared = stage_alone(_merged(_lone_runs(rows, length)))
     runs = stage(_suspect_runs(rows, cleared, length))
     sorted_out = _sort_buckets(_in_small_buckets(runs, length, bucket_runs), length)
     all_cleared = cleared.selectExpr(*KEYS, "inline(arrays_zip(starts, ends)) AS (start, end)").union(sorted_out)
-    return _cut(_with_cleared(rows, _merged(all_cleared), length), length)
+    return _cut(_with_cleared(rows, stage_alone(_merged(all_cleared)), length), length)
 
 
 def _lone_runs(rows: DataFrame, length: int) -> DataFrame:
@@ -139,7 +141,7 @@ def _merged(ranges: DataFrame) -> DataFrame:
 
 
 def _with_cleared(rows: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
-    joined = rows.join(broadcast_if_small(cleared), KEYS, "left")
+    joined = rows.join(cleared.hint("merge"), KEYS, "left")
     return _with_bytes(joined, "nvl(starts, array())", "nvl(ends, array())", length)
 
 
@@ -155,15 +157,23 @@ def _cut(rows: DataFrame, length: int) -> DataFrame:
     inner = f"struct(if(s = 0, 0L, s + {length - 1}) AS start, if(e = windows, length(bytes), e) AS end)"
     whole = "array(struct(0L AS start, bigint(length(bytes)) AS end))"
     safe = f"filter(if(windows < 1, {whole}, zip_with(starts, ends, (s, e) -> {inner})), r -> r.start < r.end)"
-    pieces = "transform(safe, r -> string(substring(bytes, r.start + 1, r.end - r.start)))"
+    begins_character = "at -> at >= 0 AND substring(bytes, at + 1, 1) NOT BETWEEN X'80' AND X'BF'"
+    first = f"nvl(array_min(filter(sequence(r.start, r.start + 3), {begins_character})), r.start)"
+    last = f"nvl(array_max(filter(sequence(r.end - 3, r.end), {begins_character})), r.end)"
     return unboxed(
         rows.withColumn("safe", F.expr(safe)),
         n_bytes=F.expr("bigint(length(bytes))"),
         spans=F.expr(_gaps("safe.start", "safe.end", "bigint(length(bytes))")),
-        kept=F.expr(f"binary(array_join({pieces}, ''))"),
+        kept=F.expr(f"binary({_joined('safe')})"),
+        clean_text=F.expr(_joined(f"transform(safe, r -> struct({first} AS start, {last} AS end))")),
     )
 
 
+def _joined(ranges: str) -> str:
+    """SQL for the given ranges of ``bytes``, laid end to end."""
+    return f"array_join(transform({ranges}, r -> string(substring(bytes, r.start + 1, r.end - r.start))), '')"
+
+
 def _gaps(starts: str, ends: str, stop: str) -> str:
     """SQL for the ranges from 0 to ``stop`` that the given sorted ranges leave open."""
     between = f"concat(array(0L), {ends}), concat({starts}, array({stop})), (s, e) -> struct(s AS start, e AS end)"

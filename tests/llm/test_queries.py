@@ -50,7 +50,9 @@ def fold(doc_ids, folds):
 
 @runs([queries.repeated_substrings], "sf0.001")
 def test_repeated_substrings(result, read):
-    assert tuples(result) == [
+    cleaned = result.to_pandas().merge(read("documents"))
+    assert (cleaned.clean_text == cleaned.text).equals(cleaned.n_removed == 0)
+    assert [row[:5] for row in tuples(result)] == [
         (doc_id, size, size - len(kept), len(starts), sha256(kept).hexdigest())
         for doc_id, size, starts, _, kept in test_repeats.brute_force(pairs(read("documents")), 400)
     ]

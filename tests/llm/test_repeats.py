@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from functools import partial
 from itertools import groupby
@@ -66,6 +67,20 @@ def test_a_passage_in_a_third_of_the_texts_is_sorted_in_small_buckets(large, mon
     assert max(sizes) <= 20
 
 
+def test_the_clean_text_leaves_out_characters_that_a_cut_broke(spark):
+    """The two letters on the left share their last byte, and those on the right their first."""
+    texts = ["één ä twice é one", "two Ĥ twice ü twö", "whöle"]
+    found = rows_of(remove_repeats(docs_of(spark, enumerate(texts)), length=9), "doc_id", "kept", "clean_text")
+    assert found[0][1] == "één ".encode() + b"\xc3\xa9 one"
+    assert [row[2] for row in found] == ["één  one", "two  twö", "whöle"]
+
+
+def test_verdicts_come_to_the_texts_where_they_lie(large, capsys):
+    remove_repeats(docs_of(large, odd_rows())).explain()
+    (exchange,) = re.findall(r"Exchange .*\n.*", capsys.readouterr().out)
+    assert "starts" in exchange and "row" not in exchange
+
+
 def test_the_sort_stops_at_its_depth_and_respects_the_leading_digit():
     data = b"0123456789ab" b"0123456789aX" b"0123456789Xb" b"0123456789ab"
     suffixes, leading = np.array([0, 12, 24, 36]), np.array([5, 5, 5, 6])
