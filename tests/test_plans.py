@@ -9,13 +9,14 @@ import pytest
 from ladderlens.analytics.cards import card_counters
 from ladderlens.graphs import propagation
 from ladderlens.graphs.strength import rate_players
+from ladderlens.jobs.match_ledger import enter_matches, unseen_matches
 from ladderlens.jobs.sampling import sample_pairings
 from ladderlens.plans.cleaning import after_collection_start, clean_battles, recent_battles
 from ladderlens.plans.dataset import Dataset
 from ladderlens.plans.subsets import subset_counts
 from ladderlens.quality.log_format import winner_flag_audit
 from ladderlens.storage.scratch import stage, stage_by, stage_in_buckets
-from tests.builders import battle, sides_of
+from tests.builders import battle, battles_of, mirrored, rows_of, sides_of
 
 
 @pytest.fixture
@@ -65,6 +66,16 @@ def test_rows_staged_in_buckets_are_joined_where_they_lie(large, plan_of):
     assert operators(plan_of(joined)).count("Exchange") == 1 and joined.count() == 100
 
 
+def test_a_load_is_shuffled_once_to_a_ledger_that_stays_where_it_is(large, tmp_path, plan_of):
+    first = battles_of(large, [battle(0, rec_id=5), battle(60, rec_id=6)])
+    second = battles_of(large, [mirrored(battle(0)), battle(120), battle(120), battle(date="soon")])
+    for load in (first, second, second):
+        enter_matches(load, "ledger", buckets=5, path=str(tmp_path / "ledger"))
+    assert rows_of(large.table("ledger"), "rec_id") == [(2,), (5,), (6,)]
+    plan = plan_of(unseen_matches(second, "ledger"))
+    assert operators(plan).count("Exchange") == 1 and "Bucketed: true" in plan
+
+
 def test_ratings_come_to_the_edges_which_are_neither_shuffled_nor_sorted(large, plan_of, monkeypatch):
     plans = []
     monkeypatch.setattr(propagation, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
