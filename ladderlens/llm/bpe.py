@@ -3,46 +3,52 @@
 Spark splits the texts and counts their words, and each distinct word is encoded once. Its ids then return to
 all its positions by two joins:
 
-* The most frequent words, as many as fit one broadcast, are joined where the texts lie. So no word is a hot key,
-  and a text becomes ids with a *gap* for each other word.
-* Only those other words are shuffled, with their positions, to meet the rest of the table.
+* The most frequent words, as many as fit one broadcast, are joined where the texts lie. So no word is a hot key.
+  The texts are staged in blocks, as ids with a *gap* for each other word.
+* Only those other words are shuffled: to the rest of the table, and back to their gaps. The blocks never move.
 
-What is known of a text crosses the network once, compressed, to have its gaps filled. The broadcast joins, that
-of decoding too, run on flattened Arrow lists: a row per token would have to be sorted to become a list again.
+The broadcast joins, that of decoding too, run on flattened Arrow lists, since a row per token would have to be
+sorted to become a list again.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from ladderlens.functions.columns import named
-from ladderlens.llm.frames import KEY_SCHEMA, KEYS, boxed, keyed, release_memory, stage_alone, unboxed
+from ladderlens.llm.frames import boxed, fixed_tasks, release_memory, stage_alone, unboxed
 from ladderlens.llm.texts import offsets_of, slices
 from ladderlens.llm.vocabulary import Vocabulary
 from ladderlens.operators.joins import broadcast_limit
-from ladderlens.session import overridden, task_count
+from ladderlens.session import overridden
+from ladderlens.storage.scratch import stage_in_buckets
+
+Batches = Iterable[pa.RecordBatch]
 
 _ENCODED = "doc_id bigint, ids array<int>, id_bytes binary"
+_DECODED = "make_valid_utf8(string(pieces))"
 _BYTES_PER_CALL = 256 * 1024
 _ITEMS_PER_JOIN = 512 * 1024
 # What a broadcast hash table takes for an entry, besides its word and its ids.
-_ENTRY_BYTES = 64
+_ENTRY_BYTES = 32
 # Words are admitted to the broadcast in grades of frequency, of which there are about a thousand at most.
 _GRADE = "if(octet_length(word) <= 256, int(16 * log2(count)), -1)"
+_FRUGAL = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 2_000_000) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them.
 
     ``id_bytes`` has the same ids as little-endian unsigned 32-bit numbers, the form that training files take.
@@ -50,34 +56,31 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Every input row gives one
     row, whatever its id and however often it is repeated, so an empty table stays empty. Other columns are
-    ignored. While it is split, a text needs about twenty times its size in the JVM.
+    ignored. While it is split, a text needs about twenty times its size in the JVM. A block has about
+    ``block_words``; larger ones make fewer files and take more memory.
     """
-    words = vocabulary.words(F.expr("nvl(string(row.text), '')")).alias("words")
-    split = keyed(docs.select("doc_id", "text")).select(F.expr("bigint(row.doc_id) AS doc_id"), *KEYS, words)
-    table = word_table(split, vocabulary)
-    is_frequent = F.expr(_GRADE) >= _lowest_broadcast_grade(table)
-    frequent, rare = (table.where(which).select("word", "bytes") for which in (is_frequent, ~is_frequent))
-    fills = stage_alone(_fills(split, frequent, rare))
-
-    look_up = partial(_join_frequent, docs.sparkSession.sparkContext.broadcast(frequent.toArrow()), vocabulary.id_type)
-    gapped = split.mapInArrow(look_up, f"doc_id bigint, {KEY_SCHEMA}, bytes binary")
-    together = gapped.join(fills.hint("merge"), KEYS, "left").selectExpr("doc_id", "bytes", "nvl(fills, array())")
-    return together.mapInArrow(partial(_fill_gaps, vocabulary.id_type), _ENCODED)
+    return _encoded(docs, vocabulary, block_words, iter, _ENCODED)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace each row's ``ids`` by the ``decoded`` text of ``Tokenizer.decode(ids, skip_special_tokens=False)``.
+    """Add the ``decoded`` text of each row's ``ids``, as ``Tokenizer.decode(ids, skip_special_tokens=False)`` gives it.
 
     Ids that are null or not in the vocabulary are skipped, and a null or empty list gives an empty text. Every row
     is kept with its other columns, so an empty table stays empty. The pieces are broadcast, since their number is
     fixed, and nothing is shuffled. A list needs about thirty bytes per id in memory.
     """
-    pieces = pa.table({"id": pa.array(vocabulary.pieces.keys(), pa.int32()), "bytes": list(vocabulary.pieces.values())})
-    decode = partial(_join_pieces, rows.sparkSession.sparkContext.broadcast(pieces), vocabulary.separator)
     others = F.col("row").withField("decoded", F.lit("")).dropFields("ids")
     listed = boxed(rows).select(others.alias("row"), F.col("row.ids").cast("array<int>").alias("ids"))
-    joined = listed.mapInArrow(decode, StructType([listed.schema["row"]]).add("bytes", "binary"))
-    return unboxed(joined, decoded=F.expr("make_valid_utf8(string(bytes))"))
+    schema = StructType(list(listed.schema)).add("pieces", "binary")
+    joined = listed.mapInArrow(_decoder(rows.sparkSession, vocabulary), schema)
+    return unboxed(joined, ids="ids", decoded=F.expr(_DECODED))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 2_000_000) -> DataFrame:
+    """`decode_ids` of `encode_texts`, which shows what a model gets to see. One Python worker does both."""
+    decode = _decoder(docs.sparkSession, vocabulary)
+    joined = _encoded(docs, vocabulary, block_words, decode, f"{_ENCODED}, pieces binary")
+    return joined.withColumn("decoded", F.expr(_DECODED)).drop("pieces")
 
 
 def word_table(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -86,9 +89,39 @@ def word_table(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encode = partial(_encode_words, spark.sparkContext.broadcast(vocabulary.definition), vocabulary.id_type)
     # Ahead of an inner explosion, Catalyst would split each text once more just to see whether it has words.
     counted = split.selectExpr("explode_outer(words) AS word").groupBy(F.expr("nvl(word, '') AS word")).count()
-    # Encoding a word costs far more than its few bytes suggest.
-    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}):
-        return stage_alone(counted.mapInArrow(encode, "word string, count bigint, bytes binary"))
+    # Each task then has the words of exactly one bucket.
+    with fixed_tasks(spark):
+        return stage_in_buckets(counted.mapInArrow(encode, "word string, count bigint, bytes binary"), "word")
+
+
+def _encoded(
+    docs: DataFrame, vocabulary: Vocabulary, block_words: int, finish: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """What ``finish`` makes of the batches of `encode_texts`."""
+    spark, id_type = docs.sparkSession, vocabulary.id_type
+    words = vocabulary.words(F.expr("nvl(string(text), '')"))
+    split = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), words.alias("words"))
+    with overridden(spark, _FRUGAL):
+        table = word_table(split, vocabulary)
+        is_frequent = F.expr(_GRADE) >= _lowest_broadcast_grade(table)
+        frequent = table.where(is_frequent).select("word", "bytes").toArrow().combine_chunks()
+        look_up = partial(_join_frequent, spark.sparkContext.broadcast(frequent), id_type, block_words)
+        gapped = split.mapInArrow(look_up, "block bigint, doc_id bigint, bytes binary, gap int, rare array<string>")
+        blocks = stage_in_buckets(gapped, "block")
+    gaps = blocks.selectExpr("block", "gap", "posexplode(rare) AS (place, word)")
+    asked = gaps.selectExpr("block", "gap + place AS gap", "word")
+    fills = stage_alone(asked.join(table.where(~is_frequent).hint("merge"), "word").select("block", "gap", "bytes"))
+
+    def fill(texts: pa.Table, found: pa.Table) -> pa.Table:
+        release_memory()
+        return pa.Table.from_batches(finish(_fill_gaps(id_type, texts, found)))
+
+    return blocks.drop("rare").groupBy("block").cogroup(fills.groupBy("block")).applyInArrow(fill, schema)
+
+
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    pieces = pa.table({"id": pa.array(vocabulary.pieces.keys(), pa.int32()), "bytes": list(vocabulary.pieces.values())})
+    return partial(_join_pieces, spark.sparkContext.broadcast(pieces), vocabulary.separator)
 
 
 def _lowest_broadcast_grade(table: DataFrame) -> int:
@@ -102,25 +135,13 @@ def _lowest_broadcast_grade(table: DataFrame) -> int:
     return 0
 
 
-def _fills(split: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
-    """For each document, the ids of its rare words in the order of their positions."""
-    # The lambda keeps the keys out of the generated loop, which would hash the text anew for every word.
-    documents = split.selectExpr(f"transform(array(struct({', '.join(KEYS)})), same -> same)[0] AS keys", "words")
-    placed = documents.selectExpr("keys", "posexplode_outer(words) AS (place, word)")
-    missed = placed.join(F.broadcast(frequent), "word", "anti").select("keys.*", "place", "word")
-    found = missed.join(rare.hint("merge"), "word")
-    # Hardly any two words of a document meet in one task of that join, so a partial aggregate would gain nothing.
-    by_document = found.repartition(task_count(split.sparkSession), *KEYS).groupBy(*KEYS)
-    return by_document.agg(*named(fills="sort_array(collect_set(struct(place, bytes))).bytes"))
-
-
-def _encode_words(
-    definition: Broadcast, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _encode_words(definition: Broadcast, id_type: np.dtype, batches: Batches) -> Batches:
+    tokenizer = None
     for batch in batches:
+        if tokenizer is None:
+            tokenizer = Tokenizer.from_str(definition.value)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
         for some in slices(pc.binary_length(batch["word"]).to_numpy() + _ENTRY_BYTES, _BYTES_PER_CALL):
             encodings = tokenizer.encode_batch_fast(batch["word"][some].to_pylist(), add_special_tokens=False)
             ids = [np.array(encoding.ids, id_type).tobytes() for encoding in encodings]
@@ -129,48 +150,60 @@ def _encode_words(
     release_memory()
 
 
-def _join_frequent(table: Broadcast, id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rest, found in _joined_lists(batches, "words", table.value):
-        gapped = pa.ListArray.from_arrays(found.offsets, found.values.fill_null(b"\xff" * id_type.itemsize))
-        compressed = [zlib.compress(ids, level=1) for ids in pc.binary_join(gapped, b"").to_pylist()]
-        yield rest.append_column("bytes", pa.array(compressed, pa.binary()))
-
-
-def _join_pieces(table: Broadcast, separator: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rest, found in _joined_lists(batches, "ids", table.value):
-        offsets, unknown = found.offsets.to_numpy(), pc.indices_nonzero(found.values.is_null()).to_numpy()
-        pieces = pa.ListArray.from_arrays(offsets - np.searchsorted(unknown, offsets), found.values.drop_null())
-        yield rest.append_column("bytes", pc.binary_join(pieces, separator))
+def _join_frequent(table: Broadcast, id_type: np.dtype, block_words: int, batches: Batches) -> Batches:
+    """Each text's ``bytes`` with the greatest id in its gaps, their ``rare`` words, and the number of the first."""
+    block, words_done, gaps_done = TaskContext.get().partitionId() << 32, 0, 0
+    for rows, offsets, found in _joined_lists(batches, "words", table.value):
+        missing = pc.indices_nonzero(found.is_null()).to_numpy()
+        gapped = pa.ListArray.from_arrays(offsets, found.fill_null(b"\xff" * id_type.itemsize))
+        rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets), rows["words"].flatten().take(missing))
+        yield pa.record_batch(
+            {
+                "block": np.full(len(rows), block),
+                "doc_id": rows["doc_id"],
+                "bytes": pc.binary_join(gapped, b""),
+                "gap": gaps_done + rare.offsets.to_numpy()[:-1],
+                "rare": rare,
+            }
+        )
+        words_done, gaps_done = words_done + len(found) + len(rows), gaps_done + len(missing)
+        if words_done >= block_words:
+            block, words_done, gaps_done = block + 1, 0, 0
+
+
+def _join_pieces(table: Broadcast, separator: bytes, batches: Batches) -> Batches:
+    for rows, offsets, found in _joined_lists(batches, "ids", table.value):
+        unknown = pc.indices_nonzero(found.is_null()).to_numpy()
+        pieces = pa.ListArray.from_arrays(offsets - np.searchsorted(unknown, offsets), found.drop_null())
+        yield rows.append_column("pieces", pc.binary_join(pieces, separator))
 
 
 def _joined_lists(
-    batches: Iterable[pa.RecordBatch], column: str, table: pa.Table
-) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-    """A left hash join of every item in a column of lists with a table of keys and values.
+    batches: Batches, name: str, table: pa.Table
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array]]:
+    """A left hash join of the items in a column of lists with a table of keys and values.
 
-    Gives a few rows at a time: their other columns, and lists of the values in the positions of their keys.
+    Gives a few rows at a time, the offsets of their lists, and the value for each position in those lists.
     """
-    keys, values = (each.combine_chunks() for each in table.columns)
+    keys, values = (column.combine_chunks() for column in table.columns)
     for batch in batches:
-        sizes = pc.list_value_length(batch[column]).fill_null(0).to_numpy()
+        sizes = pc.list_value_length(batch[name]).fill_null(0).to_numpy()
         for some in slices(sizes, _ITEMS_PER_JOIN):
-            found = values.take(pc.index_in(batch[column][some].flatten(), keys))
-            yield batch[some].drop_columns(column), pa.ListArray.from_arrays(offsets_of(sizes[some]), found)
+            yield batch[some], offsets_of(sizes[some]), values.take(pc.index_in(batch[name][some].flatten(), keys))
     release_memory()
 
 
-def _fill_gaps(id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for some in slices(pc.binary_length(batch["bytes"]).to_numpy(), _BYTES_PER_CALL):
-            doc_ids, compressed, fills = batch[some].columns
-            gapped = [zlib.decompress(value) for value in compressed.to_pylist()]
-            known, fills = np.frombuffer(b"".join(gapped), id_type), fills.flatten()
-            is_gap, widths = known == np.iinfo(id_type).max, np.ones(len(known), np.int32)
-            widths[is_gap] = pc.binary_length(fills).to_numpy() // id_type.itemsize
-            ids = np.repeat(known, widths).astype("<i4")
-            ids[np.repeat(is_gap, widths)] = np.frombuffer(b"".join(fills.to_pylist()), id_type)
-            offsets = offsets_of(widths)[offsets_of(list(map(len, gapped))) // id_type.itemsize].astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(gapped), [None, *map(pa.py_buffer, (4 * offsets, ids))])
-            lists = pa.ListArray.from_arrays(offsets, ids)
-            yield pa.record_batch({"doc_id": doc_ids, "ids": lists, "id_bytes": packed})
-    release_memory()
+def _fill_gaps(id_type: np.dtype, texts: pa.Table, fills: pa.Table) -> Batches:
+    texts, fills = texts.sort_by("gap"), fills.sort_by("gap")["bytes"]
+    for some in slices(pc.binary_length(texts["bytes"]).to_numpy(), _ITEMS_PER_JOIN):
+        gapped = texts["bytes"][some].to_pylist()
+        known = np.frombuffer(b"".join(gapped), id_type)
+        is_gap, widths = known == np.iinfo(id_type).max, np.ones(len(known), np.int32)
+        filling = fills.slice(texts["gap"][some.start].as_py(), int(is_gap.sum()))
+        widths[is_gap] = pc.binary_length(filling).to_numpy() // id_type.itemsize
+        ids = np.repeat(known, widths).astype("<i4")
+        ids[np.repeat(is_gap, widths)] = np.frombuffer(b"".join(filling.to_pylist()), id_type)
+        offsets = offsets_of(widths)[offsets_of(list(map(len, gapped))) // id_type.itemsize].astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(gapped), [None, *map(pa.py_buffer, (4 * offsets, ids))])
+        doc_ids = texts["doc_id"][some].combine_chunks()
+        yield pa.record_batch({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(offsets, ids), "id_bytes": packed})

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
-from ladderlens.llm.bpe import decode_ids, encode_texts
+from ladderlens.llm.bpe import round_trip
 from ladderlens.llm.decontamination import find_contamination
 from ladderlens.llm.language import fit_language_model, identify_language
+from ladderlens.llm.licenses import scan_licenses
 from ladderlens.llm.lines import remove_repeated_lines
 from ladderlens.llm.neighbours import build_index, nearest_neighbours
 from ladderlens.llm.packing import pack_documents
@@ -115,10 +116,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE ids, with digests of those ids and of the text that they decode to."""
-    vocabulary = Vocabulary.load(vocabulary_file())
-    encoded = encode_texts(corpus_table(spark, data_dir, "documents"), vocabulary)
-    digested = encoded.select("doc_id", *named(n_tokens="bigint(size(ids))", ids_sha256="sha2(id_bytes, 256)"), "ids")
-    return decode_ids(digested, vocabulary).selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
+    tripped = round_trip(corpus_table(spark, data_dir, "documents"), Vocabulary.load(vocabulary_file()))
+    digests = named(ids_sha256="sha2(id_bytes, 256)", decoded_sha256="sha2(decoded, 256)")
+    return tripped.select("doc_id", *named(n_tokens="bigint(size(ids))"), *digests)
 
 
 def run_digests(docs: DataFrame) -> DataFrame:

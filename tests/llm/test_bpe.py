@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -13,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ladderlens.llm.bpe import decode_ids, encode_texts, word_table
+from ladderlens.llm import bpe
+from ladderlens.llm.bpe import decode_ids, encode_texts, round_trip, word_table
 from ladderlens.llm.vocabulary import Vocabulary
 from ladderlens.operators.joins import BROADCAST_LIMIT_KEY
 from ladderlens.sources.tables import literal_table
@@ -41,20 +43,26 @@ def tricky_rows():
 
 
 @pytest.mark.parametrize(("name", "limit"), [(BY_WORD, 0), (BY_WORD, 20_000), (BY_WORD, 2**25), (BY_BYTE, 20_000)])
-def test_ids_and_decoded_texts_are_the_librarys_however_many_words_are_broadcast(large, name, limit):
+def test_ids_and_decoded_texts_are_the_librarys_however_many_words_are_broadcast(large, monkeypatch, name, limit):
+    monkeypatch.setattr(bpe, "_ITEMS_PER_JOIN", 400)
     large.conf.set(BROADCAST_LIMIT_KEY, limit)
     rows, vocabulary, tokenizer = tricky_rows(), Vocabulary.load(path_of(name)), Tokenizer.from_file(path_of(name))
     expected = []
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         expected.append((doc_id, ids, np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False)))
-    encoded = encode_texts(docs_of(large, rows), vocabulary).withColumn("listed", F.col("ids"))
-    found = rows_of(decode_ids(encoded, vocabulary), "doc_id", "listed", "id_bytes", "decoded")
+    found = rows_of(round_trip(docs_of(large, rows), vocabulary, block_words=1000))
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     if name == BY_BYTE:
         assert Counter((row[0], row[-1]) for row in found) == Counter((doc_id, text or "") for doc_id, text in rows)
 
 
+def test_only_the_rare_words_come_to_the_blocks(large, capsys):
+    encode_texts(docs_of(large, [(1, "one two")]), Vocabulary.load(path_of(BY_WORD))).explain()
+    (exchange,) = re.findall(r"Exchange .*\n.*", capsys.readouterr().out)
+    assert "doc_id" not in exchange
+
+
 def test_the_table_has_each_distinct_word_once(spark):
     docs = docs_of(spark, enumerate(["the cat, the end.", "the\ncat"]))
     vocabulary = Vocabulary.load(path_of(BY_WORD))
@@ -70,7 +78,8 @@ def test_any_ids_are_decoded_as_the_library_does_without_a_shuffle(spark, capsys
     rows = literal_table(spark, enumerate(lists), "doc_id bigint, ids array<int>")
     decoded = decode_ids(rows, Vocabulary.load(path_of(name)))
     known = [[number for number in ids or [] if number is not None] for ids in lists]
-    assert rows_of(decoded) == list(enumerate(tokenizer.decode_batch(known, skip_special_tokens=False)))
+    expected = tokenizer.decode_batch(known, skip_special_tokens=False)
+    assert rows_of(decoded, "doc_id", "decoded") == list(enumerate(expected))
     decoded.explain()
     assert "partitioning" not in capsys.readouterr().out
 
@@ -80,7 +89,7 @@ def test_other_columns_broken_bytes_and_empty_tables(spark):
     extra = {name: F.lit(name) for name in (*CLASHING, "word", "place", "id", "decoded")}
     docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF2062') AS text", "1 AS ids").withColumns(extra)
     decoded = decode_ids(encode_texts(docs, vocabulary).select("ids").withColumns(extra), vocabulary)
-    assert rows_of(decoded) == [(*CLASHING, "word", "place", "id", "a\N{REPLACEMENT CHARACTER} b")]
+    assert rows_of(decoded.drop("ids")) == [(*CLASHING, "word", "place", "id", "a\N{REPLACEMENT CHARACTER} b")]
     assert not rows_of(decode_ids(encode_texts(docs_of(spark, []), vocabulary), vocabulary))
 
 
