@@ -23,10 +23,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from ladderlens.llm.frames import boxed, fixed_tasks, release_memory, stage_alone, unboxed
 from ladderlens.llm.texts import offsets_of, slices
+from ladderlens.llm.tokenizing import task_tokenizer
 from ladderlens.llm.vocabulary import Vocabulary
 from ladderlens.operators.joins import broadcast_limit
 from ladderlens.session import overridden
@@ -138,10 +138,7 @@ def _lowest_broadcast_grade(table: DataFrame) -> int:
 def _encode_words(definition: Broadcast, id_type: np.dtype, batches: Batches) -> Batches:
     tokenizer = None
     for batch in batches:
-        if tokenizer is None:
-            tokenizer = Tokenizer.from_str(definition.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+        tokenizer = tokenizer or task_tokenizer(definition.value)
         for some in slices(pc.binary_length(batch["word"]).to_numpy() + _ENTRY_BYTES, _BYTES_PER_CALL):
             encodings = tokenizer.encode_batch_fast(batch["word"][some].to_pylist(), add_special_tokens=False)
             ids = [np.array(encoding.ids, id_type).tobytes() for encoding in encodings]

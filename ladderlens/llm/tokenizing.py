@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable
 from itertools import chain
 
@@ -50,9 +51,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str, memo_bytes: int = 8 * 1024 * 1024) -> None:
-        self._whole = Tokenizer.from_str(definition)
-        self._whole.no_truncation()
-        self._whole.no_padding()
+        self._whole = task_tokenizer(definition)
         settings = json.loads(definition)
         self._works_by_word = works_by_word(settings)
         if self._works_by_word:
@@ -121,6 +120,18 @@ class _Memo:
         return self._ids.take(places)
 
 
+def task_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that neither truncates nor pads, and keeps to the one core of its task.
+
+    Each thread of the library's own pool would keep a cache and a heap, which a worker never gets back.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def works_by_word(settings: dict) -> bool:
     """Whether a tokenizer drops white space, treats each run of letters by itself and marks where it ends."""
     return (
