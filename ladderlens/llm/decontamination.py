@@ -1,13 +1,14 @@
 """Finding benchmark passages in training texts, and removing them or the documents that hold them.
 
-The benchmark's word windows are broadcast as a set of hashes. Tasks hash every window of every text, and
-compare the few whose hash is in the set word by word. The corpus is never shuffled.
+The benchmark's word windows are broadcast as a set of hashes that point into one copy of its items. Tasks hash
+every window of every text, and compare the few whose hash is in the set word by word. The corpus is scanned
+once, and is neither shuffled nor rewritten.
 """
 
 from __future__ import annotations
 
-import string
 from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Any
 
@@ -16,20 +17,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.functions.columns import evaluated_once
-from ladderlens.llm.frames import boxed, described, unboxed, without_positions
-from ladderlens.llm.texts import NON_ASCII, Texts, Tokens, byte_kinds, chained, range_hashes
-from ladderlens.storage.scratch import stage, stage_and_weigh
+from ladderlens.functions.columns import named
+from ladderlens.llm.frames import KEYS, boxed, described, keyed, unboxed, without_positions
+from ladderlens.llm.texts import Texts
+from ladderlens.llm.window_index import Sieve, WindowIndex, Windows, count_words, item_windows
+from ladderlens.operators.joins import broadcast_if_small, join_lookup
+from ladderlens.storage.scratch import stage_and_measure
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII. Both forms state that rule.
-_WORD_BYTES = byte_kinds((string.ascii_letters + string.digits).encode() + NON_ASCII)
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_SIEVE_SHIFT = np.uint64(64 - 22)
-_HITS = "n_words bigint, hit_words array<int>, item_ids array<string>"
+_WORD = f"[^{_SEPARATORS}]++"
+_HITS = "n_words bigint, hits array<int>, ids array<string>"
+# What the index and its sieve take at most for a window, and for an item besides its text and its id.
+_WINDOW_BYTES = 24
+_ITEM_BYTES = 64
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 16 * 1024 * 1024
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = 256 * 1024 * 1024
 ) -> DataFrame:
     """Find all occurrences of ``window`` consecutive words of a benchmark item, or of a whole shorter item.
 
@@ -37,27 +41,30 @@ def find_contamination(
     Adds ``n_words``, the sorted positions of the ``hit_words``, the sorted distinct ``item_ids`` as
     strings, and ``clean_text``: the text without the hit words and the separators that follow them.
 
-    Null and empty texts have no words, on either side. An item without an id causes hits but is not
-    listed. Repeated items count once, and repeated documents each get their row. A benchmark with over
-    ``shard_bytes`` of windows is broadcast in shards of that size, at one pass over the corpus each.
+    Null and empty texts have no words, on either side. An item without an id causes hits but is not listed.
+    Repeated items count once, repeated documents each get their row, and an empty table stays empty. A long
+    text is scanned in overlapping stretches, in under ten times its size of memory.
+
+    The index is about five times the size of the benchmark. If it would exceed ``max_index_bytes``, only its
+    sieve is broadcast, and the windows that pass are verified by a join. The result is the same.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
-    windows, size = stage_and_weigh(_benchmark_windows(benchmark, window))
-    shards = max(1, -(-size // shard_bytes))
-    rows = boxed(docs).selectExpr("row", "cast(array() AS array<int>) AS hits", "cast(array() AS array<string>) AS ids")
-    for shard in range(shards):
-        index = _broadcast_index(windows.where(f"pmod(xxhash64(*), {shards}) = {shard}"))
-        # Staging between passes keeps executors from holding all shards at once.
-        rows = (stage(rows) if shard else rows).withColumn("found", described("row.text", partial(_scan, index), _HITS))
-        rows = rows.selectExpr(
-            "row",
-            "found.n_words",
-            "sort_array(array_union(hits, found.hit_words)) AS hits",
-            "sort_array(array_union(ids, found.item_ids)) AS ids",
-        )
+    if window < 1 or max_index_bytes >= 2**32:
+        raise ValueError("window must be positive, and max_index_bytes below 4 GiB")
+    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct()
+    items, measured = stage_and_measure(
+        items.withColumn("words", F.regexp_count("text", F.lit(_WORD))).where("words > 0"),
+        words="nvl(sum(words), 0)",
+        bytes=f"nvl(sum(octet_length(concat_ws('', item_id, text)) + {_ITEM_BYTES}), 0)",
+    )
+    if measured["bytes"] + _WINDOW_BYTES * measured["words"] <= max_index_bytes:
+        # Only the fields are sent. A broadcast cannot take its class along to executors that lack this package.
+        index = docs.sparkSession.sparkContext.broadcast(vars(WindowIndex.of_items(items.toArrow(), window)))
+        rows = boxed(docs).select("row", described("row.text", partial(_scan, index), _HITS).alias("found"))
+        rows = rows.select("row", "found.*")
+    else:
+        rows = _verified_by_join(keyed(docs), items, window)
     dirty_text = F.when(F.size("hits") > 0, F.col("row.text"))
-    pieces = F.regexp_extract_all(dirty_text, F.lit(f"[^{_SEPARATORS}]++[{_SEPARATORS}]*+"), 0)
+    pieces = F.regexp_extract_all(dirty_text, F.lit(f"{_WORD}[{_SEPARATORS}]*+"), 0)
     opening = F.regexp_extract(dirty_text, f"^[{_SEPARATORS}]*+", 0)
     cleaned = F.concat(opening, F.array_join(F.expr(without_positions("pieces", "hits")), ""))
     return unboxed(
@@ -77,57 +84,52 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     return unboxed(found, text="clean_text") if remove == "spans" else unboxed(found.where("size(hit_words) = 0"))
 
 
-def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = evaluated_once(F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]++"), 0))
-    items = benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where("size(words) > 0")
-    starts = f"sequence(1, greatest(size(words) - {window - 1}, 1))"
-    phrases = f"transform({starts}, start -> binary(array_join(slice(words, start, {window}), ' ')))"
-    return items.selectExpr("item_id", f"explode({phrases}) AS phrase").distinct()
-
-
-def _broadcast_index(windows: DataFrame) -> Broadcast:
-    """The items of each phrase, the phrases' lengths in words, and a sieve that is set at each phrase's hash."""
-    table = windows.toArrow()
-    items = defaultdict(list)
-    for phrase, item_id in zip(table["phrase"].to_pylist(), table["item_id"].to_pylist(), strict=True):
-        items[phrase] += [] if item_id is None else [item_id]
-    sieve, lengths = np.zeros(2 ** (64 - int(_SIEVE_SHIFT)), bool), set()
-    for phrases in Texts.chunks(table["phrase"]):
-        joined, words = phrases.words(_WORD_BYTES)
-        lengths |= set(words.counts.tolist())
-        for length, slots in _sieve_slots(joined, words, lengths).items():
-            sieve[slots[words.offsets[:-1][words.counts == length]]] = True
-    return windows.sparkSession.sparkContext.broadcast((dict(items), lengths, sieve))
-
-
-def _sieve_slots(joined: bytes, words: Tokens, lengths: set[int]) -> dict[int, np.ndarray]:
-    """For each length, where in the sieve the window that begins at each word belongs."""
-    hashes = range_hashes(joined, words.starts, words.ends)
-    slots, running = {}, np.zeros(len(hashes) + 1, np.uint64)
-    for length in range(1, max(lengths, default=0) + 1):
-        running = chained(running[:-1], hashes[length - 1 :])
-        if length in lengths:
-            slots[length] = (running >> _SIEVE_SHIFT).view(np.int64)
-    return slots
-
-
 def _scan(index: Broadcast, texts: Texts) -> dict[str, Any]:
-    items, lengths, sieve = index.value
-    joined, words = texts.words(_WORD_BYTES)
-    owners = words.owners
     hits, item_ids = defaultdict(set), defaultdict(set)
-    for length, slots in _sieve_slots(joined, words, lengths).items():
-        firsts = np.flatnonzero(sieve[slots])
-        firsts = firsts[owners[firsts] == owners[firsts + length - 1]]
-        places = firsts - words.offsets[owners[firsts]]
-        suspects = np.column_stack([owners[firsts], places, words.starts[firsts], words.ends[firsts + length - 1]])
-        for owner, place, start, end in suspects.tolist():
-            if (found := items.get(joined[start:end])) is not None:
-                hits[owner].update(range(place, place + length))
-                item_ids[owner].update(found)
+    for owner, places, items in WindowIndex(**index.value).hits(texts):
+        hits[owner].update(places)
+        item_ids[owner] |= items
     return {
-        "n_words": words.counts,
-        "hit_words": [list(hits.get(owner, ())) for owner in range(len(texts))],
-        "item_ids": [list(item_ids.get(owner, ())) for owner in range(len(texts))],
+        "n_words": count_words(texts),
+        "hits": [sorted(hits.get(owner, ())) for owner in range(len(texts))],
+        "ids": [sorted(item_ids.get(owner, set()) - {None}) for owner in range(len(texts))],
     }
+
+
+def _verified_by_join(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The columns that `_scan` gives, for a benchmark that no task could hold."""
+    windows, measured = stage_and_measure(
+        _exploded(items, "text", ["item_id"], partial(item_windows, window=window)),
+        count="count(*)",
+        lengths="collect_set(length)",
+    )
+    bits = np.zeros(Sieve.size_for(measured["count"]), np.int64)
+    slots = windows.groupBy(*named(slot=f"(hash >> 32) & {len(bits) - 1}"))
+    filled = slots.agg(*named(bits="bit_or(1L << int(hash >>> 58))")).toArrow()
+    bits[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    sieve = rows.sparkSession.sparkContext.broadcast((bits, measured["lengths"]))
+
+    suspects = _exploded(rows, "row.text", KEYS, lambda texts: Sieve(*sieve.value).suspects(texts)).drop("hash")
+    verified = join_lookup(suspects, windows.select("phrase", "item_id").distinct(), ["phrase"])
+    found = (
+        verified.selectExpr(*KEYS, "item_id", "explode(sequence(place, place + length - 1)) AS hit")
+        .groupBy(*KEYS)
+        .agg(*named(hits="sort_array(collect_set(hit))", ids="sort_array(collect_set(item_id))"))
+    )
+    n_words = F.regexp_count(F.expr("nvl(string(row.text), '')"), F.lit(_WORD)).cast("bigint").alias("n_words")
+    lists = named(hits="nvl(hits, array())", ids="nvl(ids, array())")
+    return rows.join(broadcast_if_small(found), KEYS, "left").select("row", n_words, *lists)
+
+
+def _exploded(rows: DataFrame, text: str, keys: Sequence[str], find: Callable[[Texts], Iterator[Windows]]) -> DataFrame:
+    """The ``keys``, ``hash``, ``place``, ``length`` and ``phrase`` of each window that ``find`` gives of a text."""
+
+    def describe(texts: Texts) -> dict[str, Any]:
+        windows = [[] for _ in range(len(texts))]
+        for found in find(texts):
+            for value, owner, place, phrase in found.listed():
+                windows[owner].append((value, place, found.length, phrase))
+        return {"windows": windows}
+
+    schema = "windows array<struct<hash bigint, place int, length int, phrase binary>>"
+    return rows.withColumn("found", described(text, describe, schema)).selectExpr(*keys, "inline(found.windows)")

@@ -6,10 +6,9 @@ import re
 from functools import partial
 from random import Random
 
-import numpy as np
 import pytest
 
-from ladderlens.llm import decontamination
+from ladderlens.llm import window_index
 from ladderlens.llm.decontamination import decontaminate, find_contamination
 from ladderlens.sources.tables import literal_table
 from tests.builders import rows_of
@@ -40,7 +39,7 @@ def brute_force(rows, items):
         yield doc_id, len(words), sorted(hits), sorted(map(str, ids))
 
 
-@pytest.mark.parametrize("case", ["plain", "sharded", "colliding"])
+@pytest.mark.parametrize("case", ["plain", "joined", "colliding", "stretched"])
 def test_hits_match_brute_force(spark, monkeypatch, case):
     random = Random(1)
     long, other, unnamed = prose(random, 30, "de"), prose(random, 14), prose(random, 12)
@@ -56,13 +55,29 @@ def test_hits_match_brute_force(spark, monkeypatch, case):
     ]
     rows = [*enumerate(texts), *odd_rows()]
     if case == "colliding":
-        monkeypatch.setattr(decontamination, "_SIEVE_SHIFT", np.uint64(63))
-    options = {"shard_bytes": 3000} if case == "sharded" else {}
+        monkeypatch.setattr(window_index, "chained", lambda first, second: (first + second) % 3)
+    if case == "stretched":
+        monkeypatch.setattr("ladderlens.llm.texts.CHUNK_BYTES", 500)
+        rows.append((6, f"{other} " * 3000))
+    options = {"max_index_bytes": 0} if case == "joined" else {}
     in_one_batch = docs_of(spark, rows).orderBy("doc_id").coalesce(1)
     found = find_contamination(in_one_batch, benchmark_of(spark, items), **options)
     found = rows_of(found, "doc_id", "n_words", "hit_words", "item_ids")
     assert sorted(found, key=repr) == sorted(brute_force(rows, items), key=repr)
-    assert [(doc_id, ids) for doc_id, _, hits, ids in found if hits] == [(0, ["10", "9"]), (3, ["2"]), (4, ["3"])]
+    assert [(doc_id, ids) for doc_id, _, hits, ids in found if hits][:3] == [(0, ["10", "9"]), (3, ["2"]), (4, ["3"])]
+
+
+def test_a_benchmark_of_thirty_megabytes_takes_one_pass_over_the_original_texts(spark, tmp_path, capsys):
+    words = "transform(sequence(1, 100), place -> hex(hash(id, place)))"
+    benchmark = spark.range(34_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    quoting = benchmark.selectExpr("item_id AS doc_id", "substring_index(text, ' ', 12) AS text")
+    quoting.where("doc_id % 10000 = 7").write.parquet(str(tmp_path / "docs"))
+    found = find_contamination(spark.read.parquet(str(tmp_path / "docs")), benchmark)
+    assert rows_of(found, "size(hit_words)", "item_ids = array(string(doc_id))") == [(12, True)] * 4
+    assert all(str(tmp_path) in name for name in found.inputFiles())
+    found.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("ArrowEvalPython"), plan.count("FileScan"), plan.count("Exchange")) == (1, 1, 0)
 
 
 def test_spans_or_documents_are_removed(spark):
