@@ -33,11 +33,16 @@ END_OF_DOCUMENT = 2
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and the rest as a digest and as text."""
-    return remove_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), length=400).select(
+    """How much of each document lies in 400-byte strings that occur twice, and the rest as a digest and as text.
+
+    ``n_repeated_words`` counts its words in passages of over 50 that occur twice, which may have fewer bytes.
+    """
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, length=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         *named(n_removed="n_bytes - length(kept)", n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)"),
+        *named(n_repeated_words="aggregate(passages, 0L, (words, passage) -> words + passage.end - passage.start)"),
         "clean_text",
     )
 

@@ -22,13 +22,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
-from ladderlens.llm.frames import KEY_SCHEMA, KEYS, keyed, stage_alone, unboxed, whole_groups
+from ladderlens.llm.frames import KEY_SCHEMA, KEYS, described, keyed, stage_alone, unboxed, whole_groups
 from ladderlens.llm.suffix_sort import Runs, anchor_places, anchored_runs, tied_suffixes
-from ladderlens.llm.texts import Texts, offsets_of, slices, spans_to_positions
+from ladderlens.llm.texts import NON_SPACE, Texts, offsets_of, range_hashes, slices, spans_to_positions
 from ladderlens.operators.joins import join_lookup
 from ladderlens.session import task_count
 from ladderlens.storage.scratch import stage, stage_by
@@ -37,40 +37,70 @@ _RUN_SCHEMA = f"{KEY_SCHEMA}, start bigint, bucket bigint, copies bigint"
 _STRETCH_WINDOWS = 256 * 1024
 _SPLIT_WAYS = 8
 _RUNS_PER_SORT = 500
+_WORD_WIDTH = 3
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, bucket_runs: int = 1000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, bucket_runs: int = 1000, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also begins somewhere else.
 
     All occurrences go, the first too. They may overlap or be in the same text, but never span two texts.
     Adds ``n_bytes``, the maximal removed ``spans`` as byte offsets with the end excluded, and the ``kept``
     bytes. A cut can fall inside a character, so ``clean_text`` is those bytes without the broken characters.
 
+    A passage of many short words can have fewer bytes than ``length``. With ``passage_words``, the suffixes are
+    also sorted by whole words, that many deep, and ``passages`` lists the maximal ranges of words that lie in
+    repeated windows. Words end at ASCII white space, and are compared by 24 bits of hash each.
+
     A null text is empty, a text shorter than ``length`` stays whole, and an empty table stays empty. Repeated
     rows are copies of each other; ids play no part. A long text is sorted in overlapping stretches of 256 KiB.
-    Hashes only route suffixes, so their collisions cannot change the result, and nor can ``bucket_runs``, the
-    most runs that are sorted as one bucket.
+    Hashes only route suffixes, so their collisions cannot change what is removed, and nor can ``bucket_runs``,
+    the most runs that are sorted as one bucket.
     """
-    if length < 1 or bucket_runs < 1:
-        raise ValueError("length and bucket_runs must be positive")
+    if length < 1 or bucket_runs < 1 or (passage_words is not None and passage_words < 1):
+        raise ValueError("length, bucket_runs and passage_words must be positive")
     rows = stage_by(keyed(docs), task_count(docs.sparkSession), *KEYS)
-    cleared = stage_alone(_merged(_lone_runs(rows, length)))
-    runs = stage(_suspect_runs(rows, cleared, length))
+    if passage_words:
+        passages = stage_alone(_passages(rows, passage_words, bucket_runs)).hint("merge")
+        reported = F.col("row").withField("passages", F.expr("nvl(passages, array())"))
+        rows = rows.join(passages, KEYS, "left").select(reported.alias("row"), *KEYS)
+    return _cut(_sorted_out(rows, F.expr("binary(nvl(string(row.text), ''))"), length, bucket_runs))
+
+
+def _passages(rows: DataFrame, words: int, bucket_runs: int) -> DataFrame:
+    """The ``passages`` of the documents that have any. Each word is spelled as a few bytes, and those are sorted."""
+    spelled = described("row.text", _spell_words, "bytes binary")["bytes"]
+    inside = f"struct((r.start + {_WORD_WIDTH - 1}) div {_WORD_WIDTH} AS start, r.end div {_WORD_WIDTH} AS end)"
+    found = _sorted_out(rows, spelled, words * _WORD_WIDTH, bucket_runs).where("size(spans) > 0")
+    return found.selectExpr(*KEYS, f"transform(spans, r -> {inside}) AS passages").distinct()
+
+
+def _sorted_out(rows: DataFrame, spelled: Column, length: int, bucket_runs: int) -> DataFrame:
+    """Add the ``bytes`` as ``spelled``, the ``spans`` that repeated windows cover, and the ``safe`` rest."""
+    uncleared = rows.selectExpr("*", "array() AS starts", "array() AS ends")
+    cleared = stage_alone(_merged(_lone_runs(_with_bytes(uncleared, spelled, length), length)))
+    runs = stage(_suspect_runs(_with_bytes(rows.join(cleared.hint("merge"), KEYS, "left"), spelled, length), length))
     sorted_out = _sort_buckets(_in_small_buckets(runs, length, bucket_runs), length)
-    all_cleared = cleared.selectExpr(*KEYS, "inline(arrays_zip(starts, ends)) AS (start, end)").union(sorted_out)
-    return _cut(_with_cleared(rows, stage_alone(_merged(all_cleared)), length), length)
+    cleared = cleared.selectExpr(*KEYS, "inline(arrays_zip(starts, ends)) AS (start, end)").union(sorted_out)
+    texts = _with_bytes(rows.join(stage_alone(_merged(cleared)).hint("merge"), KEYS, "left"), spelled, length)
+
+    inner = f"struct(if(s = 0, 0L, s + {length - 1}) AS start, if(e = windows, length(bytes), e) AS end)"
+    whole = "array(struct(0L AS start, bigint(length(bytes)) AS end))"
+    safe = f"filter(if(windows < 1, {whole}, zip_with(starts, ends, (s, e) -> {inner})), r -> r.start < r.end)"
+    spans = _gaps("safe.start", "safe.end", "bigint(length(bytes))")
+    return texts.withColumn("safe", F.expr(safe)).withColumn("spans", F.expr(spans))
 
 
-def _lone_runs(rows: DataFrame, length: int) -> DataFrame:
+def _lone_runs(texts: DataFrame, length: int) -> DataFrame:
     """The ranges of windows whose anchor occurs in no other run."""
-    texts = _with_bytes(rows, "array()", "array()", length)
     runs = _stretches(texts, length).mapInArrow(partial(_count_anchors, length), f"{_RUN_SCHEMA}, count bigint")
     return _weighed(runs, "bucket").where("copies = 1").selectExpr(*KEYS, "start", "start + count AS end")
 
 
-def _suspect_runs(rows: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
+def _suspect_runs(texts: DataFrame, length: int) -> DataFrame:
     """The runs of all windows that are not yet cleared, with their bytes."""
-    stretches = _stretches(_with_cleared(rows, cleared, length), length)
+    stretches = _stretches(texts, length)
     return stretches.mapInArrow(partial(_slice_runs, length), f"{_RUN_SCHEMA}, anchor bigint, bytes binary")
 
 
@@ -140,30 +170,22 @@ def _merged(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _with_cleared(rows: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
-    joined = rows.join(cleared.hint("merge"), KEYS, "left")
-    return _with_bytes(joined, "nvl(starts, array())", "nvl(ends, array())", length)
-
-
-def _with_bytes(rows: DataFrame, starts: str, ends: str, length: int) -> DataFrame:
+def _with_bytes(rows: DataFrame, spelled: Column, length: int) -> DataFrame:
     """Each document with its ``bytes``, its number of ``windows``, and the ranges of those that are cleared."""
-    as_bytes = "binary(nvl(string(row.text), '')) AS bytes"
-    texts = rows.selectExpr("row", *KEYS, as_bytes, f"{starts} AS starts", f"{ends} AS ends")
+    ranges = named(starts="nvl(starts, array())", ends="nvl(ends, array())")
+    texts = rows.select("row", *KEYS, spelled.alias("bytes"), *ranges)
     return texts.selectExpr("*", f"bigint(length(bytes)) - {length - 1} AS windows")
 
 
-def _cut(rows: DataFrame, length: int) -> DataFrame:
-    """Keep the bytes that only cleared windows cover."""
-    inner = f"struct(if(s = 0, 0L, s + {length - 1}) AS start, if(e = windows, length(bytes), e) AS end)"
-    whole = "array(struct(0L AS start, bigint(length(bytes)) AS end))"
-    safe = f"filter(if(windows < 1, {whole}, zip_with(starts, ends, (s, e) -> {inner})), r -> r.start < r.end)"
+def _cut(rows: DataFrame) -> DataFrame:
+    """Keep the bytes that are ``safe``."""
     begins_character = "at -> at >= 0 AND substring(bytes, at + 1, 1) NOT BETWEEN X'80' AND X'BF'"
     first = f"nvl(array_min(filter(sequence(r.start, r.start + 3), {begins_character})), r.start)"
     last = f"nvl(array_max(filter(sequence(r.end - 3, r.end), {begins_character})), r.end)"
     return unboxed(
-        rows.withColumn("safe", F.expr(safe)),
+        rows,
         n_bytes=F.expr("bigint(length(bytes))"),
-        spans=F.expr(_gaps("safe.start", "safe.end", "bigint(length(bytes))")),
+        spans="spans",
         kept=F.expr(f"binary({_joined('safe')})"),
         clean_text=F.expr(_joined(f"transform(safe, r -> struct({first} AS start, {last} AS end))")),
     )
@@ -180,6 +202,16 @@ def _gaps(starts: str, ends: str, stop: str) -> str:
     return f"filter(zip_with({between}), r -> r.start < r.end)"
 
 
+def _spell_words(texts: Texts) -> dict[str, list[bytes]]:
+    hashes, counts = [], 0
+    for stretch in texts.stretches(NON_SPACE):
+        words = stretch.texts.tokens(NON_SPACE)
+        hashes.append(range_hashes(stretch.texts.data, words.starts, words.ends)[stretch.own])
+        counts += np.bincount(words.owners[stretch.own], minlength=len(texts))
+    spelled = np.concatenate(hashes).view(np.uint8).reshape(-1, 8)[:, :_WORD_WIDTH]
+    return {"bytes": [of_text.tobytes() for of_text in np.split(spelled, np.cumsum(counts)[:-1])]}
+
+
 def _runs_of(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple[Texts, Runs, pa.RecordBatch]]:
     """The runs in each chunk of stretches of text, with their documents' keys, their starts and their buckets."""
     for batch in batches:

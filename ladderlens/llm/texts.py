@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 NON_ASCII = bytes(range(128, 256))
+# The `byte_kinds` of words that end at ASCII white space.
+NON_SPACE = bytes(not bytes([code]).isspace() for code in range(256))
 
 # The arrays made from this many bytes stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024

@@ -52,6 +52,8 @@ def fold(doc_ids, folds):
 def test_repeated_substrings(result, read):
     cleaned = result.to_pandas().merge(read("documents"))
     assert (cleaned.clean_text == cleaned.text).equals(cleaned.n_removed == 0)
+    passages = test_repeats.repeated_words(pairs(read("documents")), 51)
+    assert [row[:6:5] for row in tuples(result)] == [(doc_id, len(places)) for doc_id, places in passages]
     assert [row[:5] for row in tuples(result)] == [
         (doc_id, size, size - len(kept), len(starts), sha256(kept).hexdigest())
         for doc_id, size, starts, _, kept in test_repeats.brute_force(pairs(read("documents")), 400)

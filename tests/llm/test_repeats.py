@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import partial
-from itertools import groupby
+from itertools import groupby, product
 from random import Random
 
 import numpy as np
@@ -14,6 +14,7 @@ import pytest
 from ladderlens.llm import repeats
 from ladderlens.llm.repeats import remove_repeats
 from ladderlens.llm.suffix_sort import tied_suffixes
+from ladderlens.storage.scratch import stage
 from tests.builders import rows_of
 from tests.llm.corpora import assert_other_columns_are_harmless, docs_of, odd_rows, prose
 
@@ -31,6 +32,14 @@ def brute_force(rows, length):
         yield doc_id, len(text), [run[0] for run in runs], [run[-1] + 1 for run in runs], kept
 
 
+def repeated_words(rows, size):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    counts = Counter(words[start : start + size] for words in texts for start in range(len(words) - size + 1))
+    for (doc_id, _), words in zip(rows, texts, strict=True):
+        starts = (start for start in range(len(words) - size + 1) if counts[words[start : start + size]] > 1)
+        yield doc_id, sorted({start + step for start in starts for step in range(size)})
+
+
 def assert_matches_brute_force(spark, rows, length, **options):
     result = remove_repeats(docs_of(spark, rows), length, **options)
     found = rows_of(result, "doc_id", "n_bytes", "spans.start", "spans.end", "kept")
@@ -67,6 +76,18 @@ def test_a_passage_in_a_third_of_the_texts_is_sorted_in_small_buckets(large, mon
     assert max(sizes) <= 20
 
 
+def test_passages_of_many_short_words_are_reported_however_they_are_spaced(large):
+    random = Random(3)
+    short, long = ([str(random.randrange(1000)) for _ in range(size)] for size in (50, 51))
+    texts = [f"a{n} {gap.join(passage)} b{n}" for n, (passage, gap) in enumerate(product([short, long], [" ", "\n "]))]
+    rows = [*enumerate(texts), *odd_rows()]
+    result = stage(remove_repeats(docs_of(large, rows), passage_words=51))
+    found = rows_of(result, "doc_id", "flatten(transform(passages, each -> sequence(each.start, each.end - 1)))")
+    assert sorted(found, key=repr) == sorted(repeated_words(rows, 51), key=repr)
+    too_few_bytes = result.where("size(spans) = 0 AND size(passages) > 0")
+    assert rows_of(too_few_bytes, "doc_id", "passages.start", "passages.end") == [(2, [1], [52]), (3, [1], [52])]
+
+
 def test_the_clean_text_leaves_out_characters_that_a_cut_broke(spark):
     """The two letters on the left share their last byte, and those on the right their first."""
     texts = ["één ä twice é one", "two Ĥ twice ü twö", "whöle"]
@@ -76,9 +97,9 @@ def test_the_clean_text_leaves_out_characters_that_a_cut_broke(spark):
 
 
 def test_verdicts_come_to_the_texts_where_they_lie(large, capsys):
-    remove_repeats(docs_of(large, odd_rows())).explain()
-    (exchange,) = re.findall(r"Exchange .*\n.*", capsys.readouterr().out)
-    assert "starts" in exchange and "row" not in exchange
+    remove_repeats(docs_of(large, [(1, "text")]), passage_words=5).explain()
+    exchanges = re.findall(r"Exchange .*\n.*", capsys.readouterr().out)
+    assert len(exchanges) == 2 and all("FileScan" in exchange and "row#" not in exchange for exchange in exchanges)
 
 
 def test_the_sort_stops_at_its_depth_and_respects_the_leading_digit():
