@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
-from ladderlens.llm.frames import KEY_SCHEMA, KEYS, described, keyed, stage_alone, unboxed, whole_groups
+from ladderlens.llm.frames import KEY_SCHEMA, KEYS, described, keyed, let, stage_alone, unboxed, whole_groups
 from ladderlens.llm.suffix_sort import Runs, anchor_places, anchored_runs, tied_suffixes
 from ladderlens.llm.texts import NON_SPACE, Texts, offsets_of, range_hashes, slices, spans_to_positions
 from ladderlens.operators.joins import join_lookup
@@ -109,7 +109,8 @@ def _stretches(texts: DataFrame, length: int) -> DataFrame:
     piece = f"struct(at, substring(bytes, at + 1, least(gap.end - at, {_STRETCH_WINDOWS}) + {length - 1}))"
     pieces = f"transform(sequence(gap.start, gap.end - 1, {_STRETCH_WINDOWS}), at -> {piece})"
     gaps = _gaps("starts", "ends", "windows")
-    return texts.selectExpr(*KEYS, f"inline(flatten(transform({gaps}, gap -> {pieces}))) AS (start, bytes)")
+    listed = _from_one_copy(f"flatten(transform({gaps}, gap -> {pieces}))")
+    return texts.selectExpr(*KEYS, f"inline({listed}) AS (start, bytes)")
 
 
 def _in_small_buckets(runs: DataFrame, length: int, limit: int) -> DataFrame:
@@ -193,7 +194,13 @@ def _cut(rows: DataFrame) -> DataFrame:
 
 def _joined(ranges: str) -> str:
     """SQL for the given ranges of ``bytes``, laid end to end."""
-    return f"array_join(transform({ranges}, r -> string(substring(bytes, r.start + 1, r.end - r.start))), '')"
+    pieces = f"transform({ranges}, r -> string(substring(bytes, r.start + 1, r.end - r.start)))"
+    return _from_one_copy(f"array_join({pieces}, '')")
+
+
+def _from_one_copy(sql: str) -> str:
+    """Each mention of a binary column copies it, so a loop over a long text's ``bytes`` would take quadratic time."""
+    return let("bytes", "bytes", sql)
 
 
 def _gaps(starts: str, ends: str, stop: str) -> str:
