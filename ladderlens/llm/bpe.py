@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ladderlens.llm.frames import boxed, fixed_tasks, release_memory, stage_alone, unboxed
+from ladderlens.llm.frames import boxed, fixed_tasks, freeing_shuffles, release_memory, stage_alone, unboxed
 from ladderlens.llm.texts import offsets_of, slices
 from ladderlens.llm.tokenizing import task_tokenizer
 from ladderlens.llm.vocabulary import Vocabulary
@@ -42,10 +42,6 @@ _ITEMS_PER_JOIN = 512 * 1024
 _ENTRY_BYTES = 32
 # Words are admitted to the broadcast in grades of frequency, of which there are about a thousand at most.
 _GRADE = "if(octet_length(word) <= 256, int(16 * log2(count)), -1)"
-_FRUGAL = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 2_000_000) -> DataFrame:
@@ -101,7 +97,7 @@ def _encoded(
     spark, id_type = docs.sparkSession, vocabulary.id_type
     words = vocabulary.words(F.expr("nvl(string(text), '')"))
     split = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), words.alias("words"))
-    with overridden(spark, _FRUGAL):
+    with freeing_shuffles(spark), overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
         table = word_table(split, vocabulary)
         is_frequent = F.expr(_GRADE) >= _lowest_broadcast_grade(table)
         frequent = table.where(is_frequent).select("word", "bytes").toArrow().combine_chunks()

@@ -70,9 +70,14 @@ def release_memory() -> None:
         pool.release_unused()
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, have Spark free a query's shuffle files when it ends, not when garbage is collected."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def stage_alone(rows: DataFrame) -> DataFrame:
-    """`stage` the rows, and have Spark free the disk that their shuffles took at once, not when it collects garbage."""
-    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """`stage` the rows, `freeing_shuffles`."""
+    with freeing_shuffles(rows.sparkSession):
         return stage(rows)
 
 

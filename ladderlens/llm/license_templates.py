@@ -4,29 +4,50 @@ from __future__ import annotations
 
 import re
 from pathlib import Path
+from typing import NamedTuple
 
 PROPRIETARY = "LicenseRef-Proprietary"
 
-# The names by which one-line notices refer to each licence.
+
+class Template(NamedTuple):
+    """A wording of a licence. Only a passage that holds all the phrases in ``naming`` can match it."""
+
+    license: str
+    wording: str
+    naming: tuple[str, ...] = ()
+
+
+# The names by which one-line notices refer to each licence. The phrases in brackets tell it from its relatives.
 _NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-    "Apache-2.0": ("the Apache License, Version 2.0",),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "the Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "the Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "the Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC0-1.0": ("the CC0 1.0 Universal Public Domain Dedication",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
-    "Unlicense": ("the Unlicense",),
+    "0BSD": ("the [BSD Zero Clause] License",),
+    "AGPL-3.0": ("the GNU [Affero] General Public License, version [3]", "the GNU [AGPL v3]"),
+    "Apache-2.0": ("the [Apache] License, Version [2.0]", "the [Apache 2.0] License"),
+    "BSD-2-Clause": ("the [BSD] [2-Clause] License",),
+    "BSD-3-Clause": ("the [BSD] [3-Clause] License",),
+    "BSL-1.0": ("the [Boost Software] License, Version 1.0",),
+    "BUSL-1.1": ("the [Business Source] License 1.1",),
+    "CC-BY-4.0": ("[CC BY 4.0]", "the Creative Commons [Attribution 4.0] International License"),
+    "CC-BY-NC-4.0": ("[CC BY-NC 4.0]", "the Creative Commons [Attribution-NonCommercial 4.0] International License"),
+    "CC-BY-NC-ND-4.0": ("[CC BY-NC-ND 4.0]", "the Creative Commons [Attribution-NonCommercial-NoDerivatives 4.0]"),
+    "CC-BY-NC-SA-4.0": ("[CC BY-NC-SA 4.0]", "the Creative Commons [Attribution-NonCommercial-ShareAlike 4.0]"),
+    "CC-BY-ND-4.0": ("[CC BY-ND 4.0]", "the Creative Commons [Attribution-NoDerivatives 4.0] International License"),
+    "CC-BY-SA-4.0": ("[CC BY-SA 4.0]", "the Creative Commons [Attribution-ShareAlike 4.0] International License"),
+    "CC0-1.0": ("the [CC0] 1.0 Universal Public Domain Dedication", "[CC0]"),
+    "EPL-1.0": ("the [Eclipse Public License, version 1.0]",),
+    "EPL-2.0": ("the [Eclipse Public License, version 2.0]",),
+    "Elastic-2.0": ("the [Elastic License 2.0]",),
+    "GPL-2.0": ("the [GNU General] Public License, version [2]", "the GNU [GPL v2]"),
+    "GPL-3.0": ("the [GNU General] Public License, version [3]", "the GNU [GPL v3]"),
+    "ISC": ("the [ISC] License",),
+    "LGPL-2.1": ("the GNU [Lesser] General Public License, version [2.1]", "the GNU [LGPL v2.1]"),
+    "LGPL-3.0": ("the GNU [Lesser] General Public License, version [3]", "the GNU [LGPL v3]"),
+    "MIT": ("the [MIT] License",),
+    "MPL-2.0": ("the [Mozilla Public] License, version [2.0]", "the [MPL 2.0]"),
+    "SSPL-1.0": ("the [Server Side Public] License, version 1",),
+    "Unlicense": ("the [Unlicense]",),
+    "Zlib": ("the [zlib License]",),
 }
+_PHRASE = re.compile(r"\[(.*?)\]")
 
 # The grants and standard headers of the licences, as their stewards publish them.
 _GNU = (
@@ -188,13 +209,28 @@ def _amended(text: str, changes: dict[str, str]) -> str:
     return text
 
 
+def _one_line(name: str, wording: str) -> Template:
+    return Template(name, _PHRASE.sub(r"\1", wording), tuple(_PHRASE.findall(wording)))
+
+
+def _header(name: str, wording: str) -> Template:
+    """Headers of one family differ in little but the licence's name, so one that states it must be met in that."""
+    phrases = _PHRASE.findall(_NAMES[name][0]) if name in _NAMES else ["rights reserved"]
+    return Template(name, wording, tuple(phrase for phrase in phrases if phrase in wording))
+
+
 TEMPLATES = (
-    *((name, f"Licensed under {title}") for name, titles in _NAMES.items() for title in titles),
-    *((name, f"SPDX-License-Identifier: {name}") for name in _NAMES),
-    *_WORDINGS.items(),
-    *((name, _WORDINGS[name] + _GNU_ENDING.format(kind)) for name, (kind, _) in _GNU_VERSIONS.items()),
-    *_TEXTS.items(),
-    *((name, _amended(_TEXTS[relative], changes)) for (name, relative), changes in _VARIANTS.items()),
+    *(_one_line(name, f"Licensed under {title}") for name, titles in _NAMES.items() for title in titles),
+    *(_one_line(name, f"SPDX-License-Identifier: [{name}]") for name in _NAMES),
+    *(
+        _one_line(name, f"SPDX-License-Identifier: [{name}]-{versions}")
+        for name in _GNU_VERSIONS
+        for versions in ("only", "or-later")
+    ),
+    *(_header(name, wording) for name, wording in _WORDINGS.items()),
+    *(_header(name, _WORDINGS[name] + _GNU_ENDING.format(kind)) for name, (kind, _) in _GNU_VERSIONS.items()),
+    *(Template(name, text) for name, text in _TEXTS.items()),
+    *(Template(name, _amended(_TEXTS[relative], changes)) for (name, relative), changes in _VARIANTS.items()),
     # LGPL-3.0 only adds permissions to GPL-3.0, so the two often share a file.
-    ("LGPL-3.0", f"{_TEXTS['LGPL-3.0']} {_TEXTS['GPL-3.0']}"),
+    Template("LGPL-3.0", f"{_TEXTS['LGPL-3.0']} {_TEXTS['GPL-3.0']}"),
 )

@@ -1,8 +1,8 @@
 """Finding the licence of every file in a tree, with built-in Spark functions only.
 
-Passages that may state a licence are compared with templates by the cosine of their TF-IDF vectors, as a
-sparse join on terms. Licence files then pass their licence down: each folder is joined with its ancestors'
-paths, and takes the licence of the nearest one that has any.
+Every file's header, every licence file and any further notice is cut into passages. Each distinct passage is
+compared with the templates by the cosine of their TF-IDF vectors, as a sparse join on terms. Licence files then
+pass their licence down: each folder is joined with its ancestors' paths, and takes that of the nearest one.
 """
 
 from __future__ import annotations
@@ -13,92 +13,122 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import evaluated_once, json_literal, named
-from ladderlens.llm.license_templates import PROPRIETARY, TEMPLATES
+from ladderlens.llm.frames import fixed_tasks, freeing_shuffles, let
+from ladderlens.llm.license_templates import PROPRIETARY, TEMPLATES, Template
 from ladderlens.operators.joins import join_lookup
-from ladderlens.storage.scratch import stage
+from ladderlens.storage.scratch import stage, stage_in_buckets
 
 UNRECOGNIZED = "NOASSERTION"
 
 # After a dot, a name in capitals may go on with anything. Others may not, since license.py is a program.
-_LICENSE_FILE = (
+LICENSE_FILE = (
     r"(^|/)(((UN)?LICEN[SC]E|COPYING)\d*(\.[\w.+-]+)?|(?i:((un)?licen[sc]e|copying)"
     r"([-_][\w.-]*|\.(txt|md|rst|lesser|lib)|\.(apache|bsd|cc0|cc-by|[al]?gpl|isc|mit|mpl)(v?\d+)?([-_.][\w.+-]*)?)?))$"
 )
-# Every notice has one of these words. Testing the first letter ahead of them halves the cost of the search.
-_CUE = r"(?i)(?=[lcrp])(?:licen[sc]|copyright|rights reserved|redistribut|permission|public domain)"
+# Words that locate a notice below the header. Testing the first letter ahead of them halves the cost of the search.
+CUE = r"(?i)(?=[lcrpg])(?:licen[sc]|copyright|cc[ -]by|rights reserved|redistribut|permission|public domain|gpl)"
+# A statement that some licence applies, whether or not a template has it.
+DECLARATION = (
+    r"(?im)\blicen[sc]ed\s+under\b|^[^\w\n]*licen[sc]e\s*:\s*\w|\bproprietary\s+and\s+confidential\b"
+    r"|\b(?:(?:released|distributed|published|available)\s+under|governed\s+by|(?:subject\s+to|under)\s+the\s+terms)"
+    r"\b[^.]{0,100}?(?:\blicen[sc]e|(?-i:[A-Z]{2}))"
+)
+# An SPDX tag, up to the end of its expression.
+TAG = r"(?im)^[^\w\n]*(SPDX-License-Identifier:[\w .+:()-]*)"
 _CODE_LINE = r"(?m)^(?![ \t]*+(?:#|//|/?\*|--|;|%)).*+"
 _WORDLESS_LINE = r"(?m)^[^\p{L}\d\r\n]*+$"
-_FILE = ["path_key", "text_key"]
 
 _LINES = r"split(text, '\\R')"
-# The ".0" of a version, and the comment marks that look like words.
-_NOISE = r"(?m)(?<=\\d)\\.0\\b|^[ \\t]*+(?:@?rem|dnl)\\b"
+# What sets a version apart from its bare number, and the comment marks that look like words.
+_NOISE = r"(?m)(?=[.v])(?:(?<=\\d)\\.0\\b|v(?:ersion\\W*+|\\.? ?)(?=\\d))|^[ \\t]*+(?:@?rem|dnl)\\b"
 _SPELLED = f"regexp_replace(replace(lower(wording), 'licenc', 'licens'), '{_NOISE}', '')"
-_WORDS = rf"regexp_extract_all({_SPELLED}, '\\p{{L}}++|\\d++(?:\\.\\d++)?', 0)"
-_PAIRS = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
+_WORDS = rf"transform(regexp_extract_all({_SPELLED}, '\\p{{L}}++|\\d++(?:\\.\\d++)?', 0), word -> xxhash64(word))"
+_PAIRS = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
+# A file's passages are trusted in this order. Null stands for one that says nothing.
+_STANDING = f"""CASE
+    WHEN is_tag THEN if(license IS NULL, 0, 1)
+    WHEN license <> '{PROPRIETARY}' THEN 2
+    WHEN declares THEN 3
+    WHEN license IS NOT NULL THEN 4 END"""
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.45
+    files: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.45, header_length: int = 1000
 ) -> DataFrame:
-    """The licence of each row of ``doc_id``, ``path`` and ``text``. ``templates`` are pairs of name and wording.
+    """The licence of each row of ``doc_id``, ``path`` and ``text``.
+
+    A file's header is its first ``header_length`` characters. Its passages are all its lines, paragraphs and
+    blocks of comment lines. Anywhere in the text, a word such as "license" adds the line, paragraph and block
+    around it, and the run of lines that are worded like the templates, of any length and in any comment style. A
+    file named like ``LICENSE``, ``LICENSE.BSD`` or ``COPYING`` is also a passage as a whole. A passage matches the
+    most similar template whose naming phrases it holds, if the cosine reaches ``threshold``.
+
+    The file's own licence comes from the first of these that it has. Ties go to the first name.
 
-    A word such as "license" locates a notice, wherever it stands. The passages around it are its line, its
-    paragraph, its block of comment lines, and the run of lines that are worded like the templates, of any length
-    and in any comment style. A file named like ``LICENSE``, ``LICENSE.BSD`` or ``COPYING`` is also a passage as a
-    whole. A passage matches its most similar template if the cosine reaches ``threshold``, and the match with
-    the most wording behind it is the file's own licence. Ties go to the first name. "All rights reserved" also
-    heads many open licences, so it counts only if nothing else matches.
+    1. An SPDX tag, which must equal a template's. Any other identifier or expression is ``NOASSERTION``.
+    2. The match with the most wording behind it.
+    3. A declaration such as "licensed under" that matches nothing, which is ``NOASSERTION``.
+    4. "All rights reserved", which also heads many open licences.
+    5. The name of a licence file, which by itself is ``NOASSERTION``.
 
     Returns ``doc_id``, ``path``, ``license``, ``similarity``, the ``license_path`` that states it, and its
-    ``origin``: ``own``, or ``inherited`` from a licence file in the nearest folder at or above the file.
-    All four are null if there is neither. A licence file that matches nothing is ``NOASSERTION``, and hides
-    those above it unless its folder has another that matches.
+    ``origin``: ``own``, or else ``inherited`` from a licence file in the nearest folder at or above the file.
+    All four are null if there is neither. An unrecognized licence file hides those above it, unless its folder
+    has another that matches.
 
-    A null text is empty. A file with a null path can only have its own licence. Every input row gives one
-    row, and other columns are ignored.
+    A null text is empty. A file with a null path can only have its own licence. Every input row gives one row, so
+    an empty table stays empty, and other columns are ignored. A passage needs about fifty times its size in memory.
     """
-    listed = stage(_listed(files))
-    template_terms = stage(_template_terms(files.sparkSession, templates))
-    own = stage(_own_licenses(listed, template_terms, len(templates), threshold))
-    placed = join_lookup(listed.drop("text"), own.select(*_FILE, "own"), _FILE, "left")
-    covered = join_lookup(placed, _inherited(listed, own), ["folder"], "left")
-    return covered.selectExpr("*", "nvl(own, inherited) AS found").selectExpr(
+    spark = files.sparkSession
+    template_terms = stage(_template_terms(spark, templates))
+    listed = stage(_listed(files, header_length))
+    with fixed_tasks(spark), freeing_shuffles(spark):
+        passages = _passages(listed, template_terms, header_length)
+        verdicts = stage(_verdicts(passages, template_terms, len(templates), threshold))
+    stated = _stated(join_lookup(passages.select("content", "passage"), verdicts, ["passage"]))
+
+    unrecognized = f"struct('{UNRECOGNIZED}' AS license, double(NULL) AS similarity, 0D AS shared)"
+    own = f"nvl(stated, if(is_license_file, {unrecognized}, NULL)) AS own"
+    judged = join_lookup(listed.drop("text", "has_cue"), stated, ["content"], "left")
+    owned = stage(judged.selectExpr("doc_id", "path", "folder", "is_license_file", own))
+    return join_lookup(owned, _inherited(owned), ["folder"], "left").selectExpr(
         "doc_id",
         "path",
-        "found.license",
-        "found.similarity",
-        "found.path AS license_path",
+        *(f"nvl2(own, own.{name}, inherited.{name}) AS {name}" for name in ("license", "similarity")),
+        "nvl2(own, path, inherited.path) AS license_path",
         "CASE WHEN own IS NOT NULL THEN 'own' WHEN inherited IS NOT NULL THEN 'inherited' END AS origin",
     )
 
 
-def _listed(files: DataFrame) -> DataFrame:
-    """The one pass over all texts. It keeps the ``text`` of the files that may state a licence."""
-    text, is_license_file = F.nvl(F.col("text").cast("string"), F.lit("")), F.col("path").rlike(_LICENSE_FILE)
+def _listed(files: DataFrame, header_length: int) -> DataFrame:
+    """The one pass over all texts. Of a plain file without a cue it keeps only the header as ``text``."""
     folders = "filter(split(regexp_replace(path, '(?<![^/])[^/]*+$', ''), '/'), name -> name NOT IN ('', '.'))"
-    return files.select(
-        "doc_id",
-        "path",
-        *named(folder=f"array_join({folders}, '/')", path_key="xxhash64(path)", text_key="xxhash64(text)"),
-        is_license_file.alias("is_license_file"),
-        F.when(is_license_file | text.rlike(_CUE), text).alias("text"),
+    return (
+        files.selectExpr("doc_id", "path", f"array_join({folders}, '/') AS folder", "nvl(string(text), '') AS text")
+        .withColumn("is_license_file", F.nvl(F.col("path").rlike(LICENSE_FILE), F.lit(False)))
+        .withColumn("has_cue", F.col("is_license_file") | F.col("text").rlike(CUE))
+        .withColumn("content", F.xxhash64("is_license_file", "text"))
+        .withColumn("text", F.expr(f"if(has_cue, text, left(text, {header_length}))"))
     )
 
 
-def _with_passages(stating: DataFrame, template_terms: DataFrame) -> DataFrame:
-    """Each distinct file with the ``passages`` to compare."""
-    runs = _worded_runs(stating, template_terms)
-    files = stating.dropDuplicates(_FILE).join(runs.hint("merge"), _FILE, "left")
-    parts = F.concat(
-        "lines",
-        F.split("text", _WORDLESS_LINE),
-        F.split("text", _CODE_LINE),
-        F.expr(r"transform(nvl(runs, array()), run -> array_join(slice(lines, run.start + 1, run.size), '\n'))"),
-    )
-    notices = F.filter(parts, lambda part: part.rlike(_CUE))
-    passages = F.array_union(notices, F.expr("if(is_license_file, array(text), array())"))
-    return files.withColumn("lines", evaluated_once(F.expr(_LINES))).withColumn("passages", passages)
+def _passages(listed: DataFrame, template_terms: DataFrame, header_length: int) -> DataFrame:
+    """For the hash of each file's ``content``, the ``wording`` of its passages and their hash as ``passage``."""
+    headers = listed.select("content", F.array_distinct(_parts(F.left("text", F.lit(header_length)))).alias("wordings"))
+    cued = listed.where("has_cue").select("content", "is_license_file", "text").dropDuplicates(["content"])
+    runs = stage(_worded_runs(cued, template_terms))
+    of_runs = r"transform(nvl(runs, array()), run -> array_join(slice(lines, run.start + 1, run.size), '\n'))"
+    parts = [_parts(F.col("text")), F.expr(let("lines", _LINES, of_runs)), F.regexp_extract_all("text", F.lit(TAG))]
+    notices = F.filter(F.concat(*parts), lambda part: part.rlike(CUE))
+    whole = F.expr("if(is_license_file, array(text), array())")
+    further = cued.join(runs.hint("merge"), "content", "left").select("content", F.array_union(notices, whole))
+    worded = headers.union(further).selectExpr("content", "explode_outer(wordings) AS wording")
+    return worded.where(F.col("wording").rlike(r"\S")).withColumn("passage", F.xxhash64("wording"))
+
+
+def _parts(text: Column) -> Column:
+    """The lines, the paragraphs and the blocks of comment lines."""
+    return F.concat(F.split(text, r"\R"), F.split(text, _WORDLESS_LINE), F.split(text, _CODE_LINE))
 
 
 def _worded_runs(files: DataFrame, template_terms: DataFrame) -> DataFrame:
@@ -109,77 +139,103 @@ def _worded_runs(files: DataFrame, template_terms: DataFrame) -> DataFrame:
     of authors within a notice, and ends where code or prose takes over. Runs never overlap.
     """
     known = template_terms.selectExpr("term", "1 AS point").distinct()
-    carried_over = "transform(lines, (words, i) -> array_prepend(words, try_element_at(get(lines, i - 1), -1)))"
+    carried_over = "transform(lines, (words, i) -> concat(nvl(slice(get(lines, i - 1), -1, 1), array()), words))"
     gains = (
-        files.select(*_FILE, evaluated_once(F.expr(f"transform({_LINES}, wording -> {_WORDS})")).alias("lines"))
-        .selectExpr(*_FILE, f"posexplode({carried_over}) AS (line, words)")
-        .selectExpr(*_FILE, "line", f"explode({_PAIRS}) AS term")
+        files.select("content", evaluated_once(F.expr(f"transform({_LINES}, wording -> {_WORDS})")).alias("lines"))
+        .selectExpr("content", f"posexplode({carried_over}) AS (line, words)")
+        .selectExpr("content", "line", f"explode({_PAIRS}) AS term")
         .join(F.broadcast(known), "term", "left")
-        .groupBy(*_FILE, "line")
+        .groupBy("content", "line")
         .agg(*named(gain="sum(nvl(point, -1))"))
     )
-    above, below = (Window.partitionBy(*_FILE).orderBy(order) for order in (F.asc("line"), F.desc("line")))
+    above, below = (Window.partitionBy("content").orderBy(order) for order in (F.asc("line"), F.desc("line")))
     before = F.col("balance") - F.col("gain")
     return (
         gains.withColumn("balance", F.sum("gain").over(above))
         .withColumn("continues", (F.min(before).over(above) < before) & (before < F.max("balance").over(below)))
         .withColumn("run", F.count_if(~F.col("continues")).over(above))
         .where("gain > 0")
-        .groupBy(*_FILE, "run")
+        .groupBy("content", "run")
         .agg(*named(start="min(line)", size="max(line) - min(line) + 1"))
         .where("size > 1")
-        .groupBy(*_FILE)
+        .groupBy("content")
         .agg(*named(runs="collect_list(struct(start, size))"))
     )
 
 
-def _own_licenses(listed: DataFrame, template_terms: DataFrame, template_count: int, threshold: float) -> DataFrame:
-    """The ``own`` licence of the files that state one, and of all licence files."""
-    stating = _with_passages(listed.where("text IS NOT NULL").drop("doc_id"), template_terms)
-    # Dropping repeated rows has partitioned the rest by file, so the aggregations below need no shuffle.
-    file = [*_FILE, "path", "folder", "is_license_file"]
-    passages = stating.select(*file, F.posexplode("passages").alias("passage", "wording"))
-    postings = template_terms.groupBy("term", "idf").agg(
-        *named(postings="collect_list(struct(template, license, length, unit))")
-    )
-    weighed = (
-        _term_frequencies(passages, [*file, "passage"])
-        .join(F.broadcast(postings), "term", "left")
-        .withColumn("weight", F.col("frequency") * F.coalesce("idf", _idf(F.lit(0), template_count)))
+def _verdicts(passages: DataFrame, template_terms: DataFrame, template_count: int, threshold: float) -> DataFrame:
+    """What each distinct passage says, if anything: its ``standing``, ``license``, ``similarity`` and ``shared``.
+
+    Dropping the repeats spreads the passages by their hash. They are staged that way, so nothing else is shuffled.
+    """
+    distinct = stage_in_buckets(passages.select("passage", "wording").dropDuplicates(["passage"]), "passage")
+    close = distinct.join(_lengths(distinct, template_terms, template_count, threshold).hint("merge"), "passage")
+    judged = distinct.select(
+        "passage",
+        F.col("wording").rlike(DECLARATION).alias("declares"),
+        (F.regexp_extract("wording", TAG, 1) == F.col("wording")).alias("is_tag"),
+    ).join(_best_matches(close, template_terms, threshold).hint("merge"), "passage", "left")
+    return (
+        judged.withColumn("license", F.expr("if(is_tag AND similarity < 1, NULL, license)"))
+        .withColumn("standing", F.expr(_STANDING))
+        .where("standing IS NOT NULL")
+        .selectExpr(
+            "passage",
+            "standing",
+            f"if(standing IN (0, 3), '{UNRECOGNIZED}', license) AS license",
+            "if(standing IN (0, 3), NULL, similarity) AS similarity",
+            "if(standing IN (1, 2), shared, 0D) AS shared",
+        )
     )
-    # Beside its templates, each term adds to a row without one, which sums the passage's own squared length.
-    products = (
-        weighed.selectExpr("*", "explode(array_append(nvl(postings, array()), NULL)) AS posting")
-        .groupBy(*file, "passage", "posting.template", "posting.license", "posting.length")
+
+
+def _lengths(passages: DataFrame, template_terms: DataFrame, template_count: int, threshold: float) -> DataFrame:
+    """The ``norm`` of each passage's vector, if it can reach the threshold.
+
+    No cosine exceeds the share of the norm that lies in the templates' terms, so the others have no match.
+    """
+    idfs = F.broadcast(template_terms.select("term", "idf").distinct())
+    weight = F.col("frequency") * F.coalesce("idf", _idf(F.lit(0), template_count))
+    weighed = _term_frequencies(passages, ["passage"]).join(idfs, "term", "left").withColumn("weight", weight)
+    norms = named(norm="sqrt(sum(weight * weight))", known="sqrt(sum(nvl2(idf, weight * weight, 0)))")
+    return weighed.groupBy("passage").agg(*norms).where(f"known >= ({threshold} - 1e-9) * norm").drop("known")
+
+
+def _best_matches(passages: DataFrame, template_terms: DataFrame, threshold: float) -> DataFrame:
+    """The ``license`` of each passage's most similar template, with their ``similarity`` and ``shared`` wording.
+
+    Unlike the cosine, the shared wording never falls as a passage grows, so a notice outweighs its own parts.
+    """
+    compared = (
+        _term_frequencies(passages, ["passage", "norm"])
+        .join(F.broadcast(template_terms), "term")
+        .groupBy("passage", "template", "license")
         .agg(
             *named(
-                product="sum(weight * nvl(posting.unit, weight))",
-                shared="sum(pow(least(weight, posting.unit * posting.length), 2))",
+                similarity="round(sum(frequency * idf * weight / length / norm), 9)",
+                shared="round(sum(pow(least(frequency * idf, weight), 2)), 6)",
+                is_named="count_if(is_naming) = max(naming_terms)",
             )
         )
     )
-    squared_length = F.max(F.when(F.isnull("template"), F.col("product"))).over(Window.partitionBy(*_FILE, "passage"))
-    scored = products.withColumn("similarity", F.round(F.col("product") / F.sqrt(squared_length), 9))
-    # Unlike the cosine, the shared wording never falls as a passage grows, so a notice outweighs its own parts.
-    doubt = f"if(license = '{PROPRIETARY}', 0D, -round(shared, 6))"
-    match = f"struct({doubt} AS doubt, license, 1 - similarity AS distance, similarity, path)"
-    closeness = f"if(template IS NOT NULL AND similarity >= {threshold}, struct(-similarity, license, template), NULL)"
-    unrecognized = f"struct(1D AS doubt, '{UNRECOGNIZED}' AS license, 1D AS distance, double(NULL) AS similarity, path)"
-    return (
-        scored.groupBy(*file, "passage")
-        .agg(*named(match=f"min_by({match}, {closeness})"))
-        .groupBy(*file)
-        .agg(*named(own=f"nvl(min(match), if(is_license_file, {unrecognized}, NULL))"))
-        .where("own IS NOT NULL")
-    )
+    best = "min(struct(-similarity, license, template, similarity, shared))"
+    matches = compared.where(f"is_named AND similarity >= {threshold}").groupBy("passage").agg(*named(best=best))
+    return matches.select("passage", "best.license", "best.similarity", "best.shared")
 
 
-def _inherited(listed: DataFrame, own: DataFrame) -> DataFrame:
-    """For each folder that a licence file covers, the match of the nearest one."""
-    declared = own.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(*named(declared="min(own)"))
+def _stated(verdicts: DataFrame) -> DataFrame:
+    """For each ``content``, what its most trusted passage has ``stated``."""
+    trusted = "struct(standing, -shared, license, -similarity, struct(license, similarity, shared) AS stated)"
+    return verdicts.groupBy("content").agg(*named(stated=f"min({trusted}).stated"))
+
+
+def _inherited(owned: DataFrame) -> DataFrame:
+    """For each folder that a licence file covers, the licence of the nearest one."""
+    trusted = f"struct(own.license = '{UNRECOGNIZED}', -own.shared, own.license, path, own.similarity)"
+    declared = owned.where("is_license_file").groupBy(*named(ancestor="folder")).agg(*named(declared=f"min({trusted})"))
     depths = "sequence(0, if(folder = '', 0, size(split(folder, '/'))))"
     ancestors = (
-        listed.select("folder")
+        owned.select("folder")
         .dropna()
         .distinct()
         .selectExpr("folder", f"explode({depths}) AS depth")
@@ -189,22 +245,34 @@ def _inherited(listed: DataFrame, own: DataFrame) -> DataFrame:
     return covering.groupBy("folder").agg(*named(inherited="max_by(declared, depth)"))
 
 
-def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each template's terms with their ``idf`` and ``unit`` weight, and the ``length`` of its vector."""
-    listed = json_literal([list(pair) for pair in templates], "array<array<string>>")
-    pairs = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "pair"))
-    wordings = pairs.selectExpr("template", "pair[0] AS license", "pair[1] AS wording")
-    terms = _term_frequencies(wordings, ["template", "license"])
-    weighed = terms.withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
-    length = F.sqrt(F.sum(F.expr("pow(frequency * idf, 2)")).over(Window.partitionBy("template")))
-    return weighed.withColumn("length", length).withColumn("unit", F.expr("frequency * idf / length"))
+def _template_terms(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """Each template's terms with their ``idf`` and ``weight``, and the ``length`` of its vector.
+
+    The words and pairs of its naming phrases are marked ``is_naming``, and counted in ``naming_terms``.
+    """
+    kind = "array<struct<license string, wording string, naming array<string>>>"
+    listed = F.posexplode(json_literal([template._asdict() for template in templates], kind)).alias("template", "each")
+    naming = f"array_distinct(flatten(transform(each.naming, wording -> {let('words', _WORDS, f'words || {_PAIRS}')})))"
+    wordings = spark.range(1, numPartitions=1).select(listed).selectExpr("template", "each.*", f"{naming} AS needed")
+    terms = _term_frequencies(wordings, ["template", "license", "needed"])
+    return (
+        terms.withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
+        .withColumn("weight", F.expr("frequency * idf"))
+        .withColumn("length", F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy("template"))))
+        .withColumns({"is_naming": F.expr("array_contains(needed, term)"), "naming_terms": F.size("needed")})
+        .drop("needed", "frequency")
+    )
 
 
 def _term_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The dampened ``frequency`` of each word and pair of words in a ``wording``. One without words has a null term."""
-    worded = rows.select(*keys, evaluated_once(F.expr(_WORDS)).alias("words"))
-    terms = worded.selectExpr(*keys, f"explode_outer(concat(words, {_PAIRS})) AS term")
-    return terms.groupBy(*keys, "term").agg(*named(frequency="1 + ln(count(*))"))
+    """The hash of each word and pair of words in a ``wording`` as ``term``, and its dampened ``frequency``.
+
+    Sorting brings a wording's equal terms together, so they are counted without a table of all wordings' terms.
+    """
+    lasts = "filter(transform(terms, (term, i) -> i), i -> NOT terms[i] <=> get(terms, i + 1))"
+    counted = "transform(lasts, (at, i) -> struct(terms[at], 1 + ln(at - nvl(get(lasts, i - 1), -1))))"
+    listed = let("words", _WORDS, let("terms", f"sort_array(words || {_PAIRS})", let("lasts", lasts, counted)))
+    return rows.selectExpr(*keys, f"inline({listed}) AS (term, frequency)")
 
 
 def _idf(holders: Column, template_count: int) -> Column:

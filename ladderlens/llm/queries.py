@@ -1,6 +1,6 @@
 """The corpus operators applied to a folder of tables, each with a compact result that can be compared between runs.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings``, each as ``<name>.parquet``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``files``, each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -105,6 +105,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own or inherited licence of every row of ``files``, a table of ``doc_id``, ``path`` and ``text``."""
+    return scan_licenses(corpus_table(spark, data_dir, "files"))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without its three-line windows that occur earlier, and the removed lines as ``start:end``."""
     spans = "array_join(transform(spans, span -> concat(span.start, ':', span.end)), ',') AS spans"

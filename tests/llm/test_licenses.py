@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from itertools import pairwise, product
+from functools import cache
+from itertools import accumulate, groupby, pairwise, product
 from math import hypot, log
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 from random import Random
 from textwrap import fill, indent
 
 import pytest
 from pyspark.sql import functions as F
 
-from ladderlens.llm.license_templates import TEMPLATES
-from ladderlens.llm.licenses import scan_licenses
+from ladderlens.llm.license_templates import PROPRIETARY, TEMPLATES, Template
+from ladderlens.llm.licenses import CUE, DECLARATION, LICENSE_FILE, TAG, UNRECOGNIZED, scan_licenses
+from ladderlens.llm.queries import file_licenses
 from ladderlens.sources.tables import literal_table
 from tests.builders import rows_of
 from tests.llm.corpora import odd_rows, prose
@@ -28,16 +31,16 @@ def files_of(spark, rows):
 
 def header_of(name):
     """The standard header of a licence, which is its first template of more than a line."""
-    return next(wording for each, wording in TEMPLATES if each == name and len(wording) > 120)
+    return next(wording for each, wording, _ in TEMPLATES if each == name and len(wording) > 120)
 
 
 def test_every_template_is_recognized_as_a_header_and_as_a_licence_file(spark):
     rows = []
-    for number, (_, wording) in enumerate(TEMPLATES):
+    for number, (_, wording, _) in enumerate(TEMPLATES):
         header = fill(wording, 60, initial_indent="// ", subsequent_indent="// ", break_on_hyphens=False)
         rows.append((number, f"a{number}/main.c", f"// (c) Someone. All rights reserved.\n\n{header}\nint x;"))
-        rows.append((number, f"b{number}/COPYING.md", fill(wording, 40, break_on_hyphens=False)))
-    expected = [(number, name) for number, (name, _) in enumerate(TEMPLATES) for _ in range(2)]
+        rows.append((number, f"b{number}/COPYING.md", fill(wording, 50, break_on_hyphens=False)))
+    expected = [(number, name) for number, (name, _, _) in enumerate(TEMPLATES) for _ in range(2)]
     assert rows_of(scan_licenses(files_of(spark, rows)), "doc_id", "license") == expected
 
 
@@ -126,12 +129,129 @@ def test_similarities_match_dense_cosines(spark):
         return sum(one[term] * other.get(term, 0) for term in one) / hypot(*one.values()) / hypot(*other.values())
 
     files = files_of(spark, [(number, None, wording) for number, wording in enumerate(wordings)])
-    scanned = scan_licenses(files, [(str(number), wordings[number]) for number in range(5)], threshold=0.2)
+    scanned = scan_licenses(files, [Template(str(number), wordings[number]) for number in range(5)], threshold=0.2)
     for number, name, similarity in rows_of(scanned, "doc_id", "license", "similarity"):
         best, template = max((cosine(vectors[number], vectors[template]), str(template)) for template in range(5))
         assert (name, similarity) == ((template, pytest.approx(best)) if best >= 0.2 else (None, None))
 
 
+def test_a_stated_licence_is_named_or_left_open_but_never_inherited(spark):
+    tagged = {name: name for name in ("EPL-2.0", "BUSL-1.1", "SSPL-1.0", "CC-BY-NC-SA-4.0")}
+    tagged |= dict.fromkeys(["Proprietary", "MIT-0", "MIT AND BUSL-1.1"], UNRECOGNIZED)
+    notices = {f"SPDX-License-Identifier: {expression}": name for expression, name in tagged.items()}
+    notices |= {
+        "SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+        f"SPDX-License-Identifier: FSL-1.1\n\n{MIT}": UNRECOGNIZED,
+        "Licensed under the Business Source License": "BUSL-1.1",
+        "Released under the GNU GPL v3": "GPL-3.0",
+        "License: LGPLv2.1": "LGPL-2.1",
+        "Available under the MPL 2.0": "MPL-2.0",
+        "Licensed under the Eclipse Public License, version 2.0": "EPL-2.0",
+        "Licensed under the Wibble Public License, version 2.0": UNRECOGNIZED,
+        "Licensed under the Apache License, Version 1.1": UNRECOGNIZED,
+        "Licensed under CC BY-NC 3.0": UNRECOGNIZED,
+        "Released under the EUPL": UNRECOGNIZED,
+        "Wibble Works. Proprietary and confidential.": UNRECOGNIZED,
+    }
+    rows = [(number, "a/b.py", f"#!/bin/python\n# {notice}\nimport os") for number, notice in enumerate(notices)]
+    scanned = scan_licenses(files_of(spark, [*rows, (-1, "LICENSE", MIT)])).where("doc_id >= 0")
+    expected = [(number, name, "own") for number, name in enumerate(notices.values())]
+    assert rows_of(scanned, "doc_id", "license", "origin") == expected
+
+
+def test_equally_similar_templates_go_to_the_first_name(spark):
+    templates = [Template(name, "free for all") for name in ("B", "A", "C")]
+    assert rows_of(scan_licenses(files_of(spark, [(0, None, "Free for all!")]), templates), "license") == [("A",)]
+
+
+def terms_of(wording):
+    spelled = re.sub(r"(?<=\d)\.0\b|v(ersion\W*|\.? ?)(?=\d)", "", wording.lower().replace("licenc", "licens"))
+    words = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", spelled)
+    return words, list(pairwise(words))
+
+
+HOLDERS = Counter(term for template in TEMPLATES for term in set().union(*terms_of(template.wording)))
+
+
+@cache
+def vector_of(wording):
+    counts = Counter(term for terms in terms_of(wording) for term in terms)
+    weights = {term: (1 + log(n)) * (1 + log((1 + len(TEMPLATES)) / (1 + HOLDERS[term]))) for term, n in counts.items()}
+    return weights, hypot(*weights.values())
+
+
+def worded_runs(lines):
+    words = [terms_of(line)[0] for line in ["", *lines]]
+    pairs = {at: list(pairwise(before[-1:] + own)) for at, (before, own) in enumerate(pairwise(words))}
+    gains = [(at, sum(1 if pair in HOLDERS else -1 for pair in held)) for at, held in pairs.items() if held]
+    balances, runs = [0, *accumulate(gain for _, gain in gains)], []
+    for step, (at, gain) in enumerate(gains):
+        if not min(balances[: step + 1]) < balances[step] < max(balances[step + 1 :]):
+            runs.append([])
+        runs[-1] += [at] * (gain > 0)
+    return ["\n".join(lines[run[0] : run[-1] + 1]) for run in runs if run]
+
+
+def passages_of(path, text):
+    def parts(lines):
+        tests = (lambda line: any(map(str.isalnum, line)), lambda line: line.startswith("#"))
+        return lines + ["\n".join(block) for test in tests for holds, block in groupby(lines, test) if holds]
+
+    notices = [part for part in parts(text.split("\n")) + worded_runs(text.split("\n")) if re.search(CUE, part)]
+    return parts(text[:1000].split("\n")) + notices + [text] * bool(re.search(LICENSE_FILE, path))
+
+
+def best_match(passage):
+    (weights, norm), matches = vector_of(passage), []
+    for name, wording, naming in TEMPLATES:
+        other, other_norm = vector_of(wording)
+        if norm and all(weights.keys() >= vector_of(phrase)[0].keys() for phrase in naming):
+            both = [(weights[term], other[term]) for term in weights.keys() & other.keys()]
+            cosine = round(sum(one * two for one, two in both) / norm / other_norm, 9)
+            matches += [(-cosine, name, round(sum(min(pair) ** 2 for pair in both), 6))] * (cosine >= 0.45)
+    return min(matches, default=None)
+
+
+def own_license(path, text):
+    if tags := [best_match(tag) for tag in re.findall(TAG, text)]:
+        return min((-tag[2], tag[1]) for tag in tags)[1] if all(tag and tag[0] == -1 for tag in tags) else UNRECOGNIZED
+    passages = passages_of(path, text)
+    matches = [match for match in map(best_match, passages) if match]
+    if opened := [(-shared, name) for _, name, shared in matches if name != PROPRIETARY]:
+        return min(opened)[1]
+    if any(re.search(DECLARATION, passage) for passage in passages):
+        return UNRECOGNIZED
+    return PROPRIETARY if matches else UNRECOGNIZED if re.search(LICENSE_FILE, path) else None
+
+
+def test_a_random_tree_gets_the_licences_of_a_plain_scan(large, tmp_path):
+    random = Random(4)
+    notices = [wording for _, wording, _ in TEMPLATES if len(wording) < 1500]
+    notices += ["Licensed under the Wibble License", "SPDX-License-Identifier: Wibble", "All rights reserved."] * 10
+
+    def section():
+        if random.random() < 0.7:
+            return random.choice([fill(prose(random, random.randrange(200))), "total = total + step\n" * 5])
+        words = [word for word in random.choice(notices).split() if random.random() < 0.9]
+        return indent(fill(" ".join(words), random.randint(50, 80)), random.choice(["", "# "]))
+
+    tree = {}
+    for number in range(150):
+        folders = random.choices("abc", k=random.randint(1, 4))
+        name = "LICENSE" if random.random() < 0.15 else f"{number}.py"
+        tree["/".join([*folders, name])] = random.choice(["\n", "\n\n"]).join(section() for _ in range(3))
+    own = {path: own_license(path, text) for path, text in tree.items()}
+    expected = []
+    for path in sorted(tree):
+        sources = [path, *(str(folder / "LICENSE") for folder in PurePosixPath(path).parents)]
+        source = next(filter(own.get, sources), None)
+        expected.append((path, own.get(source), source))
+
+    files_of(large, [(0, *file) for file in tree.items()]).write.parquet(str(tmp_path / "files.parquet"))
+    assert rows_of(file_licenses(large, str(tmp_path)), "path", "license", "license_path") == expected
+    assert len({name for _, name, _ in expected}) > 15
+
+
 def test_odd_rows_other_columns_and_empty_tables(spark):
     rows = [(doc_id, "same.txt", text) for doc_id, text in odd_rows()] + [(0, "LICENSE", MIT)] * 2 + [(1, None, "")]
     files = files_of(spark, rows).withColumns({name: F.lit(1) for name in ("license", "folder", "passages", "own")})
