@@ -1,18 +1,28 @@
-"""A bidirectional gated recurrent network that labels every position of short byte sequences.
+"""A bidirectional gated recurrent network that labels every position of byte sequences.
 
 Gates and proposals use the softsign ``x / (1 + |x|)``, which NumPy evaluates several times faster than ``tanh``.
 Sequences are the columns of a matrix, so each step advances thousands of them at once.
+
+A long sequence is run that way too, cut into consecutive segments. Each starts from a guess at the state in
+which the one before it ends, and is run again whenever that proves wrong. What remains is the state of a plain
+pass from end to end. The network forgets old bytes, so few segments need a second run.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-# The symbol that fills a sequence up to the height of the matrix. Its positions are never scored.
+# The symbol that parts sequences and fills up a matrix. It clears the state, and its positions are never scored.
 PAD = 256
+# Its input to the update gate, the reset gate and the proposal: take all of a proposal of 0 that recalls nothing.
+_CLEARING = np.array([[1e30], [-1e30], [0]])
+# States that agree this closely differ by little more than rounding.
+_SAME_STATE = 1e-5
+_SEGMENTS_PER_SLAB = 2048
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
 
@@ -41,18 +51,37 @@ def new_network(hidden: int, classes: int, random: np.random.Generator) -> Netwo
         random.normal(0, hidden**-0.5, (2, classes, hidden)),
         np.zeros((classes, 1)),
     )
+    weights[0][:, :, PAD] = _CLEARING
     return Network(*(each.astype(np.float32) for each in weights))
 
 
-def position_probabilities(network: Network, symbols: np.ndarray) -> np.ndarray:
-    """For symbols by position and sequence, the probabilities by position, class and sequence; 0 at padding."""
-    return _probabilities(network, symbols, [_run(network, symbols, direction) for direction in (0, 1)])
+def position_probabilities(network: Network, symbols: np.ndarray, segment: int) -> Iterator[np.ndarray]:
+    """The probabilities by class and position of a sequence of any length, in consecutive slabs; 0 at padding.
+
+    ``segment`` affects only the speed. Of the slabs ahead, only the state that they hand back is kept.
+    """
+    size = segment * _SEGMENTS_PER_SLAB
+    slabs = [symbols[start : start + size] for start in range(0, len(symbols), size)]
+    slabs[-1] = np.pad(slabs[-1], (0, -len(symbols) % segment), constant_values=PAD)
+    forward, backward = 0, [0]
+    for slab in slabs[:0:-1]:
+        backward.append(_sweep(network, slab.reshape(-1, segment).T, 1, backward[-1])[1])
+    for slab in slabs:
+        columns = slab.reshape(-1, segment).T
+        scores, forward = _sweep(network, columns, 0, forward)
+        scores += _sweep(network, columns, 1, backward.pop())[0]
+        scores += network.bias
+        yield _softmax(scores, columns).transpose(1, 2, 0).reshape(len(network.bias), -1)
 
 
 def loss_and_gradient(network: Network, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
     """The mean cross-entropy of all positions against their sequence's label, backpropagated through time."""
-    passes = [list(_run(network, symbols, direction)) for direction in (0, 1)]
-    errors, is_real = _probabilities(network, symbols, passes), symbols != PAD
+    cleared = np.zeros((symbols.shape[1], network.inputs.shape[-1]), network.inputs.dtype)
+    passes = [list(_run(network, symbols[order], direction, cleared)) for direction, order in enumerate(_DIRECTIONS)]
+    scores = network.bias
+    for outputs, order, steps in zip(network.outputs, _DIRECTIONS, passes, strict=True):
+        scores = scores + np.stack([outputs @ step.state.T for step in steps[order]])
+    errors, is_real = _softmax(scores, symbols), symbols != PAD
     loss = -np.log(errors[:, labels, np.arange(len(labels))][is_real] + 1e-30).mean()
     errors[:, labels, np.arange(len(labels))] -= is_real
     errors /= int(is_real.sum())
@@ -74,6 +103,7 @@ def loss_and_gradient(network: Network, symbols: np.ndarray, labels: np.ndarray)
         seen, by_unit = symbols[order][::-1].ravel().astype(np.intp), np.stack(at_inputs).transpose(1, 3, 0, 2)
         for gate, unit in np.ndindex(by_unit.shape[:2]):
             gradient.inputs[direction, gate, :, unit] = np.bincount(seen, by_unit[gate, unit].ravel(), PAD + 1)
+    gradient.inputs[:, :, PAD] = 0
     return float(loss), gradient
 
 
@@ -89,10 +119,30 @@ def train(network: Network, batches: Iterator[tuple[np.ndarray, np.ndarray]], st
             weights -= pace * mean / (np.sqrt(square) + 1e-7)
 
 
-def _run(network: Network, symbols: np.ndarray, direction: int) -> Iterator[_Step]:
+def _sweep(network: Network, segments: np.ndarray, direction: int, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One direction's scores for consecutive segments that it enters in ``state``, and the state it leaves them in."""
+    order, outputs = _DIRECTIONS[direction], network.outputs[direction]
+    segments = np.ascontiguousarray(segments[order, order])
+    height, count = segments.shape
+    scores = np.empty((height, len(outputs), count), outputs.dtype)
+    # Segment i begins in the state handed[i], and ends in the next.
+    handed = np.zeros((count + 1, outputs.shape[1]), outputs.dtype)
+    (guess,) = deque(_run(network, segments[height * 3 // 4 :], direction, handed[1:]), maxlen=1)
+    handed[0], handed[1:] = state, guess.state
+    assumed, stale = handed[:-1].copy(), slice(None)
+    while len(assumed[stale]):
+        for row, step in zip(scores, _run(network, segments[:, stale], direction, assumed[stale]), strict=True):
+            row[:, stale] = outputs @ step.state.T
+        handed[1:][stale] = step.state
+        stale = np.flatnonzero(np.abs(handed[:-1] - assumed).max(axis=1) > _SAME_STATE)
+        assumed[stale] = handed[stale]
+    return scores[order, :, order], handed[-1]
+
+
+def _run(network: Network, symbols: np.ndarray, direction: int, state: np.ndarray) -> Iterator[_Step]:
+    """The steps of one direction from ``state``, over symbols that are already in its order."""
     inputs, recurrent = network.inputs[direction], network.recurrent[direction]
-    state = np.zeros((symbols.shape[1], inputs.shape[-1]), inputs.dtype)
-    for row in symbols[_DIRECTIONS[direction]]:
+    for row in symbols:
         given, carried = inputs.take(row, axis=1), state @ recurrent
         given[:2] += carried[:2]
         gates = _softsign(given[:2])
@@ -104,11 +154,8 @@ def _run(network: Network, symbols: np.ndarray, direction: int) -> Iterator[_Ste
         yield _Step(before, gates, carried[2], proposal, state)
 
 
-def _probabilities(network: Network, symbols: np.ndarray, passes: list) -> np.ndarray:
-    scores = np.tile(network.bias, (len(symbols), 1, symbols.shape[1]))
-    for outputs, order, steps in zip(network.outputs, _DIRECTIONS, passes, strict=True):
-        for at_position, step in zip(scores[order], steps, strict=True):
-            at_position += outputs @ step.state.T
+def _softmax(scores: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Turns scores by position, class and sequence into probabilities, in place."""
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
     scores *= ((symbols != PAD) / scores.sum(axis=1))[:, None]

@@ -1,7 +1,7 @@
 """Telling the language of texts with a recurrent network over their bytes.
 
-A text is cut into consecutive segments, the network labels every byte of every segment from both sides,
-and the text's probabilities are the mean over all its bytes.
+The network reads each whole text from both ends and labels every byte. The text's probabilities are the mean
+over all its bytes. Only training works on short excerpts, which bounds how far gradients go back in time.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from ladderlens.llm.texts import Texts, spans_to_positions
 
 UNDETERMINED = "und"
 
-_SEGMENT_BYTES = 48
-_SEGMENTS_PER_RUN = 2048
-_SEGMENTS_PER_BATCH = 128
+_EXCERPT_BYTES = 48
+_EXCERPTS_PER_BATCH = 128
+# Enough for thousands of segments to advance together.
+_CHUNK_BYTES = 2 * 1024 * 1024
 _LETTER = r"\p{L}"
 
 
@@ -33,16 +34,16 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: gru.Network
 
-    def probabilities(self, texts: Texts) -> np.ndarray:
-        """The probability of each language, by text. An empty text has none."""
-        counts = -(-texts.sizes // _SEGMENT_BYTES)
-        owners = np.repeat(np.arange(len(texts)), counts)
-        starts = spans_to_positions(np.zeros_like(counts), counts) * _SEGMENT_BYTES
-        totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), _SEGMENTS_PER_RUN):
-            some = slice(first, first + _SEGMENTS_PER_RUN)
-            by_position = gru.position_probabilities(self.network, _segments(texts, owners[some], starts[some]))
-            np.add.at(totals, owners[some], by_position.sum(axis=0).T)
+    def probabilities(self, texts: Texts, segment: int = 1024) -> np.ndarray:
+        """The probability of each language, by text. An empty text has none. ``segment`` affects only the speed."""
+        symbols = texts.array().astype(np.uint16)
+        symbols[texts.offsets[1:] - 1] = gru.PAD
+        totals, done = np.zeros((len(texts), len(self.languages))), 0
+        for slab in gru.position_probabilities(self.network, symbols, segment):
+            bounds = np.clip(texts.offsets - done, 0, slab.shape[1])
+            met = np.flatnonzero(np.diff(bounds))
+            totals[met] += np.add.reduceat(slab, bounds[met], axis=1, dtype=np.float64).T
+            done += slab.shape[1]
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
     def predict(self, texts: Texts) -> dict[str, Any]:
@@ -67,7 +68,7 @@ def fit_language_model(
     """Learn from the documents that have a ``doc_id``, a ``lang`` and a letter in their ``text``.
 
     The model is fitted on a `training_sample` of about ``rows_per_language`` texts per language, and at
-    most ``max_rows`` and ``max_bytes`` in all. Each of the ``steps`` draws segments from anywhere in those
+    most ``max_rows`` and ``max_bytes`` in all. Each of the ``steps`` draws excerpts from anywhere in those
     texts, equally often for each language. The defaults suit a handful of languages; dozens need more
     ``hidden`` units and more steps.
     """
@@ -86,20 +87,23 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole text, and its probability as ``score``.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model knows
-    no language. Of equally likely languages the first by name wins. Nothing is shuffled.
+    no language. Of equally likely languages the first by name wins.
+
+    Nothing is shuffled: repeated rows get the same language, and an empty table stays empty. A long text is
+    read in slabs that hand their state on, in under ten times its size of memory.
     """
-    return annotate(docs, model.predict, "lang_pred string, score double")
+    return annotate(docs, model.predict, "lang_pred string, score double", _CHUNK_BYTES)
 
 
 def _batches(texts: Texts, classes: np.ndarray, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     chances = 1 / np.bincount(classes)[classes]
     while True:
-        owners = random.choice(len(texts), _SEGMENTS_PER_BATCH, p=chances / chances.sum())
-        yield _segments(texts, owners, random.integers(texts.sizes[owners])), classes[owners]
+        owners = random.choice(len(texts), _EXCERPTS_PER_BATCH, p=chances / chances.sum())
+        yield _excerpts(texts, owners, random.integers(texts.sizes[owners])), classes[owners]
 
 
-def _segments(texts: Texts, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The segments that begin at ``starts`` within the given texts, as padded columns."""
-    positions = texts.offsets[owners] + starts + np.arange(_SEGMENT_BYTES)[:, None]
+def _excerpts(texts: Texts, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The excerpts that begin at ``starts`` within the given texts, as padded columns."""
+    positions = texts.offsets[owners] + starts + np.arange(_EXCERPT_BYTES)[:, None]
     symbols = texts.array().take(positions, mode="clip").astype(np.intp)
     return np.where(positions < texts.offsets[owners + 1] - 1, symbols, gru.PAD)

@@ -1,7 +1,8 @@
-"""Language identification, on held-out texts and against numerical gradients."""
+"""Language identification, on held-out texts, and against a plain network and numerical gradients."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from random import Random
 
@@ -54,6 +55,38 @@ def test_every_byte_of_a_long_text_counts(model):
     assert together[0] == pytest.approx(model.probabilities(Texts.of([b"the"]))[0], abs=1e-5)
 
 
+def byte_by_byte(network, text):
+    def softsign(values):
+        return values / (1 + abs(values))
+
+    scores = np.tile(network.bias.T.astype(float), (len(text), 1))
+    for direction, places in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(network.inputs.shape[-1])
+        for place in places:
+            given, carried = network.inputs[direction, :, text[place]], state @ network.recurrent[direction]
+            update, reset = (1 + softsign(given[:2] + carried[:2])) / 2
+            state = (1 - update) * state + update * softsign(given[2] + reset * carried[2])
+            scores[place] += network.outputs[direction] @ state
+    return (np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)).sum(axis=0) / max(len(text), 1)
+
+
+@pytest.mark.parametrize("forgets_slowly", [False, True])
+@pytest.mark.parametrize("segment", [1, 7, 48, 1024])
+def test_any_segment_length_gives_the_probabilities_of_a_plain_network(model, monkeypatch, segment, forgets_slowly):
+    monkeypatch.setattr(gru, "_SEGMENTS_PER_SLAB", 20)
+    random, inputs = Random(4), model.network.inputs.copy()
+    inputs[:, 0] -= 200 * forgets_slowly
+    network = model.network._replace(inputs=inputs)
+    texts = [prose(random, 150) + "\n" + prose(random, 150, "ru"), "", "é", prose(random, 30, "de"), "a" * 500]
+    found = replace(model, network=network).probabilities(Texts.of(map(str.encode, texts)), segment)
+    assert found == pytest.approx(np.array([byte_by_byte(network, text.encode()) for text in texts]), abs=1e-4)
+
+
+def test_equally_likely_languages_go_to_the_first_name(model):
+    network = model.network._replace(outputs=0 * model.network.outputs, bias=0 * model.network.bias)
+    assert replace(model, network=network).predict(Texts.of([b"the"]))["lang_pred"] == ["de"]
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([(1, "word", "en")], ("en", 1))])
 def test_learning_from_one_language_or_none(spark, rows, expected):
     identified = identify_language(docs_of(spark, [(1, "text")]), fit_language_model(labelled(spark, rows)))
@@ -67,6 +100,8 @@ def test_backpropagation_matches_numerical_gradients():
     loss, gradient = gru.loss_and_gradient(network, symbols, labels)
     for name, weights in network._asdict().items():
         nudge = random.normal(0, 1e-7, weights.shape)
+        if name == "inputs":
+            nudge[:, :, gru.PAD] = 0
         moved, _ = gru.loss_and_gradient(network._replace(**{name: weights + nudge}), symbols, labels)
         assert moved - loss == pytest.approx((getattr(gradient, name) * nudge).sum(), rel=1e-4)
 
