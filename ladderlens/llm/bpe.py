@@ -192,7 +192,7 @@ def _fill_gaps(id_type: np.dtype, texts: pa.Table, fills: pa.Table) -> Batches:
         gapped = texts["bytes"][some].to_pylist()
         known = np.frombuffer(b"".join(gapped), id_type)
         is_gap, widths = known == np.iinfo(id_type).max, np.ones(len(known), np.int32)
-        filling = fills.slice(texts["gap"][some.start].as_py(), int(is_gap.sum()))
+        filling, fills = fills[: is_gap.sum()], fills[is_gap.sum() :]
         widths[is_gap] = pc.binary_length(filling).to_numpy() // id_type.itemsize
         ids = np.repeat(known, widths).astype("<i4")
         ids[np.repeat(is_gap, widths)] = np.frombuffer(b"".join(filling.to_pylist()), id_type)

@@ -10,6 +10,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -57,6 +58,13 @@ def test_ids_and_decoded_texts_are_the_librarys_however_many_words_are_broadcast
         assert Counter((row[0], row[-1]) for row in found) == Counter((doc_id, text or "") for doc_id, text in rows)
 
 
+def test_gaps_are_filled_in_whatever_order_a_blocks_rows_arrive(monkeypatch):
+    monkeypatch.setattr(bpe, "_ITEMS_PER_JOIN", 1)
+    texts = pa.table({"doc_id": [3, 2, 1], "gap": [1, 0, 0], "bytes": [b"\xff\x01", b"\xff", b"\x01"]})
+    filled = bpe._fill_gaps(np.dtype("u1"), texts, pa.table({"gap": [1, 0], "bytes": [b"\x08\x09", b"\x07"]}))
+    assert pa.Table.from_batches(filled).sort_by("doc_id")["ids"].to_pylist() == [[1], [7], [8, 9, 1]]
+
+
 def test_only_the_rare_words_come_to_the_blocks(large, capsys):
     encode_texts(docs_of(large, [(1, "one two")]), Vocabulary.load(path_of(BY_WORD))).explain()
     (exchange,) = re.findall(r"Exchange .*\n.*", capsys.readouterr().out)
