@@ -1,84 +1,139 @@
-"""A forest of random-projection trees for finding large inner products."""
+"""Random-projection trees for finding large inner products.
+
+Trees are complete and binary: node ``n`` has the children ``2n`` and ``2n + 1``, and the root is 1. A vector goes
+to the second child if its projection on the node's normal, its *height*, is above the node's cut.
+
+Indexed vectors get one more component that makes them all as long as the longest. The largest inner product with
+a query then belongs to the nearest of them (Bachrach et al., 2014).
+"""
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 
 
 @dataclass(frozen=True)
-class Forest:
-    """Complete binary trees, in which node ``n`` has the children ``2n`` and ``2n + 1`` and the root is 1.
+class Trunk:
+    """The top levels, which all trees share. Each level has one normal, and the leaves are called *regions*."""
+
+    normals: np.ndarray
+    cuts: np.ndarray
+
+    def descend(self, heights: np.ndarray, levels: int) -> np.ndarray:
+        """The node that each point reaches after so many levels, given its heights by level."""
+        nodes = np.ones(len(heights), np.int64)
+        for level in range(levels):
+            nodes = 2 * nodes + (heights[:, level] > self.cuts[nodes])
+        return nodes
+
+    def search(self, query: np.ndarray) -> Iterator[int]:
+        """All regions, numbered from 0, the most promising first."""
+        heights = (self.normals @ _direction(query)).tolist()
+        leaves = _best_first(1, len(self.cuts), lambda _, node: heights[node.bit_length() - 1] - self.cuts.item(node))
+        return (region for _, region in leaves)
 
-    Indexed vectors get one more component that makes them all as long as the ``longest``. The largest
-    inner product with a query then belongs to the nearest of them (Bachrach et al., 2014).
+
+@dataclass(frozen=True)
+class Forest:
+    """The trees within one region. Each node is split at the median, along the line between two of its points.
 
     Attributes:
-        normals: The direction on which each node projects, by tree and node.
-        cuts: The projection above which a vector goes to the second child.
-        longest: The greatest length of an indexed vector.
+        pivots: The numbers of those two points, by tree and node.
+        cuts: The cuts by tree and node.
+        members: For each tree, the numbers of all points in the order of their leaves.
     """
 
-    normals: np.ndarray
+    pivots: np.ndarray
     cuts: np.ndarray
-    longest: float
+    members: np.ndarray
 
     @classmethod
-    def grow(cls, sample: np.ndarray, longest: float, trees: int, depth: int) -> Forest:
-        """Split each node at the median, along the line between two random vectors of the sample that reach it."""
-        points, random = _lifted(sample, longest), np.random.default_rng(0)
-        normals, cuts = np.zeros((trees, 2**depth, points.shape[1]), np.float32), np.zeros((trees, 2**depth))
-        for tree in range(trees):
-            members = {1: points}
-            for node in range(1, 2**depth):
-                here = members.pop(node)
-                normal = random.normal(0, 1e-9, points.shape[1])
-                if len(here) > 1:
-                    normal += np.subtract(*here[random.choice(len(here), 2, replace=False)])
-                normals[tree, node] = normal / np.linalg.norm(normal)
-                projections = here @ normals[tree, node]
-                cuts[tree, node] = np.median(projections) if len(here) else 0
-                above = projections > cuts[tree, node]
-                members[2 * node], members[2 * node + 1] = here[~above], here[above]
-        return cls(normals, cuts, longest)
-
-    @property
-    def leaves_per_tree(self) -> int:
-        """Leaves are numbered through the whole forest, this many to a tree."""
-        return self.cuts.shape[1]
-
-    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf that each indexed vector falls into, by vector and tree."""
-        points, width = _lifted(vectors, self.longest), self.leaves_per_tree
-        leaves = np.empty((len(points), len(self.cuts)), np.int32)
-        for tree, (normals, cuts) in enumerate(zip(self.normals, self.cuts, strict=True)):
-            nodes = np.ones(len(points), np.intp)
-            for _ in range(width.bit_length() - 1):
-                nodes = 2 * nodes + ((points * normals[nodes]).sum(axis=1) > cuts[nodes])
-            leaves[:, tree] = tree * width + nodes - width
-        return leaves
+    def grow(cls, points: np.ndarray, trees: int, leaf_size: int) -> Forest:
+        """Halve all the `lifted` points, a level at a time, until no leaf has more than ``leaf_size``."""
+        random, depth = np.random.default_rng(0), depth_for(len(points), leaf_size)
+        numbers = np.arange(len(points), dtype=np.min_scalar_type(len(points)))
+        shape = (trees, 2**depth)
+        forest = cls(np.zeros((*shape, 2), numbers.dtype), np.zeros(shape, np.float32), np.tile(numbers, (trees, 1)))
+        for pivots, cuts, members in zip(forest.pivots, forest.cuts, forest.members, strict=True):
+            for level in range(depth):
+                nodes, halves = slice(2**level, 2 ** (level + 1)), _even_bounds(len(points), 2 ** (level + 1))
+                starts, middles, sizes = halves[:-1:2], halves[1::2], np.diff(halves[::2])
+                one = random.integers(sizes)
+                other = (one + random.integers(1, sizes)) % sizes
+                pivots[nodes] = members[np.column_stack([starts + one, starts + other])]
+                heights = np.einsum("ij,ij->i", points[members], _normals(points, pivots[nodes]).repeat(sizes, axis=0))
+                order = np.lexsort((heights, starts.repeat(sizes)))
+                members[:] = members[order]
+                cuts[nodes] = (heights[order[middles - 1]] + heights[order[middles]]) / 2
+        return forest
 
-    def search(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, the most promising first.
-
-        The trees share one priority queue. A node's priority is the sum of the query's squared distances
-        from the cuts that must be crossed to reach it.
-        """
-        point, width = np.append(query / np.hypot.reduce(query), 0).astype(np.float32), self.leaves_per_tree
-        queue = [(0.0, tree, 1) for tree in range(len(self.cuts))]
-        while queue:
-            detour, tree, node = heapq.heappop(queue)
-            normals, cuts = self.normals[tree], self.cuts[tree]
-            while node < width:
-                margin = float(normals[node].dot(point)) - cuts.item(node)
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (detour + margin * margin, tree, node ^ 1))
-            yield tree * width + node - width
-
-
-def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Forest:
+        """The forest that `to_bytes` wrote."""
+        return cls(**np.load(BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        """The arrays as one value, of about two bytes per point and tree."""
+        stored = BytesIO()
+        np.savez(stored, **vars(self))
+        return stored.getvalue()
+
+    def searcher(self, points: np.ndarray) -> Callable[[np.ndarray], Iterator[np.ndarray]]:
+        """A function that gives the members of all leaves, the most promising for a query first."""
+        normals, leaves = _normals(points, self.pivots), self.cuts.shape[1]
+        bounds = _even_bounds(len(points), leaves).tolist()
+
+        def search(query: np.ndarray) -> Iterator[np.ndarray]:
+            project = _direction(query).astype(normals.dtype).dot
+
+            def margin(tree: int, node: int) -> float:
+                return float(project(normals[tree, node])) - self.cuts.item(tree, node)
+
+            for tree, leaf in _best_first(len(self.cuts), leaves, margin):
+                yield self.members[tree, bounds[leaf] : bounds[leaf + 1]]
+
+        return search
+
+
+def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors as points on the unit sphere of one more dimension."""
     scaled = vectors / longest
-    return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1)))])
+    return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1)))]).astype(np.float32)
+
+
+def depth_for(points: int, leaf_size: int) -> int:
+    """How often so many points must be halved to leave ``leaf_size`` at most."""
+    return (max(points - 1, 0) // leaf_size).bit_length()
+
+
+def _best_first(trees: int, leaves: int, margin: Callable[[int, int], float]) -> Iterator[tuple[int, int]]:
+    """Every tree and leaf, from one priority queue that the trees share.
+
+    A node's priority is the sum of the query's squared margins at the cuts that must be crossed to reach it.
+    """
+    queue = [(0.0, tree, 1) for tree in range(trees)]
+    while queue:
+        detour, tree, node = heapq.heappop(queue)
+        while node < leaves:
+            above = margin(tree, node)
+            node = 2 * node + (above > 0)
+            heapq.heappush(queue, (detour + above * above, tree, node ^ 1))
+        yield tree, node - leaves
+
+
+def _even_bounds(points: int, parts: int) -> np.ndarray:
+    return points * np.arange(parts + 1) // parts
+
+
+def _normals(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    lines = points[pivots[..., 0]] - points[pivots[..., 1]]
+    return lines / np.maximum(np.linalg.norm(lines, axis=-1, keepdims=True), 1e-12)
+
+
+def _direction(query: np.ndarray) -> np.ndarray:
+    return np.append(query / np.hypot.reduce(query), 0)

@@ -1,126 +1,171 @@
 """Approximate nearest neighbours by inner product, through a forest of random-projection trees.
 
-The trees are grown on a bounded sample and sent to every task, while the vectors stay distributed: each is
-filed under one leaf per tree. A query picks leaves from the forest's priority queue, meets their members
-in blocks of bounded size, and ranks them by their exact products. How many leaves it takes is measured,
-by comparing some queries with a brute-force search over all rows.
+The forest is grown on all rows, so it deepens as the table grows and its leaves stay small. Spark finds the
+medians of the top levels, which divide the vectors into *regions* that a task can hold. Below those the trees
+part ways, and each region's task grows them.
+
+A query visits its most promising regions. In each, it takes leaves from the priority queue that the trees share,
+and ranks their distinct members by exact products. A vector lives in one region, however many trees there are.
+How many regions and leaves a query takes is measured, by comparing some with a brute-force search over all rows.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from ladderlens.llm.forest import Forest
-from ladderlens.llm.reranking import BEST_SCHEMA, as_matrix, best_in_block, merge_best
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ladderlens.functions.columns import named
+from ladderlens.llm.forest import Forest, Trunk, depth_for, lifted
+from ladderlens.llm.reranking import BEST_SCHEMA, Region, as_matrix, best_of_all
+from ladderlens.operators.joins import join_lookup
+from ladderlens.operators.ranking import top_per_group
 from ladderlens.session import task_count
-from ladderlens.sources.tables import literal_table
 from ladderlens.storage.scratch import stage, stage_and_measure
 
-_SAMPLE_PER_LEAF = 8
-_BLOCK = ["leaf", "row_block", "query_block"]
+# Every task gets the trunk and the sizes of its regions, which this bounds at 64 MiB. By default that is
+# deep enough for 68 billion vectors, beyond which regions grow.
+_DEEPEST_TRUNK = 22
+_DIGEST = ["high", "low"]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A forest, the ``id``, ``vector`` and ``leaves`` of all rows, and the number of rows in each leaf."""
+    """The forest over a table of vectors.
+
+    Attributes:
+        rows: Each distinct ``vector`` with its least ``id`` and its ``region``. One row per region has its ``forest``.
+        copies: For each ``id`` of a vector that several rows have, every ``vec_id`` of those rows.
+        trunk: The levels above the regions.
+        region_sizes: The number of vectors in each region.
+        width: The number of components of a vector.
+        longest: The greatest length of a vector.
+    """
 
-    forest: Forest
     rows: DataFrame
-    leaf_sizes: np.ndarray
+    copies: DataFrame
+    trunk: Trunk
+    region_sizes: np.ndarray
     width: int
+    longest: float
+
+
+class Effort(NamedTuple):
+    """How many regions a query visits, how many leaves it takes in each, and the recall that this was seen to give."""
+
+    regions: int
+    leaves: int
+    recall: float
 
 
-def build_index(vectors: DataFrame, trees: int = 16, leaf_size: int = 512, max_sample: int = 32_768) -> VectorIndex:
-    """Index a table of ``vec_id`` and ``embedding``.
+def build_index(vectors: DataFrame, trees: int = 16, leaf_size: int = 48, region_size: int = 16_384) -> VectorIndex:
+    """Index a table of ``vec_id`` and ``embedding``, in regions of about ``region_size`` vectors at most.
 
-    The forest is grown on at most ``max_sample`` rows. That also bounds its size, so beyond about
-    ``max_sample / 8 * leaf_size`` rows the leaves hold more than ``leaf_size``. Every row is indexed,
-    except those without an id and those whose vector is null, empty, zero or not all finite numbers.
-    Shorter vectors are read as filled up with zeros. Of rows with one id, the least vector counts.
+    No leaf has more than ``leaf_size`` vectors. Equal vectors are filed as one, so copies crowd nothing. Every
+    row is indexed, except those without an id and those whose vector is null, empty, zero or not all finite
+    numbers. Shorter vectors are read as filled up with zeros. Of rows with one id, the least vector counts.
     """
-    length = "aggregate(vector, 0D, (so_far, x) -> hypot(so_far, x))"
-    rows, measured = stage_and_measure(
-        _usable(vectors), count="count(*)", width="nvl(max(size(vector)), 1)", longest=f"nvl(max({length}), 1D)"
+    if trees < 1 or leaf_size < 2 or region_size < 1:
+        raise ValueError("trees and region_size must be positive, and leaf_size at least 2")
+    usable = stage(_usable(vectors).selectExpr("*", "xxhash64(0, vector) AS high", "xxhash64(1, vector) AS low"))
+    distinct, measured = stage_and_measure(
+        usable.groupBy(*_DIGEST).agg(*named(id="min(id)", vector="first(vector)", count="count(*)")),
+        count="count(*)",
+        width="nvl(max(size(vector)), 1)",
+        longest="nvl(max(aggregate(vector, 0D, (so_far, x) -> hypot(so_far, x))), 1D)",
     )
-    width = measured["width"]
-    sample = as_matrix(_drawn(rows, max_sample)["vector"], width)
-    leaves = max(1, min(measured["count"] / leaf_size, len(sample) / _SAMPLE_PER_LEAF))
-    forest = Forest.grow(sample, measured["longest"], trees, math.ceil(math.log2(leaves)))
+    width, longest = measured["width"], measured["longest"]
+    repeated = distinct.where("count > 1").select(*_DIGEST, "id")
+    copies = join_lookup(usable.selectExpr(*_DIGEST, "id AS vec_id"), repeated, _DIGEST, counts=distinct).drop(*_DIGEST)
 
-    def leaves_of(values: pa.Array) -> pa.Array:
-        found = forest.leaves_of(as_matrix(values, width))
-        return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * trees, found.ravel())
+    def plant(region: pa.Table) -> pa.Table:
+        region = region.sort_by("id")
+        forest = Forest.grow(lifted(as_matrix(region["vector"], width), longest), trees, leaf_size)
+        return region.append_column("forest", pa.array([forest.to_bytes(), *[None] * (len(region) - 1)]))
 
-    rows = stage(rows.withColumn("leaves", F.arrow_udf(leaves_of, "array<int>")("vector")))
-    return VectorIndex(forest, rows, _rows_per_leaf(rows, forest), width)
+    depth = min(depth_for(measured["count"], region_size), _DEEPEST_TRUNK)
+    trunk, placed = _grow_trunk(distinct.select("id", "vector"), depth, width, longest)
+    by_region = placed.repartition(min(task_count(vectors.sparkSession), 4 * 2**depth), "region").groupBy("region")
+    rows = stage(by_region.applyInArrow(plant, StructType(list(placed.schema)).add("forest", "binary")))
+    counts, sizes = rows.groupBy("region").count().toArrow(), np.zeros(2**depth, np.int64)
+    sizes[counts["region"].to_numpy()] = counts["count"].to_numpy()
+    return VectorIndex(rows, copies, trunk, sizes, width, longest)
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 20, recall: float = 0.95, block_size: int = 2048
+    index: VectorIndex, queries: DataFrame, k: int = 20, recall: float = 0.95, block_size: int = 8192
 ) -> DataFrame:
     """For each query, the ``k`` indexed rows of another id with the largest inner products that were found.
 
     ``queries`` has a ``vec_id`` and an ``embedding``, under the rules of `build_index`. Returns ``query_id``,
-    ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to the smaller id. A query has fewer than
-    ``k`` rows only if the index has fewer. All queries search as many leaves as `tune_search` finds
-    necessary for ``recall``. A task compares about ``block_size`` queries with as many rows at a time.
+    ``rank`` from 1, ``vec_id`` and the exact ``score``; ties go to the smaller id. A query has fewer than ``k``
+    rows only if the index has fewer, and an empty table on either side gives none. All queries search as far as
+    `tune_search` finds necessary for ``recall``. A region is copied for each ``block_size`` of its queries.
     """
-    spark, width = queries.sparkSession, index.width
+    trunk, sizes, width = index.trunk, index.region_sizes, index.width
     queries = stage(_usable(queries.withColumn("embedding", F.slice("embedding", 1, width))))
-    leaves, _ = tune_search(index, queries, k, recall)
-    choose = partial(_choose_leaves, index.forest, index.leaf_sizes, leaves, k + 1)
+    regions, leaves, _ = tune_search(index, queries, k, recall)
 
-    def leaves_for(values: pa.Array) -> pa.Array:
-        return pa.array([choose(query) for query in as_matrix(values, width)], pa.list_(pa.int32()))
+    def regions_for(values: pa.Array) -> pa.Array:
+        chosen = [_choose_regions(trunk.search(query), sizes, regions, k + 1) for query in as_matrix(values, width)]
+        return pa.array(chosen, pa.list_(pa.int64()))
 
-    def rerank(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return pa.table(best_in_block(asking, offered, k, width))
+    visits = stage(queries.withColumn("regions", F.arrow_udf(regions_for, "array<bigint>")("vector")))
+    probes = visits.selectExpr("id", "vector", "explode(regions) AS region")
+    # One more than k, since the query's own vector is likely among them.
+    found = _in_regions(index, probes, partial(Region.answer, leaves=leaves, k=k + 1), BEST_SCHEMA, block_size)
+    first_copies = top_per_group(index.copies, ["id"], ["vec_id"], k + 1).drop("rank")
+    with_copies = join_lookup(_best(found, "id", k + 1).drop("rank"), first_copies, ["id"], "left")
+    others = with_copies.withColumn("vec_id", F.coalesce("vec_id", "id")).where("vec_id <> query_id")
+    return _best(others, "vec_id", k).select("query_id", "rank", "vec_id", "score")
 
-    spread = queries.repartition(task_count(spark), "id")
-    probes = stage(spread.withColumn("leaves", F.arrow_udf(leaves_for, "array<int>")("vector")))
-    shape = -(-np.column_stack([index.leaf_sizes, _rows_per_leaf(probes, index.forest)]) // block_size)
-    grid = [(leaf, *blocks) for leaf, blocks in enumerate(shape.tolist()) if all(blocks)]
-    grid = F.broadcast(literal_table(spark, grid, "leaf int, row_blocks int, query_blocks int"))
-    asking, offered = _in_blocks(probes, grid, "query", "row"), _in_blocks(index.rows, grid, "row", "query")
-    return _ranked(asking.groupBy(*_BLOCK).cogroup(offered.groupBy(*_BLOCK)).applyInArrow(rerank, BEST_SCHEMA), k)
 
-
-def tune_search(
-    index: VectorIndex, queries: DataFrame, k: int, recall: float, max_queries: int = 256
-) -> tuple[int, float]:
-    """The fewest leaves per query that find the share ``recall`` of the true neighbours, and the share found.
+def tune_search(index: VectorIndex, queries: DataFrame, k: int, recall: float, max_queries: int = 256) -> Effort:
+    """The effort that finds the share ``recall`` of the true neighbours. Half the misses may be of whole regions.
 
     It is measured on at most ``max_queries`` rows of ``id`` and ``vector``, whose true neighbours come from
     one brute-force pass over the whole index.
     """
-    sample, width = _drawn(queries, max_queries), index.width
+    drawn, width = stage(queries.select("id", "vector").orderBy(F.xxhash64("id")).limit(max_queries)), index.width
+    sample = drawn.toArrow()
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (best_in_block(sample, batch, k, width) for batch in batches)
-
-    truth = _ranked(index.rows.select("id", "vector").mapInArrow(brute_force, BEST_SCHEMA), k)
-    located = index.rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).select("query_id", "leaves").toArrow()
-    if not len(located):
-        return 1, 1.0
-    sample = sample.sort_by("id")
-    askers = np.searchsorted(sample["id"].to_numpy(), located["query_id"].to_numpy())
-    homes, found = np.array(located["leaves"].to_pylist()), np.zeros(len(located), bool)
-    searches = [_filled_leaves(index.forest, index.leaf_sizes, query) for query in as_matrix(sample["vector"], width)]
-    taken = 0
-    for leaves in zip(*searches, strict=True):
-        taken += 1
-        found |= (homes == np.array(leaves)[askers, None]).any(axis=1)
-        if found.mean() >= recall:
-            break
-    return taken, float(found.mean())
+        for batch in batches:
+            yield from best_of_all(sample, batch, k + 1, width).to_batches() if len(sample) else ()
+
+    compared = index.rows.select("id", "vector").mapInArrow(brute_force, BEST_SCHEMA)
+    truth = _best(compared.where("id <> query_id"), "id", k)
+    located = index.rows.select("id", "region").join(F.broadcast(truth), "id")
+    wanted = located.groupBy("query_id", "region").agg(*named(wanted="collect_list(id)"))
+    probes = stage(wanted.withColumnRenamed("query_id", "id").join(F.broadcast(drawn), "id"))
+    schema = "query_id bigint, region bigint, leaves bigint"
+    needs = defaultdict(lambda: defaultdict(list))
+    for query_id, region, leaves in _in_regions(index, probes, Region.leaves_needed, schema, max_queries).collect():
+        needs[query_id][region].append(leaves)
+
+    efforts = []
+    for query_id, query in zip(sample["id"].to_pylist(), as_matrix(sample["vector"], width), strict=True):
+        visits = enumerate(index.trunk.search(query), start=1)
+        while needs[query_id]:
+            visited, region = next(visits)
+            efforts += [(visited, leaves) for leaves in needs[query_id].pop(region, ())]
+    return _least_effort(*np.transpose(efforts), recall) if efforts else Effort(1, 1, 1.0)
+
+
+def _least_effort(regions_needed: np.ndarray, leaves_needed: np.ndarray, recall: float) -> Effort:
+    regions = np.quantile(regions_needed, (1 + recall) / 2, method="inverted_cdf")
+    leaves_needed = np.where(regions_needed <= regions, leaves_needed, np.iinfo(np.int64).max)
+    leaves = np.quantile(leaves_needed, recall, method="inverted_cdf")
+    return Effort(int(regions), int(leaves), float((leaves_needed <= leaves).mean()))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -129,49 +174,62 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return sound.groupBy(F.col("vec_id").cast("bigint").alias("id")).agg(F.min("embedding").alias("vector"))
 
 
-def _drawn(rows: DataFrame, limit: int) -> pa.Table:
-    """The rows whose ids hash lowest. Only the ids are ranked, so tasks do not each send ``limit`` vectors."""
-    chosen = rows.select("id").orderBy(F.xxhash64("id")).limit(limit)
-    return rows.join(F.broadcast(chosen), "id").select("id", "vector").toArrow().sort_by("id")
+def _grow_trunk(rows: DataFrame, depth: int, width: int, longest: float) -> tuple[Trunk, DataFrame]:
+    """Cut each node at the sketched median of all its rows, and give the rows their ``region``."""
+    normals = np.random.default_rng(0).normal(size=(depth, width + 1))
+    trunk = Trunk(normals / np.linalg.norm(normals, axis=1, keepdims=True), np.zeros(2**depth))
 
+    def heights(values: pa.Array) -> pa.Array:
+        return pa.array(list(lifted(as_matrix(values, width), longest) @ trunk.normals.T), pa.list_(pa.float64()))
 
-def _rows_per_leaf(rows: DataFrame, forest: Forest) -> np.ndarray:
-    counts = rows.selectExpr("explode(leaves) AS leaf").groupBy("leaf").count().toArrow()
-    sizes = np.zeros(forest.cuts.size, np.int64)
-    sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
-    return sizes
+    def node_at(level: int) -> Column:
+        def descend(values: pa.Array) -> pa.Array:
+            return pa.array(trunk.descend(as_matrix(values, depth), level))
 
+        return F.arrow_udf(descend, "bigint")("heights").alias("node")
 
-def _filled_leaves(forest: Forest, sizes: np.ndarray, query: np.ndarray) -> Iterator[int]:
-    return (leaf for leaf in forest.search(query) if sizes[leaf])
+    projected = stage(rows.withColumn("heights", F.arrow_udf(heights, "array<double>")("vector")))
+    for level in range(depth):
+        reached = projected.select(node_at(level), F.col("heights")[level].alias("height"))
+        medians = reached.groupBy("node").agg(*named(cut="percentile_approx(height, 0.5, 1000)")).toArrow()
+        trunk.cuts[medians["node"].to_numpy()] = medians["cut"].to_numpy()
+    return trunk, projected.select("id", "vector", (node_at(depth) - 2**depth).alias("region"))
 
 
-def _choose_leaves(forest: Forest, sizes: np.ndarray, leaves: int, rows: int, query: np.ndarray) -> list[int]:
-    """The query's first ``leaves``, and more until those of one tree hold ``rows`` distinct rows."""
-    chosen, rows_by_tree = [], [0] * len(forest.cuts)
-    for leaf in _filled_leaves(forest, sizes, query):
-        chosen.append(leaf)
-        rows_by_tree[leaf // forest.leaves_per_tree] += sizes.item(leaf)
-        if len(chosen) >= leaves and max(rows_by_tree) >= rows:
+def _choose_regions(best_first: Iterator[int], sizes: np.ndarray, regions: int, rows: int) -> list[int]:
+    """The first ``regions``, and more until they hold so many ``rows``."""
+    chosen, held = [], 0
+    for region in best_first:
+        chosen.append(region)
+        held += sizes.item(region)
+        if len(chosen) >= regions and held >= rows:
             break
     return chosen
 
 
-def _in_blocks(rows: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row, in each of its leaves, into one block of its ``own`` side and all blocks of the ``other``."""
-    filed = rows.selectExpr("id", "vector", "explode(leaves) AS leaf").join(grid, "leaf")
-    placed = filed.selectExpr(
-        "id",
-        "vector",
-        "leaf",
-        f"pmod(hash(id, leaf), {own}_blocks) AS {own}_block",
-        f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+def _in_regions(
+    index: VectorIndex, probes: DataFrame, work: Callable[[Region, pa.Table], pa.Table], schema: str, block_size: int
+) -> DataFrame:
+    """Apply ``work`` to each region and each block of the ``probes`` that name it. Other regions do not move."""
+    width, longest, nothing = index.width, index.longest, to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def meet(asking: pa.Table, rows: pa.Table) -> pa.Table:
+        return work(Region(rows, width, longest), asking) if len(asking) and len(rows) else nothing
+
+    # There is at most one row per region, which bounds the broadcast.
+    blocks, measured = stage_and_measure(
+        probes.groupBy("region").agg(*named(blocks=f"int(ceil(count(*) / {block_size}))")), total="nvl(sum(blocks), 1)"
+    )
+    tasks = min(task_count(probes.sparkSession), 4 * measured["total"])
+    asking, offered = (
+        side.join(F.broadcast(blocks), "region")
+        .selectExpr(*(f"{name} AS {name}" for name in side.columns), f"{block} AS block")
+        .repartition(tasks, "region", "block")
+        .groupBy("region", "block")
+        for side, block in ((probes, "pmod(hash(id), blocks)"), (index.rows, "explode(sequence(0, blocks - 1))"))
     )
-    return placed.repartition(task_count(rows.sparkSession), *_BLOCK)
+    return asking.cogroup(offered).applyInArrow(meet, schema)
 
 
-def _ranked(lists: DataFrame, k: int) -> DataFrame:
-    gathered = lists.repartition("query_id").sortWithinPartitions("query_id")
-    best = gathered.mapInArrow(partial(merge_best, k), BEST_SCHEMA)
-    places = best.selectExpr("query_id", "posexplode(arrays_zip(ids, scores)) AS (place, found)")
-    return places.selectExpr("query_id", "place + 1 AS rank", "found.ids AS vec_id", "found.scores AS score")
+def _best(found: DataFrame, tiebreak: str, k: int) -> DataFrame:
+    return top_per_group(found, ["query_id"], [F.desc("score"), tiebreak], k)

@@ -1,17 +1,54 @@
-"""What tasks do for `neighbours`: exact inner products within a block, and merging lists of the best."""
+"""What tasks do for `neighbours`: searching the trees of one region, and ranking candidates by exact products."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ladderlens.llm.texts import offsets_of
+from ladderlens.llm.forest import Forest, lifted
 
-BEST_SCHEMA = "query_id bigint, ids array<bigint>, scores array<double>"
-_PAIRS_AT_ONCE = 4096
+BEST_SCHEMA = "query_id bigint, id bigint, score double"
+
+
+class Region:
+    """The rows of one region of a `VectorIndex`, ready to be searched."""
+
+    def __init__(self, rows: pa.Table, width: int, longest: float) -> None:
+        rows = rows.sort_by("id")
+        (stored,) = rows["forest"].drop_null().to_pylist()
+        self._ids, self._vectors, self._width = rows["id"].to_numpy(), as_matrix(rows["vector"], width), width
+        self._search = Forest.from_bytes(stored).searcher(lifted(self._vectors, longest))
+
+    def candidates(self, query: np.ndarray, leaves: int, k: int) -> np.ndarray:
+        """The distinct members of the query's first ``leaves``, and of more if those hold fewer than ``k``."""
+        found, is_candidate = self._search(query), np.zeros(len(self._ids), bool)
+        is_candidate[np.concatenate(list(islice(found, leaves)))] = True
+        while np.count_nonzero(is_candidate) < min(k, len(self._ids)):
+            is_candidate[next(found)] = True
+        return np.flatnonzero(is_candidate)
+
+    def answer(self, queries: pa.Table, leaves: int, k: int) -> pa.Table:
+        """The ``k`` best `candidates` of each query, in `BEST_SCHEMA`."""
+        asked = as_matrix(queries["vector"], self._width)
+        lists = ((query, self.candidates(query, leaves, k)) for query in asked)
+        return _listed(queries, (_best(query, self._vectors[some], self._ids[some], k) for query, some in lists))
+
+    def leaves_needed(self, queries: pa.Table) -> pa.Table:
+        """For each id that a query has ``wanted``, the number of ``leaves`` after which it is a candidate."""
+        needs = []
+        for query, asking in zip(as_matrix(queries["vector"], self._width), queries.to_pylist(), strict=True):
+            missing = set(np.searchsorted(self._ids, asking["wanted"]).tolist())
+            found = enumerate(self._search(query), start=1)
+            while missing:
+                leaves, members = next(found)
+                reached = missing.intersection(members.tolist())
+                needs += [{"query_id": asking["id"], "region": asking["region"], "leaves": leaves}] * len(reached)
+                missing -= reached
+        return pa.Table.from_pylist(needs)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -22,60 +59,28 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def best_in_block(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int, width: int) -> pa.RecordBatch:
-    """For each query, the ``k`` rows of another id with the largest inner products, in `BEST_SCHEMA`.
+def best_of_all(queries: pa.Table, rows: pa.RecordBatch, k: int, width: int) -> pa.Table:
+    """Each query's ``k`` best of all the rows, in `BEST_SCHEMA`."""
+    vectors, ids = as_matrix(rows["vector"], width), rows["id"].to_numpy()
+    return _listed(queries, (_best(query, vectors, ids, k) for query in as_matrix(queries["vector"], width)))
+
+
+def _best(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the inner products of the best ``k``.
 
-    A matrix product rounds differently from one position to the next. So it only draws up a short list,
-    whose products are then summed in order. That way equal vectors tie, in whichever block they are.
+    A matrix product rounds differently from one position to the next. So it only draws up a short list, whose
+    products are then summed in order. That way a score does not depend on which other rows were candidates.
     """
-    rows = rows.sort_by("id")
-    asked, query_ids = as_matrix(queries["vector"], width), queries["id"].to_numpy()
-    offered, ids = _without_surplus_copies(as_matrix(rows["vector"], width), rows["id"].to_numpy(), k + 1)
-    rough = asked @ offered.T
-    is_other = query_ids[:, None] != ids
     if len(ids) > k:
-        rough[~is_other] = -np.inf
-        rounding = 1e-15 * width * np.abs(asked).sum(axis=1) * np.abs(offered).max()
-        is_other &= rough >= (np.partition(rough, -k, axis=1)[:, -k] - rounding)[:, None]
-    ones, others = np.nonzero(is_other)
-    scores = np.empty(len(ones))
-    for first in range(0, len(ones), _PAIRS_AT_ONCE):
-        some = slice(first, first + _PAIRS_AT_ONCE)
-        scores[some] = np.cumsum(asked[ones[some]] * offered[others[some]], axis=1)[:, -1]
-    return _best(query_ids[ones], ids[others], scores, k)
-
-
-def merge_best(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge lists that are sorted by query into one per query, holding no more than a batch at a time."""
-    rest = []
-    for batch in batches:
-        lists = pa.concat_batches([*rest, batch])
-        query_ids = np.repeat(lists["query_id"].to_numpy(), pc.list_value_length(lists["ids"]).to_numpy())
-        merged = _best(query_ids, lists["ids"].flatten().to_numpy(), lists["scores"].flatten().to_numpy(), k)
-        rest = [merged[-1:].cast(batch.schema)]
-        yield merged[:-1].cast(batch.schema)
-    yield from rest
-
-
-def _without_surplus_copies(vectors: np.ndarray, ids: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal vectors in id order, only the first few distinct ids can ever win a tie."""
-    holders: dict[bytes, list[int]] = {}
-    chosen = []
-    for row, vec_id in enumerate(ids.tolist()):
-        earlier = holders.setdefault(vectors[row].tobytes(), [])
-        if len(earlier) < keep and vec_id not in earlier:
-            earlier.append(vec_id)
-            chosen.append(row)
-    return vectors[chosen], ids[chosen]
-
-
-def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
-    order = np.lexsort((ids, -scores, query_ids))
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = (np.diff(query_ids[order]) != 0) | (np.diff(ids[order]) != 0)
-    order = order[is_new]
-    asked, firsts, counts = np.unique(query_ids[order], return_index=True, return_counts=True)
-    order = order[np.arange(len(order)) - np.repeat(firsts, counts) < k]
-    offsets = offsets_of(np.minimum(counts, k)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (ids, scores)]
-    return pa.record_batch([asked, *lists], names=["query_id", "ids", "scores"])
+        rough = vectors @ query
+        is_listed = rough >= np.partition(rough, -k)[-k] - 1e-9 * np.abs(rough).max()
+        vectors, ids = vectors[is_listed], ids[is_listed]
+    scores = np.cumsum(vectors * query, axis=1)[:, -1]
+    order = np.lexsort((ids, -scores))[:k]
+    return ids[order], scores[order]
+
+
+def _listed(queries: pa.Table, answers: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    ids, scores = zip(*answers, strict=True)
+    query_ids = queries["id"].to_numpy().repeat(list(map(len, ids)))
+    return pa.table({"query_id": query_ids, "id": np.concatenate(ids), "score": np.concatenate(scores)})

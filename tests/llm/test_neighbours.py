@@ -5,10 +5,12 @@ from __future__ import annotations
 from math import inf, nan
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from ladderlens.llm.neighbours import build_index, nearest_neighbours, tune_search
+from ladderlens.llm.reranking import Region
 from ladderlens.sources.tables import literal_table
 from tests.builders import rows_of
 
@@ -24,28 +26,43 @@ def brute_force(points, queries, k):
         yield from ((query, rank, other, scores[other]) for rank, other in enumerate(best[:k], start=1))
 
 
+def mean_candidates(index, queries, leaves):
+    rows = index.rows.toArrow()
+    regions = (rows.filter(pc.field("region") == number) for number in np.flatnonzero(index.region_sizes))
+    searched = (Region(region, index.width, index.longest) for region in regions)
+    return np.mean([len(region.candidates(query, leaves, 1)) for region in searched for query in queries])
+
+
 @pytest.mark.parametrize("spread", [0.2, 100])
 def test_recall_on_clustered_and_on_shapeless_vectors_of_many_lengths(spark, spread):
     random = np.random.default_rng(1)
     points = random.normal(size=(30, 16))[random.integers(30, size=4000)] + random.normal(0, spread, (4000, 16))
     points = (points * random.uniform(0.5, 2, (4000, 1))).astype(np.float32)
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    index = build_index(vectors, trees=8, leaf_size=32)
+    index = build_index(vectors, trees=8, leaf_size=32, region_size=1000)
     found = rows_of(nearest_neighbours(index, vectors.where("vec_id % 8 = 0"), k=10))
     truth = list(brute_force(points, range(0, 4000, 8), 10))
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert len({(row[0], *row[2:]) for row in found} & {(row[0], *row[2:]) for row in truth}) >= 0.9 * len(truth)
 
-    leaves, recall = tune_search(index, index.rows, 10, 0.95)
-    assert index.leaf_sizes.sum() == 8 * 4000
-    assert recall >= 0.95 and leaves * index.leaf_sizes.mean() < 4000 / 2
+    regions, leaves, recall = tune_search(index, index.rows, 10, 0.95)
+    assert index.region_sizes.sum() == 4000
+    assert recall >= 0.95 and regions * mean_candidates(index, points[:50], leaves) < 4000 / 2
+
+
+def test_regions_and_leaves_stay_small_as_the_table_grows(spark):
+    embedding = "transform(sequence(1, 8), axis -> float(hash(id, axis) / 1e9 + id % 3))"
+    for rows in (500, 40_000):
+        index = build_index(spark.range(rows).selectExpr("id AS vec_id", f"{embedding} AS embedding"), 2, 16, 3000)
+        assert index.region_sizes.sum() == rows and index.region_sizes.max() <= 3000
+        assert 8 <= mean_candidates(index, np.eye(8), leaves=1) <= 16
 
 
 def test_a_third_of_the_rows_are_one_vector_and_ties_go_to_the_smaller_id(large):
     points = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32)
     points[::3] = 9
     vectors = vectors_of(large, enumerate(points.tolist()))
-    index = build_index(vectors, trees=3, leaf_size=32)
+    index = build_index(vectors, trees=3, leaf_size=32, region_size=100)
     found = nearest_neighbours(index, vectors.where("vec_id % 6 = 0"), k=5, block_size=50)
     assert rows_of(found) == list(brute_force(points, range(0, 600, 6), 5))
 
