@@ -13,6 +13,7 @@ from random import Random
 Span = tuple[int, int]
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
+_PASSWORD_SYMBOLS = "!#$%&*?@^~+-_"
 _HEX = "0123456789abcdef"
 _ALPHABETS = (_ALPHANUMERIC, _ALPHANUMERIC, _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_", _HEX, _HEX.upper())
 # Prefixes that well-known services put before their keys.
@@ -48,13 +49,13 @@ def _secret_phrase(random: Random) -> tuple[str, str]:
     unknown_prefix = random.choice("-_").join([*(_word(random)[:4] for _ in range(random.randint(1, 3))), ""])
     prefixed = random.choice([random.choice(_PREFIXES), unknown_prefix]) + _drawn(random, _ALPHANUMERIC, 20, 48)
     signed = ".".join(opening + _drawn(random, _ALPHANUMERIC, 20, 60) for opening in ("eyJ", "eyJ", ""))
-    password = _drawn(random, _ALPHANUMERIC, 4, 9) + str(random.randrange(100)) + _drawn(random, _ALPHANUMERIC, 3, 8)
+    password = _password(random)
     any_key = random.choice([key, key, prefixed, signed])
     return random.choice(
         [
             (_assigned(random, _KEY_NAMES, key), key),
             (_assigned(random, _KEY_NAMES, any_key), any_key),
-            (_assigned(random, _PASSWORD_NAMES, password), password),
+            *[(_assigned(random, _PASSWORD_NAMES, password), password)] * 3,
             (f"Authorization: {random.choice(['Bearer', 'Basic'])} {any_key}", any_key),
             (f"{random.choice(['postgres', 'mysql', 'https'])}://{_word(random)}:{password}@example.com", password),
             (prefixed, prefixed),
@@ -63,6 +64,14 @@ def _secret_phrase(random: Random) -> tuple[str, str]:
     )
 
 
+def _password(random: Random) -> str:
+    """Letters and digits, most often with a few symbols anywhere among them."""
+    characters = list(_drawn(random, _ALPHANUMERIC, 7, 17))
+    for extra in (str(random.randrange(100)), *_drawn(random, _PASSWORD_SYMBOLS, 0, 4)):
+        characters.insert(random.randint(0, len(characters)), extra)
+    return "".join(characters)
+
+
 def _harmless_phrase(random: Random) -> str:
     words = [_word(random) for _ in range(random.randint(2, 5))]
     numbers = [str(random.randrange(10 ** random.randint(1, 4))) for _ in range(4)]

@@ -20,7 +20,7 @@ from ladderlens.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf
 from ladderlens.llm.frames import annotate
 from ladderlens.llm.sampling import training_sample
 from ladderlens.llm.secret_examples import Span, planted_example
-from ladderlens.llm.texts import NON_ASCII, Texts, Tokens, byte_kinds, chained, range_hashes
+from ladderlens.llm.texts import NON_ASCII, Stretch, Texts, Tokens, byte_kinds, chained, range_hashes
 
 TAGGED = "tagged"
 # For each kind of plain secret: its pattern, the group that holds the secret itself, and that group's least length.
@@ -35,6 +35,7 @@ _SCHEMA = "spans array<struct<kind string, start bigint, end bigint, value_start
 _FEATURE_BITS = 16
 _CHAIN_TOKENS = 24
 _CHAINS_PER_BATCH = 256
+_CONTEXT_TOKENS = 256
 # A token is a run of letters and digits, or of one punctuation mark.
 _TOKEN_BYTES = byte_kinds(
     (string.ascii_letters + string.digits).encode() + NON_ASCII, *(mark.encode() for mark in string.punctuation)
@@ -60,7 +61,11 @@ def scan_secrets(docs: DataFrame, tagger: Crf, mask: str = "[REDACTED]") -> Data
 
     Spans are `Finding` records, by start and then by kind. They are all matches of `PATTERNS` and all
     that the tagger marks, whose kind is ``tagged``, so one secret may be listed under several kinds.
-    Null and empty texts have no spans and an empty ``redacted_text``. Nothing is shuffled.
+    Null and empty texts have no spans and an empty ``redacted_text``.
+
+    Nothing is shuffled: repeated rows get the same spans, and an empty table stays empty. A long text is tagged
+    in stretches of 256 KiB that see 256 tokens of their neighbours, in about ten times its size of memory.
+    Each stretch is judged to be code or prose by itself.
     """
     return annotate(docs, partial(_scan, tagger, mask), _SCHEMA)
 
@@ -123,22 +128,33 @@ def _scan(tagger: Crf, mask: str, texts: Texts) -> dict[str, Any]:
 
 def _tag(tagger: Crf, texts: Texts) -> list[list[Finding]]:
     """What the tagger marks in each text. Spans that touch are one."""
-    tokens = texts.tokens(_TOKEN_BYTES)
-    tags = tagger.decode(_features(texts, tokens), tokens.offsets[:-1][tokens.counts > 0])
-    firsts = np.flatnonzero((tags == BEGIN) | ((tags == INSIDE) & (tokens.shifted(tags, -1) == OUTSIDE)))
-    lasts = np.flatnonzero((tags != OUTSIDE) & (tokens.shifted(tags, 1) != INSIDE))
-    is_apart = tokens.starts[firsts] != np.roll(tokens.ends[lasts], 1)
-    firsts, lasts = firsts[is_apart], lasts[np.roll(is_apart, -1)]
-    owners = tokens.owners[firsts]
-    places = np.stack([texts.offsets[owners], tokens.starts[firsts], tokens.ends[lasts]])
-    continuation_bytes = np.flatnonzero(texts.array() & 0xC0 == 0x80)
-    origins, starts, ends = places - np.searchsorted(continuation_bytes, places)
+    marked = []
+    for stretch in texts.stretches(_TOKEN_BYTES, _CONTEXT_TOKENS, _CONTEXT_TOKENS):
+        for start, end in (_marked_ranges(tagger, stretch) + stretch.origin).tolist():
+            while marked and start <= marked[-1][1]:
+                start, end = min(start, marked[-1][0]), max(end, marked.pop()[1])
+            marked.append((start, end))
     found = [[] for _ in range(len(texts))]
-    for owner, start, end in np.column_stack([owners, starts - origins, ends - origins]).tolist():
-        found[owner].append(Finding(TAGGED, start, end, start))
+    if marked:
+        owners = np.searchsorted(texts.offsets, [start for start, _ in marked], "right") - 1
+        places = np.column_stack([texts.offsets[owners], marked])
+        continuation_bytes = np.flatnonzero(texts.array() & 0xC0 == 0x80)
+        origins, starts, ends = (places - np.searchsorted(continuation_bytes, places)).T
+        for owner, start, end in np.column_stack([owners, starts - origins, ends - origins]).tolist():
+            found[owner].append(Finding(TAGGED, start, end, start))
     return found
 
 
+def _marked_ranges(tagger: Crf, stretch: Stretch) -> np.ndarray:
+    """The byte ranges of the spans that hold one of the stretch's own tokens."""
+    tokens = stretch.texts.tokens(_TOKEN_BYTES)
+    tags = tagger.decode(_features(stretch.texts, tokens), tokens.offsets[:-1][tokens.counts > 0])
+    firsts = np.flatnonzero((tags == BEGIN) | ((tags == INSIDE) & (tokens.shifted(tags, -1) == OUTSIDE)))
+    lasts = np.flatnonzero((tags != OUTSIDE) & (tokens.shifted(tags, 1) != INSIDE))
+    is_own = (lasts >= stretch.own.start) & (firsts < stretch.own.stop)
+    return np.column_stack([tokens.starts[firsts], tokens.ends[lasts]])[is_own]
+
+
 def _features(texts: Texts, tokens: Tokens) -> Iterator[np.ndarray]:
     """Every token's hashed feature, for one template after another."""
     kinds = texts.array(_TOKEN_BYTES)[tokens.starts]

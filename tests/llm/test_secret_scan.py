@@ -10,8 +10,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from ladderlens.llm import secret_scan
 from ladderlens.llm.crf import OUTSIDE, TAGS, Crf
 from ladderlens.llm.secret_scan import fit_secret_tagger, match_patterns, scan_secrets
+from ladderlens.llm.texts import Texts
 from tests.builders import rows_of
 from tests.llm.corpora import assert_other_columns_are_harmless, docs_of, odd_rows, prose
 
@@ -58,6 +60,30 @@ def test_the_tagger_finds_unseen_keys_that_no_pattern_matches(spark, tagger):
     assert sum(exact) >= 95
 
 
+def test_passwords_with_symbols_are_wholly_marked(spark, tagger):
+    random, cases = Random(4), []
+    for number in range(200):
+        characters = [*random.choices(ALPHANUMERIC, k=random.randint(10, 16)), "!", "#"]
+        random.shuffle(characters)
+        lead = prose(random, 30) + random.choice(['\npassword = "', ' "passwd": "', ' DB_PASSWORD="'])
+        cases.append((number, f'{lead}{"".join(characters)}"\n{prose(random, 30)}', len(lead), len(characters)))
+    found = rows_of(scan_secrets(docs_of(spark, [case[:2] for case in cases]), tagger), "doc_id", "spans")
+    covered = [
+        any(span["start"] <= start and start + size <= span["end"] for span in spans)
+        for (_, _, start, size), (_, spans) in zip(cases, found, strict=True)
+    ]
+    assert sum(covered) >= 180
+
+
+def test_a_long_text_gets_the_same_spans_in_stretches_as_whole(tagger, monkeypatch):
+    random = Random(5)
+    keys = ["-".join("".join(random.choices(ALPHANUMERIC, k=12)) for _ in range(3)) for _ in range(300)]
+    texts = Texts.of([" ".join(f"{prose(random, 20, 'de')} auth={key}" for key in keys).encode()])
+    (whole,) = secret_scan._tag(tagger, texts)
+    monkeypatch.setattr("ladderlens.llm.texts.CHUNK_BYTES", 5000)
+    assert secret_scan._tag(tagger, texts) == [whole] and len(whole) >= 290
+
+
 def test_clean_and_odd_texts_are_left_alone(spark, tagger):
     random = Random(3)
     harmless = ["mail me.7@mail3.example.com", "version = 10.2.33", "call readConfigFile now", "see /usr/share/doc"]
