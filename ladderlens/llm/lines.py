@@ -26,7 +26,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     A null text has no lines and stays null, an empty text is one blank line, and a text of fewer than
     ``window`` lines stays whole. Rows equal in id and text are one document and get the same result.
-    Different texts with one id are ordered by their hash, and those without an id come last.
+    Different texts with one id are ordered by their hash, and those without an id come last. An empty
+    table stays empty. A long text needs a few times its size in memory, and some hundred bytes per line.
     """
     if window < 1:
         raise ValueError("window must be positive")

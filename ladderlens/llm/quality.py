@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from ladderlens.llm.frames import annotate, boxed, unboxed
 from ladderlens.llm.sampling import training_sample
-from ladderlens.llm.texts import NON_ASCII, Texts, byte_kinds, chained, offsets_of, range_hashes
+from ladderlens.llm.texts import NON_ASCII, Texts, byte_kinds, chained, mixed, offsets_of, range_hashes
 
 _FEATURE_BITS = 20
 _TOKEN_BYTES = byte_kinds((string.ascii_letters + string.digits).encode() + NON_ASCII, string.punctuation.encode())
@@ -72,7 +72,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add the ``score`` of each whole text, from 0 to 1. A null text scores as an empty one. Nothing is shuffled."""
+    """Add the ``score`` of each whole text, from 0 to 1. A null text scores as an empty one.
+
+    Nothing is shuffled: repeated rows get the same score, and an empty table stays empty. A long text is read
+    in overlapping stretches, in under ten times its size of memory.
+    """
     return annotate(docs, lambda texts: {"score": model.scores(texts)}, "score double")
 
 
@@ -89,21 +93,18 @@ def ngram_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     their *shapes*: the case or sign at both ends, and whether the token repeats one just before it. Shapes
     carry over to words that no labelled text held. One more feature is the text's rough length.
     """
-    tokens = texts.tokens(_TOKEN_BYTES)
-    words = range_hashes(texts.data, tokens.starts, tokens.ends)
-    looks = texts.array(_SHAPE_BYTES)
-    shapes = looks[tokens.starts].astype(np.uint64) * 256 + looks[tokens.ends - 1]
-    shapes = shapes * 2 + ((words == tokens.shifted(words, -1)) | (words == tokens.shifted(words, -2)))
-    shape_pairs = chained(shapes, tokens.shifted(shapes, 1))
-    shape_fours = chained(shape_pairs, tokens.shifted(shape_pairs, 2))
-    grams = [words, chained(words, tokens.shifted(words, 1)), shape_pairs, shape_fours]
-    lengths = chained(np.frexp(tokens.counts)[1].astype(np.uint64), 1)
-
-    key = np.min_scalar_type(len(texts) << _FEATURE_BITS)
-    text_keys = np.arange(len(texts) + 1, dtype=key) << _FEATURE_BITS
-    owners = np.concatenate([np.tile(text_keys[tokens.owners], len(grams)), text_keys[:-1]])
-    keys = np.sort(owners | (np.concatenate([*grams, lengths]) >> np.uint64(64 - _FEATURE_BITS)).astype(key))
-    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    text_keys = np.arange(len(texts) + 1, dtype=np.min_scalar_type(len(texts) << _FEATURE_BITS)) << _FEATURE_BITS
+    keys, counts = text_keys[:0], 0
+
+    def keys_of(owners: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        return text_keys[owners] | (grams >> np.uint64(64 - _FEATURE_BITS)).astype(text_keys.dtype)
+
+    for stretch in texts.stretches(_TOKEN_BYTES, before=2, after=3):
+        owners, *kinds_of_grams = (values[stretch.own] for values in _ngrams(stretch.texts))
+        keys = np.concatenate([_distinct(keys), *(keys_of(owners, grams) for grams in kinds_of_grams)])
+        counts += np.bincount(owners, minlength=len(texts))
+    lengths = chained(np.frexp(counts)[1].astype(np.uint64), 1)
+    keys = _distinct(np.append(keys, keys_of(np.arange(len(texts)), lengths)))
     return (keys & (2**_FEATURE_BITS - 1)).astype(np.int32), np.searchsorted(keys, text_keys)
 
 
@@ -151,6 +152,24 @@ def dual_coordinate_descent(
         active = np.arange(len(signs)) if worst < tolerance else np.array(unsettled)
 
 
+def _ngrams(texts: Texts) -> list[np.ndarray]:
+    """For each token: its text, and then the hashes of the n-grams that begin with it."""
+    tokens = texts.tokens(_TOKEN_BYTES)
+    words = range_hashes(texts.data, tokens.starts, tokens.ends)
+    looks = texts.array(_SHAPE_BYTES)
+    shapes = looks[tokens.starts].astype(np.uint64) * 256 + looks[tokens.ends - 1]
+    shapes = shapes * 2 + ((words == tokens.shifted(words, -1)) | (words == tokens.shifted(words, -2)))
+    shape_pairs = chained(shapes, tokens.shifted(shapes, 1))
+    shape_fours = chained(mixed(shape_pairs), tokens.shifted(shape_pairs, 2))
+    return [tokens.owners, words, chained(words, tokens.shifted(words, 1)), shape_pairs, shape_fours]
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Several times faster than ``np.unique``, which hashes."""
+    keys = np.sort(keys)
+    return np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+
+
 def _fit(examples: Sequence[np.ndarray], signs: np.ndarray, cost: float) -> QualityModel:
     ratios = log_count_ratios(examples, signs)
     return QualityModel(ratios, *dual_coordinate_descent(examples, ratios, signs, cost))

@@ -21,12 +21,11 @@ from xxhash import xxh64_intdigest
 from ladderlens.functions.columns import json_literal, named
 from ladderlens.graphs.components import connected_components
 from ladderlens.llm.frames import KEYS, described, keyed, unboxed, whole_groups
-from ladderlens.llm.texts import Texts, byte_kinds, offsets_of, spans_to_positions
+from ladderlens.llm.texts import NON_SPACE, Texts, offsets_of, spans_to_positions
 from ladderlens.operators.joins import broadcast_if_small, join_lookup
 from ladderlens.session import task_count
 from ladderlens.storage.scratch import stage, stage_and_measure
 
-_WORD_BYTES = byte_kinds(bytes(set(range(256)) - set(b" \t\n\v\f\r")))
 _SEED = 42
 _ALL_BITS = -1
 
@@ -38,8 +37,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2, bu
     over half of the XXH64 hashes of the text's runs of ``shingle`` words; a shorter text is one shingle.
     Fingerprints link if they differ in ``radius`` bits at most, and links chain.
 
-    Null and blank texts have the fingerprint 0 and link like any other. Every input row gives one row, and
-    a group without any id has a null ``component_id``. ``bucket_size`` is the most fingerprints that
+    Null and blank texts have the fingerprint 0 and link like any other. Every input row gives one row, so an
+    empty table stays empty, and a group without any id has a null ``component_id``. A long text is hashed in
+    overlapping stretches, in under ten times its size of memory. ``bucket_size`` is the most fingerprints that
     are compared with each other; it affects only the plan.
     """
     return _grouped(docs, shingle, radius, bucket_size).select("doc_id", "fingerprint", "component_id")
@@ -61,19 +61,20 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, buc
 
 def fingerprints(texts: Texts, shingle: int) -> np.ndarray:
     """The SimHash of each text, as a signed 64-bit number."""
-    joined, words = texts.words(_WORD_BYTES)
-    widths = np.minimum(words.counts, shingle)
-    counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    firsts = spans_to_positions(words.offsets[:-1], counts)
-    lasts = firsts + np.repeat(widths, counts) - 1
-    bounds = zip(words.starts[firsts].tolist(), words.ends[lasts].tolist(), strict=True)
-    hashes = np.array([xxh64_intdigest(joined[start:end], _SEED) for start, end in bounds], np.uint64).view(np.int64)
-    filled = np.flatnonzero(counts)
-    begins, prints = offsets_of(counts)[filled], np.zeros(len(texts), np.int64)
-    for bit in range(64):
-        votes = np.add.reduceat((hashes >> bit) & 1, begins)
-        prints[filled] |= (2 * votes > counts[filled]).astype(np.int64) << bit
-    return prints
+    leads = np.zeros((64, len(texts)), np.int64)
+    for stretch in texts.stretches(NON_SPACE, after=shingle - 1):
+        joined, words = stretch.texts.words(NON_SPACE)
+        widths = np.minimum(words.counts, shingle)
+        counts = np.where(widths > 0, np.minimum(words.counts - widths + 1, stretch.own.stop), 0)
+        firsts = spans_to_positions(words.offsets[:-1], counts)
+        lasts = firsts + np.repeat(widths, counts) - 1
+        bounds = zip(words.starts[firsts].tolist(), words.ends[lasts].tolist(), strict=True)
+        hashes = np.array([xxh64_intdigest(joined[start:end], _SEED) for start, end in bounds], np.uint64)
+        filled = np.flatnonzero(counts)
+        begins = offsets_of(counts)[filled]
+        for bit, lead in enumerate(leads):
+            lead[filled] += 2 * np.add.reduceat((hashes.view(np.int64) >> bit) & 1, begins) - counts[filled]
+    return np.bitwise_or.reduce((leads > 0) << np.arange(64)[:, None])
 
 
 def covering_masks(free: int, radius: int) -> list[int]:

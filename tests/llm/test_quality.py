@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from random import Random
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from ladderlens.llm.quality import (
+    QualityModel,
     dual_coordinate_descent,
     fit_quality_model,
     keep_good_documents,
@@ -69,6 +71,39 @@ def test_features_are_indicators_scaled_by_log_count_ratios():
     assert ratios[:4] == pytest.approx(np.log([3, 1, 1 / 3, 1]))
 
 
+def plain_features(text):
+    """The n-grams spelled out, where the library hashes them."""
+
+    def look(byte):
+        return "a" if byte > 127 or chr(byte).islower() else re.sub("[0-9]", "0", re.sub("[A-Z]", "A", chr(byte)))
+
+    words = re.findall(rb"[A-Za-z0-9\x80-\xff]+|[!-/:-@\[-`{-~]+", text.encode())
+    shapes = [(look(word[0]), look(word[-1]), word in words[max(at - 2, 0) : at]) for at, word in enumerate(words)]
+    kinds = [(words, 1), (words, 2), (shapes, 2), (shapes, 4)]
+    grams = {(size, *items[at : at + size]) for items, size in kinds for at in range(len(words))}
+    return grams | {len(words).bit_length()}
+
+
+def test_scores_equal_those_of_a_plain_scorer_over_unhashed_ngrams():
+    texts, signs = [text for _, text in corpus(5, 40)], np.array([1.0 if number % 5 else -1.0 for number in range(30)])
+    held = list(map(plain_features, texts))
+    indicators = np.array([[feature in each for each in held] for feature in set().union(*held)]).T
+    good, bad = (indicators[:30][signs == sign].mean(axis=0) + 1 / 6 for sign in (1, -1))
+    scaled = indicators * np.log(good / bad)
+    rows = np.column_stack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(40)])
+    products, duals = rows @ rows[:30].T * signs, np.zeros(30)
+    for _ in range(3000):
+        duals = np.clip(duals + (1 - signs * (products[:30] @ duals)) / 60, 0, 1)
+
+    features, offsets = ngram_features(Texts.of(map(str.encode, texts)))
+    examples = np.split(features, offsets[1:-1])[:30]
+    ratios = log_count_ratios(examples, signs)
+    model = QualityModel(ratios, *dual_coordinate_descent(examples, ratios, signs, 1.0, tolerance=1e-4))
+    assert np.diff(offsets) == pytest.approx(list(map(len, held)), abs=2)
+    expected = 1 / (1 + np.exp(-products @ duals))
+    assert model.scores(Texts.of(map(str.encode, texts))) == pytest.approx(expected, abs=0.01)
+
+
 def test_descent_reaches_the_least_hinge_loss():
     random = np.random.default_rng(0)
     scales, held = random.normal(size=12).astype(np.float32), random.random((60, 12)) < 0.5
