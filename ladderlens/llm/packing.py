@@ -1,7 +1,8 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
 Each task tokenizes its documents and packs them in blocks of a few thousand sequences. That is enough
-for differencing to fill them almost completely, so no token is shuffled and memory does not grow with the input.
+for differencing to fill them almost completely, so memory does not grow with the input. Only the loose pieces of
+blocks that are too small for that are shuffled, to be packed together.
 """
 
 from __future__ import annotations
@@ -23,12 +24,17 @@ from ladderlens.llm.frames import release_memory
 from ladderlens.llm.texts import offsets_of, slices, spans_to_positions
 from ladderlens.llm.tokenizing import Encoder
 from ladderlens.session import overridden
-from ladderlens.storage.scratch import stage
+from ladderlens.storage.scratch import stage, stage_and_measure
 
 _SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 # What a row counts toward a block besides its text, so that a block of empty texts ends too.
 _BYTES_PER_ROW = 128
 _CHUNKS_PER_BLOCK = 6
+# A block can waste up to one sequence, which matters if it has fewer than these.
+_FEWEST_SEQUENCES = 128
+# Sequence ids have their task's number in the high half. This bit marks those of such blocks' loose pieces.
+_POOLED = 1 << 31
+_POOL_BYTES = 16 * 1024 * 1024
 
 
 def pack_documents(
@@ -51,7 +57,8 @@ def pack_documents(
     is cut, at one or two percent more padding.
 
     A null or empty text is just ``end_id``. Every row is packed, whatever its id and however often it is
-    repeated, and other columns are ignored. ``block_bytes`` of text are packed together.
+    repeated, so an empty table stays empty. Other columns are ignored. ``block_bytes`` of text are packed
+    together. A longer text needs about ten times its size in memory if the tokenizer works word by word.
     """
     if capacity < 1 or longest_tail < 0:
         raise ValueError("capacity must be positive, and longest_tail not negative")
@@ -60,9 +67,14 @@ def pack_documents(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
     # A batch is a little smaller than a chunk, so that it is seldom divided.
     small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes // (_CHUNKS_PER_BLOCK + 1) + 1)}
+    is_pooled = f"(sequence_id & {_POOLED}) > 0"
     with overridden(docs.sparkSession, small_batches):
         # A retried task may see its rows in another order. Staging shows every reader the same sequences.
-        return stage(texts.mapInArrow(pack, _SCHEMA))
+        pieces, measured = stage_and_measure(texts.mapInArrow(pack, _SCHEMA), ids=f"sum(if({is_pooled}, length, 0))")
+    if not measured["ids"]:
+        return pieces
+    pool = pieces.where(is_pooled).repartition(4 * measured["ids"] // _POOL_BYTES + 1)
+    return pieces.where(f"NOT {is_pooled}").union(stage(pool.mapInArrow(partial(_place_pool, capacity), _SCHEMA)))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -89,13 +101,14 @@ def _pack_partition(
         bounds = _piece_bounds(doc_bounds, capacity, longest_tail)
         owners, lengths = np.searchsorted(doc_bounds, bounds[:-1], "right") - 1, np.diff(bounds)
         sequences, offsets = _place(lengths, capacity)
+        is_loose = (lengths < capacity) & (sequences.max() < _FEWEST_SEQUENCES)
         yield from pa.table(
             {
                 "doc_id": block["doc_id"].take(owners),
                 "start": bounds[:-1] - doc_bounds[owners],
                 "length": lengths,
                 "doc_tokens": np.diff(doc_bounds)[owners],
-                "sequence_id": next_sequence + sequences,
+                "sequence_id": np.where(is_loose, _POOLED, next_sequence + sequences),
                 "offset": offsets,
                 "ids": _cut(block["ids"], bounds),
             }
@@ -105,6 +118,14 @@ def _pack_partition(
         release_memory()
 
 
+def _place_pool(capacity: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        pieces = pa.concat_batches(batches)
+        sequences, offsets = _place(pieces["length"].to_numpy(), capacity)
+        placed = {"sequence_id": (TaskContext.get().partitionId() << 32) + _POOLED + sequences, "offset": offsets}
+        yield pa.record_batch({name: placed.get(name, pieces[name]) for name in pieces.schema.names})
+
+
 def _tokenized_blocks(
     batches: Iterable[pa.RecordBatch], definition: Broadcast, end_id: int, block_bytes: int
 ) -> Iterator[pa.Table]:

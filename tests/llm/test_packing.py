@@ -85,6 +85,14 @@ def test_pieces_and_sequences_give_back_every_document(spark, longest_tail):
     assert not sequences
 
 
+def test_small_partitions_are_packed_together(spark):
+    random = Random(3)
+    docs = docs_of(spark, enumerate(prose(random, random.randrange(100)) for _ in range(300))).repartition(16)
+    sequences = pack_documents(docs, vocabulary(), 2, capacity=1024).groupBy("sequence_id")
+    loads, ends = zip(*rows_of(sequences.agg(F.sum("length"), F.expr("max(offset + length)")).drop("sequence_id")))
+    assert loads == ends and max(loads) <= 1024 and len(loads) <= sum(loads) // 1024 + 2
+
+
 def test_no_documents_and_one_without_text(spark):
     assert not rows_of(pack_documents(docs_of(spark, []), vocabulary(), 2))
     pieces = pack_documents(docs_of(spark, [(5, None)]), vocabulary(), 2)
