@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds the
-``labels`` and the ``benchmark``. All but the last return the columns that they were given. The operators'
-docstrings say what becomes of nulls, empty texts and repeated rows; an empty table stays empty.
+``labels`` and the ``benchmark``. All but the last return the columns that they were given, whatever their names.
+Every stage reads whole texts of any length, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,40 +11,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.llm.decontamination import decontaminate
-from ladderlens.llm.frames import boxed, unboxed
+from ladderlens.llm.frames import boxed, let, unboxed
 from ladderlens.llm.lines import remove_repeated_lines
 from ladderlens.llm.quality import keep_good_documents
 from ladderlens.llm.queries import QUALITY_THRESHOLD, corpus_table, packed, quality_model
 from ladderlens.llm.simhash import drop_near_duplicates
 from ladderlens.storage.scratch import stage
 
+# A text that repeats more than this share of itself from earlier ones is a near copy.
+MOST_REPEATED = 0.8
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, rejects."""
+    """Drop the documents that a classifier, trained on the labelled ones, rejects.
+
+    A null text is judged as an empty one, and repeated rows stay or go together. Without any labels all stay.
+    """
     return keep_good_documents(docs, quality_model(docs, corpus_table(spark, sf_dir, "labels")), QUALITY_THRESHOLD)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut three-line windows that occur earlier, update ``n_chars``, and drop documents that this leaves blank."""
+    """Cut three-line windows that occur earlier, and update ``n_chars``.
+
+    A document goes whole if that leaves it blank, or takes more than `MOST_REPEATED` of it: the few edited lines
+    of a near copy resemble nothing, so the next stage could not remove them. Null and empty texts stay as they
+    are, and rows that are equal in id and text do not count as each other's repeats.
+    """
     cleaned = remove_repeated_lines(boxed(docs).select("row", "row.doc_id", "row.text"), window=3)
     changed = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.expr("if(n_removed = 0, row.n_chars, length(clean_text))")
-    return unboxed(cleaned.where((F.col("n_removed") == 0) | F.col("clean_text").rlike(r"\S")), **changed)
+    is_substantial = rf"rest RLIKE '\\S' AND length(row.text) - length(rest) <= {MOST_REPEATED} * length(row.text)"
+    return unboxed(cleaned.where(let("rest", "clean_text", f"rest <=> row.text OR ({is_substantial})")), **changed)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near duplicates."""
+    """Keep the document with the least id of each group of SimHash near duplicates.
+
+    Null and blank texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle=3, radius=2)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"), remove="documents", window=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give their pieces with their ids and their places in sequences of 4096 tokens."""
+    """Tokenize the documents, and give their pieces with their ids and their places in sequences of 4096 tokens.
+
+    A null or empty text is just the closing id, and every row is packed, however often it is repeated.
+    """
     return packed(docs)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from hashlib import sha256
 from random import Random
 from zlib import crc32
@@ -17,7 +18,6 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ladderlens.definitions import load_sql
 from ladderlens.llm import queries
-from ladderlens.llm.secret_scan import match_patterns
 from ladderlens.sources.tables import literal_table
 from ladderlens.storage.scratch import stage
 from tests.builders import rows_of
@@ -73,13 +73,22 @@ def test_quality_scores(result, read):
     assert scored.merge(read("labels")).query("held_out").eval("predicted == quality").mean() >= 0.97
 
 
+def plain_secrets(text):
+    assignment = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    return {
+        "assign": [match.span() for match in re.finditer(assignment, text, re.ASCII) if len(match[2]) >= 12],
+        "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18],
+        "hex": [match.span() for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16],
+    }
+
+
 @runs([queries.secret_spans], "sf0.01")
 def test_secret_spans(result, read):
     for (doc_id, text), found in zip(pairs(read("documents")), tuples(result), strict=True):
-        matches = sorted(match_patterns(text), key=lambda match: match.start)
-        listed = [f"{kind}:{start}:{end}" for kind, start, end, _ in matches]
-        counts = [sum(match.kind == kind for match in matches) for kind in ("assign", "access", "hex")]
-        assert found[:5] == (doc_id, *counts, digest(listed))
+        by_kind = plain_secrets(text)
+        spans = sorted(((kind, *span) for kind in by_kind for span in by_kind[kind]), key=lambda span: span[1])
+        listed = ["{}:{}:{}".format(*span) for span in spans]
+        assert found[:5] == (doc_id, *map(len, by_kind.values()), digest(listed))
         assert set(listed) <= set(found[5].split(","))
 
 
@@ -101,10 +110,15 @@ def test_packed_pieces(result, read):
     assert pieces.groupby("sequence_id").length.sum().mean() >= 0.99 * 4096
 
 
-@runs([queries.simhash_groups], "sf0.001")
+@runs([queries.simhash_groups], "sf0.01")
 def test_simhash_groups(result, read):
-    expected = [(doc_id, f"{test_simhash.fingerprint(text) % 2**64:016x}") for doc_id, text in pairs(read("documents"))]
-    assert [row[:2] for row in tuples(result)] == expected
+    docs = read("documents")
+    prints = np.array([test_simhash.fingerprint(text) % 2**64 for text in docs.text], np.uint64)
+    are_linked, least = np.bitwise_count(prints[:, None] ^ prints) <= 2, docs.doc_id.to_numpy()
+    while ((reached := np.where(are_linked, least, least.max()).min(axis=1)) < least).any():
+        least = reached
+    assert tuples(result) == list(zip(docs.doc_id, map("{:016x}".format, prints), least, strict=True))
+    assert (least < docs.doc_id).any()
 
 
 @runs([queries.repeated_lines], "sf0.01")
@@ -171,6 +185,28 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted):
     assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_a_near_copy_of_many_lines_goes_whole(spark, planted):
+    random = Random(2)
+    lines = [prose(random, 12) for _ in range(40)]
+    edited, quoting = [*lines[:20], f"{lines[20]} indeed", *lines[21:]], [*lines[:10], prose(random, 100)]
+    docs = docs_of(spark, enumerate("\n".join(each) for each in (lines, edited, quoting)))
+    for _, apply in corpus_pipeline.STAGES[1:3]:
+        docs = apply(spark, docs, planted)
+    assert rows_of(docs) == [(0, "\n".join(lines)), (2, quoting[-1])]
+
+
+def test_a_text_of_twenty_megabytes_passes_every_stage_whole(spark, planted):
+    random, tokenizer = Random(3), Tokenizer.from_file(queries.vocabulary_file())
+    phrases = [prose(random, 100) for _ in range(2000)]
+    tokens = dict(zip(phrases, map(len, tokenizer.encode_batch(phrases, add_special_tokens=False)), strict=True))
+    lines = [random.choices(phrases, k=2) for _ in range(15_500)]
+    docs = stage(docs_of(spark, [(1, "\n".join(map(" ".join, lines)))]))
+    for _, apply in corpus_pipeline.STAGES:
+        assert rows_of(docs, "length(text) > 20000000") == [(True,)]
+        docs = stage(apply(spark, docs, planted))
+    assert rows_of(docs.groupBy().sum("length")) == [(sum(tokens[phrase] for line in lines for phrase in line) + 1,)]
+
+
 def test_every_stage_takes_an_empty_table(spark, planted):
     nothing = stage(queries.corpus_table(spark, planted, "documents").where("false"))
     assert [apply(spark, nothing, planted).count() for _, apply in corpus_pipeline.STAGES] == [0] * 5
