@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds the
 ``labels`` and the ``benchmark``. All but the last return the columns that they were given, whatever their names.
-Every stage reads whole texts of any length, and an empty table stays empty.
+Every stage reads whole texts of any length, and an empty table stays empty. The stages share their executors,
+so they lower the size of Arrow batches for the session, unless it has a size of its own.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.llm.decontamination import decontaminate
-from ladderlens.llm.frames import boxed, let, unboxed
+from ladderlens.llm.frames import boxed, let, prefer_small_batches, unboxed
 from ladderlens.llm.lines import remove_repeated_lines
 from ladderlens.llm.quality import keep_good_documents
 from ladderlens.llm.queries import QUALITY_THRESHOLD, corpus_table, packed, quality_model
@@ -27,6 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is judged as an empty one, and repeated rows stay or go together. Without any labels all stay.
     """
+    prefer_small_batches(spark)
     return keep_good_documents(docs, quality_model(docs, corpus_table(spark, sf_dir, "labels")), QUALITY_THRESHOLD)
 
 
@@ -50,6 +52,7 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and blank texts form one group, and of repeated rows one stays.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle=3, radius=2)
 
 
@@ -58,6 +61,7 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     return decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"), remove="documents", window=10)
 
 

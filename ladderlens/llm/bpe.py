@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ladderlens.llm.frames import boxed, fixed_tasks, freeing_shuffles, release_memory, stage_alone, unboxed
+from ladderlens.llm.frames import (
+    BATCH_BYTES_KEY,
+    boxed,
+    fixed_tasks,
+    freeing_shuffles,
+    release_memory,
+    stage_alone,
+    unboxed,
+)
 from ladderlens.llm.texts import offsets_of, slices
 from ladderlens.llm.tokenizing import task_tokenizer
 from ladderlens.llm.vocabulary import Vocabulary
@@ -97,7 +105,7 @@ def _encoded(
     spark, id_type = docs.sparkSession, vocabulary.id_type
     words = vocabulary.words(F.expr("nvl(string(text), '')"))
     split = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), words.alias("words"))
-    with freeing_shuffles(spark), overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+    with freeing_shuffles(spark), overridden(spark, {BATCH_BYTES_KEY: "4m"}):
         table = word_table(split, vocabulary)
         is_frequent = F.expr(_GRADE) >= _lowest_broadcast_grade(table)
         frequent = table.where(is_frequent).select("word", "bytes").toArrow().combine_chunks()

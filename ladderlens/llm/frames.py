@@ -21,6 +21,7 @@ from ladderlens.storage.scratch import stage
 # These two columns tell documents apart even if their ids are null or repeated.
 KEYS = ["id_key", "text_key"]
 KEY_SCHEMA = "id_key bigint, text_key int"
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Description = Callable[[Texts], Mapping[str, Any]]
 
@@ -64,6 +65,15 @@ def described(text: ColumnOrName, describe: Description, schema: str, chunk_byte
     return F.arrow_udf(describe_texts, record).asNondeterministic()(as_column(text).cast("string").cast("binary"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on send texts to Python 2 MiB at a time, unless the session has a limit of its own.
+
+    By default a batch can have 64 MiB. The JVM keeps the buffers for that outside its heap, and never returns them.
+    """
+    if spark.conf.get(BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(BATCH_BYTES_KEY, "2m")
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and would keep what its largest one used."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

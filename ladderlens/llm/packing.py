@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.llm.differencing import fit_windows
-from ladderlens.llm.frames import release_memory
+from ladderlens.llm.frames import BATCH_BYTES_KEY, release_memory
 from ladderlens.llm.texts import offsets_of, slices, spans_to_positions
 from ladderlens.llm.tokenizing import Encoder
 from ladderlens.session import overridden
@@ -66,7 +66,7 @@ def pack_documents(
     pack = partial(_pack_partition, definition, end_id, capacity, longest_tail, block_bytes)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
     # A batch is a little smaller than a chunk, so that it is seldom divided.
-    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes // (_CHUNKS_PER_BLOCK + 1) + 1)}
+    small_batches = {BATCH_BYTES_KEY: str(block_bytes // (_CHUNKS_PER_BLOCK + 1) + 1)}
     is_pooled = f"(sequence_id & {_POOLED}) > 0"
     with overridden(docs.sparkSession, small_batches):
         # A retried task may see its rows in another order. Staging shows every reader the same sequences.
