@@ -49,7 +49,7 @@ _ITEMS_PER_JOIN = 512 * 1024
 # What a broadcast hash table takes for an entry, besides its word and its ids.
 _ENTRY_BYTES = 32
 # Words are admitted to the broadcast in grades of frequency, of which there are about a thousand at most.
-_GRADE = "if(octet_length(word) <= 256, int(16 * log2(count)), -1)"
+_GRADE = "int(16 * log2(count))"
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 2_000_000) -> DataFrame:
@@ -60,8 +60,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 2_0
 
     A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Every input row gives one
     row, whatever its id and however often it is repeated, so an empty table stays empty. Other columns are
-    ignored. While it is split, a text needs about twenty times its size in the JVM. A block has about
-    ``block_words``; larger ones make fewer files and take more memory.
+    ignored. While it is split, a text needs about twenty times its size in the JVM, and each word is encoded
+    whole, however long. A block has about ``block_words``; larger ones make fewer files and take more memory.
     """
     return _encoded(docs, vocabulary, block_words, iter, _ENCODED)
 
@@ -107,7 +107,7 @@ def _encoded(
     split = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), words.alias("words"))
     with freeing_shuffles(spark), overridden(spark, {BATCH_BYTES_KEY: "4m"}):
         table = word_table(split, vocabulary)
-        is_frequent = F.expr(_GRADE) >= _lowest_broadcast_grade(table)
+        is_frequent = F.expr(_GRADE).isin(_grades_to_broadcast(table))
         frequent = table.where(is_frequent).select("word", "bytes").toArrow().combine_chunks()
         look_up = partial(_join_frequent, spark.sparkContext.broadcast(frequent), id_type, block_words)
         gapped = split.mapInArrow(look_up, "block bigint, doc_id bigint, bytes binary, gap int, rare array<string>")
@@ -128,15 +128,15 @@ def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches],
     return partial(_join_pieces, spark.sparkContext.broadcast(pieces), vocabulary.separator)
 
 
-def _lowest_broadcast_grade(table: DataFrame) -> int:
-    """The grade from which all words together fit the session's limit for a broadcast."""
+def _grades_to_broadcast(table: DataFrame) -> list[int]:
+    """The highest grades whose words together fit the session's limit for a broadcast."""
     size = f"sum(octet_length(word) + length(bytes) + {_ENTRY_BYTES})"
-    room = broadcast_limit(table.sparkSession)
+    room, grades = broadcast_limit(table.sparkSession), []
     for grade, needed in sorted(table.groupBy(F.expr(_GRADE)).agg(F.expr(size)).collect(), reverse=True):
-        room -= needed
-        if room < 0:
-            return grade + 1
-    return 0
+        if needed <= room:
+            room -= needed
+            grades.append(grade)
+    return grades
 
 
 def _encode_words(definition: Broadcast, id_type: np.dtype, batches: Batches) -> Batches:
