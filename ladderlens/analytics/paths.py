@@ -21,6 +21,7 @@ from ladderlens.session import task_count
 from ladderlens.storage.scratch import stage, stage_and_measure
 
 _PLAY_ORDER = ["ts", "round", "rec_id", "side"]
+_LONGEST_TO_WALK = 256
 
 
 def deck_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,12 @@ def mine_paths(sides: DataFrame, min_players: int = 10, one_in: int = 1000) -> D
     popular = join_lookup(debuts, decks.select("deck_id"), ["deck_id"], "semi", counts)
     histories = in_order(popular, ["utag"], _PLAY_ORDER).scan(place=position()).rows
     histories = stage(histories.select("utag", "deck_id", "place"))
+    lengths = stage(histories.groupBy("utag").count())
+    paths, proposals = decks.selectExpr("array(deck_id) AS path", "count"), _likely_pairs(histories, lengths, support)
 
-    followers = histories.selectExpr("array(deck_id) AS path", "utag", "place")
-    paths, proposals = decks.selectExpr("array(deck_id) AS path", "count"), _likely_pairs(histories, support)
+    longest = lengths.where(f"count > {_LONGEST_TO_WALK}").selectExpr("utag", "true AS is_long")
+    histories = join_lookup(histories, longest, ["utag"], "left", lengths)
+    followers = histories.selectExpr("array(deck_id) AS path", "utag", "is_long", "place")
     levels = []
     while not levels or not proposals.isEmpty():
         followers = stage(_followed_further(followers, paths, proposals, histories))
@@ -59,13 +63,12 @@ def mine_paths(sides: DataFrame, min_players: int = 10, one_in: int = 1000) -> D
     )
 
 
-def _likely_pairs(histories: DataFrame, support: int) -> DataFrame:
+def _likely_pairs(histories: DataFrame, lengths: DataFrame, support: int) -> DataFrame:
     """Proposals of a second deck, among which are all that enough players follow.
 
     The longest histories would make most pairs, so up to half of ``support`` of them make none, and are taken to
     follow every pair for now. That leaves none longer than the mean by more than twice ``one_in``.
     """
-    lengths = stage(histories.groupBy("utag").count())
     spared, longest = 0, 0
     # So many different lengths take the square of that in rows, so there are few.
     for longest, players in sorted(lengths.groupBy(F.col("count").alias("length")).count().collect(), reverse=True):
@@ -95,9 +98,19 @@ def _overlapping(paths: DataFrame) -> DataFrame:
 
 
 def _followed_further(followers: DataFrame, paths: DataFrame, proposals: DataFrame, histories: DataFrame) -> DataFrame:
-    """The followers of the proposed paths, with the ``place`` of the last deck and how many ``came`` as far before."""
+    """The followers of the proposed paths, with the ``place`` of the last deck and how many ``came`` as far before.
+
+    A common path has hundreds of proposals, and most players have only a few later decks. So a follower is shuffled
+    once, to walk through the rest of their history. Only a long history is asked for each proposed deck instead.
+    """
     onward = proposals.groupBy("path").agg(*named(decks="collect_list(deck_id)"))
     onward = onward.join(paths.selectExpr("path", "count AS came"), "path")
-    asked = join_lookup(followers.selectExpr("path", "utag", "place AS reached"), onward, ["path"], counts=paths)
-    found = asked.withColumn("deck_id", F.explode("decks")).join(histories, ["utag", "deck_id"])
-    return found.where("place > reached").selectExpr("array_append(path, deck_id) AS path", "utag", "place", "came")
+    onward = stage(onward.withColumn("number", F.monotonically_increasing_id()))
+    asked = join_lookup(followers, onward.drop("came"), ["path"], counts=paths).selectExpr(
+        "number", "utag", "place AS reached", "explode(if(is_long, decks, array(''))) AS wanted"
+    )
+    offered = histories.selectExpr("*", "if(is_long, deck_id, '') AS wanted")
+    later = asked.join(offered.hint("merge"), ["utag", "wanted"]).where("place > reached")
+    steps = onward.selectExpr("number", "explode(decks) AS deck_id", "path", "came")
+    found = join_lookup(later, steps, ["number", "deck_id"], counts=steps.withColumnRenamed("came", "count"))
+    return found.selectExpr("array_append(path, deck_id) AS path", "utag", "is_long", "place", "came")

@@ -7,11 +7,13 @@ import os
 import pytest
 
 from ladderlens import build_session
+from ladderlens.storage import scratch
 from tests.builders import write_dataset
 from tests.messy_data import messy_tables
 from tests.query_runs import QueryRuns, case_of
 from tests.sessions import as_if_large
 from tests.small_seasons import dirty_day, five_decks
+from tests.traffic import Traffic
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +50,19 @@ def either(request, spark):
     return as_if_large(spark) if request.param == "large" else spark
 
 
+@pytest.fixture
+def traffic(large, monkeypatch):
+    """What is moved for all that the ``large`` session stages."""
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    moved, written = Traffic(), scratch._written
+
+    def counted(rows, *where):
+        return written(moved.add(rows) if rows.sparkSession is large else rows, *where)
+
+    monkeypatch.setattr(scratch, "_written", counted)
+    return moved
+
+
 class Folders(dict):
     """Folders of input tables by name. A name that the tests do not build is looked for in ``TEST_DATA_DIR``."""
 

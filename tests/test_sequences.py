@@ -9,6 +9,7 @@ from random import Random
 
 import pytest
 
+from ladderlens.analytics import paths
 from ladderlens.analytics.change_points import best_segments, find_change_points
 from ladderlens.analytics.paths import mine_paths
 from ladderlens.sources.tables import literal_table
@@ -69,3 +70,27 @@ def test_paths_equal_counting_every_subsequence(large, min_players, one_in):
     ]
     assert rows_of(mine_paths(sides, min_players, one_in)) == sorted(expected)
     assert ("w>x>y>z", 4, 6, 1.0) in expected
+
+
+def sides_with(spark, histories):
+    rows = [
+        (f"#{player}", deck, at(turn), 0, turn, 0)
+        for player, history in enumerate(histories)
+        for turn, deck in enumerate(history)
+    ]
+    return literal_table(spark, rows, "utag string, deck_id string, ts timestamp, round int, rec_id bigint, side int")
+
+
+def test_a_follower_is_not_shuffled_for_each_way_that_a_path_goes_on(large, traffic):
+    """The last player has a history so long that it is asked deck by deck."""
+    decks = [f"{number:03}" for number in range(300)]
+    histories = [["first", deck] for deck in decks * 3] + [[decks[0], "first", *decks[1:]]]
+    found = rows_of(mine_paths(sides_with(large, histories), min_players=3), "path", "players")
+    assert found == [(f"first>{deck}", 3 if deck == decks[0] else 4) for deck in decks]
+    assert traffic.rows < 30 * sum(map(len, histories))
+
+
+def test_long_and_short_histories_follow_paths_together(large, monkeypatch):
+    monkeypatch.setattr(paths, "_LONGEST_TO_WALK", 3)
+    found = mine_paths(sides_with(large, ["abc", "abc", "dabc", "abdc", "cbad"]), min_players=3)
+    assert rows_of(found, "path", "players") == [("a>b", 4), ("a>b>c", 4), ("a>c", 4), ("b>c", 4)]
