@@ -10,10 +10,10 @@ from ladderlens.graphs.propagation import Graph, Step
 from ladderlens.plans.dataset import Dataset
 from ladderlens.storage.scratch import stage
 
-# The two games against the virtual player are shared out over a player's real opponents.
+# The last term stands for the two games against the virtual player.
 _RATING_UPDATE = Step(
-    message="weight / (source_value + target_value) + 2 / (target_value + 1) / target_degree",
-    value="(wins + 1) / received",
+    message="weight / (source_value + target_value)",
+    value="(wins + 1) / (received + 2 / (value + 1))",
 )
 
 

@@ -16,6 +16,7 @@ from ladderlens.graphs.similar_players import find_neighbours, similar_players
 from ladderlens.graphs.spread import trace_adoptions
 from ladderlens.graphs.strength import rank_by_defeats, rate_players
 from ladderlens.graphs.triangles import count_triangles
+from ladderlens.operators.joins import BROADCAST_LIMIT_KEY
 from ladderlens.sources.tables import literal_table
 from tests.builders import DAY, DECK_A, DECK_B, battle, player, rows_of, sides_of
 from tests.comparison import run_sql
@@ -149,3 +150,21 @@ def test_couples_are_found_when_a_third_of_all_players_share_their_decks(large):
         played += [(f"#{number * 7 % 1500}", deck) for deck in decks]
     found = find_neighbours(literal_table(large, played, "utag string, deck_id string"))
     assert_close_to_best_neighbours(rows_of(found), played)
+
+
+def allow_small_broadcasts(spark):
+    spark.conf.set(BROADCAST_LIMIT_KEY, 20_000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+
+
+def test_ratings_that_fit_one_broadcast_do_not_pass_the_driver_in_every_update(large, traffic):
+    allow_small_broadcasts(large)
+    wins = np.random.default_rng(4).poisson(0.1, (100, 100)) * (1 - np.eye(100, dtype=int))
+    games = [(f"{one:02}", f"{other:02}") for one, other in np.ndindex(100, 100) for _ in range(wins[one, other])]
+    rows = [side for winner, loser in games for side in ((winner, loser, 1), (loser, winner, 0))]
+    found = rate_players(literal_table(large, rows, "utag string, opponent string, win int"), updates=3)
+    ratings = np.ones(100)
+    for _ in range(3):
+        ratings = (wins.sum(1) + 1) / (2 / (ratings + 1) + ((wins + wins.T) / np.add.outer(ratings, ratings)).sum(1))
+    assert [rating for *_, rating in rows_of(found)] == pytest.approx(ratings, rel=1e-12)
+    assert traffic.broadcast_rows <= 2 * len(ratings)
