@@ -168,3 +168,11 @@ def test_ratings_that_fit_one_broadcast_do_not_pass_the_driver_in_every_update(l
         ratings = (wins.sum(1) + 1) / (2 / (ratings + 1) + ((wins + wins.T) / np.add.outer(ratings, ratings)).sum(1))
     assert [rating for *_, rating in rows_of(found)] == pytest.approx(ratings, rel=1e-12)
     assert traffic.broadcast_rows <= 2 * len(ratings)
+
+
+def test_scores_that_fit_one_broadcast_do_not_pass_the_driver_in_every_step(large, traffic):
+    allow_small_broadcasts(large)
+    ring = [(f"{deck}", f"{(deck + 1) % 100}", 1) for deck in range(100)]
+    found = rank_by_defeats(literal_table(large, ring, "opposing_deck_id string, deck_id string, win int"))
+    assert [score for (score,) in rows_of(found, "score")] == pytest.approx([0.01] * 100, rel=1e-7)
+    assert traffic.broadcast_rows <= 2 * len(ring)
