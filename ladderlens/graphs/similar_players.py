@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlens.functions.columns import named
+from ladderlens.functions.columns import evaluated_once, named
 from ladderlens.operators.joins import join_lookup
 from ladderlens.operators.ordered import in_order, previous
 from ladderlens.operators.ranking import first_per_group
@@ -31,37 +31,66 @@ def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_neighbours(Dataset(spark, data_dir).eligible_sides())
 
 
-def find_neighbours(sides: DataFrame, min_decks: int = 5, min_similarity: float = 0.2) -> DataFrame:
-    """The best ``neighbour`` found for each player, with the Jaccard ``similarity`` of their decks."""
+def find_neighbours(
+    sides: DataFrame, min_decks: int = 5, min_similarity: float = 0.2, piece_size: int = _DECKS_PER_TASK
+) -> DataFrame:
+    """The best ``neighbour`` found for each player, with the Jaccard ``similarity`` of their decks.
+
+    A repertoire of more than ``piece_size`` decks is spread over several tasks, which does not change the result.
+    """
     played = stage(sides.select("utag", "deck_id").distinct())
     sizes = played.groupBy("utag").agg(*named(size="count(*)")).where(f"size >= {min_decks}")
-    # A repertoire stays together for its min-hashes to be taken in one task, unless it is very large.
-    piece = F.expr(f"pmod(hash(deck_id), size div {_DECKS_PER_TASK} + 1)")
-    repertoires = stage(join_lookup(played, sizes, ["utag"]).repartition(task_count(sides.sparkSession), "utag", piece))
+    repertoires = stage(join_lookup(played, sizes, ["utag"]))
     # A similarity is at most the smaller size over the larger.
-    proposals = _proposals(repertoires).where(F.expr("size / partner_size") >= min_similarity).drop("size").distinct()
-    # Going through the smaller repertoire of each pair checks at most one row per band and played deck.
-    to_check = join_lookup(repertoires, proposals, ["utag"])
-    shared = join_lookup(to_check, played.toDF("partner", "deck_id"), ["partner", "deck_id"], "semi")
+    proposals = _proposals(repertoires, piece_size).where(F.expr("size / partner_size") >= min_similarity).drop("size")
+    is_similar = F.expr("shared / (size + partner_size - shared)") >= min_similarity
     similar = (
-        shared.groupBy("utag", "partner")
-        .agg(*named(similarity="count(*) / (max(size + partner_size) - count(*))"))
+        _shared_decks(repertoires, proposals, piece_size)
+        .where(is_similar | (F.col("partner_size") > piece_size))
+        .groupBy("utag", "partner")
+        .agg(*named(similarity="sum(shared) / (max(size + partner_size) - sum(shared))"))
         .where(F.col("similarity") >= min_similarity)
         .selectExpr("stack(2, utag, partner, partner, utag) AS (utag, neighbour)", "similarity")
     )
     return first_per_group(similar, ["utag"], [F.desc("similarity"), "neighbour"])
 
 
-def _proposals(repertoires: DataFrame) -> DataFrame:
+def _shared_decks(repertoires: DataFrame, proposals: DataFrame, piece_size: int) -> DataFrame:
+    """How many decks each distinct proposal has ``shared``, in one row per piece of the partner's repertoire.
+
+    The smaller repertoire travels to the larger as one list. Very large ones are cut by hash into a power of two
+    of pieces, so that each piece of the larger lies within one of the smaller.
+    """
+    pieces, partner_pieces = (
+        f"shiftleft(1, int(ceil(log2(ceil({size} / {piece_size})))))" for size in ("size", "partner_size")
+    )
+    by_piece = repertoires.groupBy("utag", "size", *named(piece=f"pmod(hash(deck_id), {pieces})"))
+    lists = stage(by_piece.agg(*named(decks="collect_list(deck_id)")))
+    # A player is in two proposals per band at most, so none is a hot key.
+    sent = proposals.repartition("utag").distinct().join(lists.hint("merge"), "utag")
+    partners = lists.selectExpr("utag AS partner", "piece", "decks AS partner_decks")
+    return (
+        sent.withColumn("piece", F.expr(f"explode(sequence(piece, {partner_pieces} - 1, {pieces}))"))
+        .join(partners.hint("merge"), ["partner", "piece"])
+        .withColumn("shared", evaluated_once(F.expr("size(array_intersect(partner_decks, decks))")))
+        .select("utag", "size", "partner", "partner_size", "shared")
+    )
+
+
+def _proposals(repertoires: DataFrame, piece_size: int) -> DataFrame:
     """Players who are side by side in a bucket: the ``utag`` with the smaller repertoire, and its ``partner``."""
     draws = {name: f"min(xxhash64('{name}', band, deck_id))" for name in (*_BUCKET_HASHES, *_ORDER_HASHES)}
     bucket = f"xxhash64({', '.join(_BUCKET_HASHES)}) AS bucket"
-    signatures = (
-        repertoires.selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
+    # A repertoire comes together before it is repeated for every band, unless it is very large.
+    is_large = F.col("size") > piece_size
+    together = repertoires.where(~is_large).repartition(task_count(repertoires.sparkSession), "utag")
+    ordinary, large = (
+        part.selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
         .groupBy("size", "utag", "band")
         .agg(*named(**draws))
-        .selectExpr(bucket, *_ORDER_HASHES, "struct(size, utag) AS player")
+        for part in (together, repertoires.where(is_large))
     )
+    signatures = ordinary.union(large).selectExpr(bucket, *_ORDER_HASHES, "struct(size, utag) AS player")
     paired = in_order(signatures, ["bucket"], [*_ORDER_HASHES, "player"]).scan(before=previous("player")).rows
     return (
         paired.where("before IS NOT NULL")

@@ -176,3 +176,13 @@ def test_scores_that_fit_one_broadcast_do_not_pass_the_driver_in_every_step(larg
     found = rank_by_defeats(literal_table(large, ring, "opposing_deck_id string, deck_id string, win int"))
     assert [score for (score,) in rows_of(found, "score")] == pytest.approx([0.01] * 100, rel=1e-7)
     assert traffic.broadcast_rows <= 2 * len(ring)
+
+
+def test_a_proposal_is_measured_without_a_row_per_deck_however_repertoires_are_cut(large, traffic):
+    random = Random(5)
+    played = [(f"#{number}", str(deck)) for number in range(100) for deck in random.sample(range(150), 20 + number)]
+    sides = literal_table(large, played, "utag string, deck_id string")
+    found = rows_of(traffic.add(find_neighbours(sides)))
+    assert_close_to_best_neighbours(found, played)
+    assert traffic.rows < 20 * len(played)
+    assert rows_of(find_neighbours(sides, piece_size=25)) == found
