@@ -1,8 +1,11 @@
 """How far each leaderboard rank could move with another draw of players, by a clustered Poisson bootstrap.
 
 One player's battles are not independent evidence, so a resample weighs whole players. A player's weights follow
-from a hash of their tag. They are made where they are needed and never shuffled: only a narrow row per player and
-subset moves, however many resamples there are.
+from a hash of their tag. They are made where they are needed and never shuffled.
+
+The subsets are cut into blocks in order of their ids, so that those of one deck fall into few blocks. A deck's players
+are weighed once per block, and their sums are added to all its subsets there. The sums then move as arrays: to be
+ranked with the other blocks' of the same size and resample, and back to their block for the percentiles.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +23,20 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.columns import named
 from ladderlens.operators.joins import join_lookup
-from ladderlens.operators.ordered import in_order, last_known, position, previous
+from ladderlens.operators.ordered import in_order, position
 from ladderlens.operators.standings import holdings_of, rank_all_subsets
 from ladderlens.plans.dataset import Dataset
 from ladderlens.session import ship_with_tasks, task_count
 from ladderlens.settings import SEASON, Settings
+from ladderlens.storage.scratch import stage
 
 ship_with_tasks(__name__)
 
-_SUBSET = ["k", "rank"]
-_APPEARANCES_PER_SALT = 100_000
-_ROWS_AT_ONCE = 2048
+_SUBSETS_PER_BLOCK = 4096
+_APPEARANCES_PER_SALT = 20_000_000
+_ROWS_AT_ONCE = 1024
+_SUMS = "k int, resample int, block bigint, first int, sums binary"
+_BOUNDS = "place bigint, ratio_low double, ratio_high double, rank_low int, rank_high int"
 # The constants of the SplitMix64 generator: its increment, and the shifts and multipliers of its finalizer.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -47,31 +55,17 @@ def bootstrap_ranks(
     ``plays`` are staged totals per deck and player. The share ``tail`` of the resamples lies beyond each end. In a
     resample, a subset without weight has the ratio 0, equal ratios share the best of their ranks, and support is
     not tested again. The result depends on ``seed``, but not on the order or the partitioning of the rows.
+    Ranking one resample takes about 60 bytes of memory per supported subset of one size.
     """
     outer = round(tail * (resamples + 1))
     if not 1 <= outer <= resamples / 2:
         raise ValueError("tail must be below a half, and hold at least one of the resamples")
-    ranked = rank_all_subsets(plays, settings)
-    sums = _appearances(plays, ranked, settings, seed).mapInArrow(
-        partial(_weigh, resamples), "k int, rank bigint, counts array<double>, wins array<double>"
-    )
-    ratios = (
-        sums.repartition(task_count(plays.sparkSession), *_SUBSET)
-        .selectExpr(*_SUBSET, "posexplode(arrays_zip(counts, wins)) AS (resample, summed)")
-        .groupBy(*_SUBSET, "resample")
-        .agg(*named(ratio="nvl(try_divide(sum(summed.wins), sum(summed.counts)), 0D)"))
-    )
-    placed = (
-        in_order(ratios, ["k", "resample"], [F.desc("ratio"), "rank"])
-        .scan(place=position(), better=previous("ratio"))
-        .scan(shared_place=last_known(F.expr("if(ratio <=> better, NULL, int(place))")))
-    )
-    drawn = placed.rows.groupBy(*_SUBSET).agg(
-        *named(ratios="sort_array(collect_list(ratio))", ranks="sort_array(collect_list(shared_place))")
-    )
-    ends = {"low": outer, "high": -outer}
-    bounds = (f"element_at({name}s, {at}) AS {name}_{end}" for name in ("ratio", "rank") for end, at in ends.items())
-    return ranked.join(drawn.selectExpr(*_SUBSET, *bounds), _SUBSET).selectExpr(
+    width = _SUBSETS_PER_BLOCK
+    ranked = _in_blocks(rank_all_subsets(plays, settings), width)
+    sums = _appearances(plays, ranked, settings, seed, width).mapInArrow(partial(_weigh, resamples, width), _SUMS)
+    drawn = sums.groupBy("k", "resample").applyInArrow(_rank, f"{_SUMS}, ranks binary")
+    bounds = drawn.groupBy("block", "k").applyInArrow(lambda draws: _percentiles(outer, width, draws), _BOUNDS)
+    return ranked.join(bounds.hint("merge"), "place").selectExpr(
         "k", "id", "int(rank) AS rank", "count", "win", "ratio_low", "ratio_high", "rank_low", "rank_high"
     )
 
@@ -80,38 +74,147 @@ def poisson_weights(players: np.ndarray, resamples: int) -> np.ndarray:
     """Independent Poisson numbers with mean 1, by player's hash and resample. Each comes from 16 random bits."""
     bits = players.view(np.uint64)[:, None] + _GOLDEN * np.arange(-(-resamples // 4), dtype=np.uint64)
     for shift, multiplier in _MIXING:
-        bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(multiplier)
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(multiplier)
     steps = np.round(2**16 * np.cumsum([math.exp(-1) / math.factorial(value) for value in range(10)]))
     inverse = np.repeat(np.arange(10, dtype=np.uint8), np.diff(steps, prepend=0).astype(int))
-    return inverse[bits.view(np.uint16)[:, :resamples]]
+    return inverse.take(bits.view(np.uint16))[:, :resamples]
 
 
-def _appearances(plays: DataFrame, ranked: DataFrame, settings: Settings, seed: int) -> DataFrame:
-    """The ``count`` and ``win`` of each ``player`` in each ranked subset, sorted by subset within each task.
+def _in_blocks(ranked: DataFrame, width: int) -> DataFrame:
+    """Stage the subsets with a ``place`` from 0 and its ``block``, in which those of one size lie side by side."""
+    by_id = in_order(ranked, [], ["id"]).scan(nth=position()).rows
+    place = f"block * {width} + row_number() OVER (PARTITION BY block ORDER BY k, id) - 1 AS place"
+    return stage(by_id.selectExpr(*ranked.columns, f"(nth - 1) div {width} AS block").selectExpr("*", place))
 
-    A subset is dealt over as many tasks as its appearances fill.
+
+def _appearances(plays: DataFrame, ranked: DataFrame, settings: Settings, seed: int, width: int) -> DataFrame:
+    """Some ``players`` of a deck, and the ``subsets`` that it holds in a block, as ``k * width`` plus their slot there.
+
+    A block is dealt over as many tasks as its appearances fill, and its rows are adjacent within each.
     """
-    salts = ranked.selectExpr(*_SUBSET, f"count div {_APPEARANCES_PER_SALT} + 1 AS salts")
-    held = holdings_of(plays.select("deck_id").distinct(), ranked, settings)
-    held = join_lookup(held, salts, _SUBSET, counts=ranked.selectExpr(*_SUBSET, "decks AS count"))
+    decks = stage(plays.groupBy("deck_id").count())
+    popular = decks.selectExpr("deck_id", f"count div {_ROWS_AT_ONCE} + 1 AS pieces").where("pieces > 1")
+    players = (
+        join_lookup(plays, popular, ["deck_id"], "left", decks)
+        .withColumn("player", F.expr(f"xxhash64({seed}, utag)"))
+        .groupBy("deck_id", *named(piece="pmod(player, nvl(pieces, 1))"))
+        .agg(*named(players="collect_list(struct(player, count, win))"))
+    )
     # A deck has at most 255 subsets, which bounds these lists.
-    lists = held.groupBy("deck_id").agg(*named(subsets="collect_list(struct(k, rank, salts))"))
+    lists = (
+        holdings_of(decks.select("deck_id"), ranked.withColumn("rank", F.col("place")), settings)
+        .groupBy("deck_id", *named(block=f"rank div {width}"))
+        .agg(*named(subsets=f"collect_list(int(k * {width} + rank % {width}))"))
+    )
+    blocks = ranked.groupBy("block").agg(*named(count="sum(count)"))
+    salts = blocks.selectExpr("block", f"count div {_APPEARANCES_PER_SALT} + 1 AS salts")
     return (
-        join_lookup(plays, lists, ["deck_id"])
-        .selectExpr(f"xxhash64({seed}, utag) AS player", "count", "win", "inline(subsets)")
-        .repartition(task_count(plays.sparkSession), *_SUBSET, F.expr("pmod(player, salts)"))
-        .select(*_SUBSET, "player", "count", "win")
-        .sortWithinPartitions(*_SUBSET)
+        join_lookup(join_lookup(players, lists, ["deck_id"], counts=decks), salts, ["block"], counts=blocks)
+        .selectExpr("block", "pmod(xxhash64(deck_id, piece), salts) AS salt", "players", "subsets")
+        .repartition(task_count(plays.sparkSession), "block", "salt")
+        .sortWithinPartitions("block")
+        .drop("salt")
     )
 
 
-def _weigh(resamples: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The weighted counts and wins by resample, for each stretch of rows with one subset."""
-    for rows in (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
-        k, rank, player, count, win = (column.to_numpy() for column in rows.columns)
-        cuts = np.flatnonzero(np.diff(k) | np.diff(rank)) + 1
-        totals, weights = np.array([count, win], float), poisson_weights(player, resamples)
-        sums = np.array(list(map(np.matmul, np.split(totals, cuts, axis=1), np.split(weights, cuts))))
-        offsets, subsets = resamples * np.arange(len(sums) + 1), rows.select(_SUBSET).take(np.append(0, cuts))
-        counts, wins = (pa.ListArray.from_arrays(offsets, sums[:, measure].ravel()) for measure in (0, 1))
-        yield subsets.append_column("counts", counts).append_column("wins", wins)
+def _weigh(resamples: int, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weighted counts and wins of a block's subsets from the ``first`` slot on, by size and resample."""
+    for block, stretches in groupby(_stretches(batches), itemgetter(0)):
+        sums, sizes = np.zeros((width, 2, resamples)), np.zeros(width, int)
+        for _, rows in stretches:
+            of_decks = _deck_sums(rows["players"], resamples)
+            k, slots = np.divmod(rows["subsets"].flatten().to_numpy(), width)
+            sizes[slots] = k
+            decks = np.repeat(np.arange(len(rows)), rows["subsets"].value_lengths())[np.argsort(slots)]
+            held, holders = np.unique(slots, return_counts=True)
+            for lists, items in _by_length(holders):
+                sums[held[lists]] += of_decks[decks[items]].sum(axis=1)
+        for k in np.unique(sizes[sizes > 0]):
+            first, last = np.flatnonzero(sizes == k)[[0, -1]]
+            by_resample = _narrowed(sums[first : last + 1]).T
+            yield pa.record_batch(
+                {
+                    "k": np.full(resamples, k, np.int32),
+                    "resample": np.arange(resamples, dtype=np.int32),
+                    "block": np.full(resamples, block),
+                    "first": np.full(resamples, first, np.int32),
+                    "sums": list(map(_packed, by_resample)),
+                }
+            )
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Rows of one block at a time, with few enough players and subsets to have all their resamples in memory."""
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        players, subsets = (batch[name].value_lengths().to_numpy() for name in ("players", "subsets"))
+        cuts = np.flatnonzero(np.diff(blocks) | np.diff(np.cumsum(players + subsets) // (4 * _ROWS_AT_ONCE))) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield blocks[start], batch[start:end]
+
+
+def _deck_sums(players: pa.ListArray, resamples: int) -> np.ndarray:
+    """The weighted count and win of each list of players, by resample."""
+    player, count, win = (column.to_numpy() for column in players.flatten().flatten())
+    totals, weights = np.array([count, win], float), poisson_weights(player, resamples)
+    sums = np.empty((len(players), 2, resamples))
+    for lists, items in _by_length(players.value_lengths().to_numpy()):
+        sums[lists] = np.ascontiguousarray(totals[:, items].swapaxes(0, 1)) @ weights[items].astype(float)
+    return sums
+
+
+def _by_length(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of lists laid end to end, those of each length with the positions of their items, which form a matrix."""
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        lists = np.flatnonzero(lengths == length)
+        yield lists, starts[lists, None] + np.arange(length)
+
+
+def _rank(parts: pa.Table) -> pa.Table:
+    """Each block's whole ``sums`` in one size and resample, and its ``ranks`` among all blocks."""
+    rows, ratios = [], []
+    for _, of_block in groupby(sorted(parts.to_pylist(), key=itemgetter("block", "first")), itemgetter("block")):
+        row, *others = of_block
+        if others:
+            shifted = [(part["first"] - row["first"], _unpacked(part["sums"], 2)) for part in (row, *others)]
+            sums = np.zeros((2, max(start + part.shape[1] for start, part in shifted)), np.int64)
+            for start, part in shifted:
+                sums[:, start : start + part.shape[1]] += part
+            row["sums"] = _packed(_narrowed(sums))
+        rows.append(row)
+        ratios.append(_ratios(row["sums"]))
+    _, levels, ties = np.unique(np.concatenate(ratios), return_inverse=True, return_counts=True)
+    ranks = _narrowed(len(levels) - np.cumsum(ties) + 1)[levels]
+    packed = list(map(_packed, np.split(ranks, np.cumsum(list(map(len, ratios)))[:-1])))
+    return pa.Table.from_pylist(rows, parts.schema).append_column("ranks", pa.array(packed))
+
+
+def _percentiles(outer: int, width: int, draws: pa.Table) -> pa.Table:
+    """The ``outer``-th lowest and highest ratio and rank of the subsets of one size in one block."""
+    ratios = np.column_stack([_ratios(sums) for sums in draws["sums"].to_pylist()])
+    ranks = np.column_stack([_unpacked(ranks, 1)[0].astype(np.int32) for ranks in draws["ranks"].to_pylist()])
+    bounds = {"place": width * draws["block"][0].as_py() + draws["first"][0].as_py() + np.arange(len(ratios))}
+    for name, drawn in {"ratio": ratios, "rank": ranks}.items():
+        drawn.sort()
+        bounds |= {f"{name}_low": drawn[:, outer - 1], f"{name}_high": drawn[:, -outer]}
+    return pa.table(bounds)
+
+
+def _ratios(sums: bytes) -> np.ndarray:
+    counts, wins = _unpacked(sums, 2).astype(float)
+    return np.divide(wins, counts, out=np.zeros(len(wins)), where=counts != 0)
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest signed type that holds them."""
+    return numbers.astype(np.min_scalar_type(-1 - int(np.abs(numbers).max())).newbyteorder("<"))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return bytes([numbers.itemsize]) + numbers.tobytes()
+
+
+def _unpacked(packed: bytes, rows: int) -> np.ndarray:
+    return np.frombuffer(packed, f"<i{packed[0]}", offset=1).reshape(rows, -1)

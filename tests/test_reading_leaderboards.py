@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from fractions import Fraction
+from itertools import combinations
 from math import comb
 from random import Random
 
@@ -131,3 +132,33 @@ def test_intervals_cover_planted_ratios_and_do_not_depend_on_the_plan(spark, lar
     assert 0.82 <= np.mean([low <= truth[deck] <= high for _, deck, _, _, _, low, high, _, _ in found]) <= 0.96
     monkeypatch.setattr(intervals, "_APPEARANCES_PER_SALT", 100)
     assert rows_of(bootstrap_ranks(plays_of(large, rows[::-1]), settings, resamples=99)) == found
+
+
+def test_intervals_equal_a_plain_bootstrap_without_a_row_per_subset_and_resample(large, traffic, monkeypatch):
+    """A few players have so many appearances, or such odd wins, that their sums need wider numbers."""
+    random, settings = Random(3), replace(SEASON, sizes=(6, 8), min_count=1, min_players=1)
+    decks = [sorted(random.sample([f"{card:02}" for card in range(12)], 8)) for _ in range(30)]
+    rows = [
+        (deck, player, count := random.choice([1, 2, 3, 200, 40_000]), random.randint(-1, count))
+        for deck in sorted(set(map(tuple, decks)))
+        for player in random.sample(range(40), random.randint(1, 5))
+    ]
+    plays = plays_of(large, [("".join(deck), str(player), *totals) for deck, player, *totals in rows])
+    found = rows_of(traffic.add(bootstrap_ranks(plays, settings)))
+    assert traffic.rows < 299 * len(found)
+
+    hashes = rows_of(large.range(40), "id", "xxhash64(0, string(id))")
+    weights, sums = poisson_weights(np.array(hashes)[:, 1].copy(), 299), {}
+    for deck, player, *totals in rows:
+        for subset in map("".join, [deck, *combinations(deck, 6)]):
+            sums[subset] = sums.get(subset, 0) + np.outer(totals, weights[player])
+    expected = []
+    for k in settings.sizes:
+        ids = sorted(subset for subset in sums if len(subset) == 2 * k)
+        ratios = np.array([sums[subset][1] / np.maximum(sums[subset][0], 1) for subset in ids])
+        ranks = np.array([1 + (ratios > own).sum(axis=0) for own in ratios])
+        expected += zip(ids, *np.sort(ratios).T[[14, -15]], *np.sort(ranks).T[[14, -15]], strict=True)
+    assert [(row[1], *row[5:]) for row in found] == expected
+    monkeypatch.setattr(intervals, "_SUBSETS_PER_BLOCK", 100)
+    monkeypatch.setattr(intervals, "_APPEARANCES_PER_SALT", 500_000)
+    assert rows_of(bootstrap_ranks(plays, settings)) == found
