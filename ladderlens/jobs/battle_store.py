@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ladderlens.functions.columns import json_literal, named
 from ladderlens.functions.times import SECONDS_PER_DAY, day_start, utc_day, utc_month
 from ladderlens.operators.dedup import drop_exact_duplicates, mark_near_duplicates
-from ladderlens.operators.joins import join_lookup
+from ladderlens.operators.joins import broadcast_if_small, join_lookup
 from ladderlens.operators.sightings import FINGERPRINT, flatten_sightings, played_after, valid_sightings
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import SEASON, Settings
@@ -31,6 +31,7 @@ from ladderlens.storage.scratch import scratch_path, stage
 from ladderlens.storage.snapshots import Snapshot, SnapshotTable
 
 _RECORD = ("rec_id", *BATTLE_FIELDS)
+_KEYS = ("rec_id", "ts", "date", *FINGERPRINT)
 _CELL = ("round", "tag_low", "tag_high", "cell")
 
 
@@ -62,8 +63,16 @@ class BattleStore:
         latest = self.table.latest()
         stored_days, version = (set(latest.folders), latest.version + 1) if latest else (set(), 0)
         arrived = played_after(valid_sightings(load.select(*_RECORD)), settings.cutoff)
-        arrived = arrived.selectExpr("*", "string(NULL) AS old_state")
-        rows = self._changes(arrived, stored_days, settings) if stored_days else _additions(arrived, settings)
+        columns = dict.fromkeys([*_RECORD, *_KEYS])
+        arrived = stage(arrived.select(*columns, F.monotonically_increasing_id().alias("serial")))
+        # Duplicates are found among the keys alone, so that a whole record is only shuffled to its day.
+        keys = arrived.selectExpr(*_KEYS, "serial", "string(NULL) AS old_state")
+        is_late = F.arrays_overlap(_days_in_reach(settings), json_literal(sorted(stored_days), "array<date>"))
+        neighbours = stage(self._neighbours(keys.where(is_late), settings)) if stored_days else None
+        survivors = stage(_with_state(keys, settings, neighbours).select("rec_id", "ts", "serial", "state"))
+        rows = _additions(arrived, survivors)
+        if stored_days:
+            rows = rows.unionByName(_revisions(neighbours, survivors.where(is_late)), allowMissingColumns=True)
         expired = {day for day in stored_days if day < settings.cutoff.date().isoformat()}
         self.table.commit(name, rows.withColumn("version", F.lit(version)), replace=expired)
 
@@ -85,21 +94,6 @@ class BattleStore:
         revised = join_lookup(rows.where("NOT is_revision"), latest, ["rec_id"], "left")
         return flatten_sightings(revised.selectExpr(*_RECORD, "coalesce(revised, state) AS state"))
 
-    def _changes(self, arrived: DataFrame, stored_days: set[str], settings: Settings) -> DataFrame:
-        """The load's additions, and revisions for the stored sightings whose state it changes."""
-        known_days = json_literal(sorted(stored_days), "array<date>")
-        late = arrived.where(F.arrays_overlap(_days_in_reach(settings), known_days))
-        neighbours = stage(self._neighbours(late, settings))
-        survivors = _with_state(late, settings, neighbours)
-        revisions = (
-            neighbours.where("revisable")
-            .join(survivors.select("rec_id", "state"), "rec_id", "left")
-            .fillna("deleted", ["state"])
-            .where("state <> old_state")
-            .selectExpr("rec_id", "ts", "state", "true AS is_revision")
-        )
-        return _additions(arrived, settings, neighbours).unionByName(revisions, allowMissingColumns=True)
-
     def _neighbours(self, late: DataFrame, settings: Settings) -> DataFrame:
         """The keys of the stored sightings that are close to a late one, or to the cutoff.
 
@@ -118,7 +112,7 @@ class BattleStore:
         reached = late.select(F.explode(_days_in_reach(settings)).alias("day")).distinct()
         days = {row[0] for row in reached.selectExpr("string(day)").collect()}
         days |= {settings.cutoff.date().isoformat(), edge.date().isoformat()}
-        stored = self._sightings(days).selectExpr("rec_id", "ts", "date", *FINGERPRINT, "state AS old_state")
+        stored = self._sightings(days).selectExpr(*_KEYS, "state AS old_state")
         at_cutoff = F.col("ts") <= F.lit(edge)
         return (
             join_lookup(stored.withColumn("cell", F.expr(cell)), cells, _CELL, "left")
@@ -136,9 +130,31 @@ def _with_state(arrived: DataFrame, settings: Settings, neighbours: DataFrame |
     return marked.selectExpr("*", "if(near_duplicate, 'suppressed', 'kept') AS state")
 
 
-def _additions(arrived: DataFrame, settings: Settings, neighbours: DataFrame | None = None) -> DataFrame:
-    new = _with_state(arrived, settings, neighbours).where("old_state IS NULL")
-    return new.selectExpr(*_RECORD, "ts", "state", "false AS is_revision")
+def _additions(arrived: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The whole records of the surviving arrivals. Their states come to them as two bits each, by ``serial``.
+
+    So the records stay where they are for as long as those bits fit a broadcast, which is tens of millions of rows.
+    """
+    word, bit = "serial div 64 AS word", "shiftleft(1L, int(serial % 64))"
+    masks = (
+        survivors.where("serial IS NOT NULL")
+        .groupBy(F.expr(word))
+        .agg(*named(surviving=f"bit_or({bit})", kept=f"bit_or(if(state = 'kept', {bit}, 0L))"))
+    )
+    new = arrived.selectExpr("*", word).join(broadcast_if_small(masks), "word").where(f"(surviving & {bit}) <> 0")
+    state = f"if((kept & {bit}) <> 0, 'kept', 'suppressed') AS state"
+    return new.selectExpr(*_RECORD, "ts", state, "false AS is_revision")
+
+
+def _revisions(neighbours: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The new states of the stored sightings whose state a load changes."""
+    return (
+        neighbours.where("revisable")
+        .join(survivors.select("rec_id", "state"), "rec_id", "left")
+        .fillna("deleted", ["state"])
+        .where("state <> old_state")
+        .selectExpr("rec_id", "ts", "state", "true AS is_revision")
+    )
 
 
 def _reach(settings: Settings) -> int:

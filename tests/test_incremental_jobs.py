@@ -15,6 +15,7 @@ from ladderlens.jobs.battle_store import BattleStore
 from ladderlens.jobs.daily_totals import DailyDeckTotals
 from ladderlens.jobs.profiles import ProfileTable
 from ladderlens.jobs.sampling import battle_sample, sample_pairings
+from ladderlens.operators.joins import BROADCAST_LIMIT_KEY
 from ladderlens.operators.totals import roll_up
 from ladderlens.storage.revisions import RevisedTable
 from tests.builders import DAY, DECK_A, DECK_B, HOUR, at, battle, battles_of, player, rows_of, table_of
@@ -147,3 +148,15 @@ def test_sampling_and_cleaning_commute(spark, folders):
     assert sample.dtypes == battles.dtypes
     cleaned_first = sample_pairings(clean_sightings(battles, SEASON).select(*battles.columns), 0.5, seed=3)
     assert rows_of(clean_sightings(sample, SEASON), "rec_id") == rows_of(cleaned_first, "rec_id")
+
+
+def test_whole_records_are_not_shuffled_to_find_duplicates(large, traffic, tmp_path, monkeypatch):
+    """Each battle comes with a redelivered copy and a near duplicate, and its long mode is made up for the test."""
+    large.conf.set(BROADCAST_LIMIT_KEY, 10_000)
+    store = BattleStore(large, str(tmp_path / "store"))
+    commit, mode = store.table.commit, "m" * 10_000
+    monkeypatch.setattr(store.table, "commit", lambda name, rows, replace: commit(name, traffic.add(rows), replace))
+    load = [battle(60 * n + 5 * late, rec_id=2 * n + late, mode=mode) for n in range(70) for late in (0, 0, 1)]
+    assert merge(large, store, "load", *load) == list(range(0, 140, 2))
+    assert rows_of(store.table.read(), "state", "mode") == [("kept", mode)] * 70 + [("suppressed", mode)] * 70
+    assert traffic.shuffled_bytes < len(load) * len(mode) / 10
