@@ -25,7 +25,7 @@ from ladderlens.storage.scratch import stage, stage_and_measure
 
 Expansion = Callable[[DataFrame, str, Iterable[int]], DataFrame]
 
-_PLAYER_BIT = "shiftleft(1L, pmod(hash(utag), 64))"
+PLAYER_BIT = "shiftleft(1L, pmod(hash(utag), 64))"
 
 
 def supported_subsets(
@@ -44,7 +44,7 @@ def supported_subsets(
         ``nbplayers``, which stops at the player cap, or at ``min_players`` if there is no cap.
     """
     cap = settings.player_cap or settings.min_players
-    decks = roll_up(plays, [*by, "deck_id"], *named(most_players="count(*)", player_bits=f"bit_or({_PLAYER_BIT})"))
+    decks = roll_up(plays, [*by, "deck_id"], *named(most_players="count(*)", player_bits=f"bit_or({PLAYER_BIT})"))
     totals = roll_up(
         expand(decks, "deck_id", settings.sizes),
         [*by, "k", "id"],

@@ -1,9 +1,10 @@
 """A leaderboard that follows the stream of clean battles, as a table and as the JSON report.
 
 Two queries share the work, because a stream cannot both settle duplicates and keep updating totals.
-The first sums each batch of clean battles per deck. The second expands those sums to subsets, adds them
-to keyed state, and appends the totals that changed to the stored statistics. So a batch writes in
-proportion to its own decks, however long the history is. Only ranking reads all supported subsets.
+The first sums each batch of clean battles per deck. The second adds those sums to keyed state, expands the
+decks' totals to subsets, and appends the subsets that changed to the stored statistics. State is kept per deck,
+since there are about a hundred times as many subsets and most never reach support. So a batch writes in
+proportion to its own decks, however long the history is. It reads all decks' totals and all supported subsets.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from ladderlens.functions.columns import named
 from ladderlens.functions.rates import rounded_percent
 from ladderlens.functions.times import SECONDS_PER_DAY
 from ladderlens.operators.breakdowns import loadout_code_totals, with_listed_codes
+from ladderlens.operators.joins import broadcast_limit, join_lookup
 from ladderlens.operators.leaderboard import FIGURES, best_per_size, with_rates
 from ladderlens.operators.ranking import first_per_group
 from ladderlens.operators.sides import to_eligible_sides
 from ladderlens.operators.subsets import subsets_by_position
+from ladderlens.operators.support import PLAYER_BIT
 from ladderlens.operators.totals import SUBSET_MEASURES, is_supported, roll_up, tally
 from ladderlens.plans.dataset import Dataset
 from ladderlens.settings import DECK_SIZE, SEASON, Settings
@@ -28,7 +31,7 @@ from ladderlens.sources.report import save_report
 from ladderlens.sources.schemas import TABLE_SCHEMAS
 from ladderlens.sources.tables import literal_table
 from ladderlens.storage.revisions import RevisedTable
-from ladderlens.storage.scratch import stage
+from ladderlens.storage.scratch import stage, stage_and_measure
 from ladderlens.storage.snapshots import SnapshotTable
 from ladderlens.streaming.dedup import battles_in_time_order, set_aside
 from ladderlens.streaming.feed import Feed
@@ -40,24 +43,28 @@ from ladderlens.streaming.sinks import each_batch_once, relay
 _KEY = ["k", "id", "loadout", "code"]
 _DECKS_SCHEMA = (
     "deck_id string, loadout string, code string, count bigint, win bigint, advantage_sum double, league int, "
-    "ctrophy int, won bigint, players binary"
+    "ctrophy int, won bigint, players binary, player_bits bigint"
 )
+# The ids of all subsets of one deck take less than this.
+_SUBSET_BYTES_PER_DECK = 4096
 
 
 def follow_leaderboard(feed: Feed, folder: str, settings: Settings, report_path: str | None = None) -> DataFrame:
     """Upsert the supported subsets into ``<folder>/statistics``, and publish ``<folder>/leaderboard``.
 
-    If there is a ``report_path``, each batch also replaces the JSON report there. Subsets without support
-    stay in the state, so one that reaches it late has all its appearances. Players are held in the
+    If there is a ``report_path``, each batch also replaces the JSON report there. Every deck stays in
+    the state, so a subset that reaches support late has all its appearances. Players are held in the
     smallest theta sketch that counts exactly up to the player cap. Unusable rows go to ``<folder>/set_aside``.
     """
     if settings.player_cap is None:
         raise ValueError("a live leaderboard needs a player cap, or its state would grow without bound")
     sketch_bits = max(4, settings.player_cap.bit_length())
+    all_players = f"theta_union_agg(players, {sketch_bits})"
 
     def per_deck(sides: DataFrame) -> DataFrame:
         plays = stage(tally(sides, ["deck_id", "utag", "evo", "tower"], [*SUBSET_MEASURES, "won"]))
-        decks = roll_up(plays, ["deck_id"], *named(players=f"theta_sketch_agg(xxhash64(utag), {sketch_bits})"))
+        players = named(players=f"theta_sketch_agg(xxhash64(utag), {sketch_bits})", player_bits=f"bit_or({PLAYER_BIT})")
+        decks = roll_up(plays, ["deck_id"], *players)
         codes = loadout_code_totals(plays).drop("winrate").withColumnRenamed("part", "loadout")
         return decks.unionByName(codes, allowMissingColumns=True)
 
@@ -68,23 +75,28 @@ def follow_leaderboard(feed: Feed, folder: str, settings: Settings, report_path:
         if report_path:
             save_report(_with_breakdowns(table.read(), statistics), report_path, settings.sizes)
 
-    def upsert(changed: DataFrame, number: int) -> None:
-        table, changed = live_statistics(changed.sparkSession, folder), changed.withColumn("batch", F.lit(number))
+    def upsert(totals: DataFrame, number: int) -> None:
+        spark, totals = totals.sparkSession, totals.withColumn("batch", F.lit(number))
+        played = totals.where("loadout IS NULL")
+        decks = RevisedTable(spark, f"{folder}/deck_totals", partial(_latest, ["deck_id"]))
+        decks.revise(str(number), played)
+        subsets = _changed_subsets(decks.read(), played, number, settings, all_players)
+        codes = totals.where("loadout IS NOT NULL").selectExpr(
+            f"{DECK_SIZE} AS k", "deck_id AS id", "* EXCEPT (deck_id, players, player_bits)"
+        )
+        table, changed = live_statistics(spark, folder), codes.unionByName(subsets, allowMissingColumns=True)
         publish(table.preview(changed), str(number))
         table.revise(str(number), changed)
 
     sides = to_eligible_sides(battles_in_time_order(feed, settings, ["evo", "tower"]), settings)
     decks = relay(sides, per_deck, _DECKS_SCHEMA, f"{folder}/decks", set_aside(feed, folder))
-    players = f"least(theta_sketch_estimate(theta_union_agg(players, {sketch_bits})), {settings.player_cap})"
-    subsets = subsets_by_position(decks.where("loadout IS NULL"), "deck_id", settings.sizes)
-    codes = decks.where("loadout IS NOT NULL").selectExpr("*", f"{DECK_SIZE} AS k", "deck_id AS id")
-    running = roll_up(subsets.unionByName(codes), _KEY, *named(nbplayers=players))
-    stored = running.where(f"loadout IS NOT NULL OR {is_supported(settings, 'nbplayers')}")
-    each_batch_once(stored, f"{folder}/statistics", upsert, output_mode="update")
+    players = named(players=all_players, player_bits="bit_or(player_bits)")
+    running = roll_up(decks, ["deck_id", "loadout", "code"], *players)
+    each_batch_once(running, f"{folder}/statistics", upsert, output_mode="update")
 
     leaderboard = SnapshotTable(feed.spark, f"{folder}/leaderboard")
     if not leaderboard.latest():
-        publish(literal_table(feed.spark, [], running.schema.toDDL()), "nothing yet")
+        publish(literal_table(feed.spark, [], f"k int, id string, nbplayers bigint, {_DECKS_SCHEMA}"), "nothing yet")
     return leaderboard.read()
 
 
@@ -106,7 +118,7 @@ def follow_log(
 
 def live_statistics(spark: SparkSession, folder: str) -> RevisedTable:
     """The running totals that `follow_leaderboard` keeps in ``folder``."""
-    return RevisedTable(spark, f"{folder}/statistics", partial(first_per_group, keys=_KEY, order=[F.desc("batch")]))
+    return RevisedTable(spark, f"{folder}/statistics", partial(_latest, _KEY))
 
 
 def stream_best_decks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +126,38 @@ def stream_best_decks(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(Dataset(spark, data_dir), partial(follow_leaderboard, settings=SEASON), "battles")
 
 
+def _latest(keys: list[str], revisions: DataFrame) -> DataFrame:
+    return first_per_group(revisions, keys, [F.desc("batch")])
+
+
+def _changed_subsets(decks: DataFrame, played: DataFrame, batch: int, settings: Settings, union: str) -> DataFrame:
+    """The totals over all ``decks`` of the supported subsets that those ``played`` in the latest ``batch`` hold.
+
+    A subset has at least the players of any of its decks, and at least as many as ``player_bits``. That nearly always
+    reaches the cap, so the costly ``union`` of the decks' sketches is only taken for the few others.
+    """
+    cap = settings.player_cap
+    decks = stage(decks.withColumn("nbplayers", F.expr(f"least(theta_sketch_estimate(players), {cap})")))
+    expanded = subsets_by_position(decks.drop("players"), "deck_id", settings.sizes)
+    if played.count() * _SUBSET_BYTES_PER_DECK <= broadcast_limit(decks.sparkSession):
+        touched = subsets_by_position(played.select("deck_id"), "deck_id", settings.sizes)
+        expanded = expanded.join(F.broadcast(touched.select("id")), "id", "semi")
+    fewest = f"least(greatest(max(nbplayers), bit_count(bit_or(player_bits))), {cap})"
+    totals = roll_up(expanded, ["k", "id"], *named(batch="max(batch)", decks="count(*)", nbplayers=fewest))
+    frequent, measured = stage_and_measure(
+        totals.where(f"batch = {batch} AND count >= {settings.min_count}"),
+        doubtful_sizes=f"collect_set(if(nbplayers < {cap}, k, NULL))",
+    )
+    if measured["doubtful_sizes"]:
+        doubtful, counts = frequent.where(f"nbplayers < {cap}"), frequent.selectExpr("id", "decks AS count")
+        niche = subsets_by_position(decks.where(f"nbplayers < {cap}"), "deck_id", measured["doubtful_sizes"])
+        held = join_lookup(niche.select("id", "deck_id", "players"), doubtful.select("id"), ["id"], "semi", counts)
+        counted = held.groupBy("id").agg(*named(nbplayers=f"least(theta_sketch_estimate({union}), {cap})"))
+        resolved = stage(doubtful.drop("nbplayers").join(counted, "id"))
+        frequent = frequent.where(f"nbplayers = {cap}").unionByName(resolved)
+    return frequent.where(is_supported(settings, "nbplayers")).drop("decks")
+
+
 def _with_breakdowns(leaderboard: DataFrame, statistics: DataFrame) -> DataFrame:
     """A leaderboard has at most ``top_n`` full decks, which bounds the broadcast."""
     reported = F.broadcast(leaderboard.where(f"k = {DECK_SIZE}").select("id"))

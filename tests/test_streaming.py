@@ -21,7 +21,20 @@ from ladderlens.streaming.ingest import ingest_log
 from ladderlens.streaming.live_leaderboard import follow_leaderboard, follow_log
 from ladderlens.streaming.sinks import append, fold
 from ladderlens.streaming.windows import emit_player_sessions
-from tests.builders import DAY, DECK_A, HOUR, as_line, at, battle, battles_of, mirrored, player, rows_of, table_of
+from tests.builders import (
+    DAY,
+    DECK_A,
+    DECK_B,
+    HOUR,
+    as_line,
+    at,
+    battle,
+    battles_of,
+    mirrored,
+    player,
+    rows_of,
+    table_of,
+)
 
 
 @pytest.fixture
@@ -222,3 +235,15 @@ def test_ingestion_takes_each_file_once(session, folder, tmp_path):
     assert tally == [("a.ndjson", 4, 1, 2, 1, at(-900 * DAY), at(5)), ("b.ndjson", 1, 0, 0, 1, None, None)]
     assert session.read.parquet(f"{folder}/rows").count() == 2
     assert rows_of(session.read.parquet(f"{folder}/quarantine"), "reason") == [("few_players",), ("malformed",)]
+
+
+def test_the_live_leaderboard_keeps_state_per_deck_and_joins_decks_of_different_batches(session, feed, folder):
+    """The two decks share the cards 05 to 08, and the player #A."""
+    settings = replace(SEASON, sizes=(4,), min_count=3, min_players=3)
+    deliver(feed, battle(0, second=player("#B"), rec_id=1), battle(2 * DAY, player("#A", touch=0), rec_id=2))
+    assert not rows_of(follow_leaderboard(feed, folder, settings))
+    deliver(feed, battle(3 * DAY, player("#A", DECK_B), player("#C", DECK_B), rec_id=3))
+    feed.close()
+    leaderboard = follow_leaderboard(feed, folder, settings)
+    assert rows_of(leaderboard, "id", "count", "win", "nbplayers") == [("05060708", 4, 2, 3)]
+    assert session.read.format("statestore").load(f"{folder}/statistics.checkpoint").count() < 10
