@@ -1,7 +1,7 @@
 """Encoding texts as BPE ids through a table of their distinct words, and decoding ids through a table of pieces.
 
-Spark splits the texts and counts their words, and each distinct word is encoded once. Its ids then return to
-all its positions by two joins:
+Spark cuts the texts into words and adds up their counts per batch, and each distinct word is encoded once. Its ids
+then return to all its positions by two joins:
 
 * The most frequent words, as many as fit one broadcast, are joined where the texts lie. So no word is a hot key.
   The texts are staged in blocks, as ids with a *gap* for each other word.
@@ -34,7 +34,7 @@ from ladderlens.llm.frames import (
     unboxed,
 )
 from ladderlens.llm.texts import offsets_of, slices
-from ladderlens.llm.tokenizing import task_tokenizer
+from ladderlens.llm.tokenizing import Encoder
 from ladderlens.llm.vocabulary import Vocabulary
 from ladderlens.operators.joins import broadcast_limit
 from ladderlens.session import overridden
@@ -45,7 +45,7 @@ Batches = Iterable[pa.RecordBatch]
 _ENCODED = "doc_id bigint, ids array<int>, id_bytes binary"
 _DECODED = "make_valid_utf8(string(pieces))"
 _BYTES_PER_CALL = 256 * 1024
-_ITEMS_PER_JOIN = 512 * 1024
+_ITEMS_PER_JOIN = 1024 * 1024
 # What a broadcast hash table takes for an entry, besides its word and its ids.
 _ENTRY_BYTES = 32
 # Words are admitted to the broadcast in grades of frequency, of which there are about a thousand at most.
@@ -60,7 +60,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 2_0
 
     A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Every input row gives one
     row, whatever its id and however often it is repeated, so an empty table stays empty. Other columns are
-    ignored. While it is split, a text needs about twenty times its size in the JVM, and each word is encoded
+    ignored. While it is split, a text needs up to twenty times its size in memory, and each word is encoded
     whole, however long. A block has about ``block_words``; larger ones make fewer files and take more memory.
     """
     return _encoded(docs, vocabulary, block_words, iter, _ENCODED)
@@ -88,11 +88,11 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, block_words: int = 2_000
 
 
 def word_table(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` of the lists ``words``, its ``count``, and the ``bytes`` of its ids."""
+    """Each distinct ``word`` among the ``words`` of the texts, its ``count``, and the ``bytes`` of its ids."""
     spark = split.sparkSession
     encode = partial(_encode_words, spark.sparkContext.broadcast(vocabulary.definition), vocabulary.id_type)
-    # Ahead of an inner explosion, Catalyst would split each text once more just to see whether it has words.
-    counted = split.selectExpr("explode_outer(words) AS word").groupBy(F.expr("nvl(word, '') AS word")).count()
+    tallies = split.select("words").mapInArrow(partial(_count_words, vocabulary.delimiter), "word string, count bigint")
+    counted = tallies.groupBy("word").agg(F.sum("count").alias("count"))
     # Each task then has the words of exactly one bucket.
     with fixed_tasks(spark):
         return stage_in_buckets(counted.mapInArrow(encode, "word string, count bigint, bytes binary"), "word")
@@ -109,7 +109,8 @@ def _encoded(
         table = word_table(split, vocabulary)
         is_frequent = F.expr(_GRADE).isin(_grades_to_broadcast(table))
         frequent = table.where(is_frequent).select("word", "bytes").toArrow().combine_chunks()
-        look_up = partial(_join_frequent, spark.sparkContext.broadcast(frequent), id_type, block_words)
+        shared = spark.sparkContext.broadcast(frequent)
+        look_up = partial(_join_frequent, shared, vocabulary.delimiter, id_type, block_words)
         gapped = split.mapInArrow(look_up, "block bigint, doc_id bigint, bytes binary, gap int, rare array<string>")
         blocks = stage_in_buckets(gapped, "block")
     gaps = blocks.selectExpr("block", "gap", "posexplode(rare) AS (place, word)")
@@ -139,22 +140,45 @@ def _grades_to_broadcast(table: DataFrame) -> list[int]:
     return grades
 
 
+def _as_lists(delimiter: bytes, batches: Batches) -> Batches:
+    """The batches with each text's ``words`` as a list of strings."""
+    for batch in batches:
+        words = pc.split_pattern(batch["words"], delimiter)
+        lists = pa.ListArray.from_arrays(words.offsets, words.values.cast(pa.binary()).view(pa.string()))
+        yield batch.drop_columns("words").append_column("words", lists)
+
+
+def _count_words(delimiter: bytes, batches: Batches) -> Batches:
+    for batch in _as_lists(delimiter, batches):
+        yield pa.record_batch(batch["words"].flatten().value_counts().flatten(), ["word", "count"])
+    release_memory()
+
+
 def _encode_words(definition: Broadcast, id_type: np.dtype, batches: Batches) -> Batches:
-    tokenizer = None
+    encoder = None
     for batch in batches:
-        tokenizer = tokenizer or task_tokenizer(definition.value)
+        # No word comes twice, so there is nothing to remember.
+        encoder = encoder or Encoder(definition.value, memo_bytes=0)
         for some in slices(pc.binary_length(batch["word"]).to_numpy() + _ENTRY_BYTES, _BYTES_PER_CALL):
-            encodings = tokenizer.encode_batch_fast(batch["word"][some].to_pylist(), add_special_tokens=False)
-            ids = [np.array(encoding.ids, id_type).tobytes() for encoding in encodings]
-            yield batch[some].append_column("bytes", pa.array(ids, pa.binary()))
-    del tokenizer
+            ids = encoder.encode(batch["word"][some])
+            offsets = offsets_of(pc.list_value_length(ids).to_numpy())
+            yield batch[some].append_column("bytes", _packed(offsets, ids.flatten().to_numpy().astype(id_type)))
+    del encoder
     release_memory()
 
 
-def _join_frequent(table: Broadcast, id_type: np.dtype, block_words: int, batches: Batches) -> Batches:
+def _packed(offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """The bytes of the ids between each two offsets."""
+    buffers = map(pa.py_buffer, ((ids.itemsize * offsets).astype(np.int32), ids))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
+def _join_frequent(
+    table: Broadcast, delimiter: bytes, id_type: np.dtype, block_words: int, batches: Batches
+) -> Batches:
     """Each text's ``bytes`` with the greatest id in its gaps, their ``rare`` words, and the number of the first."""
     block, words_done, gaps_done = TaskContext.get().partitionId() << 32, 0, 0
-    for rows, offsets, found in _joined_lists(batches, "words", table.value):
+    for rows, offsets, found in _joined_lists(_as_lists(delimiter, batches), "words", table.value):
         missing = pc.indices_nonzero(found.is_null()).to_numpy()
         gapped = pa.ListArray.from_arrays(offsets, found.fill_null(b"\xff" * id_type.itemsize))
         rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets), rows["words"].flatten().take(missing))
@@ -190,7 +214,13 @@ def _joined_lists(
     for batch in batches:
         sizes = pc.list_value_length(batch[name]).fill_null(0).to_numpy()
         for some in slices(sizes, _ITEMS_PER_JOIN):
-            yield batch[some], offsets_of(sizes[some]), values.take(pc.index_in(batch[name][some].flatten(), keys))
+            items = batch[name][some].flatten().dictionary_encode()
+            # Arrow builds its hash table anew for every call, so it is built of these few items and not of the keys.
+            asked = pc.index_in(keys, items.dictionary).fill_null(-1).to_numpy()
+            places, known = np.full(len(items.dictionary), -1), np.flatnonzero(asked >= 0)
+            places[asked[known]] = known
+            found = values.take(pa.array(places, mask=places < 0))
+            yield batch[some], offsets_of(sizes[some]), found.take(items.indices)
     release_memory()
 
 
@@ -205,6 +235,5 @@ def _fill_gaps(id_type: np.dtype, texts: pa.Table, fills: pa.Table) -> Batches:
         ids = np.repeat(known, widths).astype("<i4")
         ids[np.repeat(is_gap, widths)] = np.frombuffer(b"".join(filling.to_pylist()), id_type)
         offsets = offsets_of(widths)[offsets_of(list(map(len, gapped))) // id_type.itemsize].astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(gapped), [None, *map(pa.py_buffer, (4 * offsets, ids))])
-        doc_ids = texts["doc_id"][some].combine_chunks()
+        doc_ids, packed = texts["doc_id"][some].combine_chunks(), _packed(offsets, ids)
         yield pa.record_batch({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(offsets, ids), "id_bytes": packed})

@@ -16,6 +16,7 @@ from ladderlens.llm.tokenizing import works_by_word
 
 # White space as Unicode lists it.
 _SPACES = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_NOT_UTF8 = b"\xff"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 # The bytes that byte-level vocabularies spell as themselves. The others are numbered on from 256.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -27,13 +28,16 @@ class Vocabulary:
 
     Attributes:
         definition: The content of its file.
-        words: Splits a column of texts into such words. It cuts only where the tokenizer's own split does too.
+        words: Cuts a column of texts into such words, only where the tokenizer's own split does too. A text's
+            words stay one binary value, which is far cheaper to pass around than a list of strings.
+        delimiter: The byte between two words there, which no word holds.
         pieces: The bytes that each id decodes to.
         separator: What decoding puts between two pieces.
     """
 
     definition: str
     words: Callable[[Column], Column]
+    delimiter: bytes
     pieces: dict[int, bytes]
     separator: bytes
 
@@ -42,14 +46,14 @@ class Vocabulary:
         """Read a byte-level BPE, or one that marks word ends. Any other tokenizer is refused."""
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         settings = json.loads(definition)
-        words = _splitter(settings)
+        split = _splitter(settings)
         tokens = {number: token for token, number in settings["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
         if settings["decoder"] is None:
-            return cls(definition, words, {number: token.encode() for number, token in tokens.items()}, b" ")
+            return cls(definition, *split, {number: token.encode() for number, token in tokens.items()}, b" ")
         if settings["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"cannot decode by {settings['decoder']['type']}")
-        return cls(definition, words, _unspelled(tokens), b"")
+        return cls(definition, *split, _unspelled(tokens), b"")
 
     @property
     def id_type(self) -> np.dtype:
@@ -57,27 +61,29 @@ class Vocabulary:
         return np.min_scalar_type(max(self.pieces) + 1).newbyteorder("<")
 
 
-def _splitter(settings: dict) -> Callable[[Column], Column]:
+def _splitter(settings: dict) -> tuple[Callable[[Column], Column], bytes]:
     if settings["model"]["type"] != "BPE" or settings["model"].get("dropout"):
         raise ValueError("the tokenizer must be a BPE without dropout")
     for token in settings["added_tokens"]:
         if re.search(r"[\s.,;:!?]", token["content"]) or token["single_word"] or token["lstrip"] or token["rstrip"]:
             raise ValueError(f"the added token {token['content']!r} can reach beyond one word")
     if works_by_word(settings):
-        return _bare_words
+        return _bare_words, b" "
     if settings["normalizer"] is None and _BYTE_LEVEL.items() <= (settings["pre_tokenizer"] or {}).items():
-        return _spaced_words
+        return _spaced_words, _NOT_UTF8
     raise ValueError("the tokenizer is not known to treat each word by itself")
 
 
 def _bare_words(text: Column) -> Column:
     """Cutting off a comma or a full stop spares the table two more entries for nearly every word."""
-    return F.split(F.regexp_replace(text, r"\n|(?=[.,])(?<=[a-z])", " "), " ")
+    spaced = F.regexp_replace(text, r"[.,](?<=[a-z].)", " $0")
+    return F.replace(spaced, F.lit("\n"), F.lit(" ")).cast("binary")
 
 
 def _spaced_words(text: Column) -> Column:
     """A byte-level vocabulary keeps white space with the word after it."""
-    return F.regexp_extract_all(text, F.lit(f"[{_SPACES}]*+[^{_SPACES}]++|[{_SPACES}]++"), 0)
+    words = F.regexp_extract_all(text, F.lit(f"[{_SPACES}]*+[^{_SPACES}]++|[{_SPACES}]++"), 0)
+    return F.call_function("array_join", words, F.lit(_NOT_UTF8).cast("string")).cast("binary")
 
 
 def _unspelled(tokens: dict[int, str]) -> dict[int, bytes]:

@@ -115,3 +115,21 @@ def test_a_tokenizer_that_looks_across_words_is_refused(tmp_path, change):
     (tmp_path / "changed.json").write_text(json.dumps(settings))
     with pytest.raises(ValueError):
         Vocabulary.load(str(tmp_path / "changed.json"))
+
+
+def test_the_frequent_words_are_not_hashed_into_a_table_for_every_batch(monkeypatch):
+    hashed, index_in = [], bpe.pc.index_in
+    monkeypatch.setattr(bpe.pc, "index_in", lambda asked, among: hashed.append(len(among)) or index_in(asked, among))
+    table = pa.table({"word": list(map(str, range(1000))), "number": range(1000)})
+    batches = [pa.record_batch({"words": [["7", "rare", "7"], ["0"]]})] * 3
+    assert [found.to_pylist() for _, _, found in bpe._joined_lists(batches, "words", table)] == [[7, None, 7, 0]] * 3
+    assert sum(hashed) < len(table)
+
+
+def test_words_are_counted_without_a_row_for_each(large, capsys, monkeypatch):
+    monkeypatch.setattr(bpe, "stage_in_buckets", lambda rows, key: rows)
+    docs, vocabulary = docs_of(large, [(1, "one, two\n" * 500 + "two")]), Vocabulary.load(path_of(BY_WORD))
+    table = word_table(docs.select(vocabulary.words(docs.text).alias("words")), vocabulary)
+    assert rows_of(table, "word", "count") == [(",", 500), ("one", 500), ("two", 501)]
+    table.explain()
+    assert "Generate" not in capsys.readouterr().out
