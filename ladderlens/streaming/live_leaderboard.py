@@ -96,7 +96,8 @@ def follow_leaderboard(feed: Feed, folder: str, settings: Settings, report_path:
 
     leaderboard = SnapshotTable(feed.spark, f"{folder}/leaderboard")
     if not leaderboard.latest():
-        publish(literal_table(feed.spark, [], f"k int, id string, nbplayers bigint, {_DECKS_SCHEMA}"), "nothing yet")
+        nothing = literal_table(feed.spark, [], f"k int, nbplayers bigint, {_DECKS_SCHEMA}")
+        publish(nothing.withColumnRenamed("deck_id", "id"), "nothing yet")
     return leaderboard.read()
 
 
