@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderlens.definitions import with_needs
+from ladderlens.graphs import propagation
 from ladderlens.graphs.components import connected_components
 from ladderlens.graphs.similar_players import find_neighbours, similar_players
 from ladderlens.graphs.spread import trace_adoptions
@@ -18,6 +19,7 @@ from ladderlens.graphs.strength import rank_by_defeats, rate_players
 from ladderlens.graphs.triangles import count_triangles
 from ladderlens.operators.joins import BROADCAST_LIMIT_KEY
 from ladderlens.sources.tables import literal_table
+from ladderlens.storage.scratch import stage_by, stage_in_buckets
 from tests.builders import DAY, DECK_A, DECK_B, battle, player, rows_of, sides_of
 from tests.comparison import run_sql
 from tests.query_runs import runs
@@ -178,6 +180,31 @@ def test_scores_that_fit_one_broadcast_do_not_pass_the_driver_in_every_step(larg
     assert traffic.broadcast_rows <= 2 * len(ring)
 
 
+@pytest.fixture
+def graph_traffic(large, traffic, monkeypatch):
+    """What is moved, laying out the edges included, for a graph whose nodes would fit one broadcast."""
+    allow_small_broadcasts(large)
+    monkeypatch.setattr(propagation, "stage_by", lambda rows, *layout: stage_by(traffic.add(rows), *layout))
+    monkeypatch.setattr(propagation, "stage_in_buckets", lambda rows, key: stage_in_buckets(traffic.add(rows), key))
+    return traffic
+
+
+def test_of_all_decks_only_the_hub_passes_the_driver(large, graph_traffic):
+    star = [(f"{deck:02}", "hub", 1) for deck in range(100)]
+    found = rank_by_defeats(literal_table(large, star, "opposing_deck_id string, deck_id string, win int"))
+    losers = [(deck, 0, 1, pytest.approx(1 / 186)) for deck, *_ in star]
+    assert rows_of(graph_traffic.add(found)) == [*losers, ("hub", 100, 0, pytest.approx(86 / 186))]
+    assert graph_traffic.broadcast_rows <= 4
+
+
+def test_of_all_players_only_the_hub_passes_the_driver(large, graph_traffic):
+    tags = [f"{number:02}" for number in range(100)]
+    star = [side for tag in tags for side in (("hub", tag, 1), (tag, "hub", 0))]
+    found = rate_players(literal_table(large, star, "utag string, opponent string, win int"), updates=1)
+    assert rows_of(graph_traffic.add(found)) == [*((tag, 1, 0, 2 / 3) for tag in tags), ("hub", 100, 100, 101 / 51)]
+    assert graph_traffic.broadcast_rows <= 4
+
+
 def test_a_proposal_is_measured_without_a_row_per_deck_however_repertoires_are_cut(large, traffic):
     random = Random(5)
     played = [(f"#{number}", str(deck)) for number in range(100) for deck in random.sample(range(150), 20 + number)]
